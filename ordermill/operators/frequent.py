@@ -1,0 +1,33 @@
+"""The most common values of a column, from one pass and a sketch of bounded size."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Spark's frequent-items sketch tracks at most this many values.
+_MAX_TRACKED = 1_000_000
+
+#: Counters per ``1 / min_share``. The sketch errs by at most 3.5 n over the number of counters.
+_COUNTERS = 16
+
+SMALLEST_SHARE = _COUNTERS / _MAX_TRACKED
+
+
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """Rows of ``value``, ``estimate`` and ``n``, the exact number of non-null values.
+
+    Every value that makes up ``min_share`` of them is reported, and none with less than half
+    that share. Estimates are within ``min_share * n / 4`` of the true counts. Only one sketch per
+    task is shuffled, however many distinct values there are.
+    """
+    if not SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must be between {SMALLEST_SHARE} and 1")
+    reported, tracked = math.ceil(2 / min_share), math.ceil(_COUNTERS / min_share)
+    values = rows.select(value.alias("value")).where("value IS NOT NULL")
+    sketch = values.selectExpr(
+        f"approx_top_k(value, {reported}, {tracked}) AS top", "count(*) AS n"
+    )
+    return sketch.select(F.inline("top").alias("value", "estimate"), "n").where(
+        F.col("estimate") >= F.col("n") * (0.75 * min_share)
+    )

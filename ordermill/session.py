@@ -1,0 +1,20 @@
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. ``settings`` take precedence over the recommended ones."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("ordermill").config(map=chosen).getOrCreate()

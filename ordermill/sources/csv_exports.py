@@ -1,0 +1,36 @@
+"""CSV exports for dashboard tools and spreadsheets, and reading them back without loss."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill import schema
+
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+#: A file with line breaks inside quotes cannot be split between readers, so none may grow large.
+MAX_RECORDS_PER_FILE = 1_000_000
+
+
+def write_export(rows: DataFrame, folder: str) -> None:
+    """Replace an export. Each part file has a header, and the files' names keep the row order.
+
+    Nulls and empty text both become empty fields.
+    """
+    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer.csv(folder, mode="overwrite")
+
+
+def read_export(spark: SparkSession, folder: str, columns: schema.Columns) -> DataFrame:
+    """Read an export with its declared types; a wrong header or an unreadable value is an error.
+
+    Only empty fields are null: text such as ``NA`` stays text.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema.ddl(columns)).csv(folder)

@@ -1,0 +1,60 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.sources.filesystem import locate
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave it unset, and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="ordermill-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a fresh, empty folder in the shared space. It goes when the application ends."""
+    path = f"{shared_folder(spark)}/ordermill-{purpose}-{uuid.uuid4().hex}"
+    files, location = locate(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a reliable checkpoint, for several later uses."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows in a scratch Parquet table for the length of a ``with`` block.
+
+    Unlike a checkpoint, it can be read column by column and leaves nothing behind, which matters
+    for wide rows and for streams that run for months.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/ordermill-staged-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        files, location = locate(spark, path)
+        files.delete(location, True)

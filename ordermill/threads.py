@@ -1,0 +1,25 @@
+"""Submitting independent Spark actions at the same time."""
+
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item", bound=Hashable)
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Call ``action`` on each item in a thread of its own, and return the results by item.
+
+    Jobs on small tables leave most of a cluster idle if they run one after another. If an action
+    fails, the others run to their end before its error is raised, so none is left half done.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return {item: future.result() for item, future in zip(items, running, strict=True)}
