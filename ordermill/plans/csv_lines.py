@@ -1,0 +1,128 @@
+"""Turning the lines of CSV order files into orders, and explaining those that cannot be."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ordermill import schema
+from ordermill.functions import csv_fields
+from ordermill.operators.joins import attach
+from ordermill.operators.ordering import with_running_totals
+from ordermill.sources.scratch import materialize
+
+_CONVERTERS = {"bigint": csv_fields.to_bigint, "double": csv_fields.to_double, "string": F.col}
+
+#: Lines are numbered within blocks of 2**16 consecutive ids, so no file has to fit one task.
+_BLOCK = "shiftright(line_id, 16)"
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``field_count`` and each order column's text as ``<column>_text``.
+
+    Absent fields and missing-value tokens are null. So is everything on a line that ends inside
+    a quoted field.
+    """
+    texts = [f"{name}_text" for name in schema.ORDER]
+    return (
+        lines.withColumn("_fields", csv_fields.split_fields("line_text"))
+        .selectExpr(
+            "* EXCEPT (_fields)",
+            "array_size(_fields) AS field_count",
+            *(f"get(_fields, {position}) AS {text}" for position, text in enumerate(texts)),
+        )
+        .withColumns({text: csv_fields.unquote(text) for text in texts})
+        .withColumns({text: csv_fields.null_if_missing(text) for text in texts})
+    )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the 13 typed order columns, and ``reason`` and ``column_name`` if a line is unfit.
+
+    Values are neither trimmed nor range-checked. ``is_empty`` marks the lines without any text.
+    Only unfit lines keep their ``line_text``.
+    """
+    typed = split_lines(lines).withColumns(
+        {name: _CONVERTERS[kind](f"{name}_text") for name, kind in schema.ORDER.items()}
+    )
+    unreadable = [
+        f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{name}'"
+        for name, kind in schema.ORDER.items()
+        if kind != "string"
+    ]
+    too_many = f"field_count > {len(schema.ORDER)}"
+    reason = f"""
+        CASE WHEN field_count IS NULL THEN 'unclosed_quote'
+             WHEN {too_many} THEN 'too_many_fields'
+             WHEN column_name IS NOT NULL THEN 'bad_number'
+        END
+    """
+    column_name = f"CASE WHEN {too_many} THEN NULL {' '.join(unreadable)} END"
+    judged = typed.withColumn("column_name", F.expr(column_name)).withColumn("reason", F.expr(reason))
+    return judged.selectExpr(
+        *(name for name in lines.columns if name != "line_text"),
+        *schema.ORDER,
+        "line_text = '' AS is_empty",
+        "reason",
+        "column_name",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+    )
+
+
+def reject_report(file_lines: DataFrame) -> DataFrame:
+    """Each line that cannot be loaded, with its number in its file and the reason.
+
+    Lines are counted from 1, header and empty lines included. A file's first line is its header
+    and is never rejected.
+    """
+    lines = file_lines.withColumn("block", F.expr(_BLOCK))
+    blocks = lines.groupBy("file_name", "block").count()
+    starts = with_running_totals(
+        blocks, ["block"], {"lines_so_far": F.col("count")}, within=["file_name"]
+    ).selectExpr("file_name", "block", "lines_so_far - count AS lines_before")
+
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    numbered = parse_lines(lines).withColumn("position", F.row_number().over(in_block))
+    return (
+        numbered.where("reason IS NOT NULL")
+        .join(starts, ["file_name", "block"])
+        .withColumn("line_no", F.expr("lines_before + position"))
+        .where("line_no > 1")
+        .select(*schema.REJECTED_LINE)
+    )
+
+
+def schema_profile(file_lines: DataFrame) -> DataFrame:
+    """Per file and column: how many values of each kind, the type they imply, and if it is ours.
+
+    Headers, also repeated ones, empty lines and lines that do not split into at most 13 fields
+    are left out.
+    """
+    headers = file_lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    lines = attach(file_lines, materialize(headers), ["file_name"], spread_by="line_id")
+    records = split_lines(lines.where("line_text NOT IN ('', header)"))
+
+    # Most lines of a file have the same kinds of value, so they are counted before they fan out.
+    shapes = records.groupBy(
+        "file_name",
+        *(csv_fields.value_kind(f"{name}_text").alias(name) for name in schema.ORDER),
+    ).agg(F.expr(f"count_if(field_count <= {len(schema.ORDER)}) AS lines"))
+    kinds = shapes.where("lines > 0").unpivot(
+        ["file_name", "lines"], list(schema.ORDER), "column_name", "kind"
+    )
+    profile = kinds.groupBy("file_name", "column_name").agg(
+        *(
+            F.expr(f"sum(if(kind = '{kind}', lines, 0)) AS {kind}_values")
+            for kind in ("null", "integer", "decimal", "text")
+        )
+    )
+    inferred = F.expr(
+        """
+        CASE WHEN text_values > 0 OR integer_values + decimal_values = 0 THEN 'string'
+             WHEN decimal_values > 0 THEN 'double'
+             ELSE 'bigint'
+        END
+        """
+    )
+    declared = F.create_map(*(F.lit(word) for column in schema.ORDER.items() for word in column))
+    return profile.withColumns(
+        {"inferred_type": inferred, "as_declared": inferred == declared[F.col("column_name")]}
+    )
