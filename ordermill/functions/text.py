@@ -14,9 +14,8 @@ def strip(column: str) -> Column:
 
     Trimming by a character set is slow, so text that starts and ends in visible ASCII skips it.
     """
-    is_tidy = F.expr(
-        f"ascii(`{column}`) BETWEEN 33 AND 126 AND ascii(substr(`{column}`, -1)) BETWEEN 33 AND 126"
-    )
+    ends = (f"substr(binary(`{column}`), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
+    is_tidy = F.expr(" AND ".join(ends))
     text = F.col(column)
     return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 

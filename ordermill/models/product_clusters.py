@@ -39,7 +39,8 @@ def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
     points = materialize(assembler.transform(laid_out))
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.005).fit(points)
+    # The block solver fails if there are fewer distinct products than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.005, solver="row").fit(points)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]

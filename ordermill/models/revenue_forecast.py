@@ -8,6 +8,7 @@ category then gets its share of that, which can be seasonal too.
 import calendar
 from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _YEAR_DAYS = 365
 #: year weigh the same. With fewer, the seasonal share is mostly noise.
 _ORDERS_FOR_SEASON = 300
 
+#: Growth that was measured on this many days is believed by half.
+_DAYS_FOR_GROWTH = 7
+
 
 def forecast_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     """Per category and day of the month: ``forecast``, a flat ``baseline``, and the ``actual``.
@@ -42,7 +46,7 @@ def forecast_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     overall = _overall_forecast(_overall_history(past, start), days)
 
     rows = _category_shares(past, start).select(
-        "*", F.posexplode(F.lit(overall.to_numpy(float))).alias("day_no", "overall")
+        "*", F.posexplode(F.lit(overall)).alias("day_no", "overall")
     )
     keys = ["product_category", "order_date"]
     return (
@@ -88,27 +92,28 @@ def _overall_history(past: DataFrame, start: date) -> pd.DataFrame:
     return history.set_index(pd.DatetimeIndex(history.pop("order_date"))).sort_index().astype(float)
 
 
-def _overall_forecast(history: pd.DataFrame, days: pd.DatetimeIndex) -> pd.Series:
+def _overall_forecast(history: pd.DataFrame, days: pd.DatetimeIndex) -> np.ndarray:
     """The revenue to expect from all categories together on each of ``days``."""
-    weeks = pd.Timedelta(weeks=52)
-    recent = history.revenue[days[0] - weeks :]
+    year = pd.DateOffset(years=1)
+    recent = history.revenue[days[0] - year :]
     if recent.empty:
-        return pd.Series(0.0, days)
+        return np.zeros(len(days))
     by_weekday = recent.groupby(recent.index.weekday).mean() / recent.mean()
 
-    def weekday_effect(dates: pd.DatetimeIndex):
+    def weekday_effect(dates: pd.DatetimeIndex) -> np.ndarray:
         return by_weekday.reindex(dates.weekday, fill_value=1.0).to_numpy()
 
-    season = history.reindex(days - pd.DateOffset(years=1), fill_value=0.0)
-    if history.index[0] > season.index[0] or not season.revenue.any():
-        open_days = (days[0] - recent.index[0]).days
-        return pd.Series(recent.sum() / open_days * weekday_effect(days), days)
+    levels = history.revenue / weekday_effect(history.index)
+    season = levels.reindex(days - year, fill_value=0.0)
+    if levels.index[0] > season.index[0] or not season.any():
+        return recent.sum() / (days[0] - recent.index[0]).days * weekday_effect(days)
 
-    now, before = recent.align(history.revenue.shift(freq=weeks), join="inner")
-    growth = now.sum() / before.sum() if len(before) else 1.0
+    before = levels.reindex(recent.index - year).set_axis(recent.index).dropna()
+    growth = levels[before.index].sum() / before.sum() if len(before) else 1.0
+    growth **= len(before) / (len(before) + _DAYS_FOR_GROWTH)
 
-    # Single days keep their swing, as promotion days should, only as far as it exceeds chance.
-    levels = season.revenue / weekday_effect(season.index)
-    signal = max(0.0, 1 - season.noise.mean() / levels.var()) if levels.var() else 0.0
-    expected = levels.mean() + signal * (levels - levels.mean())
-    return pd.Series(growth * expected.to_numpy() * weekday_effect(days), days)
+    # Promotion days keep their swing as far as swings exceed chance. An outage is not repeated.
+    swings = (season - season.mean()).where(season > 0, 0.0)
+    chance = history.noise.reindex(season.index, fill_value=0.0).mean()
+    signal = 1 - chance / swings.var() if swings.var() > chance else 0.0
+    return growth * (season.mean() + signal * swings.to_numpy()) * weekday_effect(days)

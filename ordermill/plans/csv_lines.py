@@ -9,61 +9,49 @@ from ordermill.operators.joins import attach
 from ordermill.operators.ordering import with_running_totals
 from ordermill.sources.scratch import materialize
 
-_CONVERTERS = {"bigint": csv_fields.to_bigint, "double": csv_fields.to_double, "string": F.col}
+_CONVERTERS = {"bigint": csv_fields.to_bigint, "double": csv_fields.to_double}
+_POSITIONS = {name: position for position, name in enumerate(schema.ORDER)}
 
 #: Lines are numbered within blocks of 2**16 consecutive ids, so no file has to fit one task.
 _BLOCK = "shiftright(line_id, 16)"
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``field_count`` and each order column's text as ``<column>_text``.
-
-    Absent fields and missing-value tokens are null. So is everything on a line that ends inside
-    a quoted field.
-    """
-    texts = [f"{name}_text" for name in schema.ORDER]
-    return (
-        lines.withColumn("_fields", csv_fields.split_fields("line_text"))
-        .selectExpr(
-            "* EXCEPT (_fields)",
-            "array_size(_fields) AS field_count",
-            *(f"get(_fields, {position}) AS {text}" for position, text in enumerate(texts)),
-        )
-        .withColumns({text: csv_fields.unquote(text) for text in texts})
-        .withColumns({text: csv_fields.null_if_missing(text) for text in texts})
-    )
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 13 typed order columns, and ``reason`` and ``column_name`` if a line is unfit.
 
-    Values are neither trimmed nor range-checked. ``is_empty`` marks the lines without any text.
-    Only unfit lines keep their ``line_text``.
+    Values are neither trimmed nor range-checked, and absent fields are null. ``is_empty`` marks
+    the lines without any text. Only unfit lines keep their ``line_text``.
     """
-    typed = split_lines(lines).withColumns(
-        {name: _CONVERTERS[kind](f"{name}_text") for name, kind in schema.ORDER.items()}
-    )
-    unreadable = [
-        f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{name}'"
+    texts = {name: f"get(fields, {position})" for name, position in _POSITIONS.items()}
+    values, converted = dict(texts), {}
+    # Each converter runs over an array of fields. Spelled out per column, they would add up to a
+    # generated method too long for the JVM to compile, and take several times as long.
+    for kind, convert in _CONVERTERS.items():
+        names = [name for name in schema.ORDER if schema.ORDER[name] == kind]
+        of_kind = F.expr(f"array({', '.join(texts[name] for name in names)})")
+        converted[f"{kind}s"] = F.transform(of_kind, convert)
+        values |= {name: f"{kind}s[{no}]" for no, name in enumerate(names)}
+
+    unreadable = " ".join(
+        f"WHEN {texts[name]} IS NOT NULL AND {values[name]} IS NULL THEN array('bad_number', '{name}')"
         for name, kind in schema.ORDER.items()
-        if kind != "string"
-    ]
-    too_many = f"field_count > {len(schema.ORDER)}"
-    reason = f"""
-        CASE WHEN field_count IS NULL THEN 'unclosed_quote'
-             WHEN {too_many} THEN 'too_many_fields'
-             WHEN column_name IS NOT NULL THEN 'bad_number'
+        if kind in _CONVERTERS
+    )
+    defect = f"""
+        CASE WHEN fields IS NULL THEN array('unclosed_quote', NULL)
+             WHEN size(fields) > {len(schema.ORDER)} THEN array('too_many_fields', NULL)
+             {unreadable}
         END
     """
-    column_name = f"CASE WHEN {too_many} THEN NULL {' '.join(unreadable)} END"
-    judged = typed.withColumn("column_name", F.expr(column_name)).withColumn("reason", F.expr(reason))
+    split = lines.withColumn("fields", csv_fields.fields(F.col("line_text")))
+    judged = split.withColumns(converted).withColumn("defect", F.expr(defect))
     return judged.selectExpr(
         *(name for name in lines.columns if name != "line_text"),
-        *schema.ORDER,
+        *(f"{value} AS {name}" for name, value in values.items()),
         "line_text = '' AS is_empty",
-        "reason",
-        "column_name",
-        "if(reason IS NULL, NULL, line_text) AS line_text",
+        "defect[0] AS reason",
+        "defect[1] AS column_name",
+        "if(defect IS NULL, NULL, line_text) AS line_text",
     )
 
 
@@ -98,17 +86,19 @@ def schema_profile(file_lines: DataFrame) -> DataFrame:
     """
     headers = file_lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
     lines = attach(file_lines, materialize(headers), ["file_name"], spread_by="line_id")
-    records = split_lines(lines.where("line_text NOT IN ('', header)"))
+    records = lines.where("line_text NOT IN ('', header)")
 
     # Most lines of a file have the same kinds of value, so they are counted before they fan out.
-    shapes = records.groupBy(
-        "file_name",
-        *(csv_fields.value_kind(f"{name}_text").alias(name) for name in schema.ORDER),
-    ).agg(F.expr(f"count_if(field_count <= {len(schema.ORDER)}) AS lines"))
-    kinds = shapes.where("lines > 0").unpivot(
-        ["file_name", "lines"], list(schema.ORDER), "column_name", "kind"
+    shape = F.transform(csv_fields.fields(F.col("line_text")), csv_fields.value_kind)
+    usable = F.count_if(F.array_size("shape") <= len(schema.ORDER)).alias("lines")
+    shapes = records.withColumn("shape", shape).groupBy("file_name", "shape").agg(usable)
+    layout = ", ".join(f"({_POSITIONS[name]}, '{name}', '{kind}')" for name, kind in schema.ORDER.items())
+    kinds = (
+        shapes.where("lines > 0")
+        .selectExpr("*", f"inline(array({layout})) AS (position, column_name, declared_type)")
+        .withColumn("kind", F.expr("nvl(get(shape, position), 'null')"))
     )
-    profile = kinds.groupBy("file_name", "column_name").agg(
+    profile = kinds.groupBy("file_name", "column_name", "declared_type").agg(
         *(
             F.expr(f"sum(if(kind = '{kind}', lines, 0)) AS {kind}_values")
             for kind in ("null", "integer", "decimal", "text")
@@ -122,7 +112,6 @@ def schema_profile(file_lines: DataFrame) -> DataFrame:
         END
         """
     )
-    declared = F.create_map(*(F.lit(word) for column in schema.ORDER.items() for word in column))
     return profile.withColumns(
-        {"inferred_type": inferred, "as_declared": inferred == declared[F.col("column_name")]}
-    )
+        {"inferred_type": inferred, "as_declared": inferred == F.col("declared_type")}
+    ).drop("declared_type")

@@ -6,7 +6,7 @@ from ordermill import schema
 from ordermill.jobs import reports, tables
 from ordermill.jobs.load import load
 from ordermill.jobs.refresh import inventory
-from ordermill.jobs.transform import transform
+from ordermill.jobs.transform import clustered_by_date, transform
 from ordermill.plans import features
 from ordermill.queries import inputs
 from ordermill.sources import datasets
@@ -22,7 +22,7 @@ def transform_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staging table, the order detail behind the dashboard."""
-    orders = features.enrich(inputs.clean(spark, data_dir))
+    orders = features.enrich(clustered_by_date(inputs.clean(spark, data_dir)))
     return inputs.empty_warehouse(spark).write(tables.STAGING, orders)
 
 

@@ -10,11 +10,16 @@ MAX_BATCH_BYTES = 2**39
 
 
 def watch(spark: SparkSession, max_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
-    """A reader that takes every new file, also one that is far older than those before it."""
-    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    """A reader that takes each new file once, even one far older than those before it.
+
+    Without the recursive lookup, a name such as ``orders[1].csv`` makes Spark read all other
+    files of its batch twice.
+    """
+    return spark.readStream.options(
+        maxBytesPerTrigger=max_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )
 
 
 def stream_feed(spark: SparkSession, folder: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The raw orders in the Parquet files that are delivered to a folder or its subfolders."""
-    reader = watch(spark, max_bytes).schema(schema.ddl(schema.RAW))
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return watch(spark, max_bytes).schema(schema.ddl(schema.RAW)).parquet(folder)

@@ -19,7 +19,6 @@ class Table:
 
     name: str
     columns: schema.Columns
-    partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
 
     def in_order(self, rows: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table by its declared columns of ``rows``, and return it as stored."""
-        writer = rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
+        writer = rows.selectExpr(*table.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self.table_path(table), mode="overwrite")
         return self.read(table)
@@ -58,8 +57,7 @@ class Warehouse:
         """A stored table. A half-written one is refused rather than taken for a smaller one."""
         if not self.has(table):
             raise MissingTableError(f"{self.root} holds no complete table {table.name}")
-        reader = self.spark.read.schema(schema.ddl(table.columns))
-        return reader.parquet(self.table_path(table)).selectExpr(*table.columns)
+        return self.spark.read.schema(schema.ddl(table.columns)).parquet(self.table_path(table))
 
     def export(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's CSV export, in the table's row order."""
