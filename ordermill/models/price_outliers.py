@@ -1,60 +1,105 @@
-"""Implausible prices, such as a slipped decimal point, that pass every range check."""
+"""Implausible prices, such as a slipped decimal point, that pass every range check.
 
+Large outliers inflate a product's deviation and hide smaller ones. So they are removed and the
+rest is judged again, in as many passes as it takes. Equal prices go together, so passes work on
+counts per price, and a product's number of orders does not matter.
+"""
+
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numeric import weighted_mean, weighted_stddev
-from ordermill.operators.joins import attach, size_in_bytes
+from ordermill.operators.joins import attach
 from ordermill.operators.reshape import union_all
 from ordermill.sources.scratch import materialize
 
 #: Added to the limit, so that no price is an outlier by less than half a cent.
 _SLACK = 0.005
 
+#: So many distinct prices of one product take about 8 MB in a row.
+MAX_PRICES_IN_ROW = 250_000
+
 
-def clip_outliers(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """The orders whose price is too far from their product's mean, and the price that remains.
+def clip_outliers(
+    orders: DataFrame, deviations: float = 3.0, max_prices_in_row: int = MAX_PRICES_IN_ROW
+) -> DataFrame:
+    """The orders whose price is too far from their product's mean.
 
-    Large outliers inflate the deviation and hide smaller ones. So they are removed, and the rest
-    is judged again, until nothing more goes; ``removed_in`` counts these passes. Passes work on
-    counts per price rather than on orders, and only on the products that are still losing prices.
+    ``removed_in`` is the pass, from 1, and ``settled_price`` the mean of the prices that remain.
     """
     priced = orders.where("product_id IS NOT NULL").select("row_no", "product_id", "price")
     priced = materialize(priced)
     prices = materialize(priced.groupBy("product_id", "price").agg(F.count("*").alias("orders")))
-
-    remaining = prices
-    removed = [prices.withColumn("removed_in", F.lit(0)).where("false")]
-    for pass_no in count(1):
-        limits = materialize(_limits(remaining, deviations))
-        size = size_in_bytes(limits)
-        if not size:
-            break
-        judged = attach(remaining, limits, ["product_id"], "price", size).where("reach IS NOT NULL")
-        judged = materialize(judged.selectExpr(*prices.columns, "abs(price - mean) > reach AS goes"))
-        removed.append(judged.where("goes").drop("goes").withColumn("removed_in", F.lit(pass_no)))
-        remaining = judged.where("NOT goes")
-
-    outliers = union_all(removed)
+    outliers = materialize(_outliers(prices, deviations, max_prices_in_row))
     settled = (
         prices.join(outliers, ["product_id", "price"], "left_anti")
         .groupBy("product_id")
         .agg(weighted_mean("price", "orders").alias("settled_price"))
     )
-    verdicts = attach(outliers.drop("orders"), materialize(settled), ["product_id"], "price")
+    verdicts = attach(outliers, materialize(settled), ["product_id"], spread_by="price")
     flagged = attach(priced, materialize(verdicts), ["product_id", "price"], spread_by="row_no")
     return flagged.where("removed_in IS NOT NULL")
 
 
+def _outliers(prices: DataFrame, deviations: float, max_prices_in_row: int) -> DataFrame:
+    """Each product's prices that go, with their pass.
+
+    A pass across the cluster finds the products that are not settled. Those whose prices fit one
+    row do all their remaining passes there. Only the others need another pass across the cluster.
+    """
+    found = []
+    for pass_no in count(1):
+        limits = materialize(_limits(prices, deviations))
+        unsettled = attach(prices, limits, ["product_id"], spread_by="price")
+        fits_row = F.col("distinct_prices") <= max_prices_in_row
+        found.append(_clip_in_row(unsettled.where(fits_row), deviations, pass_no))
+        if limits.where(~fits_row).isEmpty():
+            return union_all(found)
+        goes = "abs(price - mean) > reach AS goes"
+        judged = materialize(unsettled.where(~fits_row).selectExpr(*prices.columns, goes))
+        found.append(judged.where("goes").selectExpr("product_id", "price", f"{pass_no} AS removed_in"))
+        prices = judged.where("NOT goes").drop("goes")
+
+
 def _limits(prices: DataFrame, deviations: float) -> DataFrame:
     """The ``mean`` and the allowed ``reach`` of each product that has a price beyond it."""
     products = prices.groupBy("product_id").agg(
+        F.count("*").alias("distinct_prices"),
         weighted_mean("price", "orders").alias("mean"),
         (weighted_stddev("price", "orders") * deviations + _SLACK).alias("reach"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
     )
-    unsettled = products.where("lowest < highest AND greatest(mean - lowest, highest - mean) > reach")
-    return unsettled.select("product_id", "mean", "reach")
+    beyond = "distinct_prices > 1 AND greatest(mean - lowest, highest - mean) > reach"
+    return products.where(beyond).drop("lowest", "highest")
+
+
+def _clip_in_row(prices: DataFrame, deviations: float, first_pass: int) -> DataFrame:
+    """Run all further passes inside tasks, on a whole batch of products at a time."""
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["product_id"].to_numpy()
+            product = batch["prices"].value_parent_indices().to_numpy()
+            price, orders = (field.to_numpy() for field in batch["prices"].flatten().flatten())
+            for pass_no in count(first_pass):
+                n = np.bincount(product, orders)[product]
+                distance = np.abs(price - np.bincount(product, orders * price)[product] / n)
+                squares = np.bincount(product, orders * distance**2)[product]
+                goes = distance > deviations * np.sqrt(squares / np.maximum(n - 1, 1)) + _SLACK
+                if not goes.any():
+                    break
+                gone = [ids[product[goes]], price[goes], np.full(goes.sum(), pass_no, np.int32)]
+                yield pa.record_batch(gone, ["product_id", "price", "removed_in"])
+                again = ~goes & np.isin(product, product[goes])
+                product, price, orders = product[again], price[again], orders[again]
+
+    products = prices.groupBy("product_id").agg(
+        F.expr("sort_array(collect_list(struct(price, orders))) AS prices")
+    )
+    return products.mapInArrow(clip, "product_id bigint, price double, removed_in int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.models.discount_effect import fit_per_category
 from ordermill.models.high_rating import score_later_orders
 from ordermill.models.price_index import like_for_like_index
-from ordermill.models.price_outliers import clip_outliers
+from ordermill.models.price_outliers import MAX_PRICES_IN_ROW, clip_outliers
 from ordermill.models.product_clusters import FEATURES, cluster_products
 from ordermill.models.revenue_forecast import forecast_month
 from ordermill.queries import estimates, inputs
@@ -84,16 +84,18 @@ def clip_by_brute_force(sold):
         left = left[~goes]
 
 
-def test_outliers_match_brute_force(any_orders):
+@pytest.mark.parametrize("in_row", [0, 5, MAX_PRICES_IN_ROW])
+def test_outliers_match_brute_force(any_orders, in_row):
     expected = clip_by_brute_force(any_orders)
     assert expected
-    assert in_row_order(clip_outliers(any_orders)) == expected
+    assert in_row_order(clip_outliers(any_orders, max_prices_in_row=in_row)) == expected
 
 
-def test_clipping_goes_on_for_as_long_as_it_takes(spark):
+@pytest.mark.parametrize("in_row", [7, MAX_PRICES_IN_ROW])
+def test_clipping_goes_on_for_as_long_as_it_takes(spark, in_row):
     prices = [10.0] * 30 + [10.0**power for power in range(2, 14)]
     sold = orders(spark, *({"price": price} for price in prices), {"product_id": 2})
-    found = in_row_order(clip_outliers(sold), "removed_in", "settled_price")
+    found = in_row_order(clip_outliers(sold, max_prices_in_row=in_row), "removed_in", "settled_price")
     assert found == [(pass_no, 10.0) for pass_no in range(12, 0, -1)]
 
 
