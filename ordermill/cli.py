@@ -8,10 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import queries
-from ordermill.jobs import reports, tables
+from ordermill.jobs import deliveries, reports, tables
 from ordermill.jobs.refresh import STEPS, StepFailedError, refresh
 from ordermill.plans.quality import KNOWN_REGIONS, PLAUSIBLE_YEARS
 from ordermill.session import get_session
+from ordermill.sources import datasets
 from ordermill.sources.drop_folders import stream_feed
 from ordermill.sources.order_files import stream_lines
 from ordermill.sources.warehouse import MissingTableError, Warehouse
@@ -49,8 +50,26 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    refresh(
+        options.input,
+        Warehouse(spark, options.warehouse),
+        options.start_at,
+        options.stop_after,
+        options.date_patterns,
+        options.drop_bad_dates,
+    )
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    rows = datasets.delivery(spark, options.input)
+    _show({"monthly trend": deliveries.merge_delivery(warehouse, options.name, rows)})
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    refresh(options.input, warehouse, options.start_at, options.stop_after, options.drop_bad_dates)
+    rows = datasets.delivery(spark, options.input)
+    _show({"changed orders": deliveries.apply_corrections(warehouse, options.name, rows)})
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,22 +138,37 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("warehouse", help="the folder of the tables and exports")
         return added
 
-    def step(name: str, purpose: str) -> argparse.ArgumentParser:
-        alone = {"start_at": name, "stop_after": name, "input": None, "drop_bad_dates": False}
-        return command(name, _refresh, purpose, **alone)
-
-    whole = command("refresh", _refresh, "extract, transform and load", stop_after=STEPS[-1])
-    whole.add_argument("--start-at", choices=STEPS, default=STEPS[0], help="resume at this step")
-    whole.add_argument("--input", help="the folder of CSV order files; needed to extract")
-    extract = step("extract", "land CSV order files in the raw table")
-    extract.add_argument("--input", required=True, help="the folder of CSV order files")
-    for cleans in (whole, step("transform", "clean and enrich the raw table")):
+    def steps(name: str, first: str, last: str, purpose: str) -> argparse.ArgumentParser:
+        unset = {"input": None, "date_patterns": [], "drop_bad_dates": False}
+        return command(name, _refresh, purpose, start_at=first, stop_after=last, **unset)
+
+    whole = steps("refresh", "extract", "load", "extract, transform and load")
+    whole.add_argument("--start-at", choices=STEPS, default="extract", help="resume at this step")
+    extract = steps("extract", "extract", "extract", "land CSV order files in the raw table")
+    transform = steps("transform", "transform", "transform", "clean and enrich the raw table")
+    steps("load", "load", "load", "build the staging table, the intermediate tables and the marts")
+    for reads_files in (whole, extract):
+        reads_files.add_argument("--input", help="the folder of CSV order files to extract")
+    for cleans in (whole, transform):
+        cleans.add_argument(
+            "--date-pattern",
+            dest="date_patterns",
+            action="append",
+            metavar="PATTERN",
+            help="also accept dates in this pattern, such as dd/MM/yyyy; can be repeated",
+        )
         cleans.add_argument(
             "--drop-bad-dates",
             action="store_true",
             help="drop sound orders with malformed dates instead of failing",
         )
-    step("load", "build the staging table, the intermediate tables and the marts")
+
+    for takes_delivery in (
+        command("merge", _merge, "add a delivery's new orders and update the monthly trend"),
+        command("correct", _correct, "apply a delivery's corrections and update product totals"),
+    ):
+        takes_delivery.add_argument("name", help="names the delivery; a name is applied only once")
+        takes_delivery.add_argument("--input", required=True, help="its raw rows, as Parquet")
 
     command("quality", _quality, "report on the raw and the processed table")
     expect = command("expect", _expect, "check the order invariants")

@@ -1,5 +1,7 @@
 """Product segments that take price, discount, rating and volume into account together."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,7 +12,8 @@ from ordermill.sources.scratch import materialize
 
 FEATURES = ("log_price", "avg_discount", "avg_rating", "log_units")
 
-_PRODUCTS_PER_TASK = 50_000
+#: Tasks get about 25,000 products while that takes few tasks, and two million at most.
+_FEW_TASKS, _SMALL_TASK, _FULL_TASK = 64, 25_000, 2_000_000
 
 
 def product_features(orders: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
     if not count:
         return products.withColumn("cluster_no", F.lit(0))
 
-    tasks = -(-count // _PRODUCTS_PER_TASK)
+    tasks = math.ceil(max(min(count / _SMALL_TASK, _FEW_TASKS), count / _FULL_TASK))
     laid_out = products.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
     points = materialize(assembler.transform(laid_out))

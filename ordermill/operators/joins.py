@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.frequent import SMALLEST_SHARE, frequent_values
+from ordermill.operators.sketches import frequent_values
 from ordermill.sources.scratch import materialize
 
 #: A value's fixed slot in one of Spark's rows; each row has one more for its null flags.
 _SLOT_BYTES = 8
 
+#: Rarer keys are not looked for. What skew they cause is left to adaptive execution.
+_MIN_HOT_SHARE = 0.001
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure what flat rows take in memory. This scans them, so pass stored rows."""
@@ -113,11 +116,11 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys too common for one task, and how many ways to split each.
 
-    There are at most a few per shuffle partition, whatever the size of the data. The counts are
-    estimates, which can affect how evenly rows are spread but never the result of the join.
+    There are at most 2,000, whatever the size of the data. The counts are estimates, which can
+    affect how evenly rows are spread but never the result of the join.
     """
     pieces = 4 * facts.sparkSession._jconf.numShufflePartitions()
-    common = frequent_values(facts, F.xxhash64(*keys), max(1 / pieces, SMALLEST_SHARE))
+    common = frequent_values(facts, F.xxhash64(*keys), max(1 / pieces, _MIN_HOT_SHARE))
     return materialize(
         common.selectExpr("value AS _hash", f"ceil(estimate / n * {pieces}) AS _ways")
     )

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frequent import frequent_values
+from ordermill.operators.sketches import approximate_quantiles, frequent_values
 from ordermill.plans.features import SEGMENTED
 
 #: The inner edges of quintiles and quartiles.
 EDGE_PERCENTILES = (20, 25, 40, 50, 60, 75, 80)
 
-#: An estimated edge is at most n / 10,000 positions from the true one.
-_QUANTILE_ACCURACY = 10_000
-
 #: 2**14 registers make a sketch of at most 16 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -23,10 +20,7 @@ _PERIOD_PATH = ("product_category", "year", "month")
 def segment_edges(orders: DataFrame, percentiles: Sequence[int] = EDGE_PERCENTILES) -> DataFrame:
     """Percentiles of price and revenue per category, and overall under a null category."""
     fractions = [percentile / 100 for percentile in percentiles]
-    groups = orders.rollup("product_category").agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(c, fractions, _QUANTILE_ACCURACY).alias(c) for c in SEGMENTED),
-    )
+    groups = approximate_quantiles(orders, "product_category", SEGMENTED, fractions)
     columns = groups.unpivot(["product_category", "n"], list(SEGMENTED), "column_name", "edges")
     numbered = F.map_from_arrays(F.lit(list(percentiles)), "edges")
     return columns.select("*", F.explode(numbered).alias("percentile_no", "edge")).select(

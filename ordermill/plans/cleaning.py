@@ -81,6 +81,16 @@ def only_valid(validated: DataFrame) -> DataFrame:
     return strip_labels(validated.where("is_valid").drop("meets_rules", "is_valid"))
 
 
+def with_iso_dates(raw: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Rewrite dates that are in one of these Spark patterns, such as ``dd/MM/yyyy``, as ISO days.
+
+    A time of day is dropped. Dates that are ISO days already, or fit no pattern, stay as they are.
+    """
+    days = [F.try_to_date("order_date", pattern) for pattern in patterns]
+    day = F.coalesce(parse_day("order_date"), *days).cast("string")
+    return raw.withColumn("order_date", F.coalesce(day, "order_date")) if patterns else raw
+
+
 def without_copies(feed: DataFrame) -> DataFrame:
     """Each feed row once. A file that is delivered twice repeats its rows with their ``row_no``."""
     return keep_first(feed, ["row_no"], ["extracted_at"])

@@ -46,7 +46,7 @@ class SegmentEdges:
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "SegmentEdges":
-        """The exact edges, from the ``value_counts`` of the ``SEGMENTED`` columns."""
+        """The exact edges, from the ``value_counts`` of one or both ``SEGMENTED`` columns."""
 
         def positions(series: str, n: int) -> list[int]:
             if series == "price":
@@ -57,7 +57,7 @@ class SegmentEdges:
             series: [found.at[position] for position in positions(series, found.n)]
             for series, found in order_statistics(counts, positions).items()
         }
-        return cls(tuple(edges["price"]), *edges["total_revenue"]) if edges else cls()
+        return cls(tuple(edges.get("price", ())), *edges.get("total_revenue", ()))
 
     def price_segment(self) -> Column:
         """The quintile of ``price``. Equal prices share one, so sizes may differ."""

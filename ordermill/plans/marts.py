@@ -18,7 +18,9 @@ from ordermill.functions.numeric import round_half_even
 from ordermill.operators import windows
 from ordermill.operators.ordering import top_k
 from ordermill.plans import totals
+from ordermill.plans.features import SegmentEdges
 from ordermill.plans.totals import Figure
+from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Table
 
 #: What each column name means in a mart. Means are per order, not weighted by quantity.
@@ -228,6 +230,17 @@ def shared_totals(orders: DataFrame, marts: tuple[Mart, ...]) -> DataFrame:
     return totals.by(orders, list(keys), (figure for mart in marts for figure in mart.figures))
 
 
+def price_segments(orders: DataFrame) -> DataFrame:
+    """``PRICE_SEGMENT`` from orders that have no segments yet, in a single pass over them.
+
+    Totals per price give both the quintile edges and, once labelled, the mart.
+    """
+    prices = materialize(totals.by(orders, ["price"], PRICE_SEGMENT.figures))
+    counts = prices.selectExpr("'price' AS series", "price AS value", "order_rows AS weight")
+    labelled = prices.withColumn("price_segment", SegmentEdges.from_counts(counts).price_segment())
+    return PRICE_SEGMENT.from_totals(labelled)
+
+
 def product_totals(orders: DataFrame) -> DataFrame:
     """Totals per product and category that serve both ``BY_PRODUCT`` and ``kpis``."""
     return orders.groupBy(*BY_PRODUCT.keys).agg(

@@ -34,6 +34,20 @@ class SchemaError(TypeError):
     """A table lacks a column that its readers rely on, or has it with another type."""
 
 
+def column_inventory(rows: DataFrame) -> DataFrame:
+    """Every column of a table, in order, with its type and how many rows have a value in it."""
+    counts = {
+        (str(position), name, kind): F.struct(
+            F.count("*").alias("row_count"), F.count(f"`{name}`").alias("filled")
+        )
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
+    }
+    names = ["position", "column_name", "data_type", "counts"]
+    return aggregate_to_rows(cleaning.nan_to_null(rows), counts, names).selectExpr(
+        "int(position) AS position", "column_name", "data_type", "counts.*"
+    )
+
+
 def raw_report(raw: DataFrame) -> DataFrame:
     """Size, missing values, repeated order ids and invalid values of uncleaned rows.
 

@@ -28,6 +28,12 @@ def dashboard_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.measure_cube(features.with_pricing(inputs.dated(spark, data_dir)))
 
 
+def measures_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine order measures per category and day of the week, to plan promotions and staff."""
+    orders = features.with_pricing(features.with_calendar(inputs.clean(spark, data_dir)))
+    return dashboard.measures(orders, by=["product_category", "day_of_week", "is_weekend"])
+
+
 def measure_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue against the year before, by year and by month, under every saved view."""
     views = datasets.dashboard_views(spark, data_dir)

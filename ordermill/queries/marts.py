@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import features, marts
+from ordermill.plans import marts
 from ordermill.queries import inputs
 
 
@@ -63,7 +63,7 @@ def mart_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, rating, discount and units per exact price quintile."""
-    return marts.PRICE_SEGMENT.build(features.with_quantile_segments(inputs.clean(spark, data_dir)))
+    return marts.price_segments(inputs.clean(spark, data_dir))
 
 
 def mart_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.schema_profile(datasets.order_file_lines(spark, data_dir))
 
 
+def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's columns, with their types and how many rows have a value in each."""
+    return quality.column_inventory(datasets.raw_orders(spark, data_dir))
+
+
 def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing values, repeated order ids and invalid values of the raw table."""
     return quality.raw_report(datasets.raw_orders(spark, data_dir))

@@ -25,5 +25,10 @@ def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "dashboard_views", schema.DASHBOARD_VIEW)
 
 
+def delivery(spark: SparkSession, path: str) -> DataFrame:
+    """One delivery of the feed: raw orders in any Parquet file or folder."""
+    return spark.read.schema(schema.ddl(schema.RAW)).parquet(path)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, columns: schema.Columns) -> DataFrame:
     return spark.read.schema(schema.ddl(columns)).parquet(f"{data_dir}/{name}.parquet")

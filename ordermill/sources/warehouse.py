@@ -2,11 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schema
-from ordermill.sources import csv_exports, filesystem
+from ordermill.sources import filesystem
+
+_CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+#: A file with line breaks inside quotes cannot be split between readers, so none may grow large.
+_MAX_CSV_RECORDS = 1_000_000
 
 
 class MissingTableError(LookupError):
@@ -28,7 +41,10 @@ class Table:
 
 
 class Warehouse:
-    """Tables live in ``<root>/tables/<name>``, their exports in ``<root>/exports/<name>``."""
+    """Tables live in ``<root>/tables/<name>``, their exports in ``<root>/exports/<name>``.
+
+    Nothing else under the root is ever touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,26 +60,45 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table is stored and its last write finished."""
-        return filesystem.exists(self.spark, f"{self.table_path(table)}/_SUCCESS")
+        return self._is_complete(self.table_path(table))
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table by its declared columns of ``rows``, and return it as stored."""
-        writer = rows.selectExpr(*table.columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.table_path(table), mode="overwrite")
+        _replacing(rows.selectExpr(*table.columns)).parquet(self.table_path(table))
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table. A half-written one is refused rather than taken for a smaller one."""
-        if not self.has(table):
-            raise MissingTableError(f"{self.root} holds no complete table {table.name}")
-        return self.spark.read.schema(schema.ddl(table.columns)).parquet(self.table_path(table))
+        folder = self._complete(self.table_path(table))
+        return self.spark.read.schema(schema.ddl(table.columns)).parquet(folder)
 
     def export(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table's CSV export, in the table's row order."""
-        ordered = table.in_order(rows.selectExpr(*table.columns))
-        csv_exports.write_export(ordered, self.export_path(table))
+        """Replace a table's CSV export. Nulls and empty text both become empty fields.
+
+        Each part file has a header, and the files' names keep the table's row order.
+        """
+        writer = _replacing(table.in_order(rows.selectExpr(*table.columns)))
+        writer = writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_CSV_RECORDS)
+        writer.csv(self.export_path(table))
 
     def read_export(self, table: Table) -> DataFrame:
-        """A table's CSV export, with the table's types."""
-        return csv_exports.read_export(self.spark, self.export_path(table), table.columns)
+        """A table's CSV export, with its types. A wrong header or an unreadable value is an error.
+
+        Only empty fields are null: text such as ``NA`` stays text.
+        """
+        strictly = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+        reader = self.spark.read.options(**_CSV_DIALECT, **strictly)
+        return reader.schema(schema.ddl(table.columns)).csv(self._complete(self.export_path(table)))
+
+    def _is_complete(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/_SUCCESS")
+
+    def _complete(self, folder: str) -> str:
+        if not self._is_complete(folder):
+            raise MissingTableError(f"{folder} is missing or was not written to its end")
+        return folder
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    marking_success = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return marking_success.mode("overwrite")

@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
-from ordermill import schema
+from ordermill import cli, schema
 from ordermill.incremental.feed import cut_into_increments
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
 from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders
+from ordermill.jobs import tables
 from ordermill.plans import features, marts
 from ordermill.queries import sql
 from ordermill.sources import datasets
@@ -97,3 +98,11 @@ def test_the_history_cannot_be_loaded_over_corrections(spark, tmp_path):
     orders.upsert("monday", raw(spark, {}))
     with pytest.raises(ValueError, match="history"):
         orders.load_history(raw(spark, {}))
+
+
+def test_delivery_commands(spark, warehouse, tmp_path, capsys):
+    warehouse.write(tables.RAW_ORDERS, raw(spark, {}))
+    raw(spark, {"total_revenue": 7.0}, {"total_revenue": 2.5}).write.parquet(f"{tmp_path}/monday")
+    for command, shown in (("merge", "12.5"), ("merge", "12.5"), ("correct", "updated")):
+        assert cli.main([command, warehouse.root, "monday", "--input", f"{tmp_path}/monday"], spark) == 0
+        assert shown in capsys.readouterr().out

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import distribution
 from ordermill.operators.dedup import count_surplus, keep_first
-from ordermill.operators.frequent import frequent_values
 from ordermill.operators.joins import KeySet, attach, size_in_bytes
 from ordermill.operators.ordering import top_k, with_running_totals
 from ordermill.operators.reshape import aggregate_to_rows, constant_rows
+from ordermill.operators.sketches import approximate_quantiles, frequent_values
 from ordermill.threads import run_together
 from tests.builders import frame, settings, values
 
@@ -146,6 +146,13 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     assert all(exact[value] >= 1000 and abs(exact[value] - n) <= 500 for value, n in found.items())
 
 
+def test_approximate_quantiles_keep_their_rank_when_the_sketches_overflow(spark):
+    rows = spark.range(0, 600_000, 1, 12).selectExpr("id % 2 AS parity", "double(id) AS x")
+    found = values(approximate_quantiles(rows, "parity", ["x"], [0.2, 0.75]))
+    assert {parity: n for parity, n, _ in found} == {0: 300_000, 1: 300_000, None: 600_000}
+    assert all(edges == pytest.approx([120_000, 450_000], abs=600) for _, _, edges in found)
+
+
 def test_report_rows_appear_without_input(spark):
     aggregates = {("it's",): F.count("*"), ("top",): F.max("id")}
     rows = aggregate_to_rows(spark.range(0), aggregates, ["metric", "value"])

@@ -62,6 +62,14 @@ def test_labels_are_stripped_but_not_otherwise_changed(spark):
     assert values(cleaning.clean(rows), *schema.LABELS) == [("Green  tea", "", None)]
 
 
+def test_other_date_formats_are_read_only_on_request(spark):
+    written = ["2023-01-02", "03/04/2023", "2023-05-06 23:59:00", "31/02/2023", None]
+    rows = raw(spark, *({"order_date": text} for text in written))
+    rewritten = cleaning.with_iso_dates(rows, ["dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-dd-MM"])
+    expected = ["2023-01-02", "2023-04-03", "2023-05-06", "31/02/2023", None]
+    assert in_row_order(rewritten, "order_date") == expected
+
+
 def test_quarantined_rows_stay_as_they_came(spark):
     rejected = audits.rejected_rows(raw(spark, {"price": math.nan, "product_category": " Tea "})).first()
     assert math.isnan(rejected.price)

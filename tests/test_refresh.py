@@ -14,8 +14,7 @@ from ordermill.jobs.extract import extract
 from ordermill.jobs.refresh import StepFailedError, inventory, refresh
 from ordermill.jobs.transform import MalformedDatesError, transform
 from ordermill.plans import marts, quality, relationships
-from ordermill.sources import csv_exports
-from ordermill.sources.warehouse import MissingTableError, Warehouse
+from ordermill.sources.warehouse import MissingTableError, Table, Warehouse
 from tests.builders import HEADER, csv_line, frame, in_row_order, raw, settings, values, write_csv
 
 ALL_TABLES = [table for written in tables.BY_STEP.values() for table in written]
@@ -52,7 +51,7 @@ def refreshed(spark, inbox, tmp_path_factory):
 
 def test_each_step_reports_its_counts(refreshed):
     _, (extracted, transformed, loaded) = refreshed
-    assert extracted.counts == {"raw_orders": 6, "rejected_lines": 1}
+    assert extracted.counts == {"raw_orders": 6, "rejected_lines": 1, "odd_headers": 0}
     assert list(transformed.counts.values()) == [6, 2, 1, 3]
     assert len(loaded.counts) == 15
     assert (loaded.counts["stg_orders"], loaded.counts["mart_category"]) == (3, 2)
@@ -77,10 +76,12 @@ def test_exports_keep_the_row_order_across_files(spark, warehouse, as_at_scale):
     assert found == [row[1] for row in sorted(rows, key=lambda row: (-row[2], row[:2]))]
 
 
-def test_other_tools_can_read_an_export(spark, tmp_path):
+def test_other_tools_can_read_an_export(spark, warehouse):
     texts = ['a,"b"', "back\\", "two\r\nlines", "cr\rhere", " padded ", "NA", "é📚", "", None]
-    csv_exports.write_export(frame(spark, {"no": "int", "text": "string"}, enumerate(texts)), str(tmp_path))
-    assert [record["text"] for record in exported(tmp_path)] == [text or "" for text in texts]
+    table = Table("notes", {"no": "int", "text": "string"})
+    warehouse.export(table, frame(spark, table.columns, enumerate(texts)))
+    found = [record["text"] for record in exported(warehouse.export_path(table))]
+    assert found == [text or "" for text in texts]
 
 
 def test_a_stopped_load_is_finished_from_the_stored_layers(spark, inbox, refreshed, warehouse, monkeypatch):
@@ -108,6 +109,9 @@ def test_a_failed_step_gives_an_error_status_and_stops_the_run(spark, tmp_path,
     assert [table.name for table in ALL_TABLES if warehouse.has(table)] == ["raw_orders"]
     assert cli.main(["load", warehouse.root], spark) == 1
 
+    assert cli.main(["transform", warehouse.root, "--date-pattern", "dd/MM/yyyy"], spark) == 0
+    assert values(warehouse.read(tables.PROCESSED_ORDERS), "year", "month") == [(2023, 5)]
+
 
 def test_a_malformed_date_on_a_kept_order_leaves_the_table_as_it_was(spark, warehouse):
     harmless = [{}, {"order_id": 1, "order_date": "soon"}, {"order_date": "soon", "price": 0.0}]
@@ -134,6 +138,7 @@ def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path
     write_csv(folder / "b 100%+.csv", *map(csv_line, range(5, 150)), "", "junk", *map(csv_line, range(150, 300)))
     write_csv(folder / "a.csv", *map(csv_line, range(5)), ending="\r\n")
     (folder / "c.csv.gz").write_bytes(gzip.compress(f"﻿{HEADER}\n{csv_line(300)}".encode()))
+    (folder / "headless.csv").write_text(csv_line(999))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
         extract(str(folder), warehouse, datetime(2024, 5, 1))
 
@@ -143,6 +148,7 @@ def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path
     assert set(values(landed, "extracted_at", "total_revenue")) == {(datetime(2024, 5, 1), 10.0)}
     rejected = values(warehouse.read(tables.REJECTED_LINES))
     assert rejected == [("b 100%+.csv", 148, "bad_number", "order_id", "junk")]
+    assert values(warehouse.read(tables.ODD_HEADERS)) == ["headless.csv"]
 
 
 def test_processed_report(refreshed):
