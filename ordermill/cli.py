@@ -11,7 +11,7 @@ from ordermill import queries
 from ordermill.jobs import deliveries, reports, tables
 from ordermill.jobs.refresh import STEPS, StepFailedError, refresh
 from ordermill.plans.quality import KNOWN_REGIONS, PLAUSIBLE_YEARS
-from ordermill.session import get_session
+from ordermill.runtime.session import get_session
 from ordermill.sources import datasets
 from ordermill.sources.drop_folders import stream_feed
 from ordermill.sources.order_files import stream_lines

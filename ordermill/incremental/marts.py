@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.plans import marts, totals
 from ordermill.plans.features import with_fixed_segments, with_periods
+from ordermill.runtime.scratch import staged
 from ordermill.sources.batch_table import BatchTable
 from ordermill.sources.keyed_tables import UpsertTable
-from ordermill.sources.scratch import staged
 
 
 class OrderChanges(Protocol):
@@ -91,7 +91,8 @@ class LiveProductTotals:
             self._store(increment, totals.by(changed, self._KEYS, self._FIGURES))
             return
         with staged(self._sum(totals.signed(changed, self._KEYS, self._FIGURES))) as difference:
-            self._store(increment, self._sum(self._table.lookup(difference).unionByName(difference)))
+            before = self._table.lookup(difference)
+            self._store(increment, self._sum(before.unionByName(difference)))
 
     def _sum(self, parts: DataFrame) -> DataFrame:
         return totals.roll_up(parts, self._KEYS, self._FIGURES)

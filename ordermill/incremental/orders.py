@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.operators.dedup import keep_first
 from ordermill.plans import cleaning
+from ordermill.runtime.scratch import staged
+from ordermill.runtime.threads import run_together
 from ordermill.sources.keyed_tables import InsertOnlyTable, UpsertTable
-from ordermill.sources.scratch import staged
-from ordermill.threads import run_together
 
 HISTORY, FEED = "history", "feed"
 

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from ordermill import schema
 from ordermill.jobs import tables
 from ordermill.plans import approximate, audits, exploration, quality, relationships
+from ordermill.runtime.threads import run_together
 from ordermill.sources.warehouse import Table, Warehouse
-from ordermill.threads import run_together
 
 QUARANTINE = Table("rejected_orders", {**schema.SET_ASIDE, "first_row_no": "bigint"})
 PRODUCT_SKETCHES = Table(
     "product_sketches",
-    {**schema.typed("product_category", "year", "month"), "order_count": "bigint", "sketch": "binary"},
+    {
+        **schema.typed("product_category", "year", "month"),
+        "order_count": "bigint",
+        "sketch": "binary",
+    },
 )
 
 #: The parts of the exploratory report, by the name of the table that each is stored in.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import attach
 from ordermill.plans.features import with_fixed_segments
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: The overall share counts as this many orders of a category.
 _CATEGORY_PRIOR_ORDERS = 20
@@ -69,14 +69,16 @@ def score_later_orders(orders: DataFrame, cutoff: date) -> DataFrame:
             f"order_date < DATE '{cutoff}' AS is_earlier",
         )
     )
-    scored = HighRatingModel.fit(examples.where("is_earlier")).score(examples.where("NOT is_earlier"))
+    model = HighRatingModel.fit(examples.where("is_earlier"))
+    scored = model.score(examples.where("NOT is_earlier"))
     return scored.select("row_no", "is_high_rating", "probability")
 
 
 def _counts(orders: DataFrame, key: str, level: str) -> DataFrame:
     return materialize(
         orders.groupBy(key).agg(
-            F.count("*").alias(f"{level}_orders"), F.count_if("is_high_rating").alias(f"{level}_high")
+            F.count("*").alias(f"{level}_orders"),
+            F.count_if("is_high_rating").alias(f"{level}_high"),
         )
     )
 

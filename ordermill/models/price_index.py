@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.reshape import constant_rows
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: Solving stops when no month's equation is off by more than this, in log-price per order.
 _TOLERANCE = 1e-13

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numeric import weighted_mean, weighted_stddev
 from ordermill.operators.joins import attach
 from ordermill.operators.reshape import union_all
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: Added to the limit, so that no price is an outlier by less than half a cent.
 _SLACK = 0.005
@@ -62,7 +62,9 @@ def _outliers(prices: DataFrame, deviations: float, max_prices_in_row: int) -> D
             return union_all(found)
         goes = "abs(price - mean) > reach AS goes"
         judged = materialize(unsettled.where(~fits_row).selectExpr(*prices.columns, goes))
-        found.append(judged.where("goes").selectExpr("product_id", "price", f"{pass_no} AS removed_in"))
+        found.append(
+            judged.where("goes").selectExpr("product_id", "price", f"{pass_no} AS removed_in")
+        )
         prices = judged.where("NOT goes").drop("goes")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.plans import totals
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 FEATURES = ("log_price", "avg_discount", "avg_rating", "log_units")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.plans import totals
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 _YEAR_DAYS = 365
 
@@ -72,7 +72,8 @@ def _category_shares(past: DataFrame, start: date) -> DataFrame:
         F.expr(f"min(order_date) < add_months(DATE '{start}', -11) AS saw_season"),
     )
     yearly, seasonal = (
-        F.try_divide(name, F.sum(name).over(Window.partitionBy())) for name in ("in_year", "in_season")
+        F.try_divide(name, F.sum(name).over(Window.partitionBy()))
+        for name in ("in_year", "in_season")
     )
     trust = F.expr(f"if(saw_season, orders / (orders + {_ORDERS_FOR_SEASON}), 0)")
     share = F.zeroifnull(yearly + trust * (F.coalesce(seasonal, yearly) - yearly))

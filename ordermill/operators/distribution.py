@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numeric import EXACT, ratio, weighted_stddev
 from ordermill.operators.reshape import constant_rows
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: The first pass knows no bounds and bins logarithmically. All doubles fit in 91,000 such bins.
 _LOG_BIN = "rint(signum(value) * log1p(abs(value)) * 64)"
@@ -122,9 +122,10 @@ def histogram(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     edges = bounds.join(F.broadcast(sizes), "series").selectExpr(
         "series", "bins", f"array_append({lower_edges}, hi) AS edges"
     )
+    inner_edges_passed = F.expr("size(filter(slice(edges, 2, bins - 1), edge -> edge <= value))")
     filled = (
         counts.join(F.broadcast(edges), "series")
-        .groupBy("series", F.expr("size(filter(slice(edges, 2, bins - 1), e -> e <= value)) AS bin"))
+        .groupBy("series", inner_edges_passed.alias("bin"))
         .agg(F.sum("weight").alias("weight"))
     )
     all_bins = edges.selectExpr("series", "edges", "explode(sequence(0, bins - 1)) AS bin")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.sketches import frequent_values
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: A value's fixed slot in one of Spark's rows; each row has one more for its null flags.
 _SLOT_BYTES = 8

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 
 def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from ordermill.functions.dates import parse_day
 from ordermill.functions.numeric import as_double, exact_sum
 from ordermill.operators.joins import attach
 from ordermill.plans import cleaning, features
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 
 def clean_audit(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ is sound, because deduplication comes before validation. ``plans.audits`` shows
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import schema
@@ -108,9 +108,9 @@ def strip_labels(rows: DataFrame) -> DataFrame:
 
 
 def set_aside(raw: DataFrame, first_rule: Rule) -> DataFrame:
-    """The rows that break ``first_rule`` or are invalid, whole, with ``reason`` and ``column_name``.
+    """The rows that break ``first_rule`` or are invalid, whole and unchanged.
 
-    The first rule that a row breaks takes the blame.
+    ``reason`` and ``column_name`` say which rule a row breaks first.
     """
     rules = (first_rule, *RULES, Rule("bad_date", "order_date", "_day IS NOT NULL"))
     blame = " ".join(

@@ -18,7 +18,7 @@ from ordermill.functions.numeric import as_double, change_pct, exact_sum, percen
 from ordermill.operators import windows
 from ordermill.operators.joins import attach
 from ordermill.plans import totals
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 #: Each slicer's column in the orders, and its list in a saved view.
 SLICERS = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.distribution import value_counts
 from ordermill.plans import cleaning, totals
 from ordermill.plans.features import SEGMENTED, SegmentEdges
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 
 def segment_drift(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def segment_drift(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:
         cleaning.clean(everything, order_by=["is_new", "row_no"]).select("is_new", *SEGMENTED)
     )
     counts = value_counts(orders, SEGMENTED, by=["is_new"])
-    old, new = SegmentEdges.from_counts(counts.where("NOT is_new")), SegmentEdges.from_counts(counts)
+    old = SegmentEdges.from_counts(counts.where("NOT is_new"))
+    new = SegmentEdges.from_counts(counts)
     labels = {
         "old_segment": old.price_segment(),
         "new_segment": new.price_segment(),
@@ -29,5 +30,6 @@ def segment_drift(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:
         "new_top": new.is_top_revenue(),
     }
     figures = {"order_count": totals.ORDERS, "revenue": totals.REVENUE}
-    moves = totals.by(orders.where("NOT is_new").withColumns(labels), list(labels), figures.values())
+    history = orders.where("NOT is_new").withColumns(labels)
+    moves = totals.by(history, list(labels), figures.values())
     return moves.select(*labels, *totals.columns(figures))

@@ -11,7 +11,7 @@ from ordermill.functions.numeric import as_double, change_pct, round_half_even
 from ordermill.functions.text import millions_caption
 from ordermill.operators import distribution, windows
 from ordermill.plans import totals
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 DESCRIBED = ("price", "discount_percent", "quantity_sold", "total_revenue", "rating")
 HISTOGRAM_BINS = {"rating": 20, "price": 30}

@@ -1,4 +1,4 @@
-"""Turning the lines of CSV order files into orders, and explaining those that cannot be."""
+"""Reports on CSV order files that are held as a table of lines, for their senders to act on."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,54 +7,13 @@ from ordermill import schema
 from ordermill.functions import csv_fields
 from ordermill.operators.joins import attach
 from ordermill.operators.ordering import with_running_totals
-from ordermill.sources.scratch import materialize
-
-_CONVERTERS = {"bigint": csv_fields.to_bigint, "double": csv_fields.to_double}
-_POSITIONS = {name: position for position, name in enumerate(schema.ORDER)}
+from ordermill.runtime.scratch import materialize
+from ordermill.sources.order_files import parse_lines
 
 #: Lines are numbered within blocks of 2**16 consecutive ids, so no file has to fit one task.
 _BLOCK = "shiftright(line_id, 16)"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 13 typed order columns, and ``reason`` and ``column_name`` if a line is unfit.
-
-    Values are neither trimmed nor range-checked, and absent fields are null. ``is_empty`` marks
-    the lines without any text. Only unfit lines keep their ``line_text``.
-    """
-    texts = {name: f"get(fields, {position})" for name, position in _POSITIONS.items()}
-    values, converted = dict(texts), {}
-    # Each converter runs over an array of fields. Spelled out per column, they would add up to a
-    # generated method too long for the JVM to compile, and take several times as long.
-    for kind, convert in _CONVERTERS.items():
-        names = [name for name in schema.ORDER if schema.ORDER[name] == kind]
-        of_kind = F.expr(f"array({', '.join(texts[name] for name in names)})")
-        converted[f"{kind}s"] = F.transform(of_kind, convert)
-        values |= {name: f"{kind}s[{no}]" for no, name in enumerate(names)}
-
-    unreadable = " ".join(
-        f"WHEN {texts[name]} IS NOT NULL AND {values[name]} IS NULL THEN array('bad_number', '{name}')"
-        for name, kind in schema.ORDER.items()
-        if kind in _CONVERTERS
-    )
-    defect = f"""
-        CASE WHEN fields IS NULL THEN array('unclosed_quote', NULL)
-             WHEN size(fields) > {len(schema.ORDER)} THEN array('too_many_fields', NULL)
-             {unreadable}
-        END
-    """
-    split = lines.withColumn("fields", csv_fields.fields(F.col("line_text")))
-    judged = split.withColumns(converted).withColumn("defect", F.expr(defect))
-    return judged.selectExpr(
-        *(name for name in lines.columns if name != "line_text"),
-        *(f"{value} AS {name}" for name, value in values.items()),
-        "line_text = '' AS is_empty",
-        "defect[0] AS reason",
-        "defect[1] AS column_name",
-        "if(defect IS NULL, NULL, line_text) AS line_text",
-    )
-
-
 def reject_report(file_lines: DataFrame) -> DataFrame:
     """Each line that cannot be loaded, with its number in its file and the reason.
 
@@ -92,7 +51,7 @@ def schema_profile(file_lines: DataFrame) -> DataFrame:
     shape = F.transform(csv_fields.fields(F.col("line_text")), csv_fields.value_kind)
     usable = F.count_if(F.array_size("shape") <= len(schema.ORDER)).alias("lines")
     shapes = records.withColumn("shape", shape).groupBy("file_name", "shape").agg(usable)
-    layout = ", ".join(f"({_POSITIONS[name]}, '{name}', '{kind}')" for name, kind in schema.ORDER.items())
+    layout = ", ".join(repr((no, *column)) for no, column in enumerate(schema.ORDER.items()))
     kinds = (
         shapes.where("lines > 0")
         .selectExpr("*", f"inline(array({layout})) AS (position, column_name, declared_type)")

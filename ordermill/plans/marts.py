@@ -20,7 +20,7 @@ from ordermill.operators.ordering import top_k
 from ordermill.plans import totals
 from ordermill.plans.features import SegmentEdges
 from ordermill.plans.totals import Figure
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 from ordermill.sources.warehouse import Table
 
 #: What each column name means in a mart. Means are per order, not weighted by quantity.
@@ -181,15 +181,16 @@ CATEGORY_MONTHLY = Mart(
     measures=("total_revenue", "nb_orders"),
 )
 
-#: The tables that divide all orders among their rows, in groups that can share a scan. The keys
-#: of a group are few enough together for each task to reduce its orders to a few thousand rows.
+#: Marts that can share a scan. The keys of a group are few enough together for each task to reduce
+#: its orders to a few thousand rows.
 MART_GROUPS = (
-    (BY_PRODUCT,),
     (DAILY_SALES,),
     (CATEGORY, REGION, PAYMENT, MONTHLY_TREND, QUARTERLY, CATEGORY_REGION, CATEGORY_MONTHLY),
     (DISCOUNT_ANALYSIS, RATING_ANALYSIS, PRICE_SEGMENT),
 )
-MARTS = tuple(mart for group in MART_GROUPS for mart in group)
+
+#: The twelve tables that divide all orders among their rows.
+MARTS = (BY_PRODUCT, *(mart for group in MART_GROUPS for mart in group))
 
 _KPI_MEASURES = (
     "total_revenue",

@@ -13,7 +13,7 @@ from ordermill.operators.joins import attach
 from ordermill.operators.ordering import with_running_totals
 from ordermill.plans import totals
 from ordermill.plans.marts import BY_PRODUCT, TOP_PRODUCT_COUNT
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 _SALES = {"revenue": totals.REVENUE, "units": totals.UNITS}
 

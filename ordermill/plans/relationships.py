@@ -1,6 +1,6 @@
 """How orders relate to the marts: joining them, and checking that they agree."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from ordermill.functions.numeric import EXACT, as_double, exact_sum
 from ordermill.operators.joins import attach
 from ordermill.operators.reshape import aggregate_to_rows, union_all
 from ordermill.plans import marts, totals
-from ordermill.sources.scratch import materialize
-from ordermill.threads import run_together
+from ordermill.runtime.scratch import materialize
+from ordermill.runtime.threads import run_together
 
 #: The dashboard's many-to-one relationships from orders to marts, each with a column prefix.
 RELATED_MARTS = {
@@ -122,5 +122,5 @@ def _join_keys(mart: marts.Mart) -> list[str]:
     return [key for key in mart.keys if key in JOIN_COLUMNS]
 
 
-def _has_null(keys) -> str:
+def _has_null(keys: Sequence[str]) -> str:
     return " OR ".join(f"{key} IS NULL" for key in keys)

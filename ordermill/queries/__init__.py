@@ -23,7 +23,17 @@ from ordermill.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (orders, marts, warehouse, quality, exploration, dashboard, products, incremental, estimates)
+_MODULES = (
+    orders,
+    marts,
+    warehouse,
+    quality,
+    exploration,
+    dashboard,
+    products,
+    incremental,
+    estimates,
+)
 
 
 def catalog() -> dict[str, Query]:

@@ -11,8 +11,8 @@ from ordermill.incremental.feed import cut_into_increments
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
 from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders
 from ordermill.plans import drift, marts
+from ordermill.runtime.scratch import new_folder
 from ordermill.sources import datasets
-from ordermill.sources.scratch import new_folder
 
 INCREMENTS = 2
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs.transform import store_processed
 from ordermill.plans import cleaning, features
+from ordermill.runtime.scratch import new_folder
 from ordermill.sources import datasets
-from ordermill.sources.scratch import new_folder
 from ordermill.sources.warehouse import Warehouse
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import schema
 from ordermill.plans import features
 from ordermill.queries import inputs
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

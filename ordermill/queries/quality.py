@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs import reports
-from ordermill.plans import audits, csv_lines, quality
+from ordermill.plans import audits, file_audits, quality
 from ordermill.queries import inputs
 from ordermill.sources import datasets
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV line that cannot be loaded, with its place and the reason."""
-    return csv_lines.reject_report(datasets.order_file_lines(spark, data_dir))
+    return file_audits.reject_report(datasets.order_file_lines(spark, data_dir))
 
 
 def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's values imply for each column, and if it is the declared one."""
-    return csv_lines.schema_profile(datasets.order_file_lines(spark, data_dir))
+    return file_audits.schema_profile(datasets.order_file_lines(spark, data_dir))
 
 
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

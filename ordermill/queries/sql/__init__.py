@@ -12,7 +12,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement for each SQL file here and in the given folders, by name."""
-    files = [file for folder in (Path(__file__).parent, *more_folders) for file in folder.glob("*.sql")]
+    files = [
+        file for folder in (Path(__file__).parent, *more_folders) for file in folder.glob("*.sql")
+    ]
     texts = {file.stem: file.read_text(encoding="utf-8") for file in sorted(files)}
 
     def needs(name: str) -> list[str]:

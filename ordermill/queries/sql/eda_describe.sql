@@ -1,7 +1,8 @@
 -- uses: clean_orders
 WITH numbers AS (
     UNPIVOT (
-        SELECT price, discount_percent, quantity_sold::DOUBLE AS quantity_sold, total_revenue, rating
+        SELECT price, discount_percent, quantity_sold::DOUBLE AS quantity_sold, total_revenue,
+            rating
         FROM clean_orders
     ) ON COLUMNS(*) INTO NAME column_name VALUE x
 ), summaries AS (

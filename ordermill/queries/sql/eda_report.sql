@@ -11,7 +11,8 @@ WITH labelled AS (
 )
 SELECT chart, label,
     (row_number() OVER (PARTITION BY chart ORDER BY
-        CASE chart WHEN 'category' THEN -exact WHEN 'payment' THEN -exact WHEN 'region' THEN exact END,
+        CASE chart WHEN 'category' THEN -exact WHEN 'payment' THEN -exact
+            WHEN 'region' THEN exact END,
         label
     ))::INT AS sort_order,
     exact::DOUBLE AS revenue,

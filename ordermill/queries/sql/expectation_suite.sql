@@ -26,7 +26,8 @@ WITH layers AS (
     FROM layers
 ), counts AS (
     SELECT wanted AS layer, count(layer) - count(nullif(COLUMNS(verdicts.* EXCLUDE (layer)), false))
-    FROM (VALUES ('raw'), ('processed')) AS both_layers (wanted) LEFT JOIN verdicts ON wanted = layer
+    FROM (VALUES ('raw'), ('processed')) AS both_layers (wanted)
+    LEFT JOIN verdicts ON wanted = layer
     GROUP BY wanted
 )
 SELECT *, violations = 0 AS passed

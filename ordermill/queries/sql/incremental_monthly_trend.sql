@@ -15,7 +15,8 @@ WITH grouped AS (
 SELECT *,
     round_even((sum(total_revenue::DECIMAL(38, 6)) OVER in_time)::DOUBLE * 100, 0) / 100
         AS revenue_cumsum,
-    round_even((total_revenue / nullif(lag(total_revenue) OVER in_time, 0) - 1) * 100 * 100, 0) / 100
-        AS mom_growth_pct
+    round_even(
+        (total_revenue / nullif(lag(total_revenue) OVER in_time, 0) - 1) * 100 * 100, 0
+    ) / 100 AS mom_growth_pct
 FROM grouped
 WINDOW in_time AS (ORDER BY year, month)

@@ -26,7 +26,8 @@ WITH held (table_name, revenues, orders) AS (
     UNION ALL
     SELECT 'mart_category_monthly', list(total_revenue), sum(nb_orders) FROM mart_category_monthly
 ), left_out AS (
-    SELECT table_name, sum(total_revenue::DECIMAL(38, 6)) AS lost_revenue, count(order_id) AS lost_orders
+    SELECT table_name, sum(total_revenue::DECIMAL(38, 6)) AS lost_revenue,
+        count(order_id) AS lost_orders
     FROM held JOIN stg_orders ON CASE table_name
         WHEN 'int_orders_by_product' THEN product_id IS NULL
         WHEN 'mart_region' THEN customer_region IS NULL

@@ -2,7 +2,8 @@
 WITH periods AS (
     SELECT view_id, year, month, in_years, revenue FROM viewed_months WHERE in_quarters
     UNION ALL
-    SELECT view_id, year, 0, in_years, sum(revenue) FROM viewed_months WHERE in_quarters GROUP BY ALL
+    SELECT view_id, year, 0, in_years, sum(revenue)
+    FROM viewed_months WHERE in_quarters GROUP BY ALL
 )
 SELECT this.* EXCLUDE (in_years), prior.revenue AS prior_revenue,
     (this.revenue - prior.revenue) / prior.revenue * 100 AS yoy_pct

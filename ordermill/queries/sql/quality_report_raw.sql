@@ -11,7 +11,8 @@ UNION ALL SELECT 'rows', '*', count(*), NULL FROM history_rows
 UNION ALL SELECT 'columns', '*', 15, NULL
 UNION ALL SELECT 'duplicates', 'order_id', count(*), NULL FROM history_rows WHERE NOT is_first
 UNION ALL SELECT 'negative', 'price', count(*), NULL FROM history_rows WHERE price < 0
-UNION ALL SELECT 'negative', 'total_revenue', count(*), NULL FROM history_rows WHERE total_revenue < 0
+UNION ALL SELECT 'negative', 'total_revenue', count(*), NULL
+    FROM history_rows WHERE total_revenue < 0
 UNION ALL SELECT 'out_of_range', 'rating', count(*), NULL
     FROM history_rows WHERE (rating BETWEEN 0 AND 5) IS NOT TRUE
 UNION ALL SELECT 'out_of_range', 'discount_percent', count(*), NULL

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.filesystem import locate
+from ordermill.runtime.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

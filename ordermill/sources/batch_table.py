@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schema
-from ordermill.sources import filesystem
+from ordermill.runtime import filesystem
 
 
 class BatchTable:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.joins import KeySet
+from ordermill.runtime.scratch import materialize, staged
 from ordermill.sources.batch_table import BatchTable
-from ordermill.sources.scratch import materialize, staged
 
 
 class InsertOnlyTable(BatchTable):

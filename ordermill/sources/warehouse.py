@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schema
-from ordermill.sources import filesystem
+from ordermill.runtime import filesystem
 
 _CSV_DIALECT = {
     "header": "true",

@@ -7,11 +7,11 @@ from ordermill import schema
 from ordermill.functions.numeric import as_double, exact_sum
 from ordermill.operators.reshape import union_all
 from ordermill.plans.cleaning import without_copies
+from ordermill.runtime.threads import run_together
 from ordermill.sources import order_files
 from ordermill.sources.batch_table import BatchTable
 from ordermill.sources.keyed_tables import InsertOnlyTable
 from ordermill.streaming.job import StreamJob
-from ordermill.threads import run_together
 
 
 class FileExtractor(StreamJob):

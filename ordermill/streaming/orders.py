@@ -11,11 +11,10 @@ from ordermill.incremental.orders import FirstOrders
 from ordermill.operators.joins import KeySet, attach, size_in_bytes
 from ordermill.plans import cleaning, totals
 from ordermill.plans.features import SEGMENTED, SegmentEdges, with_quantile_segments
+from ordermill.runtime.scratch import staged
 from ordermill.sources.batch_table import BatchTable
-from ordermill.sources.scratch import staged
 from ordermill.sources.warehouse import Table, Warehouse
 from ordermill.streaming.job import StreamJob
-from ordermill.threads import run_together
 
 USUAL_PRICES = Table("usual_prices", {"product_id": "bigint", "usual_price": "double"})
 SEGMENT_EDGES = Table("segment_edges", {"prices": "array<double>", "top_revenue": "double"})
@@ -37,28 +36,22 @@ class OrderCleaner(StreamJob):
         marked = cleaning.without_copies(rows).join(first, "row_no", "left")
         with staged(cleaning.set_aside(marked, cleaning.not_duplicate("is_first"))) as unused:
             # A row that is delivered again is no duplicate order: it has had its verdict already.
-            judged = self.orders.read().select("row_no").union(self.quarantine.read().select("row_no"))
+            kept, quarantined = self.orders.read(), self.quarantine.read()
+            judged = kept.select("row_no").union(quarantined.select("row_no"))
             self.quarantine.append(batch, KeySet(unused, ["row_no"]).absent_from(judged))
 
 
 def publish_baseline(orders: DataFrame, warehouse: Warehouse) -> None:
     """Store what ``OrderLabeller`` needs to know of clean orders: edges and mean prices."""
     with staged(orders.select("product_id", *SEGMENTED)) as history:
-
-        def edges() -> DataFrame:
-            found = SegmentEdges.of(history)
-            return warehouse.spark.range(1).select(
-                F.lit(list(found.prices)).cast("array<double>").alias("prices"),
-                F.lit(found.top_revenue).cast("double").alias("top_revenue"),
-            )
-
-        def prices() -> DataFrame:
-            known = history.where("product_id IS NOT NULL")
-            products = totals.by(known, ["product_id"], [totals.MEAN_PRICE])
-            return products.withColumn("usual_price", totals.MEAN_PRICE.column())
-
-        outputs = {SEGMENT_EDGES: edges, USUAL_PRICES: prices}
-        run_together(warehouse.spark, lambda table: warehouse.write(table, outputs[table]()), outputs)
+        edges = SegmentEdges.of(history)
+        sold = totals.by(history.dropna(subset="product_id"), ["product_id"], [totals.MEAN_PRICE])
+        warehouse.write(USUAL_PRICES, sold.withColumn("usual_price", totals.MEAN_PRICE.column()))
+    one_row = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(list(edges.prices)).cast("array<double>").alias("prices"),
+        F.lit(edges.top_revenue).cast("double").alias("top_revenue"),
+    )
+    warehouse.write(SEGMENT_EDGES, one_row)
 
 
 class OrderLabeller(StreamJob):

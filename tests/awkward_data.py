@@ -11,7 +11,7 @@ from tests.builders import HEADER, csv_line
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 
 _LABELS = ["", " ", "NA", "null", "\x1fA\x85", "a,b", 'say "hi"', "back\\", "#1", "Ａ", "\U0001f4da"]
-_LABELS += ["two\nlines", "two\r\nlines", "two\rlines", "​", "'", '"', "x" * 5000]
+_LABELS += ["two\nlines", "two\r\nlines", "two\rlines", "\u200b", "'", '"', "x" * 5000]
 
 #: Per column, its usual values and its odd ones.
 _VALUES = {
@@ -21,23 +21,43 @@ _VALUES = {
         + ["0000-01-01", "0001-01-01", "1582-10-10", "2022-01-01", "2024-02-29", "9999-12-31"],
     ),
     "product_id": ([7] * 20 + list(range(40)), [None, LARGEST, SMALLEST]),
-    "product_category": (["Gadgets", "Apparel", " Gadgets　", "gadgets"], [None, *_LABELS]),
-    "price": ([9.99, 10.0, 10.0, 10.01, 1.015, 250.0], [None, math.nan, 0.0, -0.0, -1.0, 0.0001, 1e7]),
-    "discount_percent": ([0.0, 0.5, 10.0, 30.0, 33.333], [None, math.nan, -0.0, -1.0, 100.0, 100.01]),
+    "product_category": (["Gadgets", "Apparel", " Gadgets\u3000", "gadgets"], [None, *_LABELS]),
+    "price": (
+        [9.99, 10.0, 10.0, 10.01, 1.015, 250.0],
+        [None, math.nan, 0.0, -0.0, -1.0, 0.0001, 1e7],
+    ),
+    "discount_percent": (
+        [0.0, 0.5, 10.0, 30.0, 33.333],
+        [None, math.nan, -0.0, -1.0, 100.0, 100.01],
+    ),
     "quantity_sold": ([1, 2, 3, 5, 6], [None, 0, -1, 100, 101, 10**6]),
     "customer_region": (["Europe", "Asia", "\tAsia", "ASIA"], [None, None, *_LABELS]),
     "payment_method": (["Card", "Cash"], [None, None, *_LABELS]),
     "rating": ([1.5, 2.0, 3.0, 4.0, 4.3], [None, math.nan, 0.0, 5.0, 5.01, -0.1]),
     "review_count": ([0, 5, 12, None], [-3, 10**12]),
     "discounted_price": ([9.0, 9.99, 10.0, 10.05], [None, math.nan, -1.0]),
-    "total_revenue": ([10.0, 10.0, 20.0, 0.545, 19.99], [None, math.nan, 0.0, -5.0, 0.001, 12345678.91]),
+    "total_revenue": (
+        [10.0, 10.0, 20.0, 0.545, 19.99],
+        [None, math.nan, 0.0, -5.0, 0.001, 12345678.91],
+    ),
 }
 
 _NUMBER_TEXTS = ["3.0", "3.", "+3", "-0", "003", "3e2", "1.50E1", "25e-1", ".5", "1.5", " 3", "3d"]
 _NUMBER_TEXTS += ["0x10", "1_000", "٣", "Infinity", "1e999", "-", ".", '"7"', '"NA"', '""']
 _NUMBER_TEXTS += ["na", *MISSING_TOKENS]
 _ID_TEXTS = [str(LARGEST), str(SMALLEST), str(LARGEST + 1), f"{LARGEST}.0", "1" * 22]
-_LABEL_TEXTS = ['"a,b"', '"27"" wide"', '27" wide', '"open', '""""', '"a"b', " NA", '"NA"', "a\\", "a\rb"]
+_LABEL_TEXTS = [
+    '"a,b"',
+    '"27"" wide"',
+    '27" wide',
+    '"open',
+    '""""',
+    '"a"b',
+    " NA",
+    '"NA"',
+    "a\\",
+    "a\rb",
+]
 _WHOLE_LINES = ["", " ", HEADER, "end of page", "," * 12, "," * 13, "5", '5,"2023', '"', "#5,x"]
 
 
@@ -54,10 +74,11 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _orders(rng: random.Random, count: int, ids: range) -> list[dict]:
+    order_ids = [*ids, None, None, LARGEST, SMALLEST]
     return [
         {
             "row_no": row_no,
-            "order_id": 5 if rng.random() < 0.3 else rng.choice([*ids, None, None, LARGEST, SMALLEST]),
+            "order_id": 5 if rng.random() < 0.3 else rng.choice(order_ids),
             **{name: rng.choice(pools[rng.random() < 0.15]) for name, pools in _VALUES.items()},
             "extracted_at": datetime(2024, 4, 6) + timedelta(hours=rng.randrange(60)),
             "source_file": rng.choice(["a.csv", "A.csv", "", "b c.csv"]),

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.session import get_session
+from ordermill.runtime.session import get_session
 from ordermill.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.builders import settings, write_data_folder

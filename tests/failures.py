@@ -4,7 +4,7 @@ from collections.abc import Callable
 from itertools import count
 from unittest import mock
 
-from ordermill.sources import filesystem
+from ordermill.runtime import filesystem
 
 OUTAGE = "staged outage"
 

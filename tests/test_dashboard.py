@@ -12,7 +12,9 @@ from tests.builders import frame, in_row_order, orders, values
 @pytest.fixture
 def sales(spark):
     months = {"2022-01": 10.0, "2022-03": 5.0, "2022-04": 8.0, "2022-12": 20.0, "2023-01": 40.0}
-    return orders(spark, *({"order_date": f"{m}-15", "total_revenue": r} for m, r in months.items()))
+    return orders(
+        spark, *({"order_date": f"{m}-15", "total_revenue": r} for m, r in months.items())
+    )
 
 
 def under_view(spark, measure, sales, **picks):
@@ -22,20 +24,26 @@ def under_view(spark, measure, sales, **picks):
 
 
 def test_the_year_slicer_does_not_hide_the_year_before(spark, sales):
-    found = under_view(spark, dashboard.revenue_year_over_year, sales, pick_years=[2023], pick_quarters=["Q1"])
+    found = under_view(
+        spark, dashboard.revenue_year_over_year, sales, pick_years=[2023], pick_quarters=["Q1"]
+    )
     assert found == {(2023, 1): 300.0, (2023, 0): pytest.approx(100 * 25 / 15)}
 
 
 def test_month_over_month_needs_the_adjacent_month_of_the_same_year_and_view(spark, sales):
     found = under_view(spark, dashboard.revenue_month_over_month, sales)
     assert {month: pct for month, pct in found.items() if pct is not None} == {(2022, 4): 60.0}
-    second_quarter = under_view(spark, dashboard.revenue_month_over_month, sales, pick_quarters=["Q2"])
+    second_quarter = under_view(
+        spark, dashboard.revenue_month_over_month, sales, pick_quarters=["Q2"]
+    )
     assert second_quarter == {(2022, 4): None}
 
 
 def test_cumulative_revenue_bounds_year_and_month_separately(spark, sales):
-    assert under_view(spark, dashboard.cumulative_revenue, sales, pick_years=[2023]) == {(2023, 1): 50.0}
-    assert under_view(spark, dashboard.cumulative_revenue, sales, pick_quarters=["Q4"]) == {(2022, 12): 43.0}
+    actual = under_view(spark, dashboard.cumulative_revenue, sales, pick_years=[2023])
+    assert actual == {(2023, 1): 50.0}
+    actual = under_view(spark, dashboard.cumulative_revenue, sales, pick_quarters=["Q4"])
+    assert actual == {(2022, 12): 43.0}
 
 
 def test_null_passes_only_a_slicer_that_is_not_set(spark):

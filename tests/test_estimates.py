@@ -15,7 +15,7 @@ from ordermill.models.price_outliers import MAX_PRICES_IN_ROW, clip_outliers
 from ordermill.models.product_clusters import FEATURES, cluster_products
 from ordermill.models.revenue_forecast import forecast_month
 from ordermill.queries import estimates, inputs
-from ordermill.sources.scratch import materialize
+from ordermill.runtime.scratch import materialize
 from tests.builders import in_row_order, orders, values
 from tests.comparison import assert_same_table
 
@@ -63,7 +63,8 @@ def test_distinct_products_are_close_at_every_depth(spark, larger_sample_dir, re
 
 def test_frequent_products_are_all_found(spark, larger_sample_dir, realistic):
     exact = realistic.toPandas().product_id.value_counts()
-    found = estimates.approx_frequent_products(spark, larger_sample_dir).toPandas().set_index("product_id")
+    found = estimates.approx_frequent_products(spark, larger_sample_dir).toPandas()
+    found = found.set_index("product_id")
     assert set(found.n) == {exact.sum()}
     share = exact / exact.sum()
     assert set(share.index[share >= 0.001]) <= set(found.index) <= set(share.index[share >= 0.0005])
@@ -79,7 +80,9 @@ def clip_by_brute_force(sold):
         goes = (left[2] - prices.transform("mean")).abs() > 3 * prices.transform("std") + 0.005
         if not goes.any():
             means = prices.mean()
-            return sorted((*row, no, pytest.approx(means[row[1]], rel=1e-12)) for row, no in removed)
+            return sorted(
+                (*row, no, pytest.approx(means[row[1]], rel=1e-12)) for row, no in removed
+            )
         removed += [(row, pass_no) for row in left[goes].itertuples(index=False)]
         left = left[~goes]
 
@@ -95,26 +98,35 @@ def test_outliers_match_brute_force(any_orders, in_row):
 def test_clipping_goes_on_for_as_long_as_it_takes(spark, in_row):
     prices = [10.0] * 30 + [10.0**power for power in range(2, 14)]
     sold = orders(spark, *({"price": price} for price in prices), {"product_id": 2})
-    found = in_row_order(clip_outliers(sold, max_prices_in_row=in_row), "removed_in", "settled_price")
+    found = in_row_order(
+        clip_outliers(sold, max_prices_in_row=in_row), "removed_in", "settled_price"
+    )
     assert found == [(pass_no, 10.0) for pass_no in range(12, 0, -1)]
 
 
 def test_price_index_is_the_least_squares_solution(any_orders):
-    rows = any_orders.dropna(subset="product_id").selectExpr("product_id", "year * 100 + month AS month", "ln(price) AS y")
+    rows = any_orders.dropna(subset="product_id").selectExpr(
+        "product_id", "year * 100 + month AS month", "ln(price) AS y"
+    )
     sold = rows.toPandas()
     base = sold.month.value_counts().sort_index().idxmax()
     design = pd.get_dummies(sold.month, dtype=float).drop(columns=base).assign(y=sold.y)
     design -= design.groupby(sold.product_id).transform("mean")
     y = design.pop("y")
     expected = {base: 100, **dict(zip(design.columns, 100 * np.exp(np.linalg.lstsq(design, y)[0])))}
-    found = {row.year * 100 + row.month: row.price_index for row in like_for_like_index(any_orders).collect()}
+    found = {
+        row.year * 100 + row.month: row.price_index
+        for row in like_for_like_index(any_orders).collect()
+    }
     assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_price_index_follows_chains_and_leaves_out_unlinked_months(spark):
     sales = [(1, 1, 10), (1, 1, 10), (1, 2, 11), (2, 2, 500), (2, 3, 1000), (3, 3, 4), (3, 4, 2)]
     sales += [(4, 7, 1), (4, 8, 2), (5, 9, 3)]
-    sold = orders(spark, *({"product_id": p, "order_date": f"2023-0{m}-01", "price": x} for p, m, x in sales))
+    sold = orders(
+        spark, *({"product_id": p, "order_date": f"2023-0{m}-01", "price": x} for p, m, x in sales)
+    )
     found = dict(values(like_for_like_index(sold), "month", "price_index"))
     assert found == pytest.approx({1: 100, 2: 110, 3: 220, 4: 110, 7: None, 8: None, 9: None})
     assert values(like_for_like_index(sold.where("month = 9")), "price_index") == [100]
@@ -126,7 +138,8 @@ def test_clusters_are_compact_and_do_not_depend_on_partitioning(realistic):
     centres = scaled.groupby(found.cluster_no).mean()
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
-    assert distances[found.index, found.cluster_no].sum() <= 0.6 * ((scaled - scaled.mean()) ** 2).sum().sum()
+    spread = ((scaled - scaled.mean()) ** 2).sum().sum()
+    assert distances[found.index, found.cluster_no].sum() <= 0.6 * spread
     assert (distances.argmin(axis=1) == found.cluster_no).mean() >= 0.9
     again = cluster_products(realistic.repartition(3, "price")).orderBy("product_id")
     assert values(again, "cluster_no") == list(found.cluster_no)
@@ -140,9 +153,13 @@ def test_fewer_products_than_clusters(spark):
 
 def test_regression_matches_least_squares(any_orders):
     found = {row[0]: row[1:] for row in values(fit_per_category(any_orders))}
-    sold = any_orders.select("product_category", "discount_percent", "price", "rating", "quantity_sold")
+    sold = any_orders.select(
+        "product_category", "discount_percent", "price", "rating", "quantity_sold"
+    )
     for category, group in sold.toPandas().groupby("product_category"):
-        design = np.column_stack([np.ones(len(group)), group.discount_percent, np.log(group.price), group.rating])
+        design = np.column_stack(
+            [np.ones(len(group)), group.discount_percent, np.log(group.price), group.rating]
+        )
         fit = np.linalg.lstsq(design, group.quantity_sold)[0]
         rmse = np.sqrt(np.mean((design @ fit - group.quantity_sold) ** 2))
         order_count, *result = found.pop(category)
@@ -154,13 +171,20 @@ def test_regression_matches_least_squares(any_orders):
 def test_regression_is_null_where_the_fit_is_not_unique(spark):
     rng = random.Random(0)
     ratings = [rng.randrange(50) / 10 for _ in range(40)]
-    varied = [{"rating": r, "price": rng.uniform(1, 9), "quantity_sold": rng.randint(1, 5)} for r in ratings]
+    varied = [
+        {"rating": r, "price": rng.uniform(1, 9), "quantity_sold": rng.randint(1, 5)}
+        for r in ratings
+    ]
     sold = orders(
         spark,
         *({**order, "product_category": "constant", "discount_percent": 0.1} for order in varied),
-        *({**order, "product_category": "collinear", "discount_percent": 3 + 7 * order["rating"]} for order in varied),
+        *(
+            {**order, "product_category": "collinear", "discount_percent": 3 + 7 * order["rating"]}
+            for order in varied
+        ),
     )
-    assert values(fit_per_category(sold), "order_count", "discount_effect", "rmse") == [(40, None, None)] * 2
+    actual = values(fit_per_category(sold), "order_count", "discount_effect", "rmse")
+    assert actual == [(40, None, None)] * 2
 
 
 def test_classifier_beats_the_overall_share_on_later_orders(realistic):
@@ -168,13 +192,19 @@ def test_classifier_beats_the_overall_share_on_later_orders(realistic):
     everything = realistic.toPandas()
     share = (everything.rating[everything.order_date < CUTOFF] >= 4).mean()
     assert set(scored.row_no) == set(everything.row_no[everything.order_date >= CUTOFF])
-    error, naive = (((guess - scored.is_high_rating) ** 2).mean() for guess in (scored.probability, share))
+    error, naive = (
+        ((guess - scored.is_high_rating) ** 2).mean() for guess in (scored.probability, share)
+    )
     assert error <= 0.9 * naive
 
 
 def test_classifier_never_sees_the_ratings_that_it_scores(any_orders):
-    flipped = any_orders.withColumn("rating", F.expr(f"if(order_date < '{CUTOFF}', rating, 5 - rating)"))
-    one, other = (in_row_order(score_later_orders(o, CUTOFF), "probability") for o in (any_orders, flipped))
+    flipped = any_orders.withColumn(
+        "rating", F.expr(f"if(order_date < '{CUTOFF}', rating, 5 - rating)")
+    )
+    one, other = (
+        in_row_order(score_later_orders(o, CUTOFF), "probability") for o in (any_orders, flipped)
+    )
     assert one == pytest.approx(other, rel=1e-12)
     assert all(0 <= probability <= 1 for probability in one)
 
@@ -186,7 +216,9 @@ def test_classifier_without_training_orders_is_undecided(spark):
 @pytest.mark.parametrize("month", [2, 11, 12])
 def test_forecast_beats_the_flat_baseline_in_unusual_months(realistic, month):
     found = forecast_month(realistic, 2023, month).toPandas()
-    error, naive = (((guess - found.actual) ** 2).sum() for guess in (found.forecast, found.baseline))
+    error, naive = (
+        ((guess - found.actual) ** 2).sum() for guess in (found.forecast, found.baseline)
+    )
     assert error <= 0.8 * naive
 
 
@@ -203,7 +235,10 @@ def test_forecast_never_sees_its_month(any_orders):
     assert all(0 <= forecast < np.inf for forecast in values(found, "forecast"))
 
 
-@pytest.mark.parametrize(("day", "baseline"), [("1970-01-01", 0), ("2022-11-30", 0), ("2022-12-01", 2), ("2023-11-30", 2)])
+@pytest.mark.parametrize(
+    ("day", "baseline"),
+    [("1970-01-01", 0), ("2022-11-30", 0), ("2022-12-01", 2), ("2023-11-30", 2)],
+)
 def test_forecast_from_a_single_order(spark, day, baseline):
     sold = orders(
         spark,

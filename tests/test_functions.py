@@ -24,7 +24,9 @@ def apply(spark, kind, inputs, expression):
 
 
 def test_rounding_scales_the_double_and_sends_ties_to_even(spark):
-    rounded = apply(spark, "double", [0.125, 0.545, 0.575, 1.015, None], numeric.round_half_even(F.col("x")))
+    rounded = apply(
+        spark, "double", [0.125, 0.545, 0.575, 1.015, None], numeric.round_half_even(F.col("x"))
+    )
     assert rounded == [0.12, 0.55, 0.57, 1.01, None]
 
 
@@ -65,13 +67,19 @@ def test_ratios_of_zero_are_null(spark):
 
 
 @few_large_examples
-@given(strategies.lists(strategies.text(text.WHITE_SPACE + "a~é​\x00\U0001f4da", max_size=5), min_size=50))
+@given(
+    strategies.lists(
+        strategies.text(text.WHITE_SPACE + "a~é\u200b\x00\U0001f4da", max_size=5), min_size=50
+    )
+)
 def test_strip_is_pythons_strip(spark, texts):
     assert apply(spark, "string", texts, text.strip("x")) == [each.strip() for each in texts]
 
 
 def test_caption_in_millions(spark):
-    captions = apply(spark, "double", [250_000.0, 125_000.0, 1234.5e6], text.millions_caption(F.col("x")))
+    captions = apply(
+        spark, "double", [250_000.0, 125_000.0, 1234.5e6], text.millions_caption(F.col("x"))
+    )
     assert captions == ["$0.25M", "$0.12M", "$1234.50M"]
 
 
@@ -84,7 +92,9 @@ def test_only_real_days_in_the_exact_format_parse(spark):
 
 def test_timestamps_are_in_utc_whatever_the_session_zone(spark):
     noon = datetime(2024, 1, 1, 12, tzinfo=timezone(timedelta(hours=2)))
-    given_moment, now = values(spark.range(1).select(dates.utc_timestamp(noon), dates.utc_timestamp()))[0]
+    given_moment, now = values(
+        spark.range(1).select(dates.utc_timestamp(noon), dates.utc_timestamp())
+    )[0]
     assert given_moment == datetime(2024, 1, 1, 10)
     assert abs(datetime.now(UTC) - now.replace(tzinfo=UTC)) < timedelta(minutes=5)
 
@@ -102,11 +112,30 @@ def fields_by_csv_module(line):
     return [None if field in csv_fields.MISSING_TOKENS else field for field in records[0]]
 
 
-_FIELDS = ["", "a", "NA", '"NA"', '""', '"a,b"', '"a""b"', '""""', '"a"b', 'a"b', '"a', ' "a"', "\\", '"\\"']
+_FIELDS = [
+    "",
+    "a",
+    "NA",
+    '"NA"',
+    '""',
+    '"a,b"',
+    '"a""b"',
+    '""""',
+    '"a"b',
+    'a"b',
+    '"a',
+    ' "a"',
+    "\\",
+    '"\\"',
+]
 
 
 @few_large_examples
-@given(strategies.lists(strategies.lists(strategies.sampled_from(_FIELDS), min_size=2, max_size=5), min_size=60))
+@given(
+    strategies.lists(
+        strategies.lists(strategies.sampled_from(_FIELDS), min_size=2, max_size=5), min_size=60
+    )
+)
 def test_fields_split_like_the_csv_module(spark, pieces):
     # After an open quote the rest is one field, so nothing else is put behind it.
     lines = [",".join(each[: each.index('"a') + 1] if '"a' in each else each) for each in pieces]
@@ -117,12 +146,32 @@ def test_fields_split_like_the_csv_module(spark, pieces):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     label = 'a"b,' * 200_000
     line = '1,"' + label.replace('"', '""') + '"'
-    assert apply(spark, "string", [line, line[:-1]], csv_fields.fields(F.col("x"))) == [["1", label], None]
+    actual = apply(spark, "string", [line, line[:-1]], csv_fields.fields(F.col("x")))
+    assert actual == [["1", label], None]
 
 
 def test_numbers_are_read_strictly(spark):
-    texts = ["3", "+3", "-3.00", "3.", "003", "3e2", "1.50E1", "100e-2", "0e999", "25e-1", ".5", "0.1"]
-    texts += ["9223372036854775807", "-9223372036854775808.0", "9223372036854775808", "1e19", "1e999"]
+    texts = [
+        "3",
+        "+3",
+        "-3.00",
+        "3.",
+        "003",
+        "3e2",
+        "1.50E1",
+        "100e-2",
+        "0e999",
+        "25e-1",
+        ".5",
+        "0.1",
+    ]
+    texts += [
+        "9223372036854775807",
+        "-9223372036854775808.0",
+        "9223372036854775808",
+        "1e19",
+        "1e999",
+    ]
     texts += ["9.223372036854775807e18", "1." + "0" * 40 + "1", "1e-999999999"]
     texts += [" 3", "3 ", "3\n", "3d", "3f", "0x3", "1,5", "$3", "Infinity", "٣", "-", ".", "e3"]
     spelled = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -130,5 +179,7 @@ def test_numbers_are_read_strictly(spark):
 
     doubles = [float(x) if x is not None and math.isfinite(x) else None for x in numbers]
     assert apply(spark, "string", texts, csv_fields.to_double(F.col("x"))) == doubles
-    wholes = [int(x) if x is not None and -(2**63) <= x < 2**63 and x == int(x) else None for x in numbers]
+    wholes = [
+        int(x) if x is not None and -(2**63) <= x < 2**63 and x == int(x) else None for x in numbers
+    ]
     assert apply(spark, "string", texts, csv_fields.to_bigint(F.col("x"))) == wholes

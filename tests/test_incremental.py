@@ -89,8 +89,11 @@ def test_a_replaced_version_leaves_no_trace_even_if_every_step_is_interrupted(sp
         (2, date(2022, 1, 1), None, "updated"),
     ]
     assert in_row_order(orders.unusable_rows(), "column_name") == ["rating", "order_id"]
-    assert values(products.read(), "product_id", "total_revenue", "avg_review_count") == [(1, 0.3, 5)]
-    assert values(months.read()) == values(marts.MONTHLY_TREND.build(features.with_periods(orders.read())))
+    actual = values(products.read(), "product_id", "total_revenue", "avg_review_count")
+    assert actual == [(1, 0.3, 5)]
+    assert values(months.read()) == values(
+        marts.MONTHLY_TREND.build(features.with_periods(orders.read()))
+    )
 
 
 def test_the_history_cannot_be_loaded_over_corrections(spark, tmp_path):
@@ -104,5 +107,8 @@ def test_delivery_commands(spark, warehouse, tmp_path, capsys):
     warehouse.write(tables.RAW_ORDERS, raw(spark, {}))
     raw(spark, {"total_revenue": 7.0}, {"total_revenue": 2.5}).write.parquet(f"{tmp_path}/monday")
     for command, shown in (("merge", "12.5"), ("merge", "12.5"), ("correct", "updated")):
-        assert cli.main([command, warehouse.root, "monday", "--input", f"{tmp_path}/monday"], spark) == 0
+        status = cli.main(
+            [command, warehouse.root, "monday", "--input", f"{tmp_path}/monday"], spark
+        )
+        assert status == 0
         assert shown in capsys.readouterr().out

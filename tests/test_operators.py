@@ -15,7 +15,7 @@ from ordermill.operators.joins import KeySet, attach, size_in_bytes
 from ordermill.operators.ordering import top_k, with_running_totals
 from ordermill.operators.reshape import aggregate_to_rows, constant_rows
 from ordermill.operators.sketches import approximate_quantiles, frequent_values
-from ordermill.threads import run_together
+from ordermill.runtime.threads import run_together
 from tests.builders import frame, settings, values
 
 
@@ -24,7 +24,9 @@ def numbers(spark, found):
 
 
 def test_keep_first_treats_null_as_one_key(spark):
-    rows = frame(spark, {"id": "bigint", "no": "int"}, [(1, 5), (None, 4), (1, 2), (None, 9), (2, 7)])
+    rows = frame(
+        spark, {"id": "bigint", "no": "int"}, [(1, 5), (None, 4), (1, 2), (None, 9), (2, 7)]
+    )
     assert values(keep_first(rows, ["id"], ["no"]).orderBy("no")) == [(1, 2), (None, 4), (2, 7)]
     assert values(count_surplus(rows, "id")) == [2]
 
@@ -93,7 +95,8 @@ def test_running_totals_carry_over_between_slices(spark, within):
     for _, members in groupby(sorted(rows, key=lambda r: (group_of(r), -r[2], r[1])), group_of):
         _, numbered, amounts = zip(*members)
         expected |= dict(zip(numbered, enumerate(accumulate(amounts), 1)))
-    assert {no: (rank, total) for no, rank, total in values(found, "no", "rank", "so_far")} == expected
+    actual = {no: (rank, total) for no, rank, total in values(found, "no", "rank", "so_far")}
+    assert actual == expected
 
 
 def test_top_k_breaks_ties_and_never_shares_a_rank(spark):
@@ -126,7 +129,11 @@ def test_order_statistics_are_exact(spark, name):
 def test_describe_agrees_with_numpy(spark):
     series = SERIES["hot value"]
     found = values(distribution.describe(numbers(spark, series), ["x"]))[0]
-    expected = [np.mean(series), np.std(series, ddof=1), *np.percentile(series, [0, 25, 50, 75, 100])]
+    expected = [
+        np.mean(series),
+        np.std(series, ddof=1),
+        *np.percentile(series, [0, 25, 50, 75, 100]),
+    ]
     assert found[:2] == ("x", len(series))
     assert found[2:] == pytest.approx(expected, rel=1e-12)
 
@@ -135,13 +142,17 @@ def test_describe_agrees_with_numpy(spark):
 def test_histogram_agrees_with_numpy(spark, series):
     found = distribution.histogram(numbers(spark, series), {"x": 20}).orderBy("bin")
     counts, edges = np.histogram(series, bins=20)
-    assert values(found, "lower_edge", "upper_edge", "weight") == list(zip(edges, edges[1:], counts))
+    assert values(found, "lower_edge", "upper_edge", "weight") == list(
+        zip(edges, edges[1:], counts)
+    )
 
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 3 = 0, floor(log2(id + 1)), -id) AS x")
     exact = Counter(values(rows))
-    found = {value: estimate for value, estimate, _ in values(frequent_values(rows, F.col("x"), 0.01))}
+    found = {
+        value: estimate for value, estimate, _ in values(frequent_values(rows, F.col("x"), 0.01))
+    }
     assert {value for value, count in exact.items() if count >= 2000} <= found.keys()
     assert all(exact[value] >= 1000 and abs(exact[value] - n) <= 500 for value, n in found.items())
 
@@ -161,7 +172,8 @@ def test_report_rows_appear_without_input(spark):
 
 def test_constant_rows_keep_their_values(spark):
     rows = [("a\\'b", 0.1 + 0.2, True), ("{x}", math.inf, False), (None, None, None)]
-    assert values(constant_rows(spark, {"a": "string", "b": "double", "c": "boolean"}, rows)) == rows
+    actual = values(constant_rows(spark, {"a": "string", "b": "double", "c": "boolean"}, rows))
+    assert actual == rows
 
 
 def test_a_failing_action_lets_the_others_finish(spark):

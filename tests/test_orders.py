@@ -38,7 +38,8 @@ def test_each_defect_drops_its_row_and_is_named(spark):
     limits = [{"discount_percent": 100.0, "rating": 0.0}, {"rating": 5.0, "product_category": " "}]
     rows = raw(spark, *limits, *(change for change, _, _ in DEFECTS))
     assert in_row_order(cleaning.clean(rows), "row_no") == [1, 2]
-    assert in_row_order(audits.rejected_rows(rows), "reason", "column_name") == [d[1:] for d in DEFECTS]
+    actual = in_row_order(audits.rejected_rows(rows), "reason", "column_name")
+    assert actual == [d[1:] for d in DEFECTS]
 
 
 def test_the_first_row_decides_even_if_it_is_invalid(spark):
@@ -54,11 +55,18 @@ def test_the_first_row_decides_even_if_it_is_invalid(spark):
     assert in_row_order(cleaning.clean(rows), "row_no", "price") == [(1, 1.0), (5, 5.0)]
     assert values(audits.clean_audit(rows)) == [(6, 3, 1, 2, 4)]
     conflicts = audits.duplicate_conflicts(rows).orderBy("first_row_no")
-    assert values(conflicts, "order_id", "versions", "lost") == [(1, 2, False), (2, 2, True), (None, 1, False)]
+    assert values(conflicts, "order_id", "versions", "lost") == [
+        (1, 2, False),
+        (2, 2, True),
+        (None, 1, False),
+    ]
 
 
 def test_labels_are_stripped_but_not_otherwise_changed(spark):
-    rows = raw(spark, {"product_category": "\xa0Green  tea\r\n", "customer_region": "\t", "payment_method": None})
+    rows = raw(
+        spark,
+        {"product_category": "\xa0Green  tea\r\n", "customer_region": "\t", "payment_method": None},
+    )
     assert values(cleaning.clean(rows), *schema.LABELS) == [("Green  tea", "", None)]
 
 
@@ -71,7 +79,9 @@ def test_other_date_formats_are_read_only_on_request(spark):
 
 
 def test_quarantined_rows_stay_as_they_came(spark):
-    rejected = audits.rejected_rows(raw(spark, {"price": math.nan, "product_category": " Tea "})).first()
+    rejected = audits.rejected_rows(
+        raw(spark, {"price": math.nan, "product_category": " Tea "})
+    ).first()
     assert math.isnan(rejected.price)
     assert rejected.product_category == " Tea "
 
@@ -90,7 +100,12 @@ def test_calendar_uses_iso_weeks_but_calendar_years(spark):
 
 
 def test_pricing_trusts_the_reported_revenue(spark):
-    discounted = {"price": 49.99, "discount_percent": 15.0, "quantity_sold": 3, "total_revenue": 100.0}
+    discounted = {
+        "price": 49.99,
+        "discount_percent": 15.0,
+        "quantity_sold": 3,
+        "total_revenue": 100.0,
+    }
     found = orders(
         spark,
         {**discounted, "discounted_price": 42.49},
@@ -107,10 +122,22 @@ def test_pricing_trusts_the_reported_revenue(spark):
 @pytest.mark.parametrize(
     ("column", "segment", "labels"),
     [
-        ("discount_percent", "discount_segment", {0: "No discount", 0.5: "1-10%", 30: "21-30%", 100: "30%+"}),
-        ("rating", "rating_segment", {0: "Poor (0-2)", 3: "Average (2-3)", 4: "Good (3-4)", 5: "Excellent (4-5)"}),
+        (
+            "discount_percent",
+            "discount_segment",
+            {0: "No discount", 0.5: "1-10%", 30: "21-30%", 100: "30%+"},
+        ),
+        (
+            "rating",
+            "rating_segment",
+            {0: "Poor (0-2)", 3: "Average (2-3)", 4: "Good (3-4)", 5: "Excellent (4-5)"},
+        ),
         ("rating", "is_high_rating", {3.99: False, 4: True}),
-        ("quantity_sold", "volume_segment", {1: "1 unit", 5: "4-5 units", 100: "6+ units", 101: None}),
+        (
+            "quantity_sold",
+            "volume_segment",
+            {1: "1 unit", 5: "4-5 units", 100: "6+ units", 101: None},
+        ),
     ],
 )
 def test_fixed_segments_at_their_edges(spark, column, segment, labels):
@@ -120,14 +147,21 @@ def test_fixed_segments_at_their_edges(spark, column, segment, labels):
 
 def test_quantile_segments_keep_equal_values_together(spark):
     prices = [5.0, 5.0, 5.0, 20.0, 30.0, 30.0]
-    found = features.enrich(cleaning.clean(raw(spark, *({"price": p, "total_revenue": p} for p in prices))))
+    found = features.enrich(
+        cleaning.clean(raw(spark, *({"price": p, "total_revenue": p} for p in prices)))
+    )
     assert set(found.dtypes) == set(schema.PROCESSED.items())
     assert in_row_order(found, "price_segment") == ["Very Low"] * 3 + ["Medium", "High", "High"]
     assert in_row_order(found, "is_top_revenue") == [False] * 4 + [True] * 2
 
 
 def test_monthly_growth_reaches_across_gaps_and_is_null_after_zero(spark):
-    sales = [("2023-01-09", 40.0), ("2022-12-01", 20.0), ("2022-01-31", 10.0), ("2021-06-01", 0.001)]
+    sales = [
+        ("2023-01-09", 40.0),
+        ("2022-12-01", 20.0),
+        ("2022-01-31", 10.0),
+        ("2021-06-01", 0.001),
+    ]
     trend = marts.MONTHLY_TREND.build(orders(spark, *(sale(*each) for each in sales)))
     assert values(trend, "year", "month", "revenue_cumsum", "mom_growth_pct") == [
         (2021, 6, 0.0, None),
@@ -139,7 +173,10 @@ def test_monthly_growth_reaches_across_gaps_and_is_null_after_zero(spark):
 
 def test_daily_sales_are_in_date_order(spark):
     days = marts.DAILY_SALES.build(orders(spark, sale("2023-03-03", 0.2), sale("1970-01-01", 0.1)))
-    assert values(days, "order_date", "revenue_cumsum") == [(date(1970, 1, 1), 0.1), (date(2023, 3, 3), 0.3)]
+    assert values(days, "order_date", "revenue_cumsum") == [
+        (date(1970, 1, 1), 0.1),
+        (date(2023, 3, 3), 0.3),
+    ]
 
 
 def test_null_keys_are_left_out_of_a_mart_but_not_of_the_kpis(spark):

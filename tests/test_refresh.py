@@ -39,7 +39,9 @@ def inbox(tmp_path_factory):
         csv_line(3, rating=9),
         csv_line("TEST"),
     )
-    write_csv(folder / "b.csv", csv_line(1), csv_line(3), csv_line(4, total_revenue=5, discount_percent=5))
+    write_csv(
+        folder / "b.csv", csv_line(1), csv_line(3), csv_line(4, total_revenue=5, discount_percent=5)
+    )
     return str(folder)
 
 
@@ -84,8 +86,12 @@ def test_other_tools_can_read_an_export(spark, warehouse):
     assert found == [text or "" for text in texts]
 
 
-def test_a_stopped_load_is_finished_from_the_stored_layers(spark, inbox, refreshed, warehouse, monkeypatch):
-    write_csv(Path(warehouse.root).with_name("older") / "old.csv", csv_line(9, order_date="2001-01-01"))
+def test_a_stopped_load_is_finished_from_the_stored_layers(
+    spark, inbox, refreshed, warehouse, monkeypatch
+):
+    write_csv(
+        Path(warehouse.root).with_name("older") / "old.csv", csv_line(9, order_date="2001-01-01")
+    )
     refresh(str(Path(warehouse.root).with_name("older")), warehouse)
 
     def export_all_but_marts(table, rows):
@@ -100,7 +106,9 @@ def test_a_stopped_load_is_finished_from_the_stored_layers(spark, inbox, refresh
     layers = [warehouse.read(table).inputFiles() for table in ALL_TABLES[:2]]
     assert cli.main(["refresh", warehouse.root, "--start-at", "load"], spark) == 0
     assert [warehouse.read(table).inputFiles() for table in ALL_TABLES[:2]] == layers
-    assert set(values(inventory(warehouse, ALL_TABLES))) == set(values(inventory(refreshed[0], ALL_TABLES)))
+    assert set(values(inventory(warehouse, ALL_TABLES))) == set(
+        values(inventory(refreshed[0], ALL_TABLES))
+    )
 
 
 def test_a_failed_step_gives_an_error_status_and_stops_the_run(spark, tmp_path, warehouse):
@@ -125,7 +133,9 @@ def test_a_malformed_date_on_a_kept_order_leaves_the_table_as_it_was(spark, ware
 
 def test_a_half_written_table_is_refused(spark, warehouse):
     warehouse.write(tables.RAW_ORDERS, raw(spark, {}))
-    failing = spark.range(1).selectExpr(*(f"CAST(raise_error('lost') AS {k}) AS {n}" for n, k in schema.RAW.items()))
+    failing = spark.range(1).selectExpr(
+        *(f"CAST(raise_error('lost') AS {k}) AS {n}" for n, k in schema.RAW.items())
+    )
     with pytest.raises(Exception, match="lost"):
         warehouse.write(tables.RAW_ORDERS, failing)
     with pytest.raises(MissingTableError):
@@ -135,11 +145,19 @@ def test_a_half_written_table_is_refused(spark, warehouse):
 @pytest.mark.usefixtures("at_any_scale")
 def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path, warehouse):
     folder = tmp_path / "in"
-    write_csv(folder / "b 100%+.csv", *map(csv_line, range(5, 150)), "", "junk", *map(csv_line, range(150, 300)))
+    write_csv(
+        folder / "b 100%+.csv",
+        *map(csv_line, range(5, 150)),
+        "",
+        "junk",
+        *map(csv_line, range(150, 300)),
+    )
     write_csv(folder / "a.csv", *map(csv_line, range(5)), ending="\r\n")
-    (folder / "c.csv.gz").write_bytes(gzip.compress(f"﻿{HEADER}\n{csv_line(300)}".encode()))
+    (folder / "c.csv.gz").write_bytes(gzip.compress(f"\ufeff{HEADER}\n{csv_line(300)}".encode()))
     (folder / "headless.csv").write_text(csv_line(999))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    ):
         extract(str(folder), warehouse, datetime(2024, 5, 1))
 
     landed = warehouse.read(tables.RAW_ORDERS)
@@ -155,7 +173,8 @@ def test_processed_report(refreshed):
     warehouse, _ = refreshed
     report = reports.quality_reports(warehouse.read(tables.RAW_ORDERS), warehouse)["processed"]
     found = {(row.metric, row.subject): (row.value, row.pct) for row in report.collect()}
-    assert {value for (metric, _), value in found.items() if metric == "critical_nulls"} == {(0, None)}
+    actual = {value for (metric, _), value in found.items() if metric == "critical_nulls"}
+    assert actual == {(0, None)}
     assert {key: value for key, value in found.items() if key[0] != "critical_nulls"} == {
         ("rows", "*"): (3, None),
         ("columns", "*"): (33, None),
@@ -179,7 +198,9 @@ def test_expectations_take_parameters_and_check_the_schema(refreshed):
     layers = warehouse.read(tables.RAW_ORDERS), warehouse.read(tables.PROCESSED_ORDERS)
 
     def broken(**parameters):
-        failed = quality.expectations(*layers, **parameters).where("layer = 'processed' AND NOT passed")
+        failed = quality.expectations(*layers, **parameters).where(
+            "layer = 'processed' AND NOT passed"
+        )
         return dict(values(failed, "rule", "violations"))
 
     assert broken() == {"year_range": 1, "known_region": 1}
@@ -196,8 +217,14 @@ def test_damaged_marts_are_found_out(refreshed):
     stored["mart_monthly_trend"] = stored["mart_monthly_trend"].where("year = 2023")
 
     unbalanced = relationships.reconcile(stored["stg_orders"], stored).where("NOT balanced")
-    assert set(values(unbalanced, "table_name")) == {"mart_category", "mart_payment", "mart_monthly_trend"}
-    model = {row.mart: row for row in relationships.validate(stored["stg_orders"], stored).collect()}
+    assert set(values(unbalanced, "table_name")) == {
+        "mart_category",
+        "mart_payment",
+        "mart_monthly_trend",
+    }
+    model = {
+        row.mart: row for row in relationships.validate(stored["stg_orders"], stored).collect()
+    }
     assert (model["mart_category"].repeated_keys, model["mart_category"].matched_orders) == (2, 3)
     assert model["mart_monthly_trend"].unmatched_orders == 1
 
@@ -218,5 +245,6 @@ def test_report_commands(spark, refreshed, capsys, command, shown):
 
 
 def test_query_command(spark, sample_dir, tmp_path):
-    assert cli.main(["query", "mart_kpis", sample_dir, "--output", str(tmp_path / "out")], spark) == 0
+    status = cli.main(["query", "mart_kpis", sample_dir, "--output", str(tmp_path / "out")], spark)
+    assert status == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == list(marts.KPIS.columns)

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from ordermill.sources import filesystem, scratch
+from ordermill.runtime import filesystem, scratch
 from ordermill.sources.batch_table import BatchTable
 from ordermill.sources.keyed_tables import InsertOnlyTable, UpsertTable
 from tests.builders import frame, values
@@ -71,7 +71,8 @@ def test_an_insert_only_table_never_forgets_a_key(spark, tmp_path):
     table.insert("a", frame(spark, COLUMNS, [(1, "a"), (None, "a")]))
     assert values(table.insert("b", frame(spark, COLUMNS, []))) == []
     for _ in range(2):
-        assert values(table.insert("c", frame(spark, COLUMNS, [(1, "c"), (None, "c"), (2, "c")]))) == [(2, "c")]
+        actual = values(table.insert("c", frame(spark, COLUMNS, [(1, "c"), (None, "c"), (2, "c")])))
+        assert actual == [(2, "c")]
     assert table.read().count() == 3
 
 
@@ -88,7 +89,10 @@ def test_an_upsert_table_behaves_like_a_dict_through_compactions(spark, tmp_path
     for no, changes in enumerate(batches):
         table.apply(str(no), frame(spark, {**COLUMNS, "sign": "int"}, changes))
         for key, text, sign in changes:
-            expected = {**expected, key: text} if sign > 0 else {k: v for k, v in expected.items() if k != key}
+            if sign > 0:
+                expected[key] = text
+            else:
+                del expected[key]
         assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
     assert table.batches == ["0", "1", "2", "3"]
     assert len(table.storage.live_batches) == 2

@@ -42,7 +42,9 @@ def test_each_csv_file_lands_once_whatever_its_name_or_age(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", f"{tmp_path}/streams/extract"
     write_csv(inbox / "orders[1].csv", csv_line(1), csv_line(1), "junk")
     write_csv(inbox / "z.csv", csv_line(2))
-    run_with_a_stop_after_every_commit(lambda: FileExtractor(spark, folder).catch_up(stream_lines(spark, str(inbox))))
+    run_with_a_stop_after_every_commit(
+        lambda: FileExtractor(spark, folder).catch_up(stream_lines(spark, str(inbox)))
+    )
     write_csv(inbox / "held up.csv", csv_line(3))
     os.utime(inbox / "held up.csv", (0, 0))
     for _ in range(2):
@@ -89,15 +91,21 @@ def test_a_product_enters_the_ranking_with_its_earlier_revenue(run_on):
         sold = ({"product_id": product, "total_revenue": r} for product, r in revenues.items())
         return raw_rows(*sold, first_row_no=first_row_no)
 
-    job = run_on(TopProducts, sales({1: 9.0, 2: 8.0, 3: 7.0}, 1), sales({3: 3.0, 2: 1.0}, 4), count=2)
+    job = run_on(
+        TopProducts, sales({1: 9.0, 2: 8.0, 3: 7.0}, 1), sales({3: 3.0, 2: 1.0}, 4), count=2
+    )
     ranking = values(job.ranking.read(), "rank", "product_id", "total_revenue", "nb_orders")
     assert ranking == [(1, 3, 10.0, 2), (2, 1, 9.0, 1)]
 
 
 def test_a_held_up_file_can_still_raise_an_alert(run_on):
     at_six = {"extracted_at": datetime(2024, 1, 2, 6)}
-    early = raw_rows(*[at_six] * 4, {**at_six, "rating": None}, {"extracted_at": datetime(2024, 6, 1)})
-    late = raw_rows({"extracted_at": datetime(2024, 1, 2, 5, 59), "price": -1.0, "rating": 7.0}, first_row_no=7)
+    early = raw_rows(
+        *[at_six] * 4, {**at_six, "rating": None}, {"extracted_at": datetime(2024, 6, 1)}
+    )
+    late = raw_rows(
+        {"extracted_at": datetime(2024, 1, 2, 5, 59), "price": -1.0, "rating": 7.0}, first_row_no=7
+    )
     windows = run_on(QualityMonitor, early, late + early).windows.read().orderBy("window_start")
     assert values(windows, "window_start", "row_count", "bad_rows", "alert")[:5] == [
         (datetime(2024, 1, 1, 6), 1, 1, True),
@@ -115,8 +123,11 @@ def test_a_held_up_file_can_still_raise_an_alert(run_on):
         ([], [(None, None, None)] * 2),
     ],
 )
-def test_orders_are_labelled_against_the_published_baseline(spark, warehouse, run_on, prices, labels):
+def test_orders_are_labelled_against_the_published_baseline(
+    spark, warehouse, run_on, prices, labels
+):
     publish_baseline(orders(spark, *({"price": price} for price in prices)), warehouse)
     rows = raw_rows({"price": 3.0}, {"price": 99.0, "product_id": 2, "total_revenue": 9.0})
     job = run_on(OrderLabeller, rows[:1], rows, baseline=warehouse)
-    assert in_row_order(job.labelled.read(), "price_segment", "is_top_revenue", "usual_price") == labels
+    actual = in_row_order(job.labelled.read(), "price_segment", "is_top_revenue", "usual_price")
+    assert actual == labels
