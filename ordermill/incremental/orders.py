@@ -46,7 +46,7 @@ class FirstOrders:
 
     def first_rows(self, increment: str | None = None) -> DataFrame:
         """The rows that claimed an order id, with ``is_valid``: all, or those of one increment."""
-        return self._table.read(None if increment is None else [increment])
+        return self._table.read(increment)
 
     def changes(self, increment: str) -> DataFrame:
         """The clean orders that an increment added, each with ``sign`` 1."""

@@ -5,7 +5,7 @@ Keys are compared null-safely throughout: null matches null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.sketches import frequent_values
@@ -17,6 +17,9 @@ _SLOT_BYTES = 8
 #: Rarer keys are not looked for. What skew they cause is left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
 
+#: A Bloom filter lets under 1% of the other keys pass, until it reaches its limit of 48 MB.
+_KEYS_PER_WORD, _MAX_WORDS = 4, 2**21
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure what flat rows take in memory. This scans them, so pass stored rows."""
@@ -65,7 +68,8 @@ class KeySet:
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
         self._batch, self._keys = batch, list(keys)
-        size, self._lowest, self._highest, self._has_null = batch.selectExpr(
+        self._count, size, self._lowest, self._highest, self._has_null = batch.selectExpr(
+            "count(*)",
             _total_bytes(batch.select(*keys)),
             f"min({keys[0]})",
             f"max({keys[0]})",
@@ -77,27 +81,50 @@ class KeySet:
         """The table's rows whose key is in the batch.
 
         The batch's key range goes down to the scan, which skips the row groups outside it. If
-        the batch's keys can be broadcast, the table is not shuffled either.
+        the batch's keys can be broadcast, the table is not shuffled at all. If not, only the rows
+        that pass a Bloom filter of those keys are.
         """
-        return _join(self._in_range(table), self._keys_of(self._batch), self._keys, "left_semi")
+        return _join(self._candidates(table), self._keys_of(self._batch), self._keys, "left_semi")
 
     def removed_from(self, table: DataFrame) -> DataFrame:
-        """The table's rows whose key is not in the batch."""
-        return _join(table, self._keys_of(self._batch), self._keys, "left_anti")
+        """The table's rows whose key is not in the batch. Most of them are never shuffled."""
+        if self._is_small:
+            return _join(table, self._keys_of(self._batch), self._keys, "left_anti")
+        words, passes = self._bloom_filter(self._batch)
+        suspects, others = (table.join(words, passes, how) for how in ("left_semi", "left_anti"))
+        return others.union(_join(suspects, self._keys_of(self._batch), self._keys, "left_anti"))
 
     def absent_from(self, table: DataFrame) -> DataFrame:
         """The batch's rows whose key is not in the table, which must hold each key only once."""
-        known = self.found_in(table) if self._is_small else self._in_range(table)
+        known = self.found_in(table) if self._is_small else self._candidates(table)
         return _join(self._batch, self._keys_of(known), self._keys, "left_anti")
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         keys = rows.select(*self._keys)
         return F.broadcast(keys) if self._is_small else keys
 
-    def _in_range(self, table: DataFrame) -> DataFrame:
+    def _candidates(self, table: DataFrame) -> DataFrame:
+        """Rows of the table that include all those with a key of the batch, and few others."""
         key = F.col(self._keys[0])
         in_range = key.between(self._lowest, self._highest)
-        return table.where(in_range | key.isNull() if self._has_null else in_range)
+        table = table.where(in_range | key.isNull() if self._has_null else in_range)
+        if self._is_small:
+            return table
+        # Most keys of a batch are usually above all stored ones, and would only fill the filter.
+        highest = table.agg(F.max(key)).scalar()
+        words, passes = self._bloom_filter(self._batch.where(key.isNull() | (key <= highest)))
+        return table.join(words, passes, "left_semi")
+
+    def _bloom_filter(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """A filter of the rows' keys, and the join condition for passing it.
+
+        It is a table of 64-bit words, of which each key picks one and sets three bits in it.
+        """
+        hashed = f"xxhash64({', '.join(self._keys)})"
+        word = f"pmod({hashed}, {min(self._count // _KEYS_PER_WORD + 1, _MAX_WORDS)})"
+        bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52))
+        words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
 
 def _total_bytes(rows: DataFrame) -> str:

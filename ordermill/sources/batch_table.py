@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import schema
 from ordermill.runtime import filesystem
 
+_COMPACTION = "compaction:"
+
 
 class BatchTable:
-    """Rows in ``<path>/data/write=<id>``, and their commits in ``<path>/commits``."""
+    """Rows in ``<path>/data/write=<id>``, and their commits in ``<path>/commits``.
+
+    Each file is sorted by ``sort_by``, so that a filter on that column can skip most of its pages.
+    """
 
     def __init__(
         self,
@@ -24,64 +29,80 @@ class BatchTable:
         path: str,
         columns: schema.Columns,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        self.spark, self.path, self.columns = spark, path.rstrip("/"), columns
-        self._partition_by = partition_by
-        names = filesystem.list_names(spark, f"{self.path}/commits")
-        commits = [name for name in names if name.endswith(".json")]
+        self.spark, self.columns = spark, columns
+        self._data, self._commits = f"{path}/data", f"{path}/commits"
+        self._partition_by, self._file_order = partition_by, [*partition_by, *sort_by]
         self._folders: dict[str, str] = {}
         self._live: list[str] = []
-        if commits:
-            state = json.loads(filesystem.read_text(spark, f"{self.path}/commits/{commits[-1]}"))
+        names = filesystem.list_names(spark, self._commits)
+        if commits := [name for name in names if name.endswith(".json")]:
+            state = json.loads(filesystem.read_text(spark, f"{self._commits}/{commits[-1]}"))
             self._folders, self._live = state["folders"], state["live"]
 
     @property
     def batches(self) -> list[str]:
         """The names of all batches that have taken effect, oldest first."""
-        return list(self._folders)
+        return [name for name in self._folders if not name.startswith(_COMPACTION)]
 
     @property
-    def live_batches(self) -> list[str]:
-        """The batches whose rows make up the table now, oldest first."""
+    def parts(self) -> list[str]:
+        """The batches and compactions whose rows make up the table now, oldest first."""
         return list(self._live)
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has taken effect."""
         return batch in self._folders
 
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as it was when opened or last changed here, or the rows of some batches."""
-        chosen = self._live if batches is None else batches
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(schema.ddl(self.columns))
+        chosen = self._live if parts is None else parts
         if not chosen:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
             return self.spark.range(0).where("false").selectExpr(*nulls)
-        folders = [f"{data}/{self._folders[batch]}" for batch in chosen]
-        return reader.option("basePath", data).parquet(*folders).selectExpr(*self.columns)
+        reader = self.spark.read.schema(schema.ddl(self.columns)).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{self._folders[part]}" for part in chosen))
+        return rows.selectExpr(*self.columns)
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows, unless a batch of this name has taken effect before."""
-        self._commit(batch, rows, kept=self._live)
+        self._commit(batch, rows, replaced=[])
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Replace all rows, unless a batch of this name has taken effect before."""
-        self._commit(batch, rows, kept=[])
+        self._commit(batch, rows, replaced=self._live)
+
+    def compact(self, parts: Sequence[str], rows: DataFrame) -> None:
+        """Put rows that say the same in the place of some parts."""
+        self._commit(f"{_COMPACTION}{len(self._folders)}", rows, replaced=parts)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced batches and of failed attempts, for a retention policy to remove."""
-        used = {self._folders[batch] for batch in self._live}
-        names = filesystem.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+    def unused_paths(self) -> list[str]:
+        """Replaced rows, failed attempts and old commits, for a retention policy to remove."""
+        used = {self._commit_name(len(self._folders) - 1), *map(self._folders.get, self._live)}
+        return [
+            f"{folder}/{name}"
+            for folder in (self._data, self._commits)
+            for name in filesystem.list_names(self.spark, folder)
+            if name not in used
+        ]
 
-    def _commit(self, batch: str, rows: DataFrame, kept: list[str]) -> None:
+    def _commit(self, batch: str, rows: DataFrame, replaced: Sequence[str]) -> None:
         if self.has(batch):
             return
         number = len(self._folders)
         folder = f"write={number}-{uuid.uuid4().hex}"
-        writer = rows.selectExpr(*self.columns).write.partitionBy(*self._partition_by)
-        writer.parquet(f"{self.path}/data/{folder}")
-        folders, live = {**self._folders, batch: folder}, [*kept, batch]
+        rows = rows.selectExpr(*self.columns)
+        if self._file_order:
+            rows = rows.sortWithinPartitions(*self._file_order)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
+
+        folders = {**self._folders, batch: folder}
+        live = [*(part for part in self._live if part not in replaced), batch]
         state = json.dumps({"folders": folders, "live": live})
-        filesystem.publish_text(self.spark, f"{self.path}/commits/{number:012d}.json", state)
+        filesystem.publish_text(self.spark, f"{self._commits}/{self._commit_name(number)}", state)
         self._folders, self._live = folders, live
+
+    @staticmethod
+    def _commit_name(number: int) -> str:
+        return f"{number:012d}.json"

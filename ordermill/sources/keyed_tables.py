@@ -11,8 +11,11 @@ from ordermill.operators.joins import KeySet
 from ordermill.runtime.scratch import materialize, staged
 from ordermill.sources.batch_table import BatchTable
 
+#: After this many batches a table is compacted, so that reads do not slow down over time.
+MAX_PENDING = 24
 
-class InsertOnlyTable(BatchTable):
+
+class InsertOnlyTable:
     """The first row to arrive for a key stays for good.
 
     The table is its own memory of the keys seen. Unlike a stream's watermark, it never forgets.
@@ -25,9 +28,15 @@ class InsertOnlyTable(BatchTable):
         columns: schema.Columns,
         key: str,
         partition_by: Sequence[str] = (),
+        max_pending: int = MAX_PENDING,
     ):
-        super().__init__(spark, path, columns, partition_by)
-        self._key = key
+        self._key, self._max_pending = key, max_pending
+        self.storage = BatchTable(spark, path, columns, partition_by, sort_by=[key])
+
+    @property
+    def batches(self) -> list[str]:
+        """The names of the batches that have taken effect, oldest first."""
+        return self.storage.batches
 
     def insert(self, batch: str, rows: DataFrame) -> DataFrame:
         """Store those of ``rows``, one per key, whose key is new; return them as stored.
@@ -35,15 +44,26 @@ class InsertOnlyTable(BatchTable):
         A batch that has taken effect before changes nothing, and returns what it did then.
         """
         if not self.batches:
-            self._append_sorted(batch, rows)
-        elif not self.has(batch):
-            with staged(rows.selectExpr(*self.columns)) as arrived:
-                self._append_sorted(batch, KeySet(arrived, [self._key]).absent_from(self.read()))
-        return self.read([batch])
+            self.storage.append(batch, rows)
+        elif not self.storage.has(batch):
+            self._merge_small_batches()
+            with staged(rows.selectExpr(*self.storage.columns)) as arrived:
+                self.storage.append(batch, KeySet(arrived, [self._key]).absent_from(self.read()))
+        return self.read(batch)
 
-    def _append_sorted(self, batch: str, rows: DataFrame) -> None:
-        """Files sorted by key let later lookups skip the pages outside their key range."""
-        self.append(batch, rows.sortWithinPartitions(*self._partition_by, self._key))
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All rows, or those that one batch inserted."""
+        return self.storage.read(None if batch is None else [batch])
+
+    def _merge_small_batches(self) -> None:
+        """Rewrite recent batches as files of narrow key ranges. No row is rewritten twice.
+
+        The first batch is left alone, as it usually holds the whole history.
+        """
+        later_batches = set(self.batches[1:])
+        pending = [part for part in self.storage.parts if part in later_batches]
+        if len(pending) >= self._max_pending:
+            self.storage.compact(pending, self.storage.read(pending).repartitionByRange(self._key))
 
 
 class UpsertTable:
@@ -52,38 +72,35 @@ class UpsertTable:
     A batch holds only what changed: rows that enter the table have ``sign`` 1, and rows that
     leave it have -1. Corrections land all over the history, so rewriting the files that they touch
     would mean rewriting most of the table each time. Instead, reading lays the changes over the
-    base, and ``compact`` folds them in for good, by itself after ``max_pending`` batches.
+    base, and compaction folds them in for good.
     """
 
-    _COMPACTION = "compaction-"
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         columns: schema.Columns,
         keys: Sequence[str],
-        max_pending: int = 24,
+        max_pending: int = MAX_PENDING,
     ):
-        self.columns, self._keys, self._max_pending = columns, list(keys), max_pending
-        self.storage = BatchTable(spark, path, {**columns, "sign": "int", "change_no": "int"})
+        self._columns, self._keys, self._max_pending = columns, list(keys), max_pending
+        stored = {**columns, "sign": "int", "change_no": "int"}
+        self.storage = BatchTable(spark, path, stored, sort_by=keys[:1])
 
     @property
     def batches(self) -> list[str]:
-        """The names of the batches of changes that have taken effect, oldest first."""
-        return [name for name in self.storage.batches if not name.startswith(self._COMPACTION)]
+        """The names of the batches that have taken effect, oldest first."""
+        return self.storage.batches
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has taken effect."""
         return self.storage.has(batch)
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        """Store rows with a ``sign``, at most one of each sign per key."""
-        if self.has(batch):
-            return
-        if len(self.storage.live_batches) > self._max_pending:
+        """Store rows with a ``sign``, at most one of each sign per key, unless done before."""
+        if len(self.storage.parts) > self._max_pending:
             self.compact()
-        self.storage.append(batch, self._numbered(changes))
+        self.storage.append(batch, changes.withColumn("change_no", F.lit(len(self.batches))))
 
     def changes(self, batch: str) -> DataFrame:
         """What a batch changed, with the ``sign`` of each row."""
@@ -96,25 +113,21 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self.storage.live_batches
-        rows = self.storage.read(live[:1])
-        if live[1:]:
-            changed = materialize(self._latest(self.storage.read(live[1:])))
+        base, pending = self.storage.parts[:1], self.storage.parts[1:]
+        rows = self.storage.read(base)
+        if pending:
+            changed = materialize(self._latest(self.storage.read(pending)))
             rows = KeySet(changed, self._keys).removed_from(rows).unionByName(changed)
         return self._present(rows)
 
     def compact(self) -> None:
         """Rewrite the table as its current rows alone, so that reading it is a plain scan."""
-        if len(self.storage.live_batches) > 1:
-            name = f"{self._COMPACTION}{len(self.storage.batches)}"
-            self.storage.replace(name, self._numbered(self.read().withColumn("sign", F.lit(1))))
-
-    def _numbered(self, changes: DataFrame) -> DataFrame:
-        numbered = changes.withColumn("change_no", F.lit(len(self.storage.batches)))
-        return numbered.sortWithinPartitions(self._keys[0])
+        if len(self.storage.parts) > 1:
+            base = self.read().selectExpr("*", "1 AS sign", "0 AS change_no")
+            self.storage.compact(self.storage.parts, base)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self._keys, [F.desc("change_no"), F.desc("sign")])
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where("sign = 1").selectExpr(*self.columns)
+        return rows.where("sign = 1").selectExpr(*self._columns)

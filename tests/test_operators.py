@@ -75,6 +75,14 @@ def test_key_set_is_set_arithmetic(spark, batch):
     assert Counter(values(keys.absent_from(table))) == Counter(set(batch) - stored)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_large_batch_lets_few_other_rows_reach_the_shuffle(spark):
+    table = spark.range(100_000)
+    keys = KeySet(spark.range(0, 100_000, 20), ["id"])
+    assert keys.found_in(table).count() == 5000
+    assert keys._candidates(table).count() < 5000 + 0.01 * 95_000
+
+
 @pytest.mark.usefixtures("at_any_scale")
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_running_totals_carry_over_between_slices(spark, within):

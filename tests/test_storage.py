@@ -55,7 +55,8 @@ def test_a_batch_takes_effect_once_and_is_there_after_reopening(spark, tmp_path)
     table().replace("c", table().read().where("id = 2"))
     assert values(table().read()) == [(2, "second")]
     assert table().batches == ["a", "b", "c"]
-    assert [Path(folder).name[:7] for folder in table().unused_folders()] == ["write=0", "write=1"]
+    unused = [Path(path).name.partition("-")[0] for path in table().unused_paths()]
+    assert unused == ["write=0", "write=1", "000000000000.json", "000000000001.json"]
 
 
 def test_a_second_writer_is_refused_and_leaves_no_rows(spark, tmp_path):
@@ -76,6 +77,15 @@ def test_an_insert_only_table_never_forgets_a_key(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_merging_small_batches_keeps_every_row_and_every_batch(spark, tmp_path):
+    table = InsertOnlyTable(spark, str(tmp_path), {"id": "bigint"}, "id", max_pending=2)
+    for no in range(6):
+        assert values(table.insert(str(no), spark.range(no + 1))) == [no]
+    assert len(table.storage.parts) == 4
+    assert sorted(values(table.read())) == list(range(6))
+    assert [values(table.read(batch)) for batch in table.batches] == [[no] for no in range(6)]
+
+
 @pytest.mark.usefixtures("at_any_scale")
 def test_an_upsert_table_behaves_like_a_dict_through_compactions(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COLUMNS, ["id"], max_pending=2)
@@ -95,7 +105,7 @@ def test_an_upsert_table_behaves_like_a_dict_through_compactions(spark, tmp_path
                 del expected[key]
         assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
     assert table.batches == ["0", "1", "2", "3"]
-    assert len(table.storage.live_batches) == 2
+    assert len(table.storage.parts) == 2
     assert sorted(values(table.lookup(spark.range(2, 5)))) == [(2, "d")]
     table.compact()
     assert table.storage.read().count() == len(expected)
