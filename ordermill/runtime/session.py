@@ -2,19 +2,29 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load, or one batch of a stream, generates more classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` take precedence over the recommended ones."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("ordermill").config(map=chosen).getOrCreate()
+    """Start or reuse a session.
+
+    A recommended setting applies only if neither ``settings``, ``spark-submit`` nor the
+    installation's defaults say otherwise.
+    """
+    settings = dict(settings or {})
+    # What was passed to spark-submit can be seen only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    given = SparkConf()
+    missing = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not given.contains(key)}
+    return SparkSession.builder.appName("ordermill").config(map=missing | settings).getOrCreate()
