@@ -1,8 +1,8 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from ordermill import queries
 from ordermill.jobs import deliveries, reports, tables
 from ordermill.jobs.refresh import STEPS, StepFailedError, refresh
 from ordermill.plans.quality import KNOWN_REGIONS, PLAUSIBLE_YEARS
+from ordermill.runtime.scratch import materialize
 from ordermill.runtime.session import get_session
 from ordermill.sources import datasets
 from ordermill.sources.drop_folders import stream_feed
@@ -36,23 +37,27 @@ STREAM_JOBS = {
 SHOWN_ROWS = 100
 
 
+class FindingsError(Exception):
+    """A check found something, and was asked to treat that as a failure."""
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status. Findings about the data are not failures."""
+    """Run a command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         options.run(spark or get_session(), options)
-    except (StepFailedError, MissingTableError) as error:
+    except (StepFailedError, MissingTableError, FindingsError) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     refresh(
         options.input,
-        Warehouse(spark, options.warehouse),
+        warehouse,
         options.start_at,
         options.stop_after,
         options.date_patterns,
@@ -60,61 +65,55 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    rows = datasets.delivery(spark, options.input)
+def _merge(warehouse: Warehouse, options: Namespace) -> None:
+    rows = datasets.delivery(warehouse.spark, options.input)
     _show({"monthly trend": deliveries.merge_delivery(warehouse, options.name, rows)})
 
 
-def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    rows = datasets.delivery(spark, options.input)
+def _correct(warehouse: Warehouse, options: Namespace) -> None:
+    rows = datasets.delivery(warehouse.spark, options.input)
     _show({"changed orders": deliveries.apply_corrections(warehouse, options.name, rows)})
 
 
-def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+def _quality(warehouse: Warehouse, _: Namespace) -> None:
     _show(reports.quality_reports(warehouse.read(tables.RAW_ORDERS), warehouse))
 
 
-def _expect(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+def _expect(warehouse: Warehouse, options: Namespace) -> None:
     raw = warehouse.read(tables.RAW_ORDERS)
     verdicts = reports.check_expectations(raw, warehouse, tuple(options.years), options.regions)
-    _show({"expectations": verdicts})
+    _judge("expectations", verdicts, "layer = 'processed' AND NOT passed", options.strict)
 
 
-def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    rejected = reports.quarantine(warehouse.read(tables.RAW_ORDERS), warehouse)
-    _show({"rejected rows": rejected.groupBy("reason", "column_name").count()})
+def _verify(warehouse: Warehouse, options: Namespace) -> None:
+    _judge("reconciliation", reports.reconcile(warehouse), "NOT balanced", options.strict)
+    model = reports.check_dashboard_model(warehouse)
+    _judge("dashboard model", model, "repeated_keys > 0", options.strict)
 
 
-def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(reports.explore(Warehouse(spark, options.warehouse)))
+def _quarantine(warehouse: Warehouse, _: Namespace) -> None:
+    rejected = reports.quarantine(warehouse.read(tables.RAW_ORDERS), warehouse)
+    _show({"rejected rows": rejected.groupBy("reason", "column_name").count()})
 
 
-def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    _show({"reconciliation": reports.reconcile(warehouse)})
-    _show({"dashboard model": reports.check_dashboard_model(warehouse)})
+def _explore(warehouse: Warehouse, _: Namespace) -> None:
+    _show(reports.explore(warehouse))
 
 
-def _baseline(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+def _baseline(warehouse: Warehouse, _: Namespace) -> None:
     publish_baseline(warehouse.read(tables.PROCESSED_ORDERS), warehouse)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.job]
-    warehouse = Warehouse(spark, options.warehouse)
-    extra = [warehouse] if job is OrderLabeller else []
-    source = stream_lines if job is FileExtractor else stream_feed
-    opened = job(spark, f"{warehouse.root}/streams/{options.job}", *extra)
-    opened.start(source(spark, options.input), options.every).awaitTermination()
+def _stream(warehouse: Warehouse, options: Namespace) -> None:
+    job_type = STREAM_JOBS[options.job]
+    baseline = [warehouse] if job_type is OrderLabeller else []
+    job = job_type(warehouse.spark, f"{warehouse.root}/streams/{options.job}", *baseline)
+    source = stream_lines if job_type is FileExtractor else stream_feed
+    job.start(source(warehouse.spark, options.input), options.every).awaitTermination()
+    _show({options.job: job.result()})
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     result = queries.catalog()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -128,25 +127,41 @@ def _show(results: Mapping[str, DataFrame]) -> None:
         rows.show(SHOWN_ROWS, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordermill", description="Sales analytics on Spark.")
+def _judge(title: str, report: DataFrame, is_finding: str, strict: bool) -> None:
+    report = materialize(report)
+    _show({title: report})
+    if strict and (findings := report.where(is_finding).count()):
+        raise FindingsError(f"{title}: {findings} checks failed")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ordermill", description="Sales analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, purpose: str, **defaults) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[Warehouse, Namespace], None], purpose: str):
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(run=run, **defaults)
         added.add_argument("warehouse", help="the folder of the tables and exports")
+        added.set_defaults(run=lambda spark, given: run(Warehouse(spark, given.warehouse), given))
         return added
 
-    def steps(name: str, first: str, last: str, purpose: str) -> argparse.ArgumentParser:
-        unset = {"input": None, "date_patterns": [], "drop_bad_dates": False}
-        return command(name, _refresh, purpose, start_at=first, stop_after=last, **unset)
+    _add_refresh_commands(command)
+    _add_report_commands(command)
+    _add_delivery_commands(command)
+    _add_queries(commands.add_parser("query", help="run a named query on a data folder"))
+    return parser
+
+
+def _add_refresh_commands(command: Callable[..., ArgumentParser]) -> None:
+    whole = command("refresh", _refresh, "extract, transform and load")
+    whole.add_argument("--start-at", choices=STEPS, default=STEPS[0], help="resume at this step")
+    whole.set_defaults(stop_after=STEPS[-1])
+    extract = command("extract", _refresh, "land CSV order files in the raw table")
+    transform = command("transform", _refresh, "clean and enrich the raw table")
+    load = command("load", _refresh, "build the staging table, intermediate tables and marts")
+    for step, alone in zip(STEPS, (extract, transform, load), strict=True):
+        alone.set_defaults(start_at=step, stop_after=step)
+        alone.set_defaults(input=None, date_patterns=[], drop_bad_dates=False)
 
-    whole = steps("refresh", "extract", "load", "extract, transform and load")
-    whole.add_argument("--start-at", choices=STEPS, default="extract", help="resume at this step")
-    extract = steps("extract", "extract", "extract", "land CSV order files in the raw table")
-    transform = steps("transform", "transform", "transform", "clean and enrich the raw table")
-    steps("load", "load", "load", "build the staging table, the intermediate tables and the marts")
     for reads_files in (whole, extract):
         reads_files.add_argument("--input", help="the folder of CSV order files to extract")
     for cleans in (whole, transform):
@@ -154,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
             "--date-pattern",
             dest="date_patterns",
             action="append",
+            default=[],
             metavar="PATTERN",
             help="also accept dates in this pattern, such as dd/MM/yyyy; can be repeated",
         )
@@ -163,6 +179,20 @@ def _parser() -> argparse.ArgumentParser:
             help="drop sound orders with malformed dates instead of failing",
         )
 
+
+def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
+    command("quality", _quality, "report on the raw and the processed table")
+    command("quarantine", _quarantine, "store the raw rows that cleaning drops, with reasons")
+    command("explore", _explore, "store and show the exploratory report")
+    expect = command("expect", _expect, "check the order invariants")
+    expect.add_argument("--years", nargs=2, type=int, default=PLAUSIBLE_YEARS, metavar="YEAR")
+    expect.add_argument("--regions", nargs="+", default=KNOWN_REGIONS, metavar="REGION")
+    expect.add_argument("--strict", action="store_true", help="fail if processed orders break one")
+    verify = command("verify", _verify, "reconcile the marts and validate the dashboard's exports")
+    verify.add_argument("--strict", action="store_true", help="fail if anything does not add up")
+
+
+def _add_delivery_commands(command: Callable[..., ArgumentParser]) -> None:
     for takes_delivery in (
         command("merge", _merge, "add a delivery's new orders and update the monthly trend"),
         command("correct", _correct, "apply a delivery's corrections and update product totals"),
@@ -170,25 +200,17 @@ def _parser() -> argparse.ArgumentParser:
         takes_delivery.add_argument("name", help="names the delivery; a name is applied only once")
         takes_delivery.add_argument("--input", required=True, help="its raw rows, as Parquet")
 
-    command("quality", _quality, "report on the raw and the processed table")
-    expect = command("expect", _expect, "check the order invariants")
-    expect.add_argument("--years", nargs=2, type=int, default=PLAUSIBLE_YEARS, metavar="YEAR")
-    expect.add_argument("--regions", nargs="+", default=KNOWN_REGIONS, metavar="REGION")
-    command("quarantine", _quarantine, "store the raw rows that cleaning drops, with reasons")
-    command("explore", _explore, "store and show the exploratory report")
-    command("verify", _verify, "reconcile the marts and validate the dashboard's exports")
     command("baseline", _baseline, "publish the edges and prices that the label stream uses")
-
     stream = command("stream", _stream, "run a streaming job on a drop folder")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--input", required=True, help="the drop folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    query = commands.add_parser("query", help="run a named query on a data folder")
+
+def _add_queries(query: ArgumentParser) -> None:
     names = query.add_subparsers(required=True, dest="name", metavar="name")
     for name, function in queries.catalog().items():
         named = names.add_parser(name, help=inspect.getdoc(function))
         named.set_defaults(run=_query)
         named.add_argument("data_dir", help="the folder of the input tables")
         named.add_argument("--output", help="write the result to this new Parquet folder")
-    return parser

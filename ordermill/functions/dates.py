@@ -73,4 +73,4 @@ def utc_timestamp(moment: datetime | None = None) -> Column:
 
 
 def _nth(names: tuple[str, ...], position: Column) -> Column:
-    return F.element_at(F.expr(f"array{names!r}"), position)
+    return F.element_at(F.lit(list(names)), position)

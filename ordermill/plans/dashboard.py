@@ -208,7 +208,7 @@ def _seen_by(views: DataFrame, cells: DataFrame, slicers: Iterable[str]) -> Data
     The quarter is the one slicer whose values are all known, so it can be spelled out for every
     view and serve as the join key.
     """
-    quarters = views.withColumn("quarter", F.expr(f"explode(array{QUARTER_NAMES!r})"))
+    quarters = views.withColumn("quarter", F.explode(F.lit(list(QUARTER_NAMES))))
     return cells.join(quarters, "quarter").where(_passes(slicers))
 
 

@@ -92,12 +92,14 @@ STAGING: Columns = typed(
     *SEGMENTS,
 )
 
+FILE_NAME: Columns = {"file_name": "string"}
+
 #: CSV files held as a table. ``line_id`` is unique and orders the lines of a file.
-FILE_LINES: Columns = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
+FILE_LINES: Columns = {"line_id": "bigint", **FILE_NAME, "line_text": "string"}
 
 #: A CSV line that could not be loaded.
 REJECTED_LINE: Columns = {
-    "file_name": "string",
+    **FILE_NAME,
     "line_no": "bigint",
     "reason": "string",
     "column_name": "string",

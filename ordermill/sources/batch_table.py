@@ -78,7 +78,10 @@ class BatchTable:
         self._commit(f"{_COMPACTION}{len(self._folders)}", rows, replaced=parts)
 
     def unused_paths(self) -> list[str]:
-        """Replaced rows, failed attempts and old commits, for a retention policy to remove."""
+        """Replaced rows, failed attempts and old commits, for a retention policy to remove.
+
+        It must leave time for running reads, and for the tables that follow this one, to finish.
+        """
         used = {self._commit_name(len(self._folders) - 1), *map(self._folders.get, self._live)}
         return [
             f"{folder}/{name}"

@@ -17,24 +17,33 @@ class StreamJob(ABC):
     """A job whose tables and saved progress live together under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+        self.spark = spark
+        self.progress = f"{folder}/progress"
 
     @abstractmethod
     def process(self, batch: str, rows: DataFrame) -> None:
         """Apply one micro-batch. Doing so again, wholly or in part, must change nothing."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands, or a summary of it."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.
 
         With ``every``, such as ``"5 minutes"``, the job keeps running. Without, it works off
         what has arrived and ends.
         """
-        writer = stream.writeStream.foreachBatch(
-            lambda rows, batch_id: self.process(str(batch_id), rows)
-        )
+        writer = stream.writeStream.foreachBatch(self._process_by_id)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+        return writer.trigger(**trigger).start(checkpointLocation=self.progress)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work off what has arrived since the last run, and wait until that is done."""
         self.start(stream).awaitTermination()
+
+    def _process_by_id(self, rows: DataFrame, batch_id: int) -> None:
+        # If the saved progress is lost, batch ids start again at 0 under a new query id. Without
+        # that id in their names, those batches would be skipped as done.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.process(f"{query_id}:{batch_id}", rows)

@@ -24,13 +24,18 @@ class FileExtractor(StreamJob):
         super().__init__(spark, folder)
         self.raw_orders = BatchTable(spark, f"{folder}/raw_orders", schema.RAW)
         self.rejected_lines = BatchTable(spark, f"{folder}/rejected_lines", schema.REJECTED_LINE)
+        self.odd_headers = BatchTable(spark, f"{folder}/odd_headers", schema.FILE_NAME)
 
     def process(self, batch: str, rows: DataFrame) -> None:
         with order_files.landing(rows, after_row=self._last_row_no()) as landed:
-            outputs = {self.raw_orders: landed.orders, self.rejected_lines: landed.rejected_lines}
+            outputs = {
+                self.raw_orders: landed.orders,
+                self.rejected_lines: landed.rejected_lines,
+                self.odd_headers: landed.odd_headers,
+            }
             run_together(self.spark, lambda table: table.append(batch, outputs[table]), outputs)
 
-    def summary(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Per file: its landed rows and rejected lines, distinct orders, and revenue as sent."""
         lines = union_all(
             [
@@ -63,7 +68,7 @@ class FeedLander(StreamJob):
     def process(self, batch: str, rows: DataFrame) -> None:
         self.raw_orders.insert(batch, without_copies(rows))
 
-    def summary(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Per source file: its landed rows, their positions, its latest extract, and its units."""
         return (
             self.raw_orders.read()

@@ -40,6 +40,10 @@ class OrderCleaner(StreamJob):
             judged = kept.select("row_no").union(quarantined.select("row_no"))
             self.quarantine.append(batch, KeySet(unused, ["row_no"]).absent_from(judged))
 
+    def result(self) -> DataFrame:
+        """The clean orders."""
+        return self.orders.read().select("row_no", *schema.ORDER, "extracted_at")
+
 
 def publish_baseline(orders: DataFrame, warehouse: Warehouse) -> None:
     """Store what ``OrderLabeller`` needs to know of clean orders: edges and mean prices."""
@@ -78,3 +82,7 @@ class OrderLabeller(StreamJob):
         new = with_quantile_segments(self.orders.changes(batch), self._edges)
         priced = attach(new, self._prices, ["product_id"], "row_no", self._prices_size)
         self.labelled.append(batch, priced)
+
+    def result(self) -> DataFrame:
+        """The labelled orders."""
+        return self.labelled.read()

@@ -53,6 +53,10 @@ class QualityMonitor(StreamJob):
         alert = F.expr(f"bad_rows * {ALERT_ONE_IN} > row_count")
         self.windows.replace(batch, windows.withColumn("alert", alert))
 
+    def result(self) -> DataFrame:
+        """The windows, from the latest back."""
+        return self.windows.read().orderBy(F.desc("window_start"))
+
 
 def _window_counts(checked: DataFrame) -> DataFrame:
     """Partial counts per window. Rows are counted once, per step; only the counts are repeated."""

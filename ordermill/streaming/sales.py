@@ -25,6 +25,10 @@ class DailySales(StreamJob):
         self.orders.merge(batch, rows)
         self.days.follow(self.orders)
 
+    def result(self) -> DataFrame:
+        """The daily sales, in date order."""
+        return self.days.read()
+
 
 class TopProducts(StreamJob):
     """Keeps the ranking of the product and category pairs with the highest revenue so far.
@@ -60,3 +64,7 @@ class TopProducts(StreamJob):
         )
         contenders = keep_first(risers.unionByName(self.ranking.read()), self._KEYS, best_first)
         self.ranking.replace(batch, top_k(contenders, best_first, self._count))
+
+    def result(self) -> DataFrame:
+        """The ranking, from the top."""
+        return self.ranking.read().orderBy("rank")

@@ -244,6 +244,12 @@ def test_report_commands(spark, refreshed, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_findings_fail_a_command_only_on_request(spark, refreshed):
+    root = refreshed[0].root
+    assert cli.main(["expect", root, "--strict"], spark) == 1
+    assert cli.main(["verify", root, "--strict"], spark) == 0
+
+
 def test_query_command(spark, sample_dir, tmp_path):
     status = cli.main(["query", "mart_kpis", sample_dir, "--output", str(tmp_path / "out")], spark)
     assert status == 0

@@ -13,7 +13,16 @@ from ordermill.streaming.landing import FeedLander, FileExtractor
 from ordermill.streaming.orders import OrderCleaner, OrderLabeller, publish_baseline
 from ordermill.streaming.quality import QualityMonitor
 from ordermill.streaming.sales import DailySales, TopProducts
-from tests.builders import arrow_table, csv_line, in_row_order, orders, raw_rows, values, write_csv
+from tests.builders import (
+    arrow_table,
+    csv_line,
+    in_row_order,
+    orders,
+    raw,
+    raw_rows,
+    values,
+    write_csv,
+)
 from tests.failures import run_with_a_stop_after_every_commit
 
 
@@ -53,7 +62,7 @@ def test_each_csv_file_lands_once_whatever_its_name_or_age(spark, tmp_path):
     job = FileExtractor(spark, folder)
     assert in_row_order(job.raw_orders.read(), "order_id") == [1, 1, 2, 3]
     assert values(job.rejected_lines.read(), "file_name", "line_no") == [("orders[1].csv", 4)]
-    assert ("orders[1].csv", 2, 1, 1, 20.0) in values(job.summary())
+    assert ("orders[1].csv", 2, 1, 1, 20.0) in values(job.result())
 
 
 def test_redelivered_rows_land_once_and_unchanged(run_on):
@@ -62,11 +71,20 @@ def test_redelivered_rows_land_once_and_unchanged(run_on):
     assert [row.asDict() for row in job.raw_orders.read().orderBy("row_no").collect()] == rows
 
 
+def test_no_delivery_is_skipped_when_the_saved_progress_is_lost(spark, tmp_path):
+    job = FeedLander(spark, f"{tmp_path}/job")
+    for no in (1, 2):
+        raw(spark, {}, first_row_no=no).write.parquet(f"{tmp_path}/inbox/{no}")
+        job.progress = f"{tmp_path}/progress-{no}"
+        job.catch_up(stream_feed(spark, f"{tmp_path}/inbox"))
+    assert in_row_order(job.raw_orders.read(), "row_no") == [1, 2]
+
+
 def test_each_row_ends_in_the_orders_or_in_the_quarantine(run_on):
     early = raw_rows({}, {"order_date": "pending"}, {"order_id": 1}, {"order_id": None})
     late = raw_rows({"order_id": 2}, {"order_id": None}, {}, first_row_no=5)
     job = run_on(OrderCleaner, early + early, late + early)
-    assert in_row_order(job.orders.read(), "row_no") == [1, 4, 7]
+    assert in_row_order(job.result(), "row_no") == [1, 4, 7]
     assert in_row_order(job.quarantine.read(), "row_no", "reason") == [
         (2, "bad_date"),
         (3, "duplicate"),
@@ -79,7 +97,7 @@ def test_a_late_order_restates_the_days_after_it(run_on):
     early = raw_rows({"order_date": "2024-03-01"}, {"order_date": "2024-03-02"})
     late = raw_rows({"order_date": "2022-01-01"}, {"order_date": "2024-03-01"}, first_row_no=3)
     job = run_on(DailySales, early, late + early)
-    assert values(job.days.read(), "order_date", "nb_orders", "revenue_cumsum") == [
+    assert values(job.result(), "order_date", "nb_orders", "revenue_cumsum") == [
         (date(2022, 1, 1), 1, 10.0),
         (date(2024, 3, 1), 2, 30.0),
         (date(2024, 3, 2), 1, 40.0),
@@ -94,7 +112,7 @@ def test_a_product_enters_the_ranking_with_its_earlier_revenue(run_on):
     job = run_on(
         TopProducts, sales({1: 9.0, 2: 8.0, 3: 7.0}, 1), sales({3: 3.0, 2: 1.0}, 4), count=2
     )
-    ranking = values(job.ranking.read(), "rank", "product_id", "total_revenue", "nb_orders")
+    ranking = values(job.result(), "rank", "product_id", "total_revenue", "nb_orders")
     assert ranking == [(1, 3, 10.0, 2), (2, 1, 9.0, 1)]
 
 
@@ -106,7 +124,7 @@ def test_a_held_up_file_can_still_raise_an_alert(run_on):
     late = raw_rows(
         {"extracted_at": datetime(2024, 1, 2, 5, 59), "price": -1.0, "rating": 7.0}, first_row_no=7
     )
-    windows = run_on(QualityMonitor, early, late + early).windows.read().orderBy("window_start")
+    windows = run_on(QualityMonitor, early, late + early).result().orderBy("window_start")
     assert values(windows, "window_start", "row_count", "bad_rows", "alert")[:5] == [
         (datetime(2024, 1, 1, 6), 1, 1, True),
         (datetime(2024, 1, 1, 12), 6, 2, True),
@@ -129,5 +147,5 @@ def test_orders_are_labelled_against_the_published_baseline(
     publish_baseline(orders(spark, *({"price": price} for price in prices)), warehouse)
     rows = raw_rows({"price": 3.0}, {"price": 99.0, "product_id": 2, "total_revenue": 9.0})
     job = run_on(OrderLabeller, rows[:1], rows, baseline=warehouse)
-    actual = in_row_order(job.labelled.read(), "price_segment", "is_top_revenue", "usual_price")
+    actual = in_row_order(job.result(), "price_segment", "is_top_revenue", "usual_price")
     assert actual == labels
