@@ -58,10 +58,11 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     refresh(
         options.input,
         warehouse,
-        options.start_at,
-        options.stop_after,
-        options.date_patterns,
-        options.drop_bad_dates,
+        start_at=options.start_at,
+        stop_after=options.stop_after,
+        by_header=options.by_header,
+        date_patterns=options.date_patterns,
+        drop_bad_dates=options.drop_bad_dates,
     )
 
 
@@ -160,10 +161,15 @@ def _add_refresh_commands(command: Callable[..., ArgumentParser]) -> None:
     load = command("load", _refresh, "build the staging table, intermediate tables and marts")
     for step, alone in zip(STEPS, (extract, transform, load), strict=True):
         alone.set_defaults(start_at=step, stop_after=step)
-        alone.set_defaults(input=None, date_patterns=[], drop_bad_dates=False)
+        alone.set_defaults(input=None, by_header=False, date_patterns=[], drop_bad_dates=False)
 
     for reads_files in (whole, extract):
         reads_files.add_argument("--input", help="the folder of CSV order files to extract")
+        reads_files.add_argument(
+            "--by-header",
+            action="store_true",
+            help="find columns by name and allow quoted line breaks; files are then not split",
+        )
     for cleans in (whole, transform):
         cleans.add_argument(
             "--date-pattern",

@@ -15,7 +15,17 @@ from ordermill.jobs.refresh import StepFailedError, inventory, refresh
 from ordermill.jobs.transform import MalformedDatesError, transform
 from ordermill.plans import marts, quality, relationships
 from ordermill.sources.warehouse import MissingTableError, Table, Warehouse
-from tests.builders import HEADER, csv_line, frame, in_row_order, raw, settings, values, write_csv
+from tests.builders import (
+    HEADER,
+    SOUND_ORDER,
+    csv_line,
+    frame,
+    in_row_order,
+    raw,
+    settings,
+    values,
+    write_csv,
+)
 
 ALL_TABLES = [table for written in tables.BY_STEP.values() for table in written]
 
@@ -169,6 +179,29 @@ def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path
     assert values(warehouse.read(tables.ODD_HEADERS)) == ["headless.csv"]
 
 
+def test_columns_can_be_found_by_name(spark, tmp_path, warehouse):
+    order = {"note": "x", "order_id": 1, **SOUND_ORDER, "product_category": ' two\nlines, "quoted"'}
+    (tmp_path / "in").mkdir()
+    with (tmp_path / "in" / "a.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, sorted(order))
+        writer.writeheader()
+        writer.writerows(
+            [order, {**order, "price": "ask"}, {**order, "order_id": 3, "rating": "NA"}]
+        )
+
+    command = ["extract", warehouse.root, "--input", f"{tmp_path}/in", "--by-header"]
+    assert cli.main(command, spark) == 0
+    landed = in_row_order(
+        warehouse.read(tables.RAW_ORDERS), "order_id", "product_category", "rating"
+    )
+    assert landed == [(1, order["product_category"], 4.0), (3, order["product_category"], None)]
+    assert values(warehouse.read(tables.REJECTED_LINES), "line_no", "column_name") == [(3, "price")]
+    assert warehouse.read(tables.ODD_HEADERS).isEmpty()
+
+    (tmp_path / "in" / "a.csv").write_text("order_id,price\n1,2\n")
+    assert cli.main(command, spark) == 1
+
+
 def test_processed_report(refreshed):
     warehouse, _ = refreshed
     report = reports.quality_reports(warehouse.read(tables.RAW_ORDERS), warehouse)["processed"]
