@@ -83,13 +83,13 @@ def _quality(warehouse: Warehouse, _: Namespace) -> None:
 def _expect(warehouse: Warehouse, options: Namespace) -> None:
     raw = warehouse.read(tables.RAW_ORDERS)
     verdicts = reports.check_expectations(raw, warehouse, tuple(options.years), options.regions)
-    _judge("expectations", verdicts, "layer = 'processed' AND NOT passed", options.strict)
+    _check("expectations", verdicts, "layer = 'processed' AND NOT passed", options.strict)
 
 
 def _verify(warehouse: Warehouse, options: Namespace) -> None:
-    _judge("reconciliation", reports.reconcile(warehouse), "NOT balanced", options.strict)
+    _check("reconciliation", reports.reconcile(warehouse), "NOT balanced", options.strict)
     model = reports.check_dashboard_model(warehouse)
-    _judge("dashboard model", model, "repeated_keys > 0", options.strict)
+    _check("dashboard model", model, "repeated_keys > 0", options.strict)
 
 
 def _quarantine(warehouse: Warehouse, _: Namespace) -> None:
@@ -128,7 +128,7 @@ def _show(results: Mapping[str, DataFrame]) -> None:
         rows.show(SHOWN_ROWS, truncate=40)
 
 
-def _judge(title: str, report: DataFrame, is_finding: str, strict: bool) -> None:
+def _check(title: str, report: DataFrame, is_finding: str, strict: bool) -> None:
     report = materialize(report)
     _show({title: report})
     if strict and (findings := report.where(is_finding).count()):

@@ -1,7 +1,7 @@
 """Implausible prices, such as a slipped decimal point, that pass every range check.
 
 Large outliers inflate a product's deviation and hide smaller ones. So they are removed and the
-rest is judged again, in as many passes as it takes. Equal prices go together, so passes work on
+rest is tested again, in as many passes as it takes. Equal prices go together, so passes work on
 counts per price, and a product's number of orders does not matter.
 """
 
@@ -61,11 +61,11 @@ def _outliers(prices: DataFrame, deviations: float, max_prices_in_row: int) -> D
         if limits.where(~fits_row).isEmpty():
             return union_all(found)
         goes = "abs(price - mean) > reach AS goes"
-        judged = materialize(unsettled.where(~fits_row).selectExpr(*prices.columns, goes))
+        tested = materialize(unsettled.where(~fits_row).selectExpr(*prices.columns, goes))
         found.append(
-            judged.where("goes").selectExpr("product_id", "price", f"{pass_no} AS removed_in")
+            tested.where("goes").selectExpr("product_id", "price", f"{pass_no} AS removed_in")
         )
-        prices = judged.where("NOT goes").drop("goes")
+        prices = tested.where("NOT goes").drop("goes")
 
 
 def _limits(prices: DataFrame, deviations: float) -> DataFrame:

@@ -66,7 +66,7 @@ def first_rows(raw: DataFrame, order_by: Sequence[str] = ("row_no",)) -> DataFra
 def validate(raw: DataFrame) -> DataFrame:
     """Parse ``order_date`` and add ``meets_rules`` and ``is_valid``, which also needs a real date.
 
-    Judging rows before they are deduplicated keeps out of that shuffle every column that only the
+    Checking rows before they are deduplicated keeps out of that shuffle every column that only the
     rules read.
     """
     meets_rules = F.expr(f"({' AND '.join(rule.holds for rule in RULES)}) IS TRUE")
@@ -118,7 +118,7 @@ def set_aside(raw: DataFrame, first_rule: Rule) -> DataFrame:
         for reason, column, holds in rules
     )
     checked = nan_to_null(raw.selectExpr("*", "struct(*) AS _row"))
-    judged = checked.withColumn("_day", parse_day("order_date")).selectExpr(
+    blamed = checked.withColumn("_day", parse_day("order_date")).selectExpr(
         "_row", f"CASE {blame} END AS _defect"
     )
-    return judged.where("_defect IS NOT NULL").select("_row.*", "_defect.*")
+    return blamed.where("_defect IS NOT NULL").select("_row.*", "_defect.*")

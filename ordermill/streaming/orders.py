@@ -37,8 +37,8 @@ class OrderCleaner(StreamJob):
         with staged(cleaning.set_aside(marked, cleaning.not_duplicate("is_first"))) as unused:
             # A row that is delivered again is no duplicate order: it has had its verdict already.
             kept, quarantined = self.orders.read(), self.quarantine.read()
-            judged = kept.select("row_no").union(quarantined.select("row_no"))
-            self.quarantine.append(batch, KeySet(unused, ["row_no"]).absent_from(judged))
+            settled = kept.select("row_no").union(quarantined.select("row_no"))
+            self.quarantine.append(batch, KeySet(unused, ["row_no"]).absent_from(settled))
 
     def result(self) -> DataFrame:
         """The clean orders."""

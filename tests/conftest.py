@@ -58,7 +58,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """Ten times as much, which is enough to judge estimates and models by."""
+    """Ten times as much, which is enough to test estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

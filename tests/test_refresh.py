@@ -12,7 +12,7 @@ from ordermill import cli, schema
 from ordermill.jobs import reports, tables
 from ordermill.jobs.extract import extract
 from ordermill.jobs.refresh import StepFailedError, inventory, refresh
-from ordermill.jobs.transform import MalformedDatesError, transform
+from ordermill.jobs.transform import MalformedDatesError, store_processed, transform
 from ordermill.plans import marts, quality, relationships
 from ordermill.sources.warehouse import MissingTableError, Table, Warehouse
 from tests.builders import (
@@ -242,6 +242,16 @@ def test_expectations_take_parameters_and_check_the_schema(refreshed):
         quality.expectations(layers[0], layers[1].drop("week").withColumn("has_discount", F.lit(1)))
 
 
+def test_the_exploratory_report_is_stored_and_replaced(spark, warehouse):
+    for category in ("Tea", "Coffee"):
+        store_processed(raw(spark, {"product_category": category}), warehouse)
+        parts = reports.explore(warehouse)
+    assert len(parts) == 7
+    assert all(f"/tables/{name}/" in part.inputFiles()[0] for name, part in parts.items())
+    assert values(parts["eda_overview"], "categories") == [["Coffee"]]
+    assert values(parts["eda_revenue_charts"].where("chart = 'category'"), "label") == ["Coffee"]
+
+
 def test_damaged_marts_are_found_out(refreshed):
     warehouse, _ = refreshed
     stored = {table.name: warehouse.read(table) for table in tables.LOADED}
