@@ -1,13 +1,13 @@
-"""Accounting for what cleaning does to the raw rows, and for reported prices that do not add up."""
+"""Accounting for what cleaning does to the raw rows, and finding the defects that it lets pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill import schema
 from ordermill.functions.dates import parse_day
 from ordermill.functions.numeric import as_double, exact_sum
 from ordermill.operators.joins import attach
-from ordermill.plans import cleaning, features
+from ordermill.plans import cleaning, features, totals
 from ordermill.runtime.scratch import materialize
 
 
@@ -110,6 +110,57 @@ def price_coherence(orders: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(orders: DataFrame) -> DataFrame:
+    """Labels that read like a more common one, and so split its row in the marts.
+
+    Two labels read alike if they differ only in case, Unicode form, inner spacing or invisible
+    characters. ``usual_label`` is the spelling with the most orders.
+    """
+    figures = {"order_count": totals.ORDERS, "revenue": totals.REVENUE}
+    cells = totals.by(orders, schema.LABELS, figures.values())
+    parts = cells.unpivot(totals.names_for(figures.values()), schema.LABELS, "column_name", "label")
+    labels = totals.roll_up(
+        parts.dropna(subset="label"), ["column_name", "label"], figures.values()
+    )
+    reading = F.collate(F.regexp_replace("label", r"(?U)\s+", " "), "UNICODE_CI")
+    alike = Window.partitionBy("column_name", reading).orderBy(F.desc("order_rows"), "label")
+    usual = F.first("label").over(alike).alias("usual_label")
+    variants = labels.select("column_name", "label", usual, *totals.columns(figures))
+    return variants.where("label <> usual_label")
+
+
+def unusual_days(orders: DataFrame) -> DataFrame:
+    """Days with far more or fewer orders than usual: promotions, placeholder dates, lost files.
+
+    A day is set against the same weekday in the four weeks before it and in the four after. It must
+    stand out from both medians, by half and by four times what chance would do, so that neither a
+    change of season nor the end of the data is flagged. Days without any order are checked too.
+    """
+    days = orders.groupBy("order_date").agg(F.count("*").alias("orders"))
+    nearby = days.selectExpr("*", "explode(sequence(-4, 4)) AS weeks").groupBy(
+        F.expr("date_sub(order_date, 7 * weeks) AS order_date")
+    )
+
+    def median(weeks: range) -> str:
+        counts = [f"sum(if(weeks = {week}, orders, 0))" for week in weeks]
+        ordered = f"sort_array(array({', '.join(counts)}))"
+        return f"({ordered}[1] + {ordered}[2]) / 2"
+
+    compared = nearby.agg(
+        F.expr("sum(if(weeks = 0, orders, 0)) AS order_count"),
+        F.expr(f"{median(range(-4, 0))} AS usual_before"),
+        F.expr(f"{median(range(1, 5))} AS usual_after"),
+    )
+    low, high = (f"{end}(usual_before, usual_after)" for end in ("least", "greatest"))
+    kind = f"""
+        CASE WHEN order_count - {high} > greatest({high} / 2, 4 * sqrt({high} + 1)) THEN 'spike'
+             WHEN {low} - order_count > greatest({low} / 2, 4 * sqrt({low}))
+             THEN if(order_count = 0, 'gap', 'dip')
+        END
+    """
+    return compared.withColumn("kind", F.expr(kind)).where("kind IS NOT NULL")
+
+
 def _with_first_row_no(raw: DataFrame) -> DataFrame:
     """Add the lowest ``row_no`` of the row's order, if that order has more than one row.
 

@@ -1,13 +1,13 @@
 """Analyses across the whole catalogue, which grows with the data and has a few huge sellers.
 
 Orders are always reduced to totals per product before anything is ranked or joined. Revenue is
-summed exactly and not rounded. Orders without a product count nowhere.
+summed exactly and not rounded. Orders without a product count nowhere, unless stated.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numeric import as_double, percent, ratio
+from ordermill.functions.numeric import as_double, exact_sum, percent, ratio
 from ordermill.operators import windows
 from ordermill.operators.joins import attach
 from ordermill.operators.ordering import with_running_totals
@@ -101,5 +101,42 @@ def against_baseline(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from one year to the next. Needs the periods.
+
+    Products sold in both years are moved from the old year to the new in three steps: units, then
+    list price, then the share of the list price that was paid. With the products that came or
+    went, the five effects add up to the change. Orders without a product count as one product.
+    """
+    figures = {**_SALES, "listed": totals.LIST_VALUE}
+    yearly = totals.by(orders, [*BY_PRODUCT.keys, "year"], figures.values())
+    in_both_roles = yearly.select(
+        *BY_PRODUCT.keys,
+        *totals.columns(figures),
+        F.expr("explode(map(false, year, true, year + 1)) AS (is_prior, year)"),
+    )
+    products = in_both_roles.groupBy(*BY_PRODUCT.keys, "year").agg(
+        *(F.expr(f"max({name}) FILTER (WHERE is_prior) AS prior_{name}") for name in figures),
+        *(F.expr(f"max({name}) FILTER (WHERE NOT is_prior) AS {name}") for name in figures),
+    )
+    after_units = "prior_revenue * units / prior_units"
+    after_prices = f"nvl(prior_revenue * try_divide(listed, prior_listed), {after_units})"
+    parts = {
+        "prior_revenue": "prior_revenue",
+        "volume_effect": f"{after_units} - prior_revenue",
+        "price_effect": f"{after_prices} - {after_units}",
+        "discount_effect": f"revenue - {after_prices}",
+        "new_products": "if(prior_revenue IS NULL, revenue, NULL)",
+        "lost_products": "if(revenue IS NULL, -prior_revenue, NULL)",
+        "revenue": "revenue",
+    }
+    effects = products.withColumns({name: F.expr(part) for name, part in parts.items()})
+    categories = effects.groupBy("product_category", "year").agg(
+        F.expr("count(units) > 0 AND count(prior_units) > 0 AS sold_in_both"),
+        *(F.zeroifnull(as_double(exact_sum(name))).alias(name) for name in parts),
+    )
+    return categories.where("sold_in_both").drop("sold_in_both")
+
+
 def _with_product(orders: DataFrame) -> DataFrame:
     return orders.where("product_id IS NOT NULL")

@@ -32,6 +32,7 @@ _AMOUNTS = {
     "price_sum": "price",
     "discount_sum": "discount_percent",
     "rating_sum": "rating",
+    "list_value_sum": "price * quantity_sold",
     "lost_revenue_sum": "discount_amount * quantity_sold",
 }
 
@@ -53,6 +54,7 @@ ORDERS = Figure(F.zeroifnull, ("order_rows",), "bigint")
 ORDERS_WITH_ID = Figure(F.zeroifnull, ("order_ids",), "bigint")
 UNITS = Figure(F.col, ("unit_sum",), "bigint")
 REVENUE = Figure(as_double, ("revenue_sum",))
+LIST_VALUE = Figure(as_double, ("list_value_sum",))
 REVENUE_LOST = Figure(as_double, ("lost_revenue_sum",))
 MEAN_REVENUE = Figure(ratio, ("revenue_sum", "order_rows"))
 MEAN_PRICE = Figure(ratio, ("price_sum", "order_rows"))

@@ -24,3 +24,8 @@ def top_products_per_category_region(spark: SparkSession, data_dir: str) -> Data
 def orders_vs_product_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order beside its product's usual price and discount."""
     return products.against_baseline(inputs.clean(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price, discount and range."""
+    return products.revenue_bridge(inputs.dated(spark, data_dir))

@@ -65,3 +65,13 @@ def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_coherence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose net prices do not follow from price and discount, and the sum at stake."""
     return audits.price_coherence(inputs.clean(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a category, region or payment method that split its row in the marts."""
+    return audits.label_variants(inputs.clean(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or fewer orders than the weeks around them, or with none at all."""
+    return audits.unusual_days(inputs.clean(spark, data_dir))
