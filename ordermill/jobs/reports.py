@@ -47,7 +47,8 @@ def check_expectations(
     regions: Sequence[str] = quality.KNOWN_REGIONS,
 ) -> DataFrame:
     """A verdict per invariant of the raw and the processed table."""
-    return quality.expectations(raw, warehouse.read(tables.PROCESSED_ORDERS), years, regions)
+    processed = warehouse.read_as_stored(tables.PROCESSED_ORDERS)
+    return quality.expectations(raw, processed, years, regions)
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -81,7 +82,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 def check_dashboard_model(warehouse: Warehouse) -> DataFrame:
     """Import the dashboard's twelve CSV exports, and validate its five relationships.
 
-    An export whose header or values do not fit its table raises an error.
+    An export whose header, or a value that is read, does not fit its table raises an error.
     """
     imported = {table.name: warehouse.read_export(table) for table in tables.DASHBOARD}
     orders = imported.pop(tables.STAGING.name)

@@ -13,6 +13,8 @@ _CSV_DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # This defaults to the NUL character, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -72,6 +74,10 @@ class Warehouse:
         folder = self._complete(self.table_path(table))
         return self.spark.read.schema(schema.ddl(table.columns)).parquet(folder)
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """A stored table with the columns that its files really have, declared or not."""
+        return self.spark.read.parquet(self._complete(self.table_path(table)))
+
     def export(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's CSV export. Nulls and empty text both become empty fields.
 

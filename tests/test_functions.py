@@ -6,6 +6,7 @@ import random
 import re
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, strategies
@@ -112,33 +113,9 @@ def fields_by_csv_module(line):
     return [None if field in csv_fields.MISSING_TOKENS else field for field in records[0]]
 
 
-_FIELDS = [
-    "",
-    "a",
-    "NA",
-    '"NA"',
-    '""',
-    '"a,b"',
-    '"a""b"',
-    '""""',
-    '"a"b',
-    'a"b',
-    '"a',
-    ' "a"',
-    "\\",
-    '"\\"',
-]
-
-
-@few_large_examples
-@given(
-    strategies.lists(
-        strategies.lists(strategies.sampled_from(_FIELDS), min_size=2, max_size=5), min_size=60
-    )
-)
-def test_fields_split_like_the_csv_module(spark, pieces):
-    # After an open quote the rest is one field, so nothing else is put behind it.
-    lines = [",".join(each[: each.index('"a') + 1] if '"a' in each else each) for each in pieces]
+def test_fields_split_like_the_csv_module(spark):
+    pieces = ['"', ",", "a", "NA", " ", "\\"]
+    lines = ["".join(line) for length in range(1, 6) for line in product(pieces, repeat=length)]
     found = apply(spark, "string", lines, csv_fields.fields(F.col("x")))
     assert found == [fields_by_csv_module(line) for line in lines]
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -88,12 +89,28 @@ def test_exports_keep_the_row_order_across_files(spark, warehouse, as_at_scale):
     assert found == [row[1] for row in sorted(rows, key=lambda row: (-row[2], row[:2]))]
 
 
-def test_other_tools_can_read_an_export(spark, warehouse):
-    texts = ['a,"b"', "back\\", "two\r\nlines", "cr\rhere", " padded ", "NA", "é📚", "", None]
-    table = Table("notes", {"no": "int", "text": "string"})
-    warehouse.export(table, frame(spark, table.columns, enumerate(texts)))
-    found = [record["text"] for record in exported(warehouse.export_path(table))]
-    assert found == [text or "" for text in texts]
+def test_any_text_survives_an_export_for_us_and_for_other_tools(spark, warehouse):
+    pieces = [
+        "",
+        '"',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\0",
+        "#",
+        " ",
+        "NA",
+        "\N{ZERO WIDTH NO-BREAK SPACE}",
+        "é",
+    ]
+    texts = [None, *sorted(set(map("".join, product(pieces, repeat=3))))]
+    table = Table("notes", {"text": "string", "no": "int"})
+    warehouse.export(table, frame(spark, table.columns, zip(texts, range(len(texts)))))
+    by_others = [record["text"] for record in exported(warehouse.export_path(table))]
+    assert by_others == [text or "" for text in texts]
+    by_us = values(warehouse.read_export(table).orderBy("no"), "text")
+    assert by_us == [text or None for text in texts]
 
 
 def test_a_stopped_load_is_finished_from_the_stored_layers(
@@ -226,7 +243,7 @@ def test_processed_report(refreshed):
     assert len(found) == 19
 
 
-def test_expectations_take_parameters_and_check_the_schema(refreshed):
+def test_expectations_take_parameters(refreshed):
     warehouse, _ = refreshed
     layers = warehouse.read(tables.RAW_ORDERS), warehouse.read(tables.PROCESSED_ORDERS)
 
@@ -238,8 +255,14 @@ def test_expectations_take_parameters_and_check_the_schema(refreshed):
 
     assert broken() == {"year_range": 1, "known_region": 1}
     assert broken(years=(2019, 2023), regions=["Asia"]) == {"known_region": 3}
+
+
+def test_expectations_notice_a_stored_table_of_the_wrong_shape(refreshed, warehouse):
+    sound = refreshed[0].read(tables.PROCESSED_ORDERS)
+    damaged = sound.drop("week").withColumn("has_discount", F.lit(1))
+    warehouse.write(Table(tables.PROCESSED_ORDERS.name, dict(damaged.dtypes)), damaged)
     with pytest.raises(quality.SchemaError, match="week.*has_discount"):
-        quality.expectations(layers[0], layers[1].drop("week").withColumn("has_discount", F.lit(1)))
+        reports.check_expectations(refreshed[0].read(tables.RAW_ORDERS), warehouse)
 
 
 def test_the_exploratory_report_is_stored_and_replaced(spark, warehouse):
