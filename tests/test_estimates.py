@@ -104,6 +104,15 @@ def test_clipping_goes_on_for_as_long_as_it_takes(spark, in_row):
     assert found == [(pass_no, 10.0) for pass_no in range(12, 0, -1)]
 
 
+@pytest.mark.parametrize("in_row", [0, MAX_PRICES_IN_ROW])
+def test_clipping_spares_a_price_that_is_a_cent_off(spark, in_row):
+    usual = [{"product_id": product} for product in (1, 2)] * 20
+    sold = orders(
+        spark, *usual, {"product_id": 1, "price": 10.01}, {"product_id": 2, "price": 10.02}
+    )
+    assert values(clip_outliers(sold, max_prices_in_row=in_row), "price") == [10.02]
+
+
 def test_price_index_is_the_least_squares_solution(any_orders):
     rows = any_orders.dropna(subset="product_id").selectExpr(
         "product_id", "year * 100 + month AS month", "ln(price) AS y"
@@ -168,6 +177,17 @@ def test_regression_matches_least_squares(any_orders):
     assert not found
 
 
+def test_regression_needs_thirty_orders_and_recovers_an_exact_effect(spark):
+    rising = [
+        {"discount_percent": no, "quantity_sold": 1 + 2 * no, "price": 1 + no % 7, "rating": no % 5}
+        for no in range(30)
+    ]
+    sold = orders(spark, *rising, *({**order, "product_category": "Few"} for order in rising[1:]))
+    too_few, enough = values(fit_per_category(sold).orderBy("order_count"))
+    assert too_few[1:] == (29, None, None, None, None, None)
+    assert enough[1:] == pytest.approx((30, 1, 2, 0, 0, 0), abs=1e-6)
+
+
 def test_regression_is_null_where_the_fit_is_not_unique(spark):
     rng = random.Random(0)
     ratings = [rng.randrange(50) / 10 for _ in range(40)]

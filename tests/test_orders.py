@@ -3,10 +3,11 @@
 import math
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from ordermill import schema
-from ordermill.plans import audits, cleaning, features, marts
+from ordermill.plans import audits, cleaning, exploration, features, marts
 from ordermill.queries import inputs
 from ordermill.sources import datasets
 from tests.builders import in_row_order, orders, raw, values
@@ -111,11 +112,13 @@ def test_pricing_trusts_the_reported_revenue(spark):
         {**discounted, "discounted_price": 42.49},
         {**discounted, "discounted_price": 42.55},
         {"discounted_price": None},
+        {"price": 0.05, "discounted_price": 0.0},
     )
     assert in_row_order(found, *schema.PRICING) == [
         (33.33, 7.5, True, 0.85, True),
         (33.33, 7.5, True, 0.85, False),
         (10.0, 0.0, False, 1.0, False),
+        (10.0, 0.0, False, 1.0, False),
     ]
 
 
@@ -155,6 +158,16 @@ def test_quantile_segments_keep_equal_values_together(spark):
     assert in_row_order(found, "is_top_revenue") == [False] * 4 + [True] * 2
 
 
+@pytest.mark.parametrize("n", [7, 8, 9, 10, 11])
+def test_quantile_segments_part_orders_like_interpolated_percentiles(spark, n):
+    amounts = pd.Series([float(no**2) for no in range(1, n + 1)])
+    sold = orders(spark, *({"price": amount, "total_revenue": amount} for amount in amounts))
+    found = features.with_quantile_segments(sold)
+    quintiles = pd.qcut(amounts, 5, labels=features.PRICE_SEGMENTS)
+    assert in_row_order(found, "price_segment") == list(quintiles)
+    assert in_row_order(found, "is_top_revenue") == list(amounts >= amounts.quantile(0.8))
+
+
 def test_monthly_growth_reaches_across_gaps_and_is_null_after_zero(spark):
     sales = [
         ("2023-01-09", 40.0),
@@ -193,6 +206,13 @@ def test_null_keys_are_left_out_of_a_mart_but_not_of_the_kpis(spark):
     assert values(marts.CATEGORY.build(sold), "nb_orders") == [4]
 
 
+def test_insights_give_a_tie_to_the_smallest_label_and_never_to_null(spark):
+    tied = [dict.fromkeys(schema.LABELS, label) for label in ("m", "z", "B", "a", "é")]
+    sold = orders(spark, *tied, *({**order, "customer_region": None} for order in tied))
+    found = exploration.insights(sold)
+    assert values(found, "top_category", "top_region", "top_payment") == [("B", "B", "B")]
+
+
 def test_marts_are_identical_under_any_partitioning(spark, sample_dir):
     rows = datasets.raw_orders(spark, sample_dir)
     one, many = (

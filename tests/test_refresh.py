@@ -281,12 +281,15 @@ def test_damaged_marts_are_found_out(refreshed):
     stored["mart_category"] = stored["mart_category"].union(stored["mart_category"])
     stored["mart_payment"] = stored["mart_payment"].withColumn("nb_orders", F.lit(2))
     stored["mart_monthly_trend"] = stored["mart_monthly_trend"].where("year = 2023")
+    for name, drift in (("mart_region", 0.01), ("mart_rating_analysis", 0.02)):
+        stored[name] = stored[name].withColumn("total_revenue", F.col("total_revenue") + drift)
 
     unbalanced = relationships.reconcile(stored["stg_orders"], stored).where("NOT balanced")
     assert set(values(unbalanced, "table_name")) == {
         "mart_category",
         "mart_payment",
         "mart_monthly_trend",
+        "mart_rating_analysis",
     }
     model = {
         row.mart: row for row in relationships.validate(stored["stg_orders"], stored).collect()
