@@ -12,8 +12,8 @@ from ordermill.runtime.scratch import materialize
 
 FEATURES = ("log_price", "avg_discount", "avg_rating", "log_units")
 
-#: Tasks get about 25,000 products while that takes few tasks, and two million at most.
-_FEW_TASKS, _SMALL_TASK, _FULL_TASK = 64, 25_000, 2_000_000
+#: A task gets at most this many products, and a small catalogue is still shared between a few.
+_MAX_PRODUCTS_PER_TASK, _MIN_TASKS = 1_000_000, 8
 
 
 def product_features(orders: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
     if not count:
         return products.withColumn("cluster_no", F.lit(0))
 
-    tasks = math.ceil(max(min(count / _SMALL_TASK, _FEW_TASKS), count / _FULL_TASK))
+    tasks = max(math.ceil(count / _MAX_PRODUCTS_PER_TASK), _MIN_TASKS)
     laid_out = products.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
     points = materialize(assembler.transform(laid_out))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numeric import EXACT, ratio, weighted_stddev
@@ -60,7 +60,7 @@ def order_statistics(
     size does not depend on the data. Amounts of money take two passes.
     """
     counts = counts.where("value IS NOT NULL AND NOT isnan(value)")
-    first_pass = _histograms(counts, F.col("series"), F.expr(_LOG_BIN))
+    first_pass = _histograms(counts, "series", _LOG_BIN)
     found = {
         series: OrderStatistics(n=sum(size for _, _, size in bins))
         for series, bins in first_pass.items()
@@ -138,9 +138,9 @@ def histogram(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def _histograms(counts: DataFrame, group: Column, bin_no: Column) -> dict:
+def _histograms(counts: DataFrame, group: str, bin_no: str) -> dict:
     """Per group, the ``(lowest value, highest value, size)`` of each bin that is not empty."""
-    binned = counts.select(group.alias("group"), bin_no.alias("bin"), "value", "weight")
+    binned = counts.selectExpr(f"{group} AS group", f"{bin_no} AS bin", "value", "weight")
     bins = binned.where("group IS NOT NULL").groupBy("group", "bin")
     histograms = defaultdict(list)
     for key, _, *extent in bins.agg(F.min("value"), F.max("value"), F.sum("weight")).collect():
@@ -156,16 +156,18 @@ def _spans(series: str, bins: list[tuple], start: int) -> Iterable[_Span]:
 
 def _zoom(counts: DataFrame, spans: list[_Span]) -> list[_Span]:
     """Cut each span into smaller ones. Its two ends always part, so zooming comes to an end."""
-    ranges = constant_rows(
-        counts.sparkSession,
-        {"span_no": "int", "series": "string", "low": "double", "high": "double"},
-        [(no, span.series, span.low, span.high) for no, span in enumerate(spans)],
-    )
-    inside = counts.join(F.broadcast(ranges), "series").where("value BETWEEN low AND high")
-    part = F.expr(f"floor((value - low) / (high - low) * {_PARTS})")
+    cases = []
+    for no, span in enumerate(spans):
+        low, high = f"double('{span.low!r}')", f"double('{span.high!r}')"
+        part = f"floor((value - {low}) / ({high} - {low}) * {_PARTS})"
+        cases.append(
+            f"WHEN series = '{span.series}' AND value >= {low} AND value <= {high} "
+            f"THEN struct({no} AS span_no, {part} AS part)"
+        )
+    placed = counts.withColumn("place", F.expr(f"CASE {' '.join(cases)} END"))
     return [
         smaller
-        for no, bins in _histograms(inside, F.col("span_no"), part).items()
+        for no, bins in _histograms(placed, "place.span_no", "place.part").items()
         for smaller in _spans(spans[no].series, bins, spans[no].start)
     ]
 

@@ -43,7 +43,10 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 def approximate_quantiles(
     rows: DataFrame, by: str, columns: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
-    """Per group of ``by``, and overall under a null: ``n`` and an array of quantiles per column."""
+    """Per group of ``by``, and overall under a null: ``n`` and an array of quantiles per column.
+
+    The sketch draws random numbers, so estimates for large groups differ a little between runs.
+    """
     parts = _by_task_group(rows, by).agg(
         F.count("*").alias("n"),
         *(F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in columns),

@@ -112,7 +112,7 @@ def processed_report(processed: DataFrame, reported_at: datetime | None = None)
 def distributions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Rows (``value``) per label (``subject``) of each ``metric: column``, and their ``pct``.
 
-    Null labels are not listed, but count towards the total.
+    The most frequent label comes first. Null labels are not listed, but count towards the total.
     """
     labels = rows.selectExpr(*(f"{column} AS {metric}" for metric, column in columns.items()))
     counts = labels.unpivot([], list(columns), "metric", "subject").groupBy("metric", "subject")
@@ -121,6 +121,7 @@ def distributions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         counts.agg(F.expr("double(count(*)) AS value"))
         .withColumn("pct", round_half_even(percent("value", total), 1))
         .where("subject IS NOT NULL")
+        .sortWithinPartitions("metric", F.desc("value"), "subject")
     )
 
 

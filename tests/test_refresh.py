@@ -243,6 +243,12 @@ def test_processed_report(refreshed):
     assert len(found) == 19
 
 
+def test_distributions_list_the_most_frequent_label_first(spark):
+    rows = raw(spark, *({"customer_region": region} for region in ["a", "z", "z", None, "m"]))
+    found = quality.distributions(rows, {"region": "customer_region"})
+    assert values(found, "subject", "pct") == [("z", 40), ("a", 20), ("m", 20)]
+
+
 def test_expectations_take_parameters(refreshed):
     warehouse, _ = refreshed
     layers = warehouse.read(tables.RAW_ORDERS), warehouse.read(tables.PROCESSED_ORDERS)
