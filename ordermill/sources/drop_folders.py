@@ -5,21 +5,22 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ordermill import schema
 
-#: Bounds the first micro-batch after a long pause. Files are taken in the order of their age.
-MAX_BATCH_BYTES = 2**39
 
-
-def watch(spark: SparkSession, max_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+def watch(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes each new file once, even one far older than those before it.
 
-    Without the recursive lookup, a name such as ``orders[1].csv`` makes Spark read all other
-    files of its batch twice.
+    A micro-batch holds all that has arrived, or the oldest ``max_bytes`` of it.
     """
-    return spark.readStream.options(
-        maxBytesPerTrigger=max_bytes, maxFileAge="36500d", recursiveFileLookup=True
-    )
+    # Without the recursive lookup, a name such as orders[1].csv makes Spark read all other files
+    # of its batch twice.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
 
+def stream_feed(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The raw orders in the Parquet files that are delivered to a folder or its subfolders.
 
-def stream_feed(spark: SparkSession, folder: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The raw orders in the Parquet files that are delivered to a folder or its subfolders."""
+    Set ``max_bytes`` only if the files' ages follow ``row_no``. Otherwise it can part a delivery
+    so that a later row of an order comes a batch ahead of its first.
+    """
     return watch(spark, max_bytes).schema(schema.ddl(schema.RAW)).parquet(folder)

@@ -80,6 +80,17 @@ def test_no_delivery_is_skipped_when_the_saved_progress_is_lost(spark, tmp_path)
     assert in_row_order(job.raw_orders.read(), "row_no") == [1, 2]
 
 
+def test_the_files_of_one_delivery_may_be_written_in_any_order(spark, tmp_path):
+    first, second = raw_rows({"order_id": 1}, {"order_id": 1})
+    (tmp_path / "inbox").mkdir()
+    for age, row in enumerate([second, first]):
+        pq.write_table(arrow_table(schema.RAW, [row]), tmp_path / "inbox" / f"{age}.parquet")
+        os.utime(tmp_path / "inbox" / f"{age}.parquet", (age, age))
+    job = OrderCleaner(spark, f"{tmp_path}/job")
+    job.catch_up(stream_feed(spark, f"{tmp_path}/inbox"))
+    assert values(job.result(), "row_no") == [1]
+
+
 def test_each_row_ends_in_the_orders_or_in_the_quarantine(run_on):
     early = raw_rows({}, {"order_date": "pending"}, {"order_id": 1}, {"order_id": None})
     late = raw_rows({"order_id": 2}, {"order_id": None}, {}, first_row_no=5)
