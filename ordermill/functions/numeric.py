@@ -20,12 +20,13 @@ def exact_sum(value: str) -> Column:
     no decimal can hold it, as with an infinite value.
     """
     whole, micros = f"rint({value})", f"rint(({value}) * 1e6)"
+    remainder = f"if(abs({value}) < 1e9, ({value}) - {micros} / 1e6, 0)"
     return F.expr(
         f"""
         CAST(
             try_cast(sum({whole}) AS DECIMAL(24, 0))
             + sum(try_cast({micros} - {whole} * 1e6 AS BIGINT)) * 0.000001
-            + sum(try_cast(rint((({value}) - {micros} / 1e6) * 1e12) AS BIGINT)) * 0.000000000001
+            + sum(try_cast(rint({remainder} * 1e12) AS BIGINT)) * 0.000000000001
         AS {EXACT})
         """
     )

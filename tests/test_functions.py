@@ -57,6 +57,12 @@ def test_exact_sum_at_its_limits(spark, ansi, amounts, total):
         assert apply(spark, "double", amounts, numeric.exact_sum("x")) == [total]
 
 
+def test_exact_sum_survives_many_absurd_amounts(spark):
+    absurd = next(x for x in (digits * 1e18 for digits in range(1111, 9999)) if x * 1e6 / 1e6 != x)
+    [total] = apply(spark, "double", [absurd] * 100, numeric.exact_sum("x"))
+    assert float(total) == pytest.approx(absurd * 100, rel=1e-12)
+
+
 def test_weighted_deviation_keeps_its_digits_far_from_zero(spark):
     counts = frame(spark, {"x": "double", "n": "bigint"}, [(1e9, 3), (1e9 + 1, 2), (1e9 + 5, 1)])
     assert values(counts.agg(numeric.weighted_stddev("x", "n"))) == [pytest.approx(1.9407902)]
