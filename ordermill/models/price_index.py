@@ -21,7 +21,8 @@ _TOLERANCE = 1e-13
 def like_for_like_index(orders: DataFrame) -> DataFrame:
     """The index of each month, where the month with the most orders is 100. Needs the periods.
 
-    It is null for a month that no chain of shared products links to that base month.
+    It is null for a month that no chain of shared products links to that base month, and for all
+    months if an infinite price leaves the fit without a solution.
     """
     cells = materialize(
         orders.where("product_id IS NOT NULL")
@@ -79,6 +80,8 @@ def _month_effects(products: DataFrame, months: int, base: int) -> np.ndarray:
         if linked.all() or not joined.any():
             break
 
+    if not np.isfinite(target).all():
+        return np.full(months, np.nan)
     free = linked & (np.arange(months) != base)
     effects = _conjugate_gradients(
         lambda x: sum_per_month(x, "n * (x[position] - mean_x)")[0] * free,

@@ -38,8 +38,10 @@ def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
 
     tasks = max(math.ceil(count / _MAX_PRODUCTS_PER_TASK), _MIN_TASKS)
     laid_out = products.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
-    points = materialize(assembler.transform(laid_out))
+    # An absurd price can leave a product without a log_price. It is placed as if that were 0.
+    filled = {f"filled_{name}": F.zeroifnull(name) for name in FEATURES}
+    assembler = VectorAssembler(inputCols=list(filled), outputCol="unscaled")
+    points = materialize(assembler.transform(laid_out.withColumns(filled)).drop(*filled))
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     # The block solver fails if there are fewer distinct products than clusters.

@@ -160,6 +160,16 @@ def test_fewer_products_than_clusters(spark):
     assert values(cluster_products(sold.where("product_id = 2")), "cluster_no") == [0]
 
 
+def test_an_infinite_price_neither_stops_a_model_nor_passes_for_a_result(spark):
+    sold = orders(spark, {}, {"order_date": "2023-06-01", "price": np.inf}, {"product_id": 2})
+    assert values(like_for_like_index(sold), "price_index") == [None, None]
+    clustered = cluster_products(sold).orderBy("product_id")
+    assert values(clustered, "log_price", "cluster_no") == [
+        (None, 0),
+        (pytest.approx(np.log(10)), 1),
+    ]
+
+
 def test_regression_matches_least_squares(any_orders):
     found = {row[0]: row[1:] for row in values(fit_per_category(any_orders))}
     sold = any_orders.select(
