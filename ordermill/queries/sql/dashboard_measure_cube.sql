@@ -4,11 +4,11 @@ SELECT grouping(year, quarter, product_category, customer_region, payment_method
     sum(total_revenue::DECIMAL(38, 6))::DOUBLE AS total_revenue,
     count(row_no) AS total_orders,
     sum(quantity_sold)::BIGINT AS total_units,
-    favg(total_revenue) AS avg_order_value,
-    favg(rating) AS avg_rating,
-    favg(discount_percent) AS avg_discount,
+    sum(total_revenue::DECIMAL(38, 6))::DOUBLE / count(*) AS avg_order_value,
+    sum(rating::DECIMAL(38, 6))::DOUBLE / count(*) AS avg_rating,
+    sum(discount_percent::DECIMAL(38, 6))::DOUBLE / count(*) AS avg_discount,
     avg(has_discount::INT) * 100 AS pct_discounted,
-    fsum(discount_amount * quantity_sold) AS revenue_lost,
+    sum((discount_amount * quantity_sold)::DECIMAL(38, 6))::DOUBLE AS revenue_lost,
     avg(is_high_rating::INT) * 100 AS pct_high_rating
 FROM transform_processed_orders
 GROUP BY CUBE (year, quarter, product_category, customer_region, payment_method)

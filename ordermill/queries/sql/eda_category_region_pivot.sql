@@ -9,6 +9,6 @@ SELECT product_category,
     sum(if(customer_region = 'Oceania', revenue, 0)) AS "Oceania",
     sum(if(customer_region IN (
         'North America', 'Asia', 'Europe', 'Middle East', 'South America', 'Africa', 'Oceania'
-    ), 0, revenue)) AS "Other"
+    ), 0, revenue)::DECIMAL(38, 6))::DOUBLE AS "Other"
 FROM eda_category_region_matrix
 GROUP BY ALL

@@ -2,7 +2,7 @@
 WITH periods AS (
     SELECT view_id, year, month, in_years, revenue FROM viewed_months WHERE in_quarters
     UNION ALL
-    SELECT view_id, year, 0, in_years, sum(revenue)
+    SELECT view_id, year, 0, in_years, sum(revenue::DECIMAL(38, 6))::DOUBLE
     FROM viewed_months WHERE in_quarters GROUP BY ALL
 )
 SELECT this.* EXCLUDE (in_years), prior.revenue AS prior_revenue,

@@ -1,8 +1,9 @@
 -- uses: clean_orders
 WITH baselines AS (
     SELECT product_id, product_category, count(*) AS product_orders,
-        favg(price) AS product_avg_price, favg(discount_percent) AS product_avg_discount,
-        fsum(total_revenue) AS product_revenue
+        sum(price::DECIMAL(38, 6))::DOUBLE / count(*) AS product_avg_price,
+        sum(discount_percent::DECIMAL(38, 6))::DOUBLE / count(*) AS product_avg_discount,
+        sum(total_revenue::DECIMAL(38, 6))::DOUBLE AS product_revenue
     FROM clean_orders
     GROUP BY ALL
 )

@@ -9,7 +9,8 @@ SELECT product_id, product_category,
     count(*) AS order_count,
     count(*) FILTER (NOT price_coherent) AS incoherent_orders,
     count(*) - count(discounted_price) AS missing_net_price,
-    coalesce(sum(gap * quantity_sold) FILTER (NOT price_coherent), 0) AS amount_at_stake
+    coalesce(sum((gap * quantity_sold)::DECIMAL(38, 6)) FILTER (NOT price_coherent), 0)::DOUBLE
+        AS amount_at_stake
 FROM gaps
 WHERE product_id IS NOT NULL
 GROUP BY ALL

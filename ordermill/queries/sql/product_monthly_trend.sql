@@ -7,8 +7,9 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT *,
-    sum(revenue) OVER in_time AS running_revenue,
+    (sum(revenue::DECIMAL(38, 6)) OVER in_time)::DOUBLE AS running_revenue,
     (revenue / lag(revenue) OVER in_time - 1) * 100 AS growth_pct,
-    revenue / sum(revenue) OVER (PARTITION BY year, month) * 100 AS share_of_month_pct
+    revenue / (sum(revenue::DECIMAL(38, 6)) OVER (PARTITION BY year, month))::DOUBLE * 100
+        AS share_of_month_pct
 FROM cells
 WINDOW in_time AS (PARTITION BY product_id ORDER BY year, month)

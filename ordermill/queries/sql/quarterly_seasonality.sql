@@ -5,7 +5,8 @@ WITH quarters AS (
     GROUP BY ALL
 )
 SELECT this.*,
-    this.revenue / sum(this.revenue) OVER (PARTITION BY this.year) * 100 AS share_of_year_pct,
+    this.revenue / (sum(this.revenue::DECIMAL(38, 6)) OVER (PARTITION BY this.year))::DOUBLE * 100
+        AS share_of_year_pct,
     prior.revenue AS prior_year_revenue,
     (this.revenue - prior.revenue) / prior.revenue * 100 AS yoy_pct
 FROM quarters AS this

@@ -8,7 +8,7 @@ WITH products AS (
 )
 SELECT product_category, customer_region, product_id,
     (row_number() OVER (pair ORDER BY revenue DESC, product_id))::INT AS rank,
-    revenue, units, revenue / sum(revenue) OVER pair * 100 AS share_pct
+    revenue, units, revenue / (sum(revenue::DECIMAL(38, 6)) OVER pair)::DOUBLE * 100 AS share_pct
 FROM products
 WINDOW pair AS (PARTITION BY product_category, customer_region)
 QUALIFY rank <= 100

@@ -8,6 +8,9 @@ import pyarrow as pa
 
 INPUT_TABLES = ("raw_orders", "order_feed", "order_file_lines", "dashboard_views")
 
+#: These are sums of rounded quotients or differences, and may differ in their last digits.
+INEXACT = {"correlation", "amount_at_stake", "volume_effect", "price_effect", "discount_effect"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of a data folder as views."""
@@ -18,7 +21,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows in any order. Doubles may differ only by rounding error."""
+    """Same columns, types and rows in any order. Doubles must agree to the last bit."""
     assert actual.column_names == expected.column_names
     mistyped = [
         (ours.name, ours.type, theirs.type)
@@ -29,7 +32,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         if ours != theirs:
-            wrong = {k: (v, theirs[k]) for k, v in ours.items() if not _same(v, theirs[k])}
+            wrong = {k: (v, theirs[k]) for k, v in ours.items() if not _same(k, v, theirs[k])}
             assert not wrong, f"{wrong} in {ours}"
 
 
@@ -39,7 +42,7 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     return table.sort_by([(field.name, "ascending") for field in doubles_last]).to_pylist()
 
 
-def _same(ours: object, theirs: object) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
+def _same(column: str, ours: object, theirs: object) -> bool:
+    if column in INEXACT and None not in (ours, theirs):
         return math.isclose(ours, theirs, rel_tol=1e-11, abs_tol=1e-9)
     return ours == theirs
