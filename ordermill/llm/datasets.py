@@ -8,9 +8,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet")
+def labels(spark: SparkSession, data_dir: str, judgement: str) -> DataFrame:
+    """One judgement of some documents, ``quality`` or ``toxic``: ``doc_id`` and a 0/1 ``label``."""
+    table = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return table.select("doc_id", table[judgement].alias("label"))
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

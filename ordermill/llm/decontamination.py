@@ -19,7 +19,7 @@ from ordermill.llm import spans
 from ordermill.llm.arrays import count_pairs, ranges
 from ordermill.llm.fm_index import FmIndex
 from ordermill.llm.rows import annotate, document_key, named, stored, unused_name
-from ordermill.llm.words import AT_PUNCTUATION, Words, chunks
+from ordermill.llm.words import AT_PUNCTUATION, Words, map_chunks
 
 #: The symbol between two documents, which no window can cross. Words follow it.
 _BORDER = 1
@@ -120,21 +120,16 @@ def _windows(items: list[Row], window_words: int) -> SimpleNamespace:
 def _search(texts: DataFrame, windows: SimpleNamespace, shard_bytes: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(windows)
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"], shard_bytes):
-                shard = batch[part]
-                keys = {name: shard[name] for name in ("doc_id", "text_hash")}
-                yield pa.record_batch(keys | _search_shard(shard["text"], shared.value))
-
-    span_list = "array<struct<start: int, end: int>>"
-    found = stored(
-        texts.mapInArrow(
-            search_shards,
-            "doc_id long, text_hash long, n_words long,"
-            f" word_spans {span_list}, removal_spans {span_list}, item_ids array<string>",
-        )
+    def search(shard: pa.RecordBatch) -> pa.RecordBatch:
+        keys = {name: shard[name] for name in ("doc_id", "text_hash")}
+        return pa.record_batch(keys | _search_shard(shard["text"], shared.value))
+
+    span_list = "array<struct<start int, end int>>"
+    schema = (
+        "doc_id long, text_hash long, n_words long,"
+        f" word_spans {span_list}, removal_spans {span_list}, item_ids array<string>"
     )
+    found = stored(map_chunks(texts, search, schema, shard_bytes))
     shared.destroy()
     return found
 

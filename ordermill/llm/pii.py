@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import spans
-from ordermill.llm.rows import annotate, document_key, named, stored, whole_text
+from ordermill.llm.rows import annotate, document_key, named, stored, unused_name, whole_text
 
 REMOVED = "[REDACTED]"
 
@@ -102,8 +102,10 @@ class Policy:
     generalise: Callable[[Column], Column] = truncated
 
 
-def with_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Add ``pii``: the spans to hide, each with its ``kind`` and ``replacement``.
+def with_personal_data(
+    documents: DataFrame, policy: Policy = Policy(), column: str = "pii"
+) -> DataFrame:
+    """Add a column of the spans to hide, each with its ``kind`` and ``replacement``.
 
     Spans are ordered by start and then as the detectors are; spans of different kinds may overlap.
     Revealing terms have the kind ``term``. A document that mentions no entity has no spans, and
@@ -120,14 +122,15 @@ def with_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
     ordered = F.transform(F.sort_array(F.collect_list("span")), lambda s: s.dropFields("rank"))
     found = masked.select(*key, span).union(revealing.select(*key, span))
-    per_document = stored(found.groupBy(*key).agg(ordered.alias("pii")))
-    return annotate(documents, per_document, key).withColumn("pii", F.coalesce("pii", F.array()))
+    per_document = stored(found.groupBy(*key).agg(ordered.alias(column)))
+    return annotate(documents, per_document, key).withColumn(column, F.coalesce(column, F.array()))
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """As ``with_personal_data``, with the spans replaced in ``text``. A null text stays null."""
-    text = spans.rewritten(F.col("text"), F.col("pii"), lambda span: span["replacement"])
-    return with_personal_data(documents, policy).withColumn("text", text)
+    """The documents with those spans replaced in their ``text``. A null text stays null."""
+    found = unused_name(documents)
+    text = spans.rewritten(F.col("text"), F.col(found), lambda span: span["replacement"])
+    return with_personal_data(documents, policy, found).withColumn("text", text).drop(found)
 
 
 def _mentions(text: Column, policy: Policy) -> Column:

@@ -9,15 +9,61 @@ from ordermill.llm import (
     datasets,
     decontamination,
     mixing,
+    nearest,
     pii,
+    quality,
     secret_scan,
     simhash,
+    toxicity,
+    url_filter,
 )
 from ordermill.runtime.scratch import new_folder
 
 #: The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+#: A classifier predicts label 1 from this score on.
+SCORE_THRESHOLD = 0.3
+
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = datasets.embeddings(spark, data_dir)
+    found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.orderBy("query_id", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out quarter."""
+    documents, held_out = datasets.documents(spark, data_dir), _fold(4) == 2
+    labels = datasets.labels(spark, data_dir, "toxic").where(~held_out)
+    model = toxicity.fit_toxicity(documents, labels)
+    return _score_report(toxicity.with_toxicity(documents, model), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of a held-out fifth."""
+    documents, held_out = datasets.documents(spark, data_dir), _fold(5) == 0
+    labels = datasets.labels(spark, data_dir, "quality").where(~held_out)
+    forest = quality.fit_quality(documents, labels)
+    return _score_report(quality.with_quality(documents, forest), held_out)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by a rule or else by how its URL is spelled."""
+    judged = url_filter.judge_urls(datasets.pages(spark, data_dir), URL_RULES)
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability"
+    )
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, found by filling a new ledger."""
@@ -63,6 +109,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _score_report(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _span_report(found: DataFrame, column: str, base_kinds: Sequence[str]) -> DataFrame:
     """Per document: a count of each base kind, a digest of those spans, and all spans as text."""
 

@@ -79,14 +79,19 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.where(draw <= int(share * _HASH_RANGE)).orderBy(draw).limit(max_rows)
 
 
-def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` stored rows of ``doc_id`` and ``label``, few enough to broadcast.
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``text_hash``, ``text`` and ``label`` for a sample of at most ``max_rows`` labelled ids.
 
-    Rows with a null in either are left out, and a document with several labels gets their mean.
+    Labels with a null ``doc_id`` or ``label`` are left out. Each distinct text comes once, with the
+    mean of its labels. Only the sampled texts are shuffled.
     """
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    return stored(bounded_sample(agreed, "doc_id", max_rows))
+    agreed = stored(known.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    chosen = F.broadcast(bounded_sample(agreed, "doc_id", max_rows))
+    texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    return texts.groupBy(F.xxhash64("text").alias("text_hash")).agg(
+        F.first("text").alias("text"), F.avg("label").alias("label")
+    )
 
 
 def _size(rows: DataFrame) -> int:

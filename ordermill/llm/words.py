@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import ranges
@@ -107,6 +107,21 @@ def per_text(compute: Callable[[pa.Array], np.ndarray], kind: str, text: Column)
     return over_chunks.asNondeterministic()(text)
 
 
+def map_chunks(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    max_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The rows that ``compute`` makes of each chunk of rows, cut by the size of their ``text``."""
+
+    def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compute(batch[part]) for part in chunks(batch["text"], max_bytes))
+
+    return rows.mapInArrow(over_chunks, schema)
+
+
 def word_count(text: Column) -> Column:
     """How many runs of characters other than ASCII white space a text has; 0 if it is null."""
     return per_text(lambda texts: Words(texts, AT_WHITE_SPACE).counts, "long", text)
