@@ -25,6 +25,12 @@ from ordermill.llm.words import map_chunks, per_text
 #: Bounds the number of vote patterns, which are collected.
 MAX_VOTERS = 22
 
+#: A term needs more than two toxic texts behind it. Posterior labels count as fractions of one.
+_MIN_SUPPORT = 2.5
+
+#: Each mined lexicon sees this share of the labelled texts.
+_MINING_SHARE = 0.8
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -40,8 +46,8 @@ class ToxicitySettings:
     max_labelled: int = 20_000
     max_training: int = 30_000
     max_terms: int = 3000
-    l1: float = 0.3
-    l2: float = 0.02
+    l1: float = 0.02
+    l2: float = 0.1
     seed: int = 0
 
 
@@ -126,7 +132,7 @@ def _mine_voters(labelled: DataFrame, settings: ToxicitySettings) -> list[Voter]
     terms = _typical_terms(labelled, settings.max_terms)
     sample = _collect(labelled, terms, [])
     draws = np.random.default_rng(settings.seed).random((settings.mined_voters, len(sample.labels)))
-    covers = [cover_positives(sample, 1.0 * (draw < 0.8), min_gain=2.5) for draw in draws]
+    covers = [cover_positives(sample, 1.0 * seen, _MIN_SUPPORT) for seen in draws < _MINING_SHARE]
     return [Voter(f"mined_{n}", tuple(terms[t] for t in cover)) for n, cover in enumerate(covers)]
 
 
@@ -166,10 +172,12 @@ def _typical_terms(labelled: DataFrame, max_terms: int) -> list[str]:
         owners, places = terms.find(vocabulary)
         toxic = chunk["label"].to_numpy()[owners]
         sums = {"toxic": toxic, "clean": 1 - toxic, "weight": toxic / np.bincount(owners)[owners]}
+        occurring = np.flatnonzero(np.bincount(places))
         # Whole millionths add up alike in any order.
+        millionths = {name: np.bincount(places, np.rint(x * 1e6)) for name, x in sums.items()}
         return pa.record_batch(
-            {"term": vocabulary}
-            | {name: np.bincount(places, np.rint(x * 1e6)).astype(int) for name, x in sums.items()}
+            {"term": vocabulary.take(occurring)}
+            | {name: total[occurring].astype(np.int64) for name, total in millionths.items()}
         )
 
     totals = (
@@ -177,8 +185,8 @@ def _typical_terms(labelled: DataFrame, max_terms: int) -> list[str]:
         .groupBy("term")
         .agg(*((F.sum(name) / 1e6).alias(name) for name in ("toxic", "clean", "weight")))
     )
-    best = totals.where("toxic >= 1.5 AND toxic > clean").orderBy(F.desc("weight"), "term")
-    return [row.term for row in best.limit(max_terms).collect()]
+    typical = totals.where(f"toxic >= {_MIN_SUPPORT} AND toxic > 2 * clean")
+    return [row.term for row in typical.orderBy(F.desc("weight"), "term").take(max_terms)]
 
 
 def _features(

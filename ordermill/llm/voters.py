@@ -1,6 +1,7 @@
 """Lexicons and patterns that vote on whether a text is toxic, and the terms they are made of.
 
-A term is a lower-case word, or the first few letters of one followed by ``*``.
+A term is a lower-case word; or a stem, the first few letters of one, followed by ``*``; or a stem
+followed by ``+``, which a text has only if it keeps coming back to that stem.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,11 @@ import pyarrow.compute as pc
 from ordermill.llm.arrays import count_pairs
 from ordermill.llm.words import AT_PUNCTUATION, Words
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+#: The lengths at which stems are cut, by their mark.
+_STEM_LENGTHS = {"*": (4, 5, 6, 7), "+": (5, 7)}
+
+#: A text keeps coming back to a stem that it uses twice, and at least once in so many words.
+_WORDS_PER_RETURN = 200
 
 #: Latin-1 and general punctuation, the punctuation of East Asian scripts, and pictographs.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
@@ -65,13 +70,17 @@ class Terms:
         self.texts = texts
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
         words = Words(plain, AT_PUNCTUATION)
-        self._owners = words.owners()
+        self._owners, self._lengths = words.owners(), words.counts
         self._codes, vocabulary = words.encoded()
         whole = vocabulary.cast(pa.string())
-        self._forms = [whole, *(_stems(whole, length) for length in _STEM_LENGTHS)]
+        self._forms = [whole] + [
+            _stems(whole, length, mark)
+            for mark, lengths in _STEM_LENGTHS.items()
+            for length in lengths
+        ]
 
     def vocabulary(self) -> pa.Array:
-        """Every term that occurs."""
+        """Every term that one of the texts could have."""
         return pa.concat_arrays(self._forms).drop_null().unique()
 
     def find(self, terms: pa.Array | Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +90,11 @@ class Terms:
         places = places.reshape(len(self._forms), len(self._forms[0])).T
         relevant = np.flatnonzero((places >= 0).any(axis=1)[self._codes])
         found = places[self._codes[relevant]]
-        return count_pairs(self._owners[relevant][np.nonzero(found >= 0)[0]], found[found >= 0])[:2]
+        users = self._owners[relevant][np.nonzero(found >= 0)[0]]
+        owners, places, uses = count_pairs(users, found[found >= 0])
+        must_return = pc.ends_with(wanted, "+").to_numpy(zero_copy_only=False)[places]
+        has = ~must_return | (uses >= np.maximum(self._lengths[owners] / _WORDS_PER_RETURN, 2))
+        return owners[has], places[has]
 
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """Whether each voter, by column, fires on each text."""
@@ -97,6 +110,6 @@ class Terms:
         return fired
 
 
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+def _stems(words: pa.Array, length: int, mark: str) -> pa.Array:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), mark, "")
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
