@@ -110,7 +110,7 @@ class BlobLedger:
         key = {"blob": F.unhex(F.sha2(whole_text(), 256)), "place_hash": F.xxhash64(*place)}
         addresses = stored(versions.select(F.struct(*place).alias("place"), *named(key)))
 
-        due = annotate(versions.select("text", *place), stored(self._unseen(addresses)), key)
+        due = annotate(versions, stored(self._unseen(addresses)), key)
         self._record(due.where(F.col("rule_versions").isNotNull()), key["blob"])
 
         findings = stored(self._findings())
