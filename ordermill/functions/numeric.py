@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 #: The type of an exact sum. Such sums can be added again, stored and taken back without drift.
 EXACT = "decimal(38,12)"
 
+#: What a query fails with, rather than skip a value or report a false figure.
+TOO_LARGE = "too large to total; the orders hold an absurd amount or quantity"
+
 
 def exact_sum(value: str) -> Column:
     """Sum a double column (or SQL expression) as the decimal numbers that it stands for.
@@ -16,15 +19,16 @@ def exact_sum(value: str) -> Column:
     in any order, and become a decimal once per group.
 
     The result is exact for values below 1e9 with up to six decimals, while the total stays below
-    9e15. Beyond that it is as good as a sum of doubles. It is null if there are no values, or if
-    no decimal can hold it, as with an infinite value.
+    9e15. Beyond that it is as good as a sum of doubles, and no value is off by more than 5e-13 or
+    its own last digit. It is null if there are no values. A total that no decimal can hold, from
+    1e24 up to infinity, fails with ``TOO_LARGE``.
     """
     whole, micros = f"rint({value})", f"rint(({value}) * 1e6)"
     remainder = f"if(abs({value}) < 1e9, ({value}) - {micros} / 1e6, 0)"
     return F.expr(
         f"""
         CAST(
-            try_cast(sum({whole}) AS DECIMAL(24, 0))
+            {checked_cast(f"sum({whole})", "DECIMAL(24, 0)")}
             + sum(try_cast({micros} - {whole} * 1e6 AS BIGINT)) * 0.000001
             + sum(try_cast(rint({remainder} * 1e12) AS BIGINT)) * 0.000000000001
         AS {EXACT})
@@ -32,6 +36,21 @@ def exact_sum(value: str) -> Column:
     )
 
 
+def whole_sum(value: str) -> str:
+    """SQL for the sum of a bigint column as a ``decimal(38,0)``, which cannot overflow.
+
+    The high and low bits are added apart, so that no row has to become a decimal.
+    """
+    high, low = f"sum({value} >> 31)", f"sum({value} & {2**31 - 1})"
+    return f"CAST(CAST({high} AS DECIMAL(20, 0)) * {2**31} + {low} AS DECIMAL(38, 0))"
+
+
+def checked_cast(value: str, kind: str) -> str:
+    """SQL for a cast that fails with ``TOO_LARGE`` where the type cannot hold the value."""
+    failure = f"raise_error(concat({value}, ' is {TOO_LARGE}'))"
+    return f"coalesce(try_cast({value} AS {kind}), if({value} IS NULL, NULL, {failure}))"
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """The mean of values that each occur ``weight`` times."""
     return F.expr(f"try_divide(sum({value} * {weight}), sum({weight}))")

@@ -7,6 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numeric import exact_sum
 from ordermill.plans import totals
 from ordermill.runtime.scratch import materialize
 
@@ -15,21 +16,43 @@ FEATURES = ("log_price", "avg_discount", "avg_rating", "log_units")
 #: A task gets at most this many products, and a small catalogue is still shared between a few.
 _MAX_PRODUCTS_PER_TASK, _MIN_TASKS = 1_000_000, 8
 
+_ABSURD_PRICE = 1e12
+
+#: K-means has converged when no centre moves further than this many standard deviations.
+_TOLERANCE = 0.005
+
+
+class NotConvergedError(RuntimeError):
+    """The centres were still moving after the last step allowed."""
+
 
 def product_features(orders: DataFrame) -> DataFrame:
     """One row per product. Price and volume span orders of magnitude, so their logs are used."""
-    figures = [totals.MEAN_PRICE, totals.MEAN_DISCOUNT, totals.MEAN_RATING, totals.UNITS]
-    price, discount, rating, units = (figure.column() for figure in figures)
-    products = totals.by(orders.where("product_id IS NOT NULL"), ["product_id"], figures)
-    features = products.select("product_id", F.log(price), discount, rating, F.log(units))
+    figures = [totals.MEAN_DISCOUNT, totals.MEAN_RATING, totals.UNITS]
+    discount, rating, _ = (figure.column() for figure in figures)
+    # Absurd prices are added as doubles, so that one product cannot stop the clustering of all.
+    products = (
+        orders.where("product_id IS NOT NULL")
+        .groupBy("product_id")
+        .agg(
+            *totals.aggregates_for(figures),
+            exact_sum(f"if(price < {_ABSURD_PRICE}, price, 0)").alias("usual"),
+            F.expr(f"sum(if(price < {_ABSURD_PRICE}, 0, price)) AS absurd"),
+        )
+    )
+    price = F.expr("nullif(double(usual) + absurd, double('inf')) / order_rows")
+    features = products.select("product_id", F.log(price), discount, rating, F.log("unit_sum"))
     return features.toDF("product_id", *FEATURES)
 
 
-def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
+def cluster_products(
+    orders: DataFrame, clusters: int = 5, seed: int = 7, max_steps: int = 1000
+) -> DataFrame:
     """Each product's features and its k-means ``cluster_no``, counted from the cheapest cluster.
 
     The features are scaled to equal spread. K-means draws its starting points partition by
     partition, so the products are first laid out in a way that depends on nothing but their ids.
+    It runs until it converges, and raises ``NotConvergedError`` if that takes over ``max_steps``.
     """
     products = materialize(product_features(orders))
     count = products.count()
@@ -38,14 +61,17 @@ def cluster_products(orders: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
 
     tasks = max(math.ceil(count / _MAX_PRODUCTS_PER_TASK), _MIN_TASKS)
     laid_out = products.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    # An absurd price can leave a product without a log_price. It is placed as if that were 0.
+    # An infinite price leaves a product without a log_price. It is placed as if that were 0.
     filled = {f"filled_{name}": F.zeroifnull(name) for name in FEATURES}
     assembler = VectorAssembler(inputCols=list(filled), outputCol="unscaled")
     points = materialize(assembler.transform(laid_out.withColumns(filled)).drop(*filled))
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     # The block solver fails if there are fewer distinct products than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.005, solver="row").fit(points)
+    means = KMeans(k=clusters, seed=seed, maxIter=max_steps + 1, tol=_TOLERANCE, solver="row")
+    model = means.fit(points)
+    if model.summary.numIter > max_steps:
+        raise NotConvergedError(f"k-means did not converge in {max_steps} steps")
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]

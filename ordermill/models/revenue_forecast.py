@@ -1,7 +1,7 @@
 """Daily revenue per category for a coming month, from trend, season and weekday.
 
 The whole business is forecast first, as its daily series is far less noisy than a category's: the
-same days a year before, grown by the past year's growth and moved to this year's weekdays. Each
+same days of all earlier years, grown by the growth since and moved to this year's weekdays. Each
 category then gets its share of that, which can be seasonal too.
 """
 
@@ -25,6 +25,9 @@ _ORDERS_FOR_SEASON = 300
 #: Growth that was measured on this many days is believed by half.
 _DAYS_FOR_GROWTH = 7
 
+#: A year's season weighs as much as its revenue, times this for each year that it lies back.
+_FADING = 0.5
+
 
 def forecast_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     """Per category and day of the month: ``forecast``, a flat ``baseline``, and the ``actual``.
@@ -33,7 +36,7 @@ def forecast_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     daily revenue in the 365 days before.
     """
     start = date(year, month, 1)
-    days = pd.date_range(start, periods=calendar.monthrange(year, month)[1])
+    days = pd.date_range(start, periods=calendar.monthrange(year, month)[1], unit="s")
     daily = materialize(
         orders.where(F.col("order_date") <= days[-1].date())
         .groupBy("product_category", "order_date")
@@ -43,7 +46,7 @@ def forecast_month(orders: DataFrame, year: int, month: int) -> DataFrame:
         )
     )
     past = daily.where(F.col("order_date") < start)
-    overall = _overall_forecast(_overall_history(past, start), days)
+    overall = _overall_forecast(_overall_history(past), days)
 
     rows = _category_shares(past, start).select(
         "*", F.posexplode(F.lit(overall)).alias("day_no", "overall")
@@ -81,22 +84,21 @@ def _category_shares(past: DataFrame, start: date) -> DataFrame:
     return categories.select("product_category", baseline.alias("baseline"), share.alias("share"))
 
 
-def _overall_history(past: DataFrame, start: date) -> pd.DataFrame:
-    """Revenue and its chance variance for each day with sales in the last two years."""
+def _overall_history(past: DataFrame) -> pd.DataFrame:
+    """Revenue and its chance variance for each day with sales. The calendar bounds its size."""
     days = (
-        past.where(F.col("order_date") >= start - timedelta(2 * _YEAR_DAYS))
-        .groupBy("order_date")
+        past.groupBy("order_date")
         .agg(F.expr("double(sum(revenue_sum)) AS revenue"), F.expr("sum(noise) AS noise"))
         .where("revenue > 0")
     )
     history = pd.DataFrame(days.collect(), columns=days.columns)
-    return history.set_index(pd.DatetimeIndex(history.pop("order_date"))).sort_index().astype(float)
+    dates = pd.DatetimeIndex(np.array(history.pop("order_date"), "datetime64[s]"))
+    return history.set_index(dates).sort_index().astype(float)
 
 
 def _overall_forecast(history: pd.DataFrame, days: pd.DatetimeIndex) -> np.ndarray:
     """The revenue to expect from all categories together on each of ``days``."""
-    year = pd.DateOffset(years=1)
-    recent = history.revenue[days[0] - year :]
+    recent = history.revenue[days[0] - pd.DateOffset(years=1) :]
     if recent.empty:
         return np.zeros(len(days))
     by_weekday = recent.groupby(recent.index.weekday).mean() / recent.mean()
@@ -104,17 +106,32 @@ def _overall_forecast(history: pd.DataFrame, days: pd.DatetimeIndex) -> np.ndarr
     def weekday_effect(dates: pd.DatetimeIndex) -> np.ndarray:
         return by_weekday.reindex(dates.weekday, fill_value=1.0).to_numpy()
 
-    levels = history.revenue / weekday_effect(history.index)
-    season = levels.reindex(days - year, fill_value=0.0)
-    if levels.index[0] > season.index[0] or not season.any():
+    levels = history.assign(revenue=history.revenue / weekday_effect(history.index))
+    in_season = levels.index[levels.index.month == days[0].month]
+    seasons = [_season(levels, recent.index, days, days[0].year - y) for y in set(in_season.year)]
+    if not any(weight for _, weight in seasons):
         return recent.sum() / (days[0] - recent.index[0]).days * weekday_effect(days)
-
-    before = levels.reindex(recent.index - year).set_axis(recent.index).dropna()
-    growth = levels[before.index].sum() / before.sum() if len(before) else 1.0
+    expected, weights = zip(*seasons, strict=True)
+    return np.average(expected, axis=0, weights=weights) * weekday_effect(days)
+
+
+def _season(
+    levels: pd.DataFrame, recent: pd.DatetimeIndex, days: pd.DatetimeIndex, years_back: int
+) -> tuple[np.ndarray, float]:
+    """What the same days so many years back suggest for ``days``, and how much that weighs."""
+    back = pd.DateOffset(years=years_back)
+    then = levels.reindex(days - back, fill_value=0.0)
+    season = then.revenue
+    # A month in which the history begins, or an old one with only stray dates, shows no season.
+    if levels.index[0] > season.index[0] or (years_back > 1 and not season.median()):
+        return np.zeros(len(days)), 0.0
+
+    before = levels.revenue.reindex(recent - back).set_axis(recent).dropna()
+    growth = levels.revenue[before.index].sum() / before.sum() if len(before) else 1.0
     growth **= len(before) / (len(before) + _DAYS_FOR_GROWTH)
 
     # Promotion days keep their swing as far as swings exceed chance. An outage is not repeated.
     swings = (season - season.mean()).where(season > 0, 0.0)
-    chance = history.noise.reindex(season.index, fill_value=0.0).mean()
+    chance = then.noise.mean()
     signal = 1 - chance / swings.var() if swings.var() > chance else 0.0
-    return growth * (season.mean() + signal * swings.to_numpy()) * weekday_effect(days)
+    return growth * (season.mean() + signal * swings.to_numpy()), season.sum() * _FADING**years_back

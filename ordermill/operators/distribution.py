@@ -24,6 +24,9 @@ _LOG_BIN = "rint(signum(value) * log1p(abs(value)) * 64)"
 #: Each later pass cuts the bins that hold a wanted position into this many equal parts.
 _PARTS = 1024
 
+#: Larger values have no decimals to keep, and are added as doubles, which cannot overflow.
+_MAX_EXACT = 1e16
+
 
 @dataclass
 class OrderStatistics:
@@ -91,9 +94,11 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         {"series": "string", **dict.fromkeys(five_numbers, "double")},
         [(name, *(_quartile(statistics.get(name), k) for k in range(5))) for name in columns],
     )
+    exact = f"CAST(if(abs(value) < {_MAX_EXACT}, value, 0) AS {EXACT})"
+    too_large = f"if(abs(value) < {_MAX_EXACT}, 0, value)"
     moments = counts.groupBy("series").agg(
         F.sum("weight").alias("n"),
-        F.expr(f"sum(try_cast(value AS {EXACT}) * weight) AS total"),
+        F.expr(f"double(sum({exact} * weight)) + sum({too_large} * weight) AS total"),
         weighted_stddev("value", "weight").alias("std"),
     )
     return quartiles.join(moments, "series", "left").select(

@@ -14,6 +14,9 @@ from ordermill.runtime.scratch import materialize
 #: A value's fixed slot in one of Spark's rows; each row has one more for its null flags.
 _SLOT_BYTES = 8
 
+#: A nested value takes up to about this many times its printed length.
+_BYTES_PER_PRINTED_BYTE = 4
+
 #: Rarer keys are not looked for. What skew they cause is left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
 
@@ -22,7 +25,7 @@ _KEYS_PER_WORD, _MAX_WORDS = 4, 2**21
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure what flat rows take in memory. This scans them, so pass stored rows."""
+    """Measure what rows take in memory. This scans them, so pass stored rows."""
     return rows.selectExpr(_total_bytes(rows)).first()[0]
 
 
@@ -129,8 +132,13 @@ class KeySet:
 
 def _total_bytes(rows: DataFrame) -> str:
     fixed = _SLOT_BYTES * (len(rows.columns) + 1)
-    text = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return f"nvl(sum({' + '.join([str(fixed), *text])}), 0)"
+    sizes = [str(fixed)]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"nvl(octet_length(`{name}`), 0L)")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"nvl(octet_length(string(`{name}`)), 0L) * {_BYTES_PER_PRINTED_BYTE}")
+    return f"nvl(sum({' + '.join(sizes)}), 0)"
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numeric import EXACT, as_double, growth_pct, percent
+from ordermill.functions.numeric import EXACT, as_double, checked_cast, growth_pct, percent
 
 
 def running_total(column: str, order_by: Sequence[str], within: Sequence[str] = ()) -> Column:
@@ -37,4 +37,4 @@ def previous_period(column: str, period: str, within: Sequence[str]) -> Column:
 
 
 def _decimal_sum(column: str) -> Column:
-    return F.expr(f"sum(try_cast(`{column}` AS {EXACT}))")
+    return F.sum(F.expr(checked_cast(f"`{column}`", EXACT)))

@@ -11,14 +11,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numeric import EXACT, as_double, exact_sum, percent, ratio
+from ordermill.functions.numeric import (
+    EXACT,
+    as_double,
+    checked_cast,
+    exact_sum,
+    percent,
+    ratio,
+    whole_sum,
+)
 from ordermill.plans.features import HIGH_RATING
 
 #: Totals that count, as SQL aggregates over orders.
 _COUNTS = {
     "order_rows": "count(*)",
     "order_ids": "count(order_id)",
-    "unit_sum": "sum(quantity_sold)",
+    "unit_sum": whole_sum("quantity_sold"),
     # No rule limits review counts. As doubles they cannot overflow, and still add exactly.
     "review_sum": "sum(double(review_count))",
     "review_rows": "count(review_count)",
@@ -52,7 +60,7 @@ class Figure:
 
 ORDERS = Figure(F.zeroifnull, ("order_rows",), "bigint")
 ORDERS_WITH_ID = Figure(F.zeroifnull, ("order_ids",), "bigint")
-UNITS = Figure(F.col, ("unit_sum",), "bigint")
+UNITS = Figure(lambda units: F.expr(checked_cast(units, "bigint")), ("unit_sum",), "bigint")
 REVENUE = Figure(as_double, ("revenue_sum",))
 LIST_VALUE = Figure(as_double, ("list_value_sum",))
 REVENUE_LOST = Figure(as_double, ("lost_revenue_sum",))
@@ -78,7 +86,7 @@ def names_for(figures: Iterable[Figure]) -> list[str]:
 
 def types_for(figures: Iterable[Figure]) -> dict[str, str]:
     """The same totals with their types, for storing them."""
-    kinds = {**dict.fromkeys(_AMOUNTS, EXACT), "review_sum": "double"}
+    kinds = {**dict.fromkeys(_AMOUNTS, EXACT), "unit_sum": "decimal(38,0)", "review_sum": "double"}
     return {name: kinds.get(name, "bigint") for name in names_for(figures)}
 
 

@@ -48,8 +48,6 @@ def test_exact_sum_equals_the_decimal_sum_in_any_order(spark, partitions):
         ([4e15, 0.01], Decimal("4000000000000000.01")),
         ([None, 2.5], Decimal("2.5")),
         ([None], None),
-        ([math.inf, 1.0], None),
-        ([1e300], None),
     ],
 )
 def test_exact_sum_at_its_limits(spark, ansi, amounts, total):
@@ -57,6 +55,14 @@ def test_exact_sum_at_its_limits(spark, ansi, amounts, total):
         assert apply(spark, "double", amounts, numeric.exact_sum("x")) == [total]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amount", [1e24, 1e300, math.inf])
+def test_a_sum_that_no_decimal_can_hold_fails_clearly(spark, ansi, amount):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match=numeric.TOO_LARGE):
+            apply(spark, "double", [amount, 1e9], numeric.exact_sum("x"))
+
+
 def test_exact_sum_survives_many_absurd_amounts(spark):
     absurd = next(x for x in (digits * 1e18 for digits in range(1111, 9999)) if x * 1e6 / 1e6 != x)
     [total] = apply(spark, "double", [absurd] * 100, numeric.exact_sum("x"))
