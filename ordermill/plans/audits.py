@@ -129,27 +129,44 @@ def label_variants(orders: DataFrame) -> DataFrame:
     return variants.where("label <> usual_label")
 
 
-def unusual_days(orders: DataFrame) -> DataFrame:
+def unusual_days(orders: DataFrame, max_gap_days: int = 366) -> DataFrame:
     """Days with far more or fewer orders than usual: promotions, placeholder dates, lost files.
 
-    A day is set against the same weekday in the four weeks before it and in the four after. It must
-    stand out from both medians, by half and by four times what chance would do, so that neither a
-    change of season nor the end of the data is flagged. Days without any order are checked too.
+    Every day of a trading period is checked, with orders or without. A pause of over
+    ``max_gap_days`` ends a period, so a stray date opens no gap. A day is set against the four
+    nearest working days of its weekday before it, and the four after; a working day has at least a
+    tenth of the period's median orders, so an outage of any length cannot become the norm. The day
+    must stand out from both medians, by half and by four times what chance would do, so that
+    neither a change of season nor the end of the data is flagged.
     """
-    days = orders.groupBy("order_date").agg(F.count("*").alias("orders"))
-    nearby = days.selectExpr("*", "explode(sequence(-4, 4)) AS weeks").groupBy(
-        F.expr("date_sub(order_date, 7 * weeks) AS order_date")
+    sold = orders.groupBy("order_date").agg(F.count("*").alias("orders"))
+    pause = "datediff(order_date, lag(order_date) OVER (ORDER BY order_date))"
+    periods = sold.selectExpr("*", f"if({pause} <= {max_gap_days}, {pause}, NULL) AS pause")
+    periods = periods.selectExpr("*", "count_if(pause IS NULL) OVER (ORDER BY order_date) AS period")
+    days = periods.selectExpr(
+        "*", "orders * 10 >= median(orders) OVER (PARTITION BY period) AS is_working"
+    ).withColumn("back", F.expr("explode(sequence(0, nvl(pause, 1) - 1))"))
+    calendar = days.selectExpr(
+        "period",
+        "date_sub(order_date, back) AS order_date",
+        "if(back = 0, orders, 0) AS order_count",
+        "if(back = 0 AND is_working, orders, NULL) AS working_count",
     )
 
-    def median(weeks: range) -> str:
-        counts = [f"sum(if(weeks = {week}, orders, 0))" for week in weeks]
+    def median(neighbour: str) -> str:
+        alike = "(PARTITION BY period, weekday(order_date) ORDER BY order_date)"
+        counts = [
+            f"nvl({neighbour}(working_count, {steps}) IGNORE NULLS OVER {alike}, 0)"
+            for steps in range(1, 5)
+        ]
         ordered = f"sort_array(array({', '.join(counts)}))"
         return f"({ordered}[1] + {ordered}[2]) / 2"
 
-    compared = nearby.agg(
-        F.expr("sum(if(weeks = 0, orders, 0)) AS order_count"),
-        F.expr(f"{median(range(-4, 0))} AS usual_before"),
-        F.expr(f"{median(range(1, 5))} AS usual_after"),
+    compared = calendar.selectExpr(
+        "order_date",
+        "order_count",
+        f"{median('lag')} AS usual_before",
+        f"{median('lead')} AS usual_after",
     )
     low, high = (f"{end}(usual_before, usual_after)" for end in ("least", "greatest"))
     kind = f"""

@@ -63,10 +63,13 @@ def top_per_category_region(orders: DataFrame, count: int = TOP_PRODUCT_COUNT) -
     """
     pair = ["product_category", "customer_region"]
     placed = _with_product(orders).where("customer_region IS NOT NULL")
-    sales = placed.groupingSets([pair, [*pair, "product_id"]], *pair, "product_id").agg(
-        *totals.aggregates_for(_SALES.values())
+    products = totals.by(placed, [*pair, "product_id"], _SALES.values())
+    sales = products.groupingSets([pair, [*pair, "product_id"]], *pair, "product_id").agg(
+        *totals.sums_for(_SALES.values())
+    )
+    best_first = Window.partitionBy(*pair).orderBy(
+        F.isnotnull("product_id"), F.desc("revenue"), "product_id"
     )
-    best_first = Window.partitionBy(*pair).orderBy(F.desc("revenue"), "product_id")
     leaders = (
         sales.select(*pair, "product_id", *totals.columns(_SALES))
         .withColumn("place", F.row_number().over(best_first))
@@ -107,6 +110,9 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     Products sold in both years are moved from the old year to the new in three steps: units, then
     list price, then the share of the list price that was paid. With the products that came or
     went, the five effects add up to the change. Orders without a product count as one product.
+
+    A year is bridged if the business sold anything in it and in the year before. Every category
+    that sold in either has a row, so a year's rows add up to the change of the whole business.
     """
     figures = {**_SALES, "listed": totals.LIST_VALUE}
     yearly = totals.by(orders, [*BY_PRODUCT.keys, "year"], figures.values())
@@ -131,11 +137,16 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
         "revenue": "revenue",
     }
     effects = products.withColumns({name: F.expr(part) for name, part in parts.items()})
-    categories = effects.groupBy("product_category", "year").agg(
-        F.expr("count(units) > 0 AND count(prior_units) > 0 AS sold_in_both"),
-        *(F.zeroifnull(as_double(exact_sum(name))).alias(name) for name in parts),
+    categories = materialize(
+        effects.groupBy("product_category", "year").agg(
+            F.count("units").alias("sold"),
+            F.count("prior_units").alias("sold_before"),
+            *(F.zeroifnull(as_double(exact_sum(name))).alias(name) for name in parts),
+        )
     )
-    return categories.where("sold_in_both").drop("sold_in_both")
+    years = categories.groupBy("year").agg(F.expr("max(sold) > 0 AND max(sold_before) > 0 AS open"))
+    bridged = categories.join(F.broadcast(years.where("open")), "year", "left_semi")
+    return bridged.select("product_category", "year", *parts)
 
 
 def _with_product(orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from ordermill.plans import audits, products
-from tests.builders import orders, values
+from tests.builders import frame, orders, values
 
 
 @pytest.mark.usefixtures("at_any_scale")
@@ -45,3 +45,29 @@ def test_the_effects_bridge_one_years_revenue_to_the_next(spark):
         sale(1, 2030, units=1, price=1.0, revenue=1.0),
     )
     assert values(products.revenue_bridge(sold)) == [("Tea", 2023, 25, 10, 6, -9, 8, -5, 35)]
+
+
+def test_launched_and_discontinued_categories_are_part_of_the_bridge(spark):
+    sales = [("Tea", 2022, 10.0), ("Tea", 2023, 10.0), ("Old", 2022, 70.0), ("New", 2023, 900.0)]
+    sold = orders(
+        spark,
+        *({"product_category": c, "order_date": f"{y}-06-01", "total_revenue": r} for c, y, r in sales),
+    )
+    assert sorted(values(products.revenue_bridge(sold))) == [
+        ("New", 2023, 0, 0, 0, 0, 900, 0, 900),
+        ("Old", 2023, 70, 0, 0, 0, 0, -70, 0),
+        ("Tea", 2023, 10, 0, 0, 0, 0, 0, 10),
+    ]
+
+
+@pytest.mark.parametrize(("months", "left", "kind"), [([7], 0, "gap"), ([7, 8], 0, "gap"), ([7], 2, "dip")])
+def test_every_day_of_a_long_outage_is_flagged_and_stray_dates_open_no_gap(spark, months, left, kind):
+    year = [date(2023, 1, 1) + timedelta(days) for days in range(365)]
+    strays = {date(1970, 1, 1): 500, date(2022, 9, 1): 1, date(2032, 1, 1): 1}
+    counts = {day: left if day.month in months else 200 for day in year} | strays
+    sold = frame(spark, {"day": "string", "n": "int"}, [(str(d), n) for d, n in counts.items()])
+    found = audits.unusual_days(sold.selectExpr("explode(array_repeat(date(day), n)) AS order_date"))
+    assert sorted(values(found, "order_date", "kind")) == [
+        (date(1970, 1, 1), "spike"),
+        *((day, kind) for day in year if day.month in months),
+    ]
