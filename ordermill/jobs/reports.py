@@ -1,12 +1,20 @@
 """Jobs that examine the stored layers of a warehouse after a refresh."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ordermill import schema
 from ordermill.jobs import tables
-from ordermill.plans import approximate, audits, exploration, quality, relationships
+from ordermill.plans import (
+    approximate,
+    audits,
+    dashboard,
+    exploration,
+    marts,
+    quality,
+    relationships,
+)
 from ordermill.runtime.threads import run_together
 from ordermill.sources.warehouse import Table, Warehouse
 
@@ -31,6 +39,20 @@ EXPLORATION = {
     "eda_histograms": exploration.histograms,
 }
 
+#: The parts of the dashboard, likewise. Each takes the orders and the saved views.
+DASHBOARD = {
+    "dashboard_charts": dashboard.charts_per_view,
+    "dashboard_measures": dashboard.measures_per_view,
+    "measure_revenue_share": lambda orders, views: dashboard.revenue_share(
+        marts.CATEGORY.build(orders), views
+    ),
+    "measure_revenue_yoy": dashboard.revenue_year_over_year,
+    "measure_revenue_mom": dashboard.revenue_month_over_month,
+    "measure_cumulative_revenue": dashboard.cumulative_revenue,
+    "dashboard_drill_down": dashboard.revenue_decomposition_per_view,
+    "dashboard_scatter_sample": dashboard.scatter_sample_per_view,
+}
+
 
 def quality_reports(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """The quality report of the raw table and that of the processed table."""
@@ -58,13 +80,12 @@ def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def explore(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the stored exploratory report of the processed table; return its parts as stored."""
-    orders = warehouse.read(tables.PROCESSED_ORDERS)
+    return _store_parts(warehouse, EXPLORATION, warehouse.read(tables.PROCESSED_ORDERS))
 
-    def store(name: str) -> DataFrame:
-        part = EXPLORATION[name](orders)
-        return warehouse.write(Table(name, dict(part.dtypes)), part)
 
-    return run_together(warehouse.spark, store, EXPLORATION)
+def prepare_dashboard(warehouse: Warehouse, views: DataFrame) -> dict[str, DataFrame]:
+    """Replace all that the dashboard shows under the saved views; return its parts as stored."""
+    return _store_parts(warehouse, DASHBOARD, warehouse.read(tables.PROCESSED_ORDERS), views)
 
 
 def estimate_distinct_products(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -92,3 +113,13 @@ def check_dashboard_model(warehouse: Warehouse) -> DataFrame:
 
     run_together(warehouse.spark, read_through, imported)
     return relationships.validate(orders, imported)
+
+
+def _store_parts(
+    warehouse: Warehouse, plans: Mapping[str, Callable[..., DataFrame]], *inputs: DataFrame
+) -> dict[str, DataFrame]:
+    def store(name: str) -> DataFrame:
+        part = plans[name](*inputs)
+        return warehouse.write(Table(name, dict(part.dtypes)), part)
+
+    return run_together(warehouse.spark, store, plans)

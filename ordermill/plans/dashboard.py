@@ -8,16 +8,19 @@ All functions take clean orders with the period and pricing features.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill import schema
-from ordermill.functions.dates import QUARTER_NAMES
+from ordermill.functions import dates
 from ordermill.functions.numeric import as_double, change_pct, exact_sum, percent
 from ordermill.operators import windows
-from ordermill.operators.joins import attach
-from ordermill.plans import totals
+from ordermill.operators.joins import attach, fits_broadcast, size_in_bytes
+from ordermill.operators.reshape import union_all
+from ordermill.plans import cleaning, features, totals
 from ordermill.runtime.scratch import materialize
 
 #: Each slicer's column in the orders, and its list in a saved view.
@@ -44,18 +47,32 @@ MEASURES = {
 #: The levels of the drill-down tree, from the top.
 DRILL_PATH = ("product_category", "customer_region", "product_id")
 
+_NODE = {"revenue": totals.REVENUE, "order_count": totals.ORDERS}
+_PLOTTED = ("row_no", "order_id", "discount_percent", "total_revenue")
+
 Selection = Mapping[str, Sequence | None]
 
 
 def slice_orders(orders: DataFrame, selection: Selection) -> DataFrame:
     """The orders that pass a selection, such as ``{"year": [2023], "quarter": ["Q3", "Q4"]}``."""
-    unknown = selection.keys() - SLICERS.keys()
-    if unknown:
-        raise ValueError(f"no such slicers: {sorted(unknown)}; there are {list(SLICERS)}")
-    for column, values in selection.items():
-        if values:
-            orders = orders.where(F.col(column).isin(*values))
-    return orders
+    return orders.where(_is_selected(selection))
+
+
+def slice_raw_orders(raw: DataFrame, selection: Selection) -> DataFrame:
+    """The same, enriched, straight from raw rows, of which only those in the slice travel whole.
+
+    Which row of an order is its first, and where the segments part, depends on all rows. One narrow
+    pass settles both.
+    """
+    kept = features.with_periods(cleaning.clean(raw)).withColumn("wanted", _is_selected(selection))
+    narrow = materialize(kept.select("row_no", "wanted", *features.SEGMENTED))
+    # Weaker tests on the raw texts, which the scan can apply before anything is parsed or stripped.
+    for slicer, column in {"year": "order_date", **{name: name for name in schema.LABELS}}.items():
+        if picks := selection.get(slicer):
+            raw = raw.where(reduce(or_, (F.col(column).contains(str(pick)) for pick in picks)))
+    valid = features.with_periods(cleaning.only_valid(cleaning.validate(raw)))
+    first = slice_orders(valid, selection).join(narrow.where("wanted"), "row_no", "left_semi")
+    return features.enrich(first, features.SegmentEdges.of(narrow))
 
 
 def measures(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -150,43 +167,118 @@ def revenue_share(category_mart: DataFrame, views: DataFrame) -> DataFrame:
     ).withColumn("share_pct", percent("selected_revenue", "all_revenue"))
 
 
+def charts_per_view(orders: DataFrame, views: DataFrame) -> DataFrame:
+    """The bars of the dashboard's eight charts under each saved view. Needs the segments too.
+
+    A null label is a bar of its own, so each chart of a view adds up to the view's totals.
+    """
+    figures = {
+        name: MEASURES[name]
+        for name in ("total_orders", "total_revenue", "avg_order_value", "avg_rating")
+    }
+    segments = ["discount_segment", "rating_segment", "price_segment"]
+    labels = {
+        "category": F.col("product_category"),
+        "region": F.col("customer_region"),
+        "payment": F.col("payment_method"),
+        "month": dates.month_label("year", "month"),
+        "quarter": dates.quarter_label("year", "quarter"),
+        **{name: F.col(name) for name in segments},
+    }
+    each_chart = F.explode(F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values())))
+    cells = totals.by(orders, [*SLICERS, "month", *segments], figures.values())
+    parts = cells.select("*", each_chart.alias("chart", "label"))
+    bars = totals.roll_up(parts, [*SLICERS, "chart", "label"], figures.values())
+    keys = ["view_id", "chart", "label"]
+    seen = totals.roll_up(_seen_by(views, bars, SLICERS), keys, figures.values())
+    return seen.select(*keys, *totals.columns(figures))
+
+
 def revenue_decomposition(orders: DataFrame) -> DataFrame:
     """The drill-down tree: the total at ``depth`` 0, then category, region and product.
 
-    Null regions and products are nodes of their own. Parents are joined on rather than found by
-    a window, because a single parent can have most of the catalogue below it.
+    Null regions and products are nodes of their own.
+    """
+    return _tree(totals.by(orders, DRILL_PATH, _NODE.values()), within=[])
+
+
+def revenue_decomposition_per_view(orders: DataFrame, views: DataFrame) -> DataFrame:
+    """That tree under each saved view. A view without orders has no nodes."""
+    cells = totals.by(orders, [*SLICERS, "product_id"], _NODE.values())
+    seen = _seen_by(views, cells, SLICERS)
+    return _tree(totals.roll_up(seen, ["view_id", *DRILL_PATH], _NODE.values()), within=["view_id"])
+
+
+def scatter_sample(orders: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
+    """A uniform sample of orders to plot: those with the lowest hashes of ``row_no``.
+
+    Unlike ``DataFrame.sample``, it has an exact size and does not depend on the partitioning.
+    """
+    return orders.orderBy(*_draw(seed)).limit(size).select(*_PLOTTED)
+
+
+def scatter_sample_per_view(
+    orders: DataFrame, views: DataFrame, size: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Such a sample under each saved view.
+
+    A view's lowest hashes are among the lowest of each combination of slicer values, so only
+    those meet the views.
     """
-    levels = " + ".join(f"grouping({level})" for level in DRILL_PATH)
-    nodes = materialize(
-        orders.rollup(*DRILL_PATH).agg(
-            F.expr(f"{len(DRILL_PATH)} - int({levels}) AS depth"),
-            as_double(exact_sum("total_revenue")).alias("revenue"),
-            F.count("*").alias("order_count"),
+
+    def lowest(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_draw(seed)))
+        return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+
+    contenders = lowest(orders.select(*SLICERS, *_PLOTTED), SLICERS)
+    return lowest(_seen_by(views, contenders, SLICERS), ["view_id"]).select("view_id", *_PLOTTED)
+
+
+def _draw(seed: int) -> list[Column]:
+    return [F.xxhash64("row_no", F.lit(seed)), F.col("row_no")]
+
+
+def _tree(products: DataFrame, within: list[str]) -> DataFrame:
+    """All nodes, from the totals of the deepest ones.
+
+    Parents are joined on rather than found by a window, because a single parent can have most of
+    the catalogue below it.
+    """
+    products = materialize(products)
+    upper = [*within, *DRILL_PATH[:-1]]
+    levels = [[*within, *DRILL_PATH[:depth]] for depth in range(len(DRILL_PATH))]
+    branches = materialize(
+        totals.roll_up(products, upper, _NODE.values())
+        .groupingSets(levels, *upper)
+        .agg(
+            F.expr("2 - int(grouping(product_category) + grouping(customer_region)) AS depth"),
+            *totals.sums_for(_NODE.values()),
         )
     )
-    parents = nodes.where(f"depth < {len(DRILL_PATH)}").selectExpr(
+    parents = branches.selectExpr(
+        *within,
         "depth + 1 AS depth",
         "product_category AS parent_category",
         "customer_region AS parent_region",
-        "revenue AS parent_revenue",
+        "revenue_sum AS parent_revenue",
     )
-    children = nodes.selectExpr(
+    children = union_all([branches, products.withColumn("depth", F.lit(3))]).selectExpr(
         "*",
         "if(depth > 1, product_category, NULL) AS parent_category",
         "if(depth > 2, customer_region, NULL) AS parent_region",
     )
-    tree = attach(children, parents, ["depth", "parent_category", "parent_region"], "product_id")
-    share = percent("revenue", "parent_revenue").alias("pct_of_parent")
-    return tree.select("depth", *DRILL_PATH, "revenue", "order_count", share)
-
+    keys = [*within, "depth", "parent_category", "parent_region"]
+    share = percent("revenue_sum", "parent_revenue").alias("pct_of_parent")
+    tree = attach(children, parents, keys, "product_id")
+    return tree.select(*within, "depth", *DRILL_PATH, *totals.columns(_NODE), share)
 
-def scatter_sample(orders: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
-    """A uniform sample of orders to plot: those with the lowest hashes of ``row_no``.
 
-    Unlike ``DataFrame.sample``, it has an exact size and does not depend on the partitioning.
-    """
-    drawn = orders.orderBy(F.xxhash64("row_no", F.lit(seed)), "row_no").limit(size)
-    return drawn.select("row_no", "order_id", "discount_percent", "total_revenue")
+def _is_selected(selection: Selection) -> Column:
+    unknown = selection.keys() - SLICERS.keys()
+    if unknown:
+        raise ValueError(f"no such slicers: {sorted(unknown)}; there are {list(SLICERS)}")
+    tests = (F.col(column).isin(*picks) for column, picks in selection.items() if picks)
+    return reduce(and_, tests, F.lit(True))
 
 
 def _is_unset(slicer: str) -> str:
@@ -206,10 +298,16 @@ def _seen_by(views: DataFrame, cells: DataFrame, slicers: Iterable[str]) -> Data
     """Each view with the cells that pass the given slicers of it.
 
     The quarter is the one slicer whose values are all known, so it can be spelled out for every
-    view and serve as the join key.
+    view and serve as the join key. Views too large to broadcast meet the cells in many lots.
     """
-    quarters = views.withColumn("quarter", F.explode(F.lit(list(QUARTER_NAMES))))
-    return cells.join(quarters, "quarter").where(_passes(slicers))
+    spark = views.sparkSession
+    quarters = views.withColumn("quarter", F.explode(F.lit(list(dates.QUARTER_NAMES))))
+    if fits_broadcast(spark, size_in_bytes(quarters)):
+        return cells.join(F.broadcast(quarters), "quarter").where(_passes(slicers))
+    lots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cells.withColumn("lot", F.pmod(F.hash("*"), F.lit(lots)))
+    copied = quarters.withColumn("lot", F.expr(f"explode(sequence(0, {lots - 1}))"))
+    return dealt.join(copied, ["quarter", "lot"]).where(_passes(slicers))
 
 
 def _monthly_cells(orders: DataFrame) -> DataFrame:

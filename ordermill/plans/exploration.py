@@ -155,8 +155,9 @@ def insights(orders: DataFrame) -> DataFrame:
     """One row of key findings: totals, means, and the leading category, region and payment."""
     figures = [totals.MEAN_REVENUE, totals.MEAN_RATING, totals.MEAN_DISCOUNT, totals.PCT_DISCOUNTED]
     dimensions = [*schema.LABELS, "product_id"]
-    groups = orders.groupingSets([[name] for name in dimensions], *dimensions).agg(
-        *totals.aggregates_for(figures)
+    cells = totals.by(orders, dimensions, figures)
+    groups = cells.groupingSets([[name] for name in dimensions], *dimensions).agg(
+        *totals.sums_for(figures)
     )
     # Every clean order has a category, so the categories' totals add up to the overall ones.
     overall = groups.agg(

@@ -242,6 +242,31 @@ def price_segments(orders: DataFrame) -> DataFrame:
     return PRICE_SEGMENT.from_totals(labelled)
 
 
+def weekly_trend(orders: DataFrame) -> DataFrame:
+    """Sales per ISO week, in time order. A week belongs to the year of its Thursday."""
+    measures = ("total_revenue", "nb_orders", "total_units")
+    monday = F.date_sub("order_date", F.weekday("order_date"))
+    weeks = _grouped(orders.withColumn("week_start", monday), "week_start", measures)
+    growth = windows.growth_over_previous_row("total_revenue", ["week_start"])
+    return weeks.select(
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("week"),
+        "*",
+        round_half_even(growth).alias("wow_growth_pct"),
+    ).orderBy("week_start")
+
+
+def volume_segments(orders: DataFrame) -> DataFrame:
+    """Sales per volume band. Orders too large for any band form a row too, under null."""
+    measures = ("total_revenue", "nb_orders", "total_units", "avg_discount")
+    return _grouped(orders, "volume_segment", measures).orderBy(F.asc_nulls_last("volume_segment"))
+
+
+def _grouped(orders: DataFrame, key: str, measures: tuple[str, ...]) -> DataFrame:
+    groups = totals.by(orders, [key], [FIGURES[name] for name in measures])
+    return groups.select(key, *map(measure, measures))
+
+
 def product_totals(orders: DataFrame) -> DataFrame:
     """Totals per product and category that serve both ``BY_PRODUCT`` and ``kpis``."""
     return orders.groupBy(*BY_PRODUCT.keys).agg(

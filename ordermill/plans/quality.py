@@ -91,20 +91,23 @@ def processed_report(processed: DataFrame, reported_at: datetime | None = None)
             for name, digits in mean_digits.items()
         },
     }
-    values = {labels: as_double(value) for labels, value in statistics.items()}
-    period = {
-        ("first_date",): F.expr("string(min(order_date))"),
-        ("last_date",): F.expr("string(max(order_date))"),
+
+    def entry(subject: Column, value: Column) -> Column:
+        return F.struct(subject, value).cast("struct<subject string, value double>")
+
+    entries = {labels: entry(F.lit(labels[1]), value) for labels, value in statistics.items()} | {
+        (metric, "order_date"): entry(end("order_date").cast("string"), F.lit(None))
+        for metric, end in (("first_date", F.min), ("last_date", F.max))
     }
+    overall = aggregate_to_rows(processed, entries, ["metric", "column", "entry"])
     parts = [
-        aggregate_to_rows(processed, values, ["metric", "subject", "value"]),
+        overall.select("metric", "entry.*").where("subject IS NOT NULL"),
         processed.selectExpr(
             "'distinct' AS metric",
             "'product_id' AS subject",
             "double(count(DISTINCT product_id)) AS value",
         ),
         distributions(processed, {"category": "product_category", "region": "customer_region"}),
-        aggregate_to_rows(processed, period, ["metric", "subject"]).where("subject IS NOT NULL"),
     ]
     return union_all(parts).withColumn("reported_at", utc_timestamp(reported_at))
 

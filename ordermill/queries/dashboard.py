@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schema
+from ordermill.jobs import reports
 from ordermill.plans import dashboard, features, marts, relationships
 from ordermill.queries import inputs
 from ordermill.sources import datasets
@@ -62,8 +63,8 @@ def slice_orders(
     spark: SparkSession, data_dir: str, selection: dashboard.Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The order detail under a selection of slicers. Segments stay those of all orders."""
-    orders = features.enrich(inputs.clean(spark, data_dir))
-    return dashboard.slice_orders(orders, selection).select(*schema.STAGING)
+    raw = datasets.raw_orders(spark, data_dir)
+    return dashboard.slice_raw_orders(raw, selection).select(*schema.STAGING)
 
 
 def orders_with_mart_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,22 @@ def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_revenue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, unbiased sample of 1,000 orders for plotting discount against revenue."""
     return dashboard.scatter_sample(inputs.clean(spark, data_dir))
+
+
+def dashboard_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drill-down tree of revenue under every saved view."""
+    views = datasets.dashboard_views(spark, data_dir)
+    return dashboard.revenue_decomposition_per_view(inputs.dated(spark, data_dir), views)
+
+
+def dashboard_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, unbiased sample of 1,000 orders to plot under every saved view."""
+    views = datasets.dashboard_views(spark, data_dir)
+    return dashboard.scatter_sample_per_view(inputs.dated(spark, data_dir), views)
+
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all that the dashboard shows under every saved view, and return its charts."""
+    warehouse = inputs.processed_warehouse(spark, data_dir)
+    views = datasets.dashboard_views(spark, data_dir)
+    return reports.prepare_dashboard(warehouse, views)["dashboard_charts"]

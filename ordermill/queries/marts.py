@@ -41,6 +41,11 @@ def mart_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.MONTHLY_TREND.build(inputs.dated(spark, data_dir))
 
 
+def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and units per ISO week, with growth; weeks stay whole across New Year."""
+    return marts.weekly_trend(inputs.clean(spark, data_dir))
+
+
 def mart_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, volume and rating per quarter, with growth."""
     return marts.QUARTERLY.build(inputs.dated(spark, data_dir))
@@ -61,6 +66,11 @@ def mart_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.RATING_ANALYSIS.build(inputs.banded(spark, data_dir))
 
 
+def mart_volume_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, units and discount per volume band, and for orders of over 100 units."""
+    return marts.volume_segments(inputs.banded(spark, data_dir))
+
+
 def mart_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, rating, discount and units per exact price quintile."""
     return marts.price_segments(inputs.clean(spark, data_dir))
