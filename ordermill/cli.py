@@ -4,18 +4,20 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import queries
+from ordermill.incremental.orders import FeedRules
 from ordermill.jobs import deliveries, reports, tables
 from ordermill.jobs.refresh import STEPS, StepFailedError, refresh
 from ordermill.plans.quality import KNOWN_REGIONS, PLAUSIBLE_YEARS
 from ordermill.runtime.scratch import materialize
 from ordermill.runtime.session import get_session
 from ordermill.sources import datasets
-from ordermill.sources.drop_folders import stream_feed
-from ordermill.sources.order_files import stream_lines
+from ordermill.sources.order_files import FileLayout
 from ordermill.sources.warehouse import MissingTableError, Warehouse
 from ordermill.streaming.landing import FeedLander, FileExtractor
 from ordermill.streaming.orders import OrderCleaner, OrderLabeller, publish_baseline
@@ -60,20 +62,24 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
         warehouse,
         start_at=options.start_at,
         stop_after=options.stop_after,
-        by_header=options.by_header,
+        layout=FileLayout(options.by_header, options.keep_extra_columns, options.multi_line),
         date_patterns=options.date_patterns,
         drop_bad_dates=options.drop_bad_dates,
     )
 
 
-def _merge(warehouse: Warehouse, options: Namespace) -> None:
+def _take_delivery(job: Callable[..., DataFrame], warehouse: Warehouse, options: Namespace) -> None:
     rows = datasets.delivery(warehouse.spark, options.input)
-    _show({"monthly trend": deliveries.merge_delivery(warehouse, options.name, rows)})
+    _show({options.name: job(warehouse, options.name, rows, _feed_rules(options))})
 
 
-def _correct(warehouse: Warehouse, options: Namespace) -> None:
-    rows = datasets.delivery(warehouse.spark, options.input)
-    _show({"changed orders": deliveries.apply_corrections(warehouse, options.name, rows)})
+def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    arguments = options.name, options.start, options.end, _feed_rules(options)
+    _show({options.name: deliveries.withdraw_deliveries(warehouse, *arguments)})
+
+
+def _feed_rules(options: Namespace) -> FeedRules:
+    return FeedRules(options.date_patterns, getattr(options, "arrival_order", False))
 
 
 def _quality(warehouse: Warehouse, _: Namespace) -> None:
@@ -92,8 +98,9 @@ def _verify(warehouse: Warehouse, options: Namespace) -> None:
     _check("dashboard model", model, "repeated_keys > 0", options.strict)
 
 
-def _quarantine(warehouse: Warehouse, _: Namespace) -> None:
-    rejected = reports.quarantine(warehouse.read(tables.RAW_ORDERS), warehouse)
+def _quarantine(warehouse: Warehouse, options: Namespace) -> None:
+    raw = warehouse.read(tables.RAW_ORDERS)
+    rejected = reports.quarantine(raw, warehouse, options.date_patterns)
     _show({"rejected rows": rejected.groupBy("reason", "column_name").count()})
 
 
@@ -101,16 +108,20 @@ def _explore(warehouse: Warehouse, _: Namespace) -> None:
     _show(reports.explore(warehouse))
 
 
+def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
+    _show(reports.prepare_dashboard(warehouse, datasets.saved_views(warehouse.spark, options.views)))
+
+
 def _baseline(warehouse: Warehouse, _: Namespace) -> None:
     publish_baseline(warehouse.read(tables.PROCESSED_ORDERS), warehouse)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     job_type = STREAM_JOBS[options.job]
-    baseline = [warehouse] if job_type is OrderLabeller else []
-    job = job_type(warehouse.spark, f"{warehouse.root}/streams/{options.job}", *baseline)
-    source = stream_lines if job_type is FileExtractor else stream_feed
-    job.start(source(warehouse.spark, options.input), options.every).awaitTermination()
+    offered = {"baseline": warehouse, "rules": _feed_rules(options)}
+    wanted = {name: offered[name] for name in offered.keys() & inspect.signature(job_type).parameters}
+    job = job_type(warehouse.spark, f"{warehouse.root}/streams/{options.job}", **wanted)
+    job.watch(options.input, options.every)
     _show({options.job: job.result()})
 
 
@@ -161,34 +172,31 @@ def _add_refresh_commands(command: Callable[..., ArgumentParser]) -> None:
     load = command("load", _refresh, "build the staging table, intermediate tables and marts")
     for step, alone in zip(STEPS, (extract, transform, load), strict=True):
         alone.set_defaults(start_at=step, stop_after=step)
-        alone.set_defaults(input=None, by_header=False, date_patterns=[], drop_bad_dates=False)
+        alone.set_defaults(input=None, by_header=False, keep_extra_columns=False, multi_line=False)
+        alone.set_defaults(date_patterns=[], drop_bad_dates=False)
 
     for reads_files in (whole, extract):
         reads_files.add_argument("--input", help="the folder of CSV order files to extract")
-        reads_files.add_argument(
-            "--by-header",
-            action="store_true",
-            help="find columns by name and allow quoted line breaks; files are then not split",
-        )
+        for flag, purpose in (
+            ("--by-header", "find the columns by each file's own header"),
+            ("--keep-extra-columns", "do so, and keep all further columns as text"),
+            ("--multi-line", "let quoted fields hold line breaks"),
+        ):
+            reads_files.add_argument(flag, action="store_true", help=purpose)
     for cleans in (whole, transform):
-        cleans.add_argument(
-            "--date-pattern",
-            dest="date_patterns",
-            action="append",
-            default=[],
-            metavar="PATTERN",
-            help="also accept dates in this pattern, such as dd/MM/yyyy; can be repeated",
-        )
+        _add_date_patterns(cleans)
         cleans.add_argument(
             "--drop-bad-dates",
             action="store_true",
-            help="drop sound orders with malformed dates instead of failing",
+            help="set sound orders with malformed dates aside instead of failing",
         )
 
 
 def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
     command("quality", _quality, "report on the raw and the processed table")
-    command("quarantine", _quarantine, "store the raw rows that cleaning drops, with reasons")
+    _add_date_patterns(command("quarantine", _quarantine, "store the rows that cleaning drops"))
+    dashboard = command("dashboard", _dashboard, "store the dashboard under every saved view")
+    dashboard.add_argument("--views", required=True, help="the saved views, as Parquet")
     command("explore", _explore, "store and show the exploratory report")
     expect = command("expect", _expect, "check the order invariants")
     expect.add_argument("--years", nargs=2, type=int, default=PLAUSIBLE_YEARS, metavar="YEAR")
@@ -199,12 +207,19 @@ def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
 
 
 def _add_delivery_commands(command: Callable[..., ArgumentParser]) -> None:
-    for takes_delivery in (
-        command("merge", _merge, "add a delivery's new orders and update the monthly trend"),
-        command("correct", _correct, "apply a delivery's corrections and update product totals"),
-    ):
-        takes_delivery.add_argument("name", help="names the delivery; a name is applied only once")
-        takes_delivery.add_argument("--input", required=True, help="its raw rows, as Parquet")
+    def delivery_command(name: str, job: Callable[..., DataFrame], purpose: str) -> ArgumentParser:
+        added = command(name, partial(_take_delivery, job), purpose)
+        added.add_argument("name", help="names the delivery; a name is applied only once")
+        added.add_argument("--input", required=True, help="its raw rows, as Parquet")
+        return added
+
+    merge = delivery_command("merge", deliveries.merge_delivery, "add a delivery's new orders")
+    correct = delivery_command("correct", deliveries.apply_corrections, "apply its corrections")
+    versions = delivery_command("versions", deliveries.record_versions, "record its order versions")
+    withdraw = command("withdraw", _withdraw, "take back the corrections extracted in a period")
+    withdraw.add_argument("name", help="names the withdrawal; a name is applied only once")
+    withdraw.add_argument("start", type=datetime.fromisoformat, help="in UTC, included")
+    withdraw.add_argument("end", type=datetime.fromisoformat, help="in UTC, excluded")
 
     command("baseline", _baseline, "publish the edges and prices that the label stream uses")
     stream = command("stream", _stream, "run a streaming job on a drop folder")
@@ -212,6 +227,26 @@ def _add_delivery_commands(command: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("--input", required=True, help="the drop folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    for judges_rows in (merge, correct, versions, withdraw, stream):
+        _add_date_patterns(judges_rows)
+    for keeps_first in (merge, stream):
+        keeps_first.add_argument(
+            "--arrival-order",
+            action="store_true",
+            help="keep the row that came first, instead of failing when an earlier one comes late",
+        )
+
+
+def _add_date_patterns(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--date-pattern",
+        dest="date_patterns",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="also accept dates in this pattern, such as dd/MM/yyyy; can be repeated",
+    )
+
 
 def _add_queries(query: ArgumentParser) -> None:
     names = query.add_subparsers(required=True, dest="name", metavar="name")

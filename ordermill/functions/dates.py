@@ -1,5 +1,6 @@
 """Calendar expressions that neither the time zone nor the locale can change."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -23,12 +24,27 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 QUARTER_NAMES = ("Q1", "Q2", "Q3", "Q4")
 
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_SECONDS_OF_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 
-def parse_day(column: str) -> Column:
-    """The day that is written exactly as ``yyyy-MM-dd``, else null. Dates pass through."""
+def parse_day(column: str, patterns: Sequence[str] = ()) -> Column:
+    """The day that is written exactly as ``yyyy-MM-dd``, else null. Dates pass through.
+
+    With ``patterns``, it is the day of ``parse_moment``.
+    """
     text = F.col(column).cast("string")
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    iso_day = F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.coalesce(iso_day, *(_in_pattern(text, pattern).cast("date") for pattern in patterns))
+
+
+def parse_moment(column: str, patterns: Sequence[str] = ()) -> Column:
+    """The zone-less time that is written as an ISO day or in one of the patterns, else null.
+
+    They are Spark patterns without a time zone, such as ``dd/MM/yyyy HH:mm``. The first that fits
+    the whole text counts, and a day without a time begins at midnight.
+    """
+    others = (_in_pattern(F.col(column).cast("string"), pattern) for pattern in patterns)
+    return F.coalesce(parse_day(column).cast("timestamp_ntz"), *others)
 
 
 def month_name(day: Column | str) -> Column:
@@ -72,5 +88,13 @@ def utc_timestamp(moment: datetime | None = None) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def _in_pattern(text: Column, pattern: str) -> Column:
+    # Read as UTC, no time falls into an hour that the session's zone skips.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 10**6
+    in_range = F.when(seconds.between(*_SECONDS_OF_YEARS_1_TO_9999), seconds)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=in_range)
+
+
 def _nth(names: tuple[str, ...], position: Column) -> Column:
     return F.element_at(F.lit(list(names)), position)

@@ -5,6 +5,8 @@ took them. So it does not matter where an earlier run stopped, and the result al
 rebuild. The orders themselves are never summed again.
 """
 
+from collections.abc import Iterator
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,8 @@ from ordermill.sources.keyed_tables import UpsertTable
 class OrderChanges(Protocol):
     """Stored orders that tell what each of their increments changed."""
 
-    @property
-    def increments(self) -> list[str]:
-        """The names of the increments, oldest first."""
+    def increments(self) -> Iterator[str]:
+        """The names of the increments, from the newest back."""
 
     def changes(self, increment: str) -> DataFrame:
         """Clean orders with a ``sign``: 1 if they were added, -1 if they were taken back."""
@@ -44,13 +45,12 @@ class LiveMart:
     def follow(self, orders: OrderChanges) -> None:
         """Take in every increment of the orders that is not in the mart yet."""
         keys = self._mart.keys
-        for increment in orders.increments:
-            if not self._table.has(increment):
-                changed = with_fixed_segments(with_periods(orders.changes(increment)))
-                before = self._table.read().selectExpr(*keys, *self._totals)
-                both = before.unionByName(totals.signed(changed, keys, self._figures))
-                after = totals.roll_up(both, keys, self._figures).where("order_rows > 0")
-                self._table.replace(increment, self._mart.finish(after, keep=tuple(self._totals)))
+        for increment in _unseen(orders, self._table):
+            changed = with_fixed_segments(with_periods(orders.changes(increment)))
+            before = self._table.read().selectExpr(*keys, *self._totals)
+            both = before.unionByName(totals.signed(changed, keys, self._figures))
+            after = totals.roll_up(both, keys, self._figures).where("order_rows > 0")
+            self._table.replace(increment, self._mart.finish(after, keep=tuple(self._totals)))
 
     def read(self) -> DataFrame:
         """The stored mart, in its row order."""
@@ -70,24 +70,19 @@ class LiveProductTotals:
 
     def follow(self, orders: OrderChanges) -> None:
         """Take in every increment of the orders that is not in the table yet."""
-        for increment in orders.increments:
-            if not self._table.has(increment):
-                self._apply(increment, orders.changes(increment).where("product_id IS NOT NULL"))
-
-    def compact(self) -> None:
-        """Drop replaced and deleted rows from the table's files."""
-        self._table.compact()
+        for increment in _unseen(orders, self._table):
+            self._apply(increment, orders.changes(increment).where("product_id IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """The figures of every product and category that has an order."""
-        return marts.BY_PRODUCT.finish(self._table.read())
+        return marts.BY_PRODUCT.finish(self._table.current())
 
     def changed_totals(self, increment: str) -> DataFrame:
         """The exact totals, after an increment, of the products that it changed and left."""
         return self._table.changes(increment).where("sign = 1").drop("sign")
 
     def _apply(self, increment: str, changed: DataFrame) -> None:
-        if not self._table.batches:
+        if not self._table.commits:
             self._store(increment, totals.by(changed, self._KEYS, self._FIGURES))
             return
         with staged(self._sum(totals.signed(changed, self._KEYS, self._FIGURES))) as difference:
@@ -101,3 +96,8 @@ class LiveProductTotals:
         """Upsert the products; one that has lost its last order is deleted."""
         sign = F.expr("if(order_rows > 0, 1, -1)")
         self._table.apply(increment, products.withColumn("sign", sign))
+
+
+def _unseen(orders: OrderChanges, follower: BatchTable) -> list[str]:
+    """The increments since the last one that the follower took in, oldest first."""
+    return list(takewhile(lambda name: not follower.has(name), orders.increments()))[::-1]

@@ -4,54 +4,122 @@ Each increment has a name. Applying a name again does nothing, so a job that sto
 simply run again. Both tables tell what each increment changed, for ``incremental.marts`` to follow.
 """
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schema
+from ordermill.functions.dates import parse_moment
 from ordermill.operators.dedup import keep_first
 from ordermill.plans import cleaning
 from ordermill.runtime.scratch import staged
 from ordermill.runtime.threads import run_together
-from ordermill.sources.keyed_tables import InsertOnlyTable, UpsertTable
+from ordermill.sources.keyed_tables import InsertOnlyTable, KeyedTable, UpsertTable
 
 HISTORY, FEED = "history", "feed"
 
+#: What a merge fails with, rather than let the cuts between increments decide which row wins.
+OUT_OF_ORDER = "arrived after a later row of its order; deliver in order, or accept arrival order"
+
+
+@dataclass(frozen=True)
+class FeedRules:
+    """How delivered rows are judged.
+
+    Dates may be written in any of ``date_patterns``, as in the transform. Where the first row wins,
+    a row that comes an increment after a later row of its order is an error. With
+    ``arrival_order`` it is a duplicate instead.
+    """
+
+    date_patterns: Sequence[str] = ()
+    arrival_order: bool = False
+
 
 class FirstOrders:
     """An order's first row wins, exactly as if all increments had been cleaned at once.
 
-    An earlier increment comes first, and within one the lower ``row_no``. First rows that are
-    invalid are stored too, in a partition of their own, because they still claim their order id.
+    The history comes before the feed, and within each the lower ``row_no``. First rows that are
+    invalid are stored too, because they still claim their order id.
     """
 
     COLUMNS = {"origin": "string", "row_no": "bigint", **schema.CLEAN_ORDER, **schema.LINEAGE}
 
-    def __init__(self, spark: SparkSession, path: str):
-        columns = {**self.COLUMNS, "is_valid": "boolean"}
-        self._table = InsertOnlyTable(spark, path, columns, "order_id", partition_by=["is_valid"])
+    def __init__(self, spark: SparkSession, path: str, rules: FeedRules = FeedRules()):
+        self._rules = rules
+        columns = {**self.COLUMNS, "ordered_at": "timestamp_ntz", "is_valid": "boolean"}
+        self._table = KeyedTable(spark, f"{path}/first_rows", columns, ["order_id"])
 
-    @property
-    def increments(self) -> list[str]:
-        """The names of the increments applied so far, oldest first."""
-        return self._table.batches
+    def increments(self) -> Iterator[str]:
+        """The names of the increments applied so far, from the newest back."""
+        return self._table.batches()
 
     def merge(self, increment: str, raw: DataFrame, origin: str = FEED) -> None:
         """Insert the orders among the raw rows whose ids have not been seen before."""
-        first = cleaning.strip_labels(cleaning.first_rows(raw))
-        self._table.insert(increment, first.withColumn("origin", F.lit(origin)))
+        if self._table.has(increment):
+            return
+        patterns = self._rules.date_patterns
+        marked = raw.withColumns(
+            {"origin": F.lit(origin), "ordered_at": parse_moment("order_date", patterns)}
+        )
+        first = cleaning.strip_labels(cleaning.first_rows(marked, date_patterns=patterns))
+        if not self._table.commits:
+            self._table.append(increment, first)
+            return
+        with staged(first) as arrived:
+            self._table.append(increment, self._unclaimed(arrived))
 
     def read(self) -> DataFrame:
         """All clean orders, with the ``origin`` and ``row_no`` of the row that each came from."""
-        return self.first_rows().where("is_valid").drop("is_valid")
+        return self.first_rows().where("is_valid").selectExpr(*self.COLUMNS)
 
-    def first_rows(self, increment: str | None = None) -> DataFrame:
-        """The rows that claimed an order id, with ``is_valid``: all, or those of one increment."""
-        return self._table.read(increment)
+    def first_rows(self) -> DataFrame:
+        """The rows that claimed an order id, with ``is_valid`` and their time as ``ordered_at``."""
+        return self._table.read()
 
     def changes(self, increment: str) -> DataFrame:
         """The clean orders that an increment added, each with ``sign`` 1."""
-        added = self.first_rows(increment).where("is_valid").drop("is_valid")
-        return added.withColumn("sign", F.lit(1))
+        return self._table.read(increment).where("is_valid").selectExpr(*self.COLUMNS, "1 AS sign")
+
+    def _unclaimed(self, arrived: DataFrame) -> DataFrame:
+        claims = self._table.matching(arrived).selectExpr("struct(order_id, origin, row_no) AS claim")
+        is_new = F.when(F.isnull("claim"), True)
+        if not self._rules.arrival_order:
+            is_late = F.expr("origin = claim.origin AND row_no < claim.row_no")
+            error = F.raise_error(F.format_string(f"row %d {OUT_OF_ORDER}", "row_no"))
+            is_new = is_new.when(is_late, error)
+        return arrived.join(claims, F.expr("order_id <=> claim.order_id"), "left").where(is_new)
+
+
+class ScreenedOrders(FirstOrders):
+    """First orders with a ``quarantine``, which takes every other row, whole and with the reason."""
+
+    def __init__(self, spark: SparkSession, path: str, rules: FeedRules = FeedRules()):
+        super().__init__(spark, path, rules)
+        columns = {"origin": "string", **schema.SET_ASIDE}
+        self.quarantine = InsertOnlyTable(spark, f"{path}/quarantine", columns, ["row_no", "origin"])
+
+    def merge(self, increment: str, raw: DataFrame, origin: str = FEED) -> None:
+        super().merge(increment, raw, origin)
+        if self.quarantine.has(increment):
+            return
+        # A first row that is delivered again is no duplicate, so earlier increments count too.
+        claims = self._table.matching(raw.select("order_id").distinct())
+        first = claims.where(F.col("origin") == origin).selectExpr("row_no", "true AS is_first")
+        marked = cleaning.without_copies(raw).join(first, "row_no", "left")
+        unused = cleaning.set_aside(
+            marked, cleaning.not_duplicate("is_first"), self._rules.date_patterns
+        )
+        self.quarantine.insert(increment, unused.withColumn("origin", F.lit(origin)))
+
+    def verdicts(self) -> DataFrame:
+        """Each row that was ever merged: ``kept``, with its time and day, or the reason why not."""
+        row = ["origin", "row_no", "order_id"]
+        kept = self.first_rows().where("is_valid")
+        return kept.selectExpr(*row, "'kept' AS verdict", "ordered_at", "order_date").unionByName(
+            self.quarantine.read().selectExpr(*row, "reason AS verdict"), allowMissingColumns=True
+        )
 
 
 class CorrectedOrders:
@@ -68,21 +136,20 @@ class CorrectedOrders:
         "row_no": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, rules: FeedRules = FeedRules()):
+        self._spark, self._patterns = spark, rules.date_patterns
         self._table = UpsertTable(spark, f"{path}/orders", self.COLUMNS, ["order_id"])
-        self._unusable = InsertOnlyTable(spark, f"{path}/unusable", schema.SET_ASIDE, "row_no")
+        self._unusable = InsertOnlyTable(spark, f"{path}/unusable", schema.SET_ASIDE, ["row_no"])
 
-    @property
-    def increments(self) -> list[str]:
-        """The names of the increments applied so far, oldest first."""
-        return self._table.batches
+    def increments(self) -> Iterator[str]:
+        """The names of the increments applied so far, from the newest back."""
+        return self._table.batches()
 
     def load_history(self, raw: DataFrame) -> None:
         """Start from the cleaned history. Any usable feed row is newer than it."""
-        if self.increments and not self._table.has(HISTORY):
+        if self._table.commits and not self._table.has(HISTORY):
             raise ValueError("the history must be loaded before the first increment")
-        orders = cleaning.clean(raw).selectExpr(
+        orders = cleaning.clean(raw, date_patterns=self._patterns).selectExpr(
             *schema.CLEAN_ORDER,
             "'kept' AS outcome",
             "CAST(NULL AS timestamp_ntz) AS extracted_at",
@@ -96,13 +163,9 @@ class CorrectedOrders:
         steps = (self._apply_usable, self._set_aside_unusable)
         run_together(self._spark, lambda step: step(increment, raw), steps)
 
-    def compact(self) -> None:
-        """Drop replaced versions from the table's files."""
-        self._table.compact()
-
     def read(self) -> DataFrame:
         """All orders. ``outcome`` compares each with the history: kept, updated or inserted."""
-        return self._table.read().selectExpr(*schema.CLEAN_ORDER, "outcome")
+        return self._table.current().selectExpr(*schema.CLEAN_ORDER, "outcome")
 
     def unusable_rows(self) -> DataFrame:
         """The feed rows that changed nothing because of a defect, each once, with the reason."""
@@ -113,22 +176,26 @@ class CorrectedOrders:
         return self._table.changes(increment)
 
     def _set_aside_unusable(self, increment: str, raw: DataFrame) -> None:
-        needs_id = cleaning.Rule("missing_value", "order_id", "order_id IS NOT NULL")
-        self._unusable.insert(increment, cleaning.without_copies(cleaning.set_aside(raw, needs_id)))
+        unusable = cleaning.set_aside(raw, cleaning.HAS_ID, self._patterns)
+        self._unusable.insert(increment, cleaning.without_copies(unusable))
 
     def _apply_usable(self, increment: str, raw: DataFrame) -> None:
         if self._table.has(increment):
             return
-        usable = cleaning.only_valid(cleaning.validate(raw)).where("order_id IS NOT NULL")
-        latest = keep_first(usable, ["order_id"], [F.desc("extracted_at"), F.desc("row_no")])
-        with staged(latest.drop("source_file")) as arrived:
+        with staged(self._latest_usable(raw)) as arrived:
             stored = self._table.lookup(arrived).selectExpr("order_id", "struct(*) AS old")
             newer = arrived.join(stored, "order_id", "left").where(
                 "old.row_no IS NULL OR (extracted_at, row_no) > (old.extracted_at, old.row_no)"
             )
             outcome = F.expr("if(old.outcome IN ('kept', 'updated'), 'updated', 'inserted')")
-            both = newer.withColumn("outcome", outcome).selectExpr(
-                f"explode(map(1, struct({', '.join(self.COLUMNS)}), -1, old)) AS (sign, version)"
-            )
-            changes = both.where("version IS NOT NULL").select("version.*", "sign")
-            self._table.apply(increment, changes)
+            new = F.struct(*self.COLUMNS).alias("new")
+            self._exchange(increment, newer.withColumn("outcome", outcome).select("old", new))
+
+    def _latest_usable(self, raw: DataFrame) -> DataFrame:
+        usable = cleaning.usable_corrections(raw, self._patterns).drop("source_file")
+        return keep_first(usable, ["order_id"], [F.desc("extracted_at"), F.desc("row_no")])
+
+    def _exchange(self, increment: str, versions: DataFrame) -> None:
+        """Put each ``new`` version in the place of its ``old`` one. Either may be null."""
+        both = versions.selectExpr("explode(map(1, new, -1, old)) AS (sign, version)")
+        self._table.apply(increment, both.where("version IS NOT NULL").select("version.*", "sign"))

@@ -1,22 +1,33 @@
 """Jobs that take in one delivery between full refreshes.
 
-Their tables live in ``<warehouse>/live``, and start from the raw table when they are first used.
-Running a job again for the same delivery is safe, and finishes whatever an earlier run left undone.
+Their tables start from the raw table, and start anew once a refresh has replaced it. Running a job
+again for the same delivery is safe, and finishes whatever an earlier run left undone.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
-from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders
+from ordermill.incremental.orders import HISTORY, FeedRules, ScreenedOrders
+from ordermill.incremental.versions import OrderVersions
+from ordermill.incremental.withdrawals import RevocableOrders
 from ordermill.jobs import tables
 from ordermill.plans import marts
 from ordermill.sources.warehouse import Warehouse
 
 
-def merge_delivery(warehouse: Warehouse, name: str, raw: DataFrame) -> DataFrame:
+def live_folder(warehouse: Warehouse) -> str:
+    """Where the tables live that started from the present raw table."""
+    return f"{warehouse.root}/live/{warehouse.version(tables.RAW_ORDERS)}"
+
+
+def merge_delivery(
+    warehouse: Warehouse, name: str, raw: DataFrame, rules: FeedRules = FeedRules()
+) -> DataFrame:
     """Add the delivery's new orders, and return the monthly trend as it stands afterwards."""
-    spark, live = warehouse.spark, f"{warehouse.root}/live"
-    orders = FirstOrders(spark, f"{live}/first_orders")
+    spark, live = warehouse.spark, live_folder(warehouse)
+    orders = ScreenedOrders(spark, f"{live}/first_orders", rules)
     orders.merge(HISTORY, warehouse.read(tables.RAW_ORDERS), origin=HISTORY)
     orders.merge(name, raw)
     trend = LiveMart(spark, f"{live}/monthly_trend", marts.MONTHLY_TREND)
@@ -24,11 +35,38 @@ def merge_delivery(warehouse: Warehouse, name: str, raw: DataFrame) -> DataFrame
     return trend.read()
 
 
-def apply_corrections(warehouse: Warehouse, name: str, raw: DataFrame) -> DataFrame:
+def apply_corrections(
+    warehouse: Warehouse, name: str, raw: DataFrame, rules: FeedRules = FeedRules()
+) -> DataFrame:
     """Upsert the delivery and update the product totals; count the orders written by outcome."""
-    spark, live = warehouse.spark, f"{warehouse.root}/live"
-    orders = CorrectedOrders(spark, f"{live}/corrected_orders")
-    orders.load_history(warehouse.read(tables.RAW_ORDERS))
+    orders, products = _corrected(warehouse, rules)
     orders.upsert(name, raw)
-    LiveProductTotals(spark, f"{live}/product_totals").follow(orders)
+    products.follow(orders)
     return orders.changes(name).where("sign = 1").groupBy("outcome").count()
+
+
+def withdraw_deliveries(
+    warehouse: Warehouse, name: str, start: datetime, end: datetime, rules: FeedRules = FeedRules()
+) -> DataFrame:
+    """Take back the corrections of a period and update the product totals; count the effects."""
+    orders, products = _corrected(warehouse, rules)
+    orders.withdraw(name, start, end)
+    products.follow(orders)
+    return orders.effects(name).groupBy("effect").count()
+
+
+def record_versions(
+    warehouse: Warehouse, name: str, raw: DataFrame, rules: FeedRules = FeedRules()
+) -> DataFrame:
+    """Add the delivery to the version history, and count the versions by their number."""
+    versions = OrderVersions(warehouse.spark, f"{live_folder(warehouse)}/order_versions", rules)
+    versions.load_history(warehouse.read(tables.RAW_ORDERS))
+    versions.record(name, raw)
+    return versions.read().groupBy("version_no").count().orderBy("version_no")
+
+
+def _corrected(warehouse: Warehouse, rules: FeedRules) -> tuple[RevocableOrders, LiveProductTotals]:
+    spark, live = warehouse.spark, live_folder(warehouse)
+    orders = RevocableOrders(spark, f"{live}/corrected_orders", rules)
+    orders.load_history(warehouse.read(tables.RAW_ORDERS))
+    return orders, LiveProductTotals(spark, f"{live}/product_totals")

@@ -73,9 +73,11 @@ def check_expectations(
     return quality.expectations(raw, processed, years, regions)
 
 
-def quarantine(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+def quarantine(
+    raw: DataFrame, warehouse: Warehouse, date_patterns: Sequence[str] = ()
+) -> DataFrame:
     """Replace the table of raw rows that cleaning drops, and return it as stored."""
-    return warehouse.write(QUARANTINE, audits.rejected_rows(raw))
+    return warehouse.write(QUARANTINE, audits.rejected_rows(raw, date_patterns))
 
 
 def explore(warehouse: Warehouse) -> dict[str, DataFrame]:

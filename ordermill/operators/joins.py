@@ -20,9 +20,6 @@ _BYTES_PER_PRINTED_BYTE = 4
 #: Rarer keys are not looked for. What skew they cause is left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
 
-#: A Bloom filter lets under 1% of the other keys pass, until it reaches its limit of 48 MB.
-_KEYS_PER_WORD, _MAX_WORDS = 4, 2**21
-
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure what rows take in memory. This scans them, so pass stored rows."""
@@ -65,69 +62,58 @@ def attach(
 class KeySet:
     """The keys of a stored batch, for matching against a far larger table.
 
-    A key must occur once in the batch and at most a few times in the table, so none is hot. The
-    first key column must be a number.
+    The first key column must be a number. ``cuts`` part its values into ranges, each from one cut
+    up to the next, and ``lowest`` lists the batch's lowest value in each range that it touches. If
+    the batch's keys can be broadcast, the table is not shuffled.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+    def __init__(self, batch: DataFrame, keys: Sequence[str], cuts: Sequence[int] = ()):
         self._batch, self._keys = batch, list(keys)
-        self._count, size, self._lowest, self._highest, self._has_null = batch.selectExpr(
-            "count(*)",
-            _total_bytes(batch.select(*keys)),
-            f"min({keys[0]})",
-            f"max({keys[0]})",
-            f"count(*) > count({keys[0]})",
-        ).first()
-        self._is_small = fits_broadcast(batch.sparkSession, size)
+        key = F.col(keys[0])
+        ranges = batch.groupBy(_count_up_to(key, cuts), key.isNull()).agg(
+            F.min(key).alias("low"),
+            F.max(key).alias("high"),
+            F.expr(_total_bytes(batch.select(*keys))).alias("size"),
+        )
+        found = ranges.collect()
+        self.lowest = sorted(row.low for row in found if row.low is not None)
+        self.has_null = len(self.lowest) < len(found)
+        self._highest = max((row.high for row in found if row.low is not None), default=None)
+        self._is_small = fits_broadcast(batch.sparkSession, sum(row.size for row in found))
 
     def found_in(self, table: DataFrame) -> DataFrame:
-        """The table's rows whose key is in the batch.
-
-        The batch's key range goes down to the scan, which skips the row groups outside it. If
-        the batch's keys can be broadcast, the table is not shuffled at all. If not, only the rows
-        that pass a Bloom filter of those keys are.
-        """
-        return _join(self._candidates(table), self._keys_of(self._batch), self._keys, "left_semi")
+        """The table's rows whose key is in the batch. The batch's key range goes to the scan."""
+        key = F.col(self._keys[0])
+        in_range = key.between(min(self.lowest, default=None), self._highest)
+        table = table.where(in_range | key.isNull() if self.has_null else in_range)
+        return _join(table, self._keys_of(self._batch), self._keys, "left_semi")
 
     def removed_from(self, table: DataFrame) -> DataFrame:
-        """The table's rows whose key is not in the batch. Most of them are never shuffled."""
-        if self._is_small:
-            return _join(table, self._keys_of(self._batch), self._keys, "left_anti")
-        words, passes = self._bloom_filter(self._batch)
-        suspects, others = (table.join(words, passes, how) for how in ("left_semi", "left_anti"))
-        return others.union(_join(suspects, self._keys_of(self._batch), self._keys, "left_anti"))
+        """The table's rows whose key is not in the batch."""
+        return _join(table, self._keys_of(self._batch), self._keys, "left_anti")
 
     def absent_from(self, table: DataFrame) -> DataFrame:
         """The batch's rows whose key is not in the table, which must hold each key only once."""
-        known = self.found_in(table) if self._is_small else self._candidates(table)
+        known = self.found_in(table) if self._is_small else table
         return _join(self._batch, self._keys_of(known), self._keys, "left_anti")
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         keys = rows.select(*self._keys)
         return F.broadcast(keys) if self._is_small else keys
 
-    def _candidates(self, table: DataFrame) -> DataFrame:
-        """Rows of the table that include all those with a key of the batch, and few others."""
-        key = F.col(self._keys[0])
-        in_range = key.between(self._lowest, self._highest)
-        table = table.where(in_range | key.isNull() if self._has_null else in_range)
-        if self._is_small:
-            return table
-        # Most keys of a batch are usually above all stored ones, and would only fill the filter.
-        highest = table.agg(F.max(key)).scalar()
-        words, passes = self._bloom_filter(self._batch.where(key.isNull() | (key <= highest)))
-        return table.join(words, passes, "left_semi")
-
-    def _bloom_filter(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """A filter of the rows' keys, and the join condition for passing it.
-
-        It is a table of 64-bit words, of which each key picks one and sets three bits in it.
-        """
-        hashed = f"xxhash64({', '.join(self._keys)})"
-        word = f"pmod({hashed}, {min(self._count // _KEYS_PER_WORD + 1, _MAX_WORDS)})"
-        bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52))
-        words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        return F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+def _count_up_to(value: Column, ascending: Sequence[int]) -> Column:
+    """How many of the numbers are at most the value, by binary search."""
+    if not ascending:
+        return F.lit(0).alias("count")
+    # As one text, even a long list reaches the JVM in a single call.
+    numbers = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance).alias("count")
 
 
 def _total_bytes(rows: DataFrame) -> str:

@@ -56,3 +56,20 @@ def with_running_totals(
         for name, value in totals.items()
     ]
     return joined.select(*rows.columns, *running)
+
+
+def with_neighbour(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    within: Sequence[str],
+    value: Column,
+    step: int,
+) -> DataFrame:
+    """Add each row's ``position`` in its group, and as ``neighbour`` the value ``step`` rows on.
+
+    This is ``lead`` or ``lag`` for groups of any size. The columns of ``within`` must not be null.
+    """
+    placed = with_running_totals(rows, order_by, {"position": F.lit(1)}, within)
+    moved = (F.col("position") - step).alias("position")
+    neighbours = placed.select(*within, moved, value.alias("neighbour"))
+    return placed.join(neighbours, [*within, "position"], "left")

@@ -1,5 +1,7 @@
 """Accounting for what cleaning does to the raw rows, and finding the defects that it lets pass."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +28,13 @@ def clean_audit(raw: DataFrame) -> DataFrame:
     ).withColumn("rows_removed", F.expr("rows_in - rows_kept"))
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
     """Every raw row that cleaning drops, whole, with the rule that drops it.
 
     A duplicate also gets the ``first_row_no`` of its order.
     """
     is_first = cleaning.not_duplicate("row_no = nvl(first_row_no, row_no)")
-    rejected = cleaning.set_aside(_with_first_row_no(raw), is_first)
+    rejected = cleaning.set_aside(_with_first_row_no(raw), is_first, date_patterns)
     return rejected.selectExpr(
         "* EXCEPT (first_row_no)", "nullif(first_row_no, row_no) AS first_row_no"
     )

@@ -2,6 +2,8 @@
 
 An order's first row decides. If that row breaks a rule the order is lost, even when a later row
 is sound, because deduplication comes before validation. ``plans.audits`` shows what that costs.
+
+Dates are ISO days. Wherever rows are judged, ``date_patterns`` can name further formats.
 """
 
 from collections.abc import Sequence
@@ -44,26 +46,33 @@ RULES = (
     *(Rule("out_of_range", column, in_range(column)) for column in RANGES),
 )
 
+#: A correction must also say which order it corrects.
+HAS_ID = Rule("missing_value", "order_id", "order_id IS NOT NULL")
+
 
 def not_duplicate(is_first: str) -> Rule:
     """The rule that only an order's first row counts, given the SQL condition for being it."""
     return Rule("duplicate", "order_id", is_first)
 
 
-def clean(raw: DataFrame, order_by: Sequence[str] = ("row_no",)) -> DataFrame:
+def clean(
+    raw: DataFrame, order_by: Sequence[str] = ("row_no",), date_patterns: Sequence[str] = ()
+) -> DataFrame:
     """Each order's first row, if it is valid, with a real date and stripped labels.
 
     Other columns pass through, and revenue is trusted as reported. Cleaning twice changes nothing.
     """
-    return only_valid(first_rows(raw, order_by))
+    return only_valid(first_rows(raw, order_by, date_patterns))
 
 
-def first_rows(raw: DataFrame, order_by: Sequence[str] = ("row_no",)) -> DataFrame:
+def first_rows(
+    raw: DataFrame, order_by: Sequence[str] = ("row_no",), date_patterns: Sequence[str] = ()
+) -> DataFrame:
     """Each order's first row, valid or not, as ``validate`` leaves it. Null ids are one order."""
-    return keep_first(validate(raw), ["order_id"], order_by)
+    return keep_first(validate(raw, date_patterns), ["order_id"], order_by)
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
     """Parse ``order_date`` and add ``meets_rules`` and ``is_valid``, which also needs a real date.
 
     Checking rows before they are deduplicated keeps out of that shuffle every column that only the
@@ -71,7 +80,7 @@ def validate(raw: DataFrame) -> DataFrame:
     """
     meets_rules = F.expr(f"({' AND '.join(rule.holds for rule in RULES)}) IS TRUE")
     checked = nan_to_null(raw).withColumns(
-        {"meets_rules": meets_rules, "order_date": parse_day("order_date")}
+        {"meets_rules": meets_rules, "order_date": parse_day("order_date", date_patterns)}
     )
     return checked.withColumn("is_valid", F.expr("meets_rules AND order_date IS NOT NULL"))
 
@@ -81,14 +90,9 @@ def only_valid(validated: DataFrame) -> DataFrame:
     return strip_labels(validated.where("is_valid").drop("meets_rules", "is_valid"))
 
 
-def with_iso_dates(raw: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """Rewrite dates that are in one of these Spark patterns, such as ``dd/MM/yyyy``, as ISO days.
-
-    A time of day is dropped. Dates that are ISO days already, or fit no pattern, stay as they are.
-    """
-    days = [F.try_to_date("order_date", pattern) for pattern in patterns]
-    day = F.coalesce(parse_day("order_date"), *days).cast("string")
-    return raw.withColumn("order_date", F.coalesce(day, "order_date")) if patterns else raw
+def usable_corrections(feed: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
+    """The valid rows that have an order id, cleaned but not deduplicated."""
+    return only_valid(validate(feed, date_patterns)).where(HAS_ID.holds)
 
 
 def without_copies(feed: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def strip_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: strip(name) for name in schema.LABELS})
 
 
-def set_aside(raw: DataFrame, first_rule: Rule) -> DataFrame:
+def set_aside(raw: DataFrame, first_rule: Rule, date_patterns: Sequence[str] = ()) -> DataFrame:
     """The rows that break ``first_rule`` or are invalid, whole and unchanged.
 
     ``reason`` and ``column_name`` say which rule a row breaks first.
@@ -118,7 +122,7 @@ def set_aside(raw: DataFrame, first_rule: Rule) -> DataFrame:
         for reason, column, holds in rules
     )
     checked = nan_to_null(raw.selectExpr("*", "struct(*) AS _row"))
-    blamed = checked.withColumn("_day", parse_day("order_date")).selectExpr(
+    blamed = checked.withColumn("_day", parse_day("order_date", date_patterns)).selectExpr(
         "_row", f"CASE {blame} END AS _defect"
     )
     return blamed.where("_defect IS NOT NULL").select("_row.*", "_defect.*")

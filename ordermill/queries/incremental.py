@@ -4,18 +4,25 @@ The feed is applied in increments, and the first of them once more at the end, a
 sender repeats a delivery. The results show that this does no harm.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schema
 from ordermill.incremental.feed import cut_into_increments
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
 from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders
+from ordermill.incremental.versions import OrderVersions
+from ordermill.incremental.withdrawals import RevocableOrders
 from ordermill.plans import drift, marts
 from ordermill.runtime.scratch import new_folder
 from ordermill.sources import datasets
 
 INCREMENTS = 2
 
+#: The deliveries that are withdrawn unless another period is given. Its end is excluded.
+BAD_PERIOD = (datetime(2024, 2, 13), datetime(2024, 2, 16))
+
 
 def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders after the feed's new orders are merged in; an order's first row wins."""
@@ -32,7 +39,6 @@ def upsert_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     orders.load_history(datasets.raw_orders(spark, data_dir))
     for name, rows in _deliveries(spark, data_dir):
         orders.upsert(name, rows)
-    orders.compact()
     return orders.read()
 
 
@@ -57,10 +63,30 @@ def incremental_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, rows in _deliveries(spark, data_dir):
         orders.upsert(name, rows)
         products.follow(orders)
-    products.compact()
     return products.read()
 
 
+def withdraw_bad_deliveries(
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = BAD_PERIOD
+) -> DataFrame:
+    """The corrected orders after a period's deliveries are taken back, and the effect on each."""
+    orders = RevocableOrders(spark, new_folder(spark, "orders"))
+    orders.load_history(datasets.raw_orders(spark, data_dir))
+    orders.upsert("feed", datasets.order_feed(spark, data_dir))
+    for name in ("withdrawal", "repeated withdrawal"):
+        orders.withdraw(name, *period)
+    return orders.effects("withdrawal")
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order under the feed's corrections, and when it held."""
+    versions = OrderVersions(spark, new_folder(spark, "versions"))
+    versions.load_history(datasets.raw_orders(spark, data_dir))
+    for name, rows in _deliveries(spark, data_dir):
+        versions.record(name, rows)
+    return versions.read()
+
+
 def segment_drift_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders change quintile or top-revenue flag once the feed moves the edges."""
     history, feed = datasets.raw_orders(spark, data_dir), datasets.order_feed(spark, data_dir)

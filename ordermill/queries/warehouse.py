@@ -6,7 +6,7 @@ from ordermill import schema
 from ordermill.jobs import reports, tables
 from ordermill.jobs.load import load
 from ordermill.jobs.refresh import inventory
-from ordermill.jobs.transform import clustered_by_date, transform
+from ordermill.jobs.transform import clustered_by_date, store_processed, transform
 from ordermill.plans import features
 from ordermill.queries import inputs
 from ordermill.sources import datasets
@@ -27,8 +27,12 @@ def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and export the 15 tables of the load step, and take stock of them."""
-    warehouse = inputs.processed_warehouse(spark, data_dir)
+    """Store and export the 15 tables of the load step, and take stock of them.
+
+    Like the transform before it, it fails on a sound order with a malformed date.
+    """
+    warehouse = inputs.empty_warehouse(spark)
+    store_processed(datasets.raw_orders(spark, data_dir), warehouse)
     load(warehouse)
     return inventory(warehouse, tables.LOADED)
 

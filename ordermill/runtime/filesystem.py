@@ -25,6 +25,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders fit a glob pattern."""
+    files, location = locate(spark, pattern)
+    return len(files.globStatus(location))
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the files that fit a glob pattern."""
+    files, location = locate(spark, pattern)
+    return sorted(str(entry.getPath()) for entry in files.globStatus(location) if entry.isFile())
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with its special characters escaped."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toUri().toString()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    files, location = locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = locate(spark, path)
@@ -35,14 +59,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file. If the job stops meanwhile, it may be left incomplete."""
     files, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = files.create(draft)
+    stream = files.create(location)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if files.exists(location) or not files.rename(draft, location):
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    files, location = locate(spark, path)
+    if files.exists(location) or not files.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was created by another writer")

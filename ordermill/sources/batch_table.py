@@ -1,111 +1,142 @@
 """A Parquet table that changes in named batches, each of which takes effect once or not at all.
 
 Appending to or overwriting a Parquet folder is not atomic, so a job that stops halfway would lose
-or double rows when it runs again. Here a batch is written to a new folder of its own, and counts
-only once a small commit file lists it. There must be one writer at a time.
+or double rows when it runs again. Here a batch is written to a new folder of its own, a part, and
+counts only once a small commit file lists it. There must be one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schema
 from ordermill.runtime import filesystem
 
-_COMPACTION = "compaction:"
+#: With this many parts, the small ones are merged, so that reads do not slow down over time.
+MAX_PARTS = 24
 
 
 class BatchTable:
-    """Rows in ``<path>/data/write=<id>``, and their commits in ``<path>/commits``.
+    """Parts in ``<path>/data``, and numbered commits in ``<path>/commits``.
 
-    Each file is sorted by ``sort_by``, so that a filter on that column can skip most of its pages.
+    A commit names its own batch and the parts that are live. ``<path>/batches`` finds an earlier
+    batch by its name. So neither opening the table nor changing it slows down as batches add up.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: schema.Columns,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, columns: schema.Columns, max_parts: int = MAX_PARTS
     ):
         self.spark, self.columns = spark, columns
-        self._data, self._commits = f"{path}/data", f"{path}/commits"
-        self._partition_by, self._file_order = partition_by, [*partition_by, *sort_by]
-        self._folders: dict[str, str] = {}
-        self._live: list[str] = []
-        names = filesystem.list_names(spark, self._commits)
-        if commits := [name for name in names if name.endswith(".json")]:
-            state = json.loads(filesystem.read_text(spark, f"{self._commits}/{commits[-1]}"))
-            self._folders, self._live = state["folders"], state["live"]
-
-    @property
-    def batches(self) -> list[str]:
-        """The names of all batches that have taken effect, oldest first."""
-        return [name for name in self._folders if not name.startswith(_COMPACTION)]
+        self._path, self._max_parts = path, max_parts
+        self.commits = self._count_commits()
+        self._last = {"batch": None, "part": None, "live": {}}
+        if self.commits:
+            self._last = self._read_commit(self.commits - 1)
 
     @property
     def parts(self) -> list[str]:
-        """The batches and compactions whose rows make up the table now, oldest first."""
-        return list(self._live)
+        """The parts that make up the table now, oldest first."""
+        return list(self._last["live"])
+
+    def batches(self) -> Iterator[str]:
+        """The names of the batches that have taken effect, from the newest back."""
+        for number in reversed(range(self.commits)):
+            if (batch := self._read_commit(number)["batch"]) is not None:
+                yield batch
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has taken effect."""
-        return batch in self._folders
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table as it was when opened or last changed here, or the rows of some batches."""
-        chosen = self._live if parts is None else parts
-        if not chosen:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-            return self.spark.range(0).where("false").selectExpr(*nulls)
-        reader = self.spark.read.schema(schema.ddl(self.columns)).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{self._folders[part]}" for part in chosen))
-        return rows.selectExpr(*self.columns)
+        return batch == self._last["batch"] or filesystem.exists(self.spark, self._entry(batch))
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The table as it was when opened or last changed here, or the rows of one batch."""
+        parts = self.parts if batch is None else [self._part_of(batch)]
+        return self._scan(list(map(self._folder, parts)))
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows, unless a batch of this name has taken effect before."""
-        self._commit(batch, rows, replaced=[])
+        if not self.has(batch):
+            if len(self.parts) >= self._max_parts:
+                self._merge_small_parts()
+            self._commit(batch, rows, replaced=[])
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Replace all rows, unless a batch of this name has taken effect before."""
-        self._commit(batch, rows, replaced=self._live)
-
-    def compact(self, parts: Sequence[str], rows: DataFrame) -> None:
-        """Put rows that say the same in the place of some parts."""
-        self._commit(f"{_COMPACTION}{len(self._folders)}", rows, replaced=parts)
+        if not self.has(batch):
+            self._commit(batch, rows, replaced=self.parts)
 
     def unused_paths(self) -> list[str]:
-        """Replaced rows, failed attempts and old commits, for a retention policy to remove.
+        """Replaced parts and failed attempts, for a retention policy to remove.
 
         It must leave time for running reads, and for the tables that follow this one, to finish.
         """
-        used = {self._commit_name(len(self._folders) - 1), *map(self._folders.get, self._live)}
-        return [
-            f"{folder}/{name}"
-            for folder in (self._data, self._commits)
-            for name in filesystem.list_names(self.spark, folder)
-            if name not in used
-        ]
-
-    def _commit(self, batch: str, rows: DataFrame, replaced: Sequence[str]) -> None:
-        if self.has(batch):
-            return
-        number = len(self._folders)
-        folder = f"write={number}-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self.columns)
-        if self._file_order:
-            rows = rows.sortWithinPartitions(*self._file_order)
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
-
-        folders = {**self._folders, batch: folder}
-        live = [*(part for part in self._live if part not in replaced), batch]
-        state = json.dumps({"folders": folders, "live": live})
-        filesystem.publish_text(self.spark, f"{self._commits}/{self._commit_name(number)}", state)
-        self._folders, self._live = folders, live
-
-    @staticmethod
-    def _commit_name(number: int) -> str:
-        return f"{number:012d}.json"
+        written = filesystem.list_names(self.spark, f"{self._path}/data")
+        return [self._folder(part) for part in written if part not in self.parts]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _condensed(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        """What to write in place of the rows of the newest parts."""
+        return rows.hint("rebalance")
+
+    def _merge_small_parts(self) -> None:
+        """Merge the newest parts, back to the oldest that is no larger than all after it.
+
+        A part thus at least doubles when it is rewritten. So a row is rewritten only a few times,
+        and a large history not until as much again has been added.
+        """
+        sizes = list(self._last["live"].values())
+        outweighed = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
+        parts = self.parts[next(outweighed, len(sizes) - 2) :]
+        rows = self._scan(list(map(self._folder, parts)))
+        self._commit(None, self._condensed(rows, parts == self.parts), replaced=parts)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema.ddl(self.columns)).parquet(*paths)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return self.spark.range(0).where("false").selectExpr(*nulls)
+
+    def _commit(self, batch: str | None, rows: DataFrame, replaced: Sequence[str]) -> None:
+        part = f"{self.commits}-{uuid.uuid4().hex}"
+        self._write(rows.selectExpr(*self.columns), self._folder(part))
+        live = {name: size for name, size in self._last["live"].items() if name not in replaced}
+        live[part] = filesystem.size(self.spark, self._folder(part))
+
+        # The last commit vouches for its batch until the next one appears, so it is entered first.
+        if self._last["batch"] is not None:
+            filesystem.write_text(self.spark, self._entry(self._last["batch"]), self._last["part"])
+        commit = {"batch": batch, "part": part, "live": live}
+        filesystem.publish_text(self.spark, self._commit_file(self.commits), json.dumps(commit))
+        self._last, self.commits = commit, self.commits + 1
+
+    def _part_of(self, batch: str) -> str:
+        if batch == self._last["batch"]:
+            return self._last["part"]
+        return filesystem.read_text(self.spark, self._entry(batch))
+
+    def _count_commits(self) -> int:
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _read_commit(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._commit_file(number)))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._path}/commits/{number:012d}.json"
+
+    def _entry(self, batch: str) -> str:
+        return f"{self._path}/batches/{hashlib.sha256(batch.encode()).hexdigest()}"
+
+    def _folder(self, part: str) -> str:
+        return f"{self._path}/data/{part}"

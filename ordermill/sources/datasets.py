@@ -30,5 +30,10 @@ def delivery(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.ddl(schema.RAW)).parquet(path)
 
 
+def saved_views(spark: SparkSession, path: str) -> DataFrame:
+    """Saved slicer selections in any Parquet file or folder."""
+    return spark.read.schema(schema.ddl(schema.DASHBOARD_VIEW)).parquet(path)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, columns: schema.Columns) -> DataFrame:
     return spark.read.schema(schema.ddl(columns)).parquet(f"{data_dir}/{name}.parquet")

@@ -21,6 +21,7 @@ def stream_feed(spark: SparkSession, folder: str, max_bytes: int | None = None)
     """The raw orders in the Parquet files that are delivered to a folder or its subfolders.
 
     Set ``max_bytes`` only if the files' ages follow ``row_no``. Otherwise it can part a delivery
-    so that a later row of an order comes a batch ahead of its first.
+    so that a later row of an order comes a batch ahead of its first. Jobs in which the first row
+    wins then fail, unless their ``FeedRules`` accept the order of arrival.
     """
     return watch(spark, max_bytes).schema(schema.ddl(schema.RAW)).parquet(folder)

@@ -1,6 +1,9 @@
-"""Stored tables with a key, which take a batch of changes without being rewritten."""
+"""Stored tables with a key, in which a batch of changes costs only the key ranges that it touches."""
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,71 +11,97 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.joins import KeySet
+from ordermill.runtime import filesystem
 from ordermill.runtime.scratch import materialize, staged
-from ordermill.sources.batch_table import BatchTable
+from ordermill.sources.batch_table import MAX_PARTS, BatchTable
 
-#: After this many batches a table is compacted, so that reads do not slow down over time.
-MAX_PENDING = 24
+_RANGES = "_key_ranges.json"
 
 
-class InsertOnlyTable:
-    """The first row to arrive for a key stays for good.
+class _File(NamedTuple):
+    """A Parquet file and the range of its first key column; no range if that is always null."""
 
-    The table is its own memory of the keys seen. Unlike a stream's watermark, it never forgets.
-    """
+    path: str
+    low: int | None
+    high: int | None
+    has_null: bool
+
+
+class KeyedTable(BatchTable):
+    """Each part is cut into files by ranges of the first key, a number, and lists these ranges."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         columns: schema.Columns,
-        key: str,
-        partition_by: Sequence[str] = (),
-        max_pending: int = MAX_PENDING,
+        keys: Sequence[str],
+        max_parts: int = MAX_PARTS,
     ):
-        self._key, self._max_pending = key, max_pending
-        self.storage = BatchTable(spark, path, columns, partition_by, sort_by=[key])
+        super().__init__(spark, path, columns, max_parts)
+        self.keys = list(keys)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``wanted`` in all the key columns that it has.
+
+        It is read twice, so it should be stored. Only files whose range it touches are opened.
+        """
+        keys, touched, _ = self._probe(wanted, self.parts)
+        return keys.found_in(touched)
+
+    def _probe(self, wanted: DataFrame, parts: Sequence[str]) -> tuple[KeySet, DataFrame, DataFrame]:
+        """The wanted keys, the rows of the files that may hold one, and the parts' other rows."""
+        files = [
+            _File(f"{folder}/{name}", *extent)
+            for folder in map(self._folder, parts)
+            for name, *extent in json.loads(filesystem.read_text(self.spark, f"{folder}/{_RANGES}"))
+        ]
+        cuts = {file.low for file in files} - {None}
+        keys = KeySet(wanted, [key for key in self.keys if key in wanted.columns], sorted(cuts))
+
+        touched, others = [], []
+        for file in files:
+            in_range = file.low is not None and (
+                bisect_left(keys.lowest, file.low) < bisect_right(keys.lowest, file.high)
+            )
+            (touched if in_range or (file.has_null and keys.has_null) else others).append(file.path)
+        return keys, self._scan(touched), self._scan(others)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(folder)
+        key = F.col(self.keys[0])
+        files = self._scan([folder]).groupBy("_metadata.file_name")
+        ranges = files.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+        filesystem.write_text(self.spark, f"{folder}/{_RANGES}", json.dumps(ranges))
+
+
+class InsertOnlyTable(KeyedTable):
+    """The first row to arrive for a key stays for good.
 
-    @property
-    def batches(self) -> list[str]:
-        """The names of the batches that have taken effect, oldest first."""
-        return self.storage.batches
+    The table is its own memory of the keys seen. Unlike a stream's watermark, it never forgets.
+    """
 
     def insert(self, batch: str, rows: DataFrame) -> DataFrame:
         """Store those of ``rows``, one per key, whose key is new; return them as stored.
 
         A batch that has taken effect before changes nothing, and returns what it did then.
         """
-        if not self.batches:
-            self.storage.append(batch, rows)
-        elif not self.storage.has(batch):
-            self._merge_small_batches()
-            with staged(rows.selectExpr(*self.storage.columns)) as arrived:
-                self.storage.append(batch, KeySet(arrived, [self._key]).absent_from(self.read()))
+        if not self.commits:
+            self.append(batch, rows)
+        elif not self.has(batch):
+            with staged(rows.selectExpr(*self.columns)) as arrived:
+                keys, touched, _ = self._probe(arrived, self.parts)
+                self.append(batch, keys.absent_from(touched))
         return self.read(batch)
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """All rows, or those that one batch inserted."""
-        return self.storage.read(None if batch is None else [batch])
 
-    def _merge_small_batches(self) -> None:
-        """Rewrite recent batches as files of narrow key ranges. No row is rewritten twice.
-
-        The first batch is left alone, as it usually holds the whole history.
-        """
-        later_batches = set(self.batches[1:])
-        pending = [part for part in self.storage.parts if part in later_batches]
-        if len(pending) >= self._max_pending:
-            self.storage.compact(pending, self.storage.read(pending).repartitionByRange(self._key))
-
-
-class UpsertTable:
+class UpsertTable(KeyedTable):
     """The latest row written for a key counts.
 
     A batch holds only what changed: rows that enter the table have ``sign`` 1, and rows that
     leave it have -1. Corrections land all over the history, so rewriting the files that they touch
     would mean rewriting most of the table each time. Instead, reading lays the changes over the
-    base, and compaction folds them in for good.
+    first part, which is left alone until they outweigh it.
     """
 
     def __init__(
@@ -81,53 +110,37 @@ class UpsertTable:
         path: str,
         columns: schema.Columns,
         keys: Sequence[str],
-        max_pending: int = MAX_PENDING,
+        max_parts: int = MAX_PARTS,
     ):
-        self._columns, self._keys, self._max_pending = columns, list(keys), max_pending
-        stored = {**columns, "sign": "int", "change_no": "int"}
-        self.storage = BatchTable(spark, path, stored, sort_by=keys[:1])
-
-    @property
-    def batches(self) -> list[str]:
-        """The names of the batches that have taken effect, oldest first."""
-        return self.storage.batches
-
-    def has(self, batch: str) -> bool:
-        """Whether a batch of this name has taken effect."""
-        return self.storage.has(batch)
+        super().__init__(spark, path, {**columns, "sign": "int", "change_no": "int"}, keys, max_parts)
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Store rows with a ``sign``, at most one of each sign per key, unless done before."""
-        if len(self.storage.parts) > self._max_pending:
-            self.compact()
-        self.storage.append(batch, changes.withColumn("change_no", F.lit(len(self.batches))))
+        self.append(batch, changes.withColumn("change_no", F.lit(self.commits)))
 
     def changes(self, batch: str) -> DataFrame:
         """What a batch changed, with the ``sign`` of each row."""
-        return self.storage.read([batch]).drop("change_no")
+        return self.read(batch).drop("change_no")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``wanted``, a stored table with one row per key."""
-        versions = KeySet(wanted, self._keys).found_in(self.storage.read())
-        return self._present(self._latest(versions))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        base, pending = self.storage.parts[:1], self.storage.parts[1:]
-        rows = self.storage.read(base)
-        if pending:
-            changed = materialize(self._latest(self.storage.read(pending)))
-            rows = KeySet(changed, self._keys).removed_from(rows).unionByName(changed)
-        return self._present(rows)
-
-    def compact(self) -> None:
-        """Rewrite the table as its current rows alone, so that reading it is a plain scan."""
-        if len(self.storage.parts) > 1:
-            base = self.read().selectExpr("*", "1 AS sign", "0 AS change_no")
-            self.storage.compact(self.storage.parts, base)
+        """The current rows among those ``matching`` a stored table."""
+        return self._present(self._latest(self.matching(wanted)))
+
+    def current(self) -> DataFrame:
+        """The current row of every key. Ranges without any change are not joined with anything."""
+        base, later = self.parts[:1], self.parts[1:]
+        if not later:
+            return self._present(self.read())
+        changed = materialize(self._latest(self._scan(list(map(self._folder, later)))))
+        keys, touched, untouched = self._probe(changed, base)
+        return self._present(untouched.union(keys.removed_from(touched)).union(changed))
+
+    def _condensed(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        latest = self._latest(rows)
+        return latest.where("sign = 1") if is_whole_table else latest
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self._keys, [F.desc("change_no"), F.desc("sign")])
+        return keep_first(versions, self.keys, [F.desc("change_no"), F.desc("sign")])
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where("sign = 1").selectExpr(*self._columns)
+        return rows.where("sign = 1").drop("sign", "change_no")

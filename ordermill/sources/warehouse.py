@@ -1,5 +1,6 @@
 """A folder of Parquet tables and their CSV exports."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -41,6 +42,11 @@ class Table:
         keys = [F.desc(key[1:]) if key.startswith("-") else key for key in self.order_by]
         return rows.orderBy(*keys) if keys else rows
 
+    def widened_for(self, rows: DataFrame) -> "Table":
+        """This table, with the further columns of these rows after its own."""
+        further = {name: kind for name, kind in rows.dtypes if name not in self.columns}
+        return Table(self.name, {**self.columns, **further}, self.order_by) if further else self
+
 
 class Warehouse:
     """Tables live in ``<root>/tables/<name>``, their exports in ``<root>/exports/<name>``.
@@ -64,9 +70,16 @@ class Warehouse:
         """Whether the table is stored and its last write finished."""
         return self._is_complete(self.table_path(table))
 
+    def version(self, table: Table) -> str:
+        """A name for what is stored now. It is kept inside the table, so it goes when that does."""
+        path = f"{self._complete(self.table_path(table))}/_version"
+        if not filesystem.exists(self.spark, path):
+            filesystem.publish_text(self.spark, path, uuid.uuid4().hex)
+        return filesystem.read_text(self.spark, path)
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table by its declared columns of ``rows``, and return it as stored."""
-        _replacing(rows.selectExpr(*table.columns)).parquet(self.table_path(table))
+        _replacing(rows.selectExpr(*_quoted(table))).parquet(self.table_path(table))
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
@@ -83,7 +96,7 @@ class Warehouse:
 
         Each part file has a header, and the files' names keep the table's row order.
         """
-        writer = _replacing(table.in_order(rows.selectExpr(*table.columns)))
+        writer = _replacing(table.in_order(rows.selectExpr(*_quoted(table))))
         writer = writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_CSV_RECORDS)
         writer.csv(self.export_path(table))
 
@@ -105,6 +118,10 @@ class Warehouse:
         return folder
 
 
+def _quoted(table: Table) -> list[str]:
+    return [f"`{name}`" for name in table.columns]
+
+
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     marking_success = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     return marking_success.mode("overwrite")

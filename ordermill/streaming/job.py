@@ -12,6 +12,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.sources.drop_folders import stream_feed
+
 
 class StreamJob(ABC):
     """A job whose tables and saved progress live together under one folder."""
@@ -38,6 +40,10 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=self.progress)
 
+    def watch(self, drop_folder: str, every: str | None = None) -> None:
+        """Run on what is delivered to a folder, until the job has caught up or is stopped."""
+        self.start(stream_feed(self.spark, drop_folder), every).awaitTermination()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Work off what has arrived since the last run, and wait until that is done."""
         self.start(stream).awaitTermination()

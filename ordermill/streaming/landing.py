@@ -1,5 +1,7 @@
 """Streams that fill a raw table: from CSV files, and from feed deliveries."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from ordermill.functions.numeric import as_double, exact_sum
 from ordermill.operators.reshape import union_all
 from ordermill.plans.cleaning import without_copies
 from ordermill.runtime.threads import run_together
-from ordermill.sources import order_files
+from ordermill.sources import order_files, text_files
 from ordermill.sources.batch_table import BatchTable
 from ordermill.sources.keyed_tables import InsertOnlyTable
 from ordermill.streaming.job import StreamJob
 
+#: How often a running extractor looks for hidden files.
+_HIDDEN_FILES_SECONDS = 60
+
 
 class FileExtractor(StreamJob):
-    """Lands each new CSV order file once. Feed it ``order_files.stream_lines``.
+    """Lands each new CSV order file of a drop folder once.
 
     Lines are typed and rejected as in the batch extract. ``row_no`` keeps ascending across batches.
     """
@@ -25,14 +30,25 @@ class FileExtractor(StreamJob):
         self.raw_orders = BatchTable(spark, f"{folder}/raw_orders", schema.RAW)
         self.rejected_lines = BatchTable(spark, f"{folder}/rejected_lines", schema.REJECTED_LINE)
         self.odd_headers = BatchTable(spark, f"{folder}/odd_headers", schema.FILE_NAME)
+        self._tables = (self.raw_orders, self.rejected_lines, self.odd_headers)
+        self._writing = Lock()
+
+    def watch(self, drop_folder: str, every: str | None = None) -> None:
+        """As for any job. A file that Spark's stream passes over lands as a batch of its own."""
+        query = self.start(text_files.stream_lines(self.spark, drop_folder), every)
+        try:
+            has_ended = False
+            while not has_ended:
+                has_ended = query.awaitTermination(_HIDDEN_FILES_SECONDS)
+                for path in text_files.hidden_files(self.spark, drop_folder):
+                    if not all(table.has(path) for table in self._tables):
+                        self.process(path, text_files.read_hidden_files(self.spark, [path]))
+        finally:
+            query.stop()
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        with order_files.landing(rows, after_row=self._last_row_no()) as landed:
-            outputs = {
-                self.raw_orders: landed.orders,
-                self.rejected_lines: landed.rejected_lines,
-                self.odd_headers: landed.odd_headers,
-            }
+        with self._writing, order_files.landing(rows, after_row=self._last_row_no()) as landed:
+            outputs = dict(zip(self._tables, landed, strict=True))
             run_together(self.spark, lambda table: table.append(batch, outputs[table]), outputs)
 
     def result(self) -> DataFrame:
@@ -51,8 +67,8 @@ class FileExtractor(StreamJob):
         )
 
     def _last_row_no(self) -> int:
-        for batch in reversed(self.raw_orders.batches):
-            highest = self.raw_orders.read([batch]).agg(F.max("row_no")).first()[0]
+        for batch in self.raw_orders.batches():
+            highest = self.raw_orders.read(batch).agg(F.max("row_no")).first()[0]
             if highest is not None:
                 return highest
         return 0
@@ -63,7 +79,7 @@ class FeedLander(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.raw_orders = InsertOnlyTable(spark, f"{folder}/raw_orders", schema.RAW, "row_no")
+        self.raw_orders = InsertOnlyTable(spark, f"{folder}/raw_orders", schema.RAW, ["row_no"])
 
     def process(self, batch: str, rows: DataFrame) -> None:
         self.raw_orders.insert(batch, without_copies(rows))

@@ -1,44 +1,43 @@
 """Streams that turn feed deliveries into orders: cleaned and quarantined, or labelled.
 
-An order's first row is the first to arrive, so deliveries must come in ``row_no`` order.
+An order's first row must be the first to arrive, so deliveries must come in ``row_no`` order.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schema
-from ordermill.incremental.orders import FirstOrders
-from ordermill.operators.joins import KeySet, attach, size_in_bytes
-from ordermill.plans import cleaning, totals
+from ordermill.incremental.orders import FeedRules, FirstOrders, ScreenedOrders
+from ordermill.operators.joins import attach
+from ordermill.operators.reshape import union_all
+from ordermill.plans import totals
 from ordermill.plans.features import SEGMENTED, SegmentEdges, with_quantile_segments
 from ordermill.runtime.scratch import staged
 from ordermill.sources.batch_table import BatchTable
-from ordermill.sources.warehouse import Table, Warehouse
+from ordermill.sources.warehouse import MissingTableError, Warehouse
 from ordermill.streaming.job import StreamJob
 
-USUAL_PRICES = Table("usual_prices", {"product_id": "bigint", "usual_price": "double"})
-SEGMENT_EDGES = Table("segment_edges", {"prices": "array<double>", "top_revenue": "double"})
+#: A row for each product, and one without a product for the segment edges.
+_BASELINE = {
+    "product_id": "bigint",
+    "usual_price": "double",
+    "price_edges": "array<double>",
+    "top_revenue": "double",
+}
 
 
 class OrderCleaner(StreamJob):
     """Deduplicates and validates orders. Each feed row ends in ``orders`` or in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: FeedRules = FeedRules()):
         super().__init__(spark, folder)
-        self.orders = FirstOrders(spark, f"{folder}/orders")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", schema.SET_ASIDE)
+        self.orders = ScreenedOrders(spark, f"{folder}/orders", rules)
+        self.quarantine = self.orders.quarantine
 
     def process(self, batch: str, rows: DataFrame) -> None:
         self.orders.merge(batch, rows)
-        if self.quarantine.has(batch):
-            return
-        first = self.orders.first_rows(batch).selectExpr("row_no", "true AS is_first")
-        marked = cleaning.without_copies(rows).join(first, "row_no", "left")
-        with staged(cleaning.set_aside(marked, cleaning.not_duplicate("is_first"))) as unused:
-            # A row that is delivered again is no duplicate order: it has had its verdict already.
-            kept, quarantined = self.orders.read(), self.quarantine.read()
-            settled = kept.select("row_no").union(quarantined.select("row_no"))
-            self.quarantine.append(batch, KeySet(unused, ["row_no"]).absent_from(settled))
 
     def result(self) -> DataFrame:
         """The clean orders."""
@@ -46,22 +45,25 @@ class OrderCleaner(StreamJob):
 
 
 def publish_baseline(orders: DataFrame, warehouse: Warehouse) -> None:
-    """Store what ``OrderLabeller`` needs to know of clean orders: edges and mean prices."""
+    """Store what ``OrderLabeller`` needs to know of clean orders: edges and mean prices.
+
+    Both appear at once as a new version, and the files of the old one stay for running batches.
+    """
     with staged(orders.select("product_id", *SEGMENTED)) as history:
         edges = SegmentEdges.of(history)
+        one_row = warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(list(edges.prices)).cast("array<double>").alias("price_edges"),
+            F.lit(edges.top_revenue).cast("double").alias("top_revenue"),
+        )
         sold = totals.by(history.dropna(subset="product_id"), ["product_id"], [totals.MEAN_PRICE])
-        warehouse.write(USUAL_PRICES, sold.withColumn("usual_price", totals.MEAN_PRICE.column()))
-    one_row = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(list(edges.prices)).cast("array<double>").alias("prices"),
-        F.lit(edges.top_revenue).cast("double").alias("top_revenue"),
-    )
-    warehouse.write(SEGMENT_EDGES, one_row)
+        prices = sold.withColumn("usual_price", totals.MEAN_PRICE.column())
+        _baselines(warehouse).replace(uuid.uuid4().hex, union_all([prices, one_row]))
 
 
 class OrderLabeller(StreamJob):
-    """Labels new orders at once, against the baseline that was last published to a warehouse.
+    """Labels each batch's new orders against the baseline that was last published to a warehouse.
 
-    Arriving orders never move the edges, so a label does not depend on when its order arrives.
+    Arriving orders never move the edges, and a label once given is kept.
     """
 
     COLUMNS = {
@@ -69,20 +71,28 @@ class OrderLabeller(StreamJob):
         "usual_price": "double",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, baseline: Warehouse):
+    def __init__(
+        self, spark: SparkSession, folder: str, baseline: Warehouse, rules: FeedRules = FeedRules()
+    ):
         super().__init__(spark, folder)
-        self.orders = FirstOrders(spark, f"{folder}/orders")
+        if not _baselines(baseline).commits:
+            raise MissingTableError(f"no baseline has been published to {baseline.root}")
+        self.orders = FirstOrders(spark, f"{folder}/orders", rules)
         self.labelled = BatchTable(spark, f"{folder}/labelled_orders", self.COLUMNS)
-        self._edges = SegmentEdges(*baseline.read(SEGMENT_EDGES).first())
-        self._prices = baseline.read(USUAL_PRICES)
-        self._prices_size = size_in_bytes(self._prices)
+        self._warehouse = baseline
 
     def process(self, batch: str, rows: DataFrame) -> None:
         self.orders.merge(batch, rows)
-        new = with_quantile_segments(self.orders.changes(batch), self._edges)
-        priced = attach(new, self._prices, ["product_id"], "row_no", self._prices_size)
-        self.labelled.append(batch, priced)
+        baseline = _baselines(self._warehouse).read()
+        edges = baseline.where("product_id IS NULL").select("price_edges", "top_revenue").first()
+        prices = baseline.where("product_id IS NOT NULL").select("product_id", "usual_price")
+        new = with_quantile_segments(self.orders.changes(batch), SegmentEdges(*edges))
+        self.labelled.append(batch, attach(new, prices, ["product_id"], "row_no"))
 
     def result(self) -> DataFrame:
         """The labelled orders."""
         return self.labelled.read()
+
+
+def _baselines(warehouse: Warehouse) -> BatchTable:
+    return BatchTable(warehouse.spark, f"{warehouse.root}/baseline", _BASELINE)

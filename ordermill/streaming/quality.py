@@ -35,7 +35,7 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, folder)
         checked = {"row_no": "bigint", "extracted_at": "timestamp_ntz"}
         checked |= dict.fromkeys(DEFECTS, "boolean")
-        self._checked = InsertOnlyTable(spark, f"{folder}/checked_rows", checked, "row_no")
+        self._checked = InsertOnlyTable(spark, f"{folder}/checked_rows", checked, ["row_no"])
         windows = dict.fromkeys(["window_start", "window_end"], "timestamp_ntz")
         windows |= {**dict.fromkeys(_COUNTS, "bigint"), "alert": "boolean"}
         self.windows = BatchTable(spark, f"{folder}/windows", windows)

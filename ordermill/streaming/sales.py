@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schema
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
-from ordermill.incremental.orders import FirstOrders
+from ordermill.incremental.orders import FeedRules, FirstOrders
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.ordering import top_k
 from ordermill.plans import marts, totals
@@ -16,9 +16,9 @@ from ordermill.streaming.job import StreamJob
 class DailySales(StreamJob):
     """Keeps the daily sales table. An order counts on its own date, however late it arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: FeedRules = FeedRules()):
         super().__init__(spark, folder)
-        self.orders = FirstOrders(spark, f"{folder}/orders")
+        self.orders = FirstOrders(spark, f"{folder}/orders", rules)
         self.days = LiveMart(spark, f"{folder}/daily_sales", marts.DAILY_SALES)
 
     def process(self, batch: str, rows: DataFrame) -> None:
@@ -44,10 +44,16 @@ class TopProducts(StreamJob):
         "nb_orders": totals.ORDERS_WITH_ID,
     }
 
-    def __init__(self, spark: SparkSession, folder: str, count: int = marts.TOP_PRODUCT_COUNT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: FeedRules = FeedRules(),
+        count: int = marts.TOP_PRODUCT_COUNT,
+    ):
         super().__init__(spark, folder)
         self._count = count
-        self.orders = FirstOrders(spark, f"{folder}/orders")
+        self.orders = FirstOrders(spark, f"{folder}/orders", rules)
         self.products = LiveProductTotals(spark, f"{folder}/product_totals")
         figures = {name: figure.kind for name, figure in self._FIGURES.items()}
         columns = {**schema.typed(*self._KEYS), "rank": "int", **figures}
