@@ -102,6 +102,8 @@ def _file_lines(rng: random.Random) -> list[dict]:
         "blank first.csv": ["", HEADER, csv_line(2)],
         "only header.csv": [HEADER],
         "only junk.csv": [HEADER, '"'],
+        "_late.csv": [HEADER, csv_line(301), "junk"],
+        ".b.csv": [HEADER, csv_line(1), csv_line(302)],
     }
     ids = iter(rng.sample(range(-(10**6), 10**6), sum(map(len, files.values()))))
     return [

@@ -110,6 +110,11 @@ def in_row_order(rows: DataFrame, *columns: str) -> list:
     return values(rows.orderBy("row_no"), *columns)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, in full."""
+    return rows._jdf.queryExecution().executedPlan().treeString(True, False, 1000, False, False)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -6,7 +6,8 @@ import pytest
 from ordermill import schema
 from ordermill.plans import dashboard
 from ordermill.queries import inputs
-from tests.builders import frame, in_row_order, orders, values
+from ordermill.runtime.scratch import materialize
+from tests.builders import frame, in_row_order, orders, raw, values
 
 
 @pytest.fixture
@@ -78,3 +79,27 @@ def test_the_sample_is_repeatable_and_looks_like_all_orders(spark, larger_sample
             for rows in (sample, everything)
         )
         assert np.abs(drawn - whole).max() < 0.07
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_each_views_sample_is_the_sample_of_its_slice(spark, larger_sample_dir):
+    dated = materialize(inputs.dated(spark, larger_sample_dir))
+    selections = [{}, {"year": [2023], "customer_region": ["Asia", None]}, {"year": [1999]}]
+    selections.append({"quarter": ["Q1"], "product_category": ["Apparel"], "year": [2022]})
+    views = [
+        {"view_id": no, **{dashboard.SLICERS[slicer]: picks for slicer, picks in selection.items()}}
+        for no, selection in enumerate(selections)
+    ]
+    found = dashboard.scatter_sample_per_view(dated, frame(spark, schema.DASHBOARD_VIEW, views))
+    assert sorted(values(found)) == sorted(
+        (no, *point)
+        for no, selection in enumerate(selections)
+        for point in values(dashboard.scatter_sample(dashboard.slice_orders(dated, selection)))
+    )
+
+
+def test_an_order_whose_first_row_is_outside_the_slice_stays_out(spark):
+    asia = {"customer_region": " Asia"}
+    rows = raw(spark, {"price": 1.0}, {"order_id": 1, **asia}, asia, {"customer_region": "Eurasia"})
+    found = dashboard.slice_raw_orders(rows, {"customer_region": ["Asia", "asia"], "year": [2023]})
+    assert values(found, "order_id", "customer_region", "price_segment") == [(3, "Asia", "Medium")]

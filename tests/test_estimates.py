@@ -12,7 +12,7 @@ from ordermill.models.discount_effect import fit_per_category
 from ordermill.models.high_rating import score_later_orders
 from ordermill.models.price_index import like_for_like_index
 from ordermill.models.price_outliers import MAX_PRICES_IN_ROW, clip_outliers
-from ordermill.models.product_clusters import FEATURES, cluster_products
+from ordermill.models.product_clusters import FEATURES, NotConvergedError, cluster_products
 from ordermill.models.revenue_forecast import forecast_month
 from ordermill.queries import estimates, inputs
 from ordermill.runtime.scratch import materialize
@@ -279,3 +279,19 @@ def test_forecast_from_a_single_order(spark, day, baseline):
     found = forecast_month(sold, 2023, 12).orderBy("order_date")
     assert values(found, "actual", "baseline") == [(0, baseline)] * 30 + [(10, baseline)]
     assert all(0 <= forecast <= 730 for forecast in values(found, "forecast"))
+
+
+def test_a_third_year_of_history_informs_the_forecast(spark):
+    def tenth_of_december(promoted_in_2021):
+        days = pd.date_range("2021-01-01", "2023-11-30").strftime("%Y-%m-%d")
+        revenues = dict.fromkeys(days, 10.0) | {"2021-12-10": promoted_in_2021, "0001-12-10": 1.0}
+        sold = orders(spark, *[{"order_date": d, "total_revenue": r} for d, r in revenues.items()] * 9)
+        return values(forecast_month(sold, 2023, 12).where("day(order_date) = 10"), "forecast")[0]
+
+    assert tenth_of_december(10.0) == pytest.approx(90)
+    assert tenth_of_december(100.0) > 200
+
+
+def test_clusters_that_have_not_converged_are_refused(realistic):
+    with pytest.raises(NotConvergedError):
+        cluster_products(realistic, max_steps=1)

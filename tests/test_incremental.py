@@ -7,11 +7,14 @@ import pytest
 from ordermill import cli, schema
 from ordermill.incremental.feed import cut_into_increments
 from ordermill.incremental.marts import LiveMart, LiveProductTotals
-from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders
-from ordermill.jobs import tables
+from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders, ScreenedOrders
+from ordermill.incremental.versions import OrderVersions
+from ordermill.incremental.withdrawals import RevocableOrders
+from ordermill.jobs import deliveries, reports, tables
 from ordermill.plans import features, marts
-from ordermill.queries import sql
+from ordermill.queries import incremental, sql
 from ordermill.sources import datasets
+from ordermill.streaming.orders import OrderCleaner
 from tests.builders import in_row_order, raw, values
 from tests.comparison import assert_same_table, connect
 from tests.failures import run_with_a_stop_after_every_commit
@@ -112,3 +115,86 @@ def test_delivery_commands(spark, warehouse, tmp_path, capsys):
         )
         assert status == 0
         assert shown in capsys.readouterr().out
+
+
+def test_live_tables_start_anew_after_a_refresh(spark, warehouse):
+    delivery = raw(spark, {"order_id": 9, "total_revenue": 3.0})
+    for history, total in (([{}], 13.0), ([{}, {"total_revenue": 5000.0}], 5013.0)):
+        warehouse.write(tables.RAW_ORDERS, raw(spark, *history))
+        trend = deliveries.merge_delivery(warehouse, "monday", delivery)
+        deliveries.apply_corrections(warehouse, "monday", delivery)
+        products = LiveProductTotals(spark, f"{deliveries.live_folder(warehouse)}/product_totals")
+        assert values(trend, "total_revenue") == values(products.read(), "total_revenue") == [total]
+
+
+def test_a_date_in_another_format_gets_the_same_verdict_on_every_path(spark, warehouse, tmp_path):
+    dated, inbox = {"order_date": "17/05/2023"}, ["--input", f"{tmp_path}/inbox"]
+    warehouse.write(tables.RAW_ORDERS, raw(spark, dated))
+    raw(spark, dated, first_row_no=2).write.parquet(f"{tmp_path}/inbox")
+    for command, *more in (
+        ["transform"],
+        ["quarantine"],
+        ["stream", "clean", *inbox],
+        *([command, "monday", *inbox] for command in ("merge", "correct", "versions")),
+    ):
+        assert cli.main([command, warehouse.root, *more, "--date-pattern", "dd/MM/yyyy"], spark) == 0
+
+    live = deliveries.live_folder(warehouse)
+    assert warehouse.read(reports.QUARANTINE).isEmpty()
+    for kept, count in (
+        (warehouse.read(tables.PROCESSED_ORDERS), 1),
+        (OrderCleaner(spark, f"{warehouse.root}/streams/clean").result(), 1),
+        (ScreenedOrders(spark, f"{live}/first_orders").verdicts(), 2),
+        (RevocableOrders(spark, f"{live}/corrected_orders").read(), 2),
+        (OrderVersions(spark, f"{live}/order_versions").read(), 2),
+    ):
+        assert values(kept, "order_date") == [date(2023, 5, 17)] * count
+
+
+def test_a_withdrawal_restores_what_it_replaced_and_outlasts_a_redelivery(spark, warehouse):
+    def on(day, order_id, revenue):
+        return {"extracted_at": datetime(2024, 2, day), "order_id": order_id, "total_revenue": revenue}
+
+    warehouse.write(tables.RAW_ORDERS, raw(spark, {}, {}))
+    feed = raw(spark, on(12, 1, 1.0), on(13, 1, 2.0), on(14, 2, 3.0), on(15, 3, 4.0), on(16, 4, 5.0))
+    deliveries.apply_corrections(warehouse, "feed", feed)
+    withdraw = ["withdraw", warehouse.root, "recall", "2024-02-13", "2024-02-16"]
+    assert run_with_a_stop_after_every_commit(lambda: cli.main(withdraw, spark)) > 0
+    deliveries.apply_corrections(warehouse, "sent again", feed)
+
+    live = deliveries.live_folder(warehouse)
+    orders = RevocableOrders(spark, f"{live}/corrected_orders")
+    assert sorted(values(orders.effects("recall"), "order_id", "total_revenue", "effect")) == [
+        (1, 1.0, "earlier_delivery"),
+        (2, 10.0, "history"),
+        (3, None, "removed"),
+        (4, 5.0, "unchanged"),
+    ]
+    assert in_row_order(orders.withdrawn_rows(), "row_no") == [2, 3, 4]
+    assert values(LiveProductTotals(spark, f"{live}/product_totals").read(), "total_revenue") == [16]
+
+
+def test_a_withdrawal_equals_a_feed_without_its_rows(spark, awkward_dir):
+    period = datetime(2024, 4, 7), datetime(2024, 4, 8, 6)
+    statement = sql.statements()["withdraw_bad_deliveries"]
+    statement = statement.replace("2024-02-13", str(period[0])).replace("2024-02-16", str(period[1]))
+    found = incremental.withdraw_bad_deliveries(spark, awkward_dir, period).toArrow()
+    assert len(found["effect"].unique()) == 4
+    assert_same_table(found, connect(awkward_dir).sql(statement).to_arrow_table())
+
+
+def test_a_held_up_report_takes_its_place_among_the_versions(spark, tmp_path):
+    def report(day, price):
+        return {"order_id": 1, "extracted_at": datetime(2024, 1, day), "price": price}
+
+    versions = OrderVersions(spark, str(tmp_path))
+    versions.load_history(raw(spark, report(1, 10.0)))
+    versions.record("on time", raw(spark, report(2, 10.0), report(4, 10.0)))
+    assert versions.read().count() == 1
+    versions.record("held up", raw(spark, report(3, 99.0), first_row_no=3))
+    assert sorted(values(versions.read(), "version_no", "price", "valid_from", "valid_to")) == [
+        (1, 10.0, datetime(2024, 1, 1), datetime(2024, 1, 3)),
+        (2, 99.0, datetime(2024, 1, 3), datetime(2024, 1, 4)),
+        (3, 10.0, datetime(2024, 1, 4), None),
+    ]
+    assert values(versions.as_of(datetime(2024, 1, 3)), "price") == [99.0]

@@ -75,12 +75,10 @@ def test_key_set_is_set_arithmetic(spark, batch):
     assert Counter(values(keys.absent_from(table))) == Counter(set(batch) - stored)
 
 
-@pytest.mark.usefixtures("as_at_scale")
-def test_a_large_batch_lets_few_other_rows_reach_the_shuffle(spark):
-    table = spark.range(100_000)
-    keys = KeySet(spark.range(0, 100_000, 20), ["id"])
-    assert keys.found_in(table).count() == 5000
-    assert keys._candidates(table).count() < 5000 + 0.01 * 95_000
+def test_a_key_set_knows_its_lowest_key_in_each_range(spark):
+    batch = frame(spark, {"id": "bigint"}, zip([-5, -4, 0, 9, 25, 29, 40, 99, None]))
+    keys = KeySet(batch, ["id"], cuts=[0, 10, 20, 30, 40])
+    assert (keys.lowest, keys.has_null) == ([-5, 0, 25, 40], True)
 
 
 @pytest.mark.usefixtures("at_any_scale")

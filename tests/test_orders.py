@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from ordermill import schema
+from ordermill.functions.dates import parse_moment
 from ordermill.plans import audits, cleaning, exploration, features, marts
 from ordermill.queries import inputs
 from ordermill.sources import datasets
@@ -74,9 +75,24 @@ def test_labels_are_stripped_but_not_otherwise_changed(spark):
 def test_other_date_formats_are_read_only_on_request(spark):
     written = ["2023-01-02", "03/04/2023", "2023-05-06 23:59:00", "31/02/2023", None]
     rows = raw(spark, *({"order_date": text} for text in written))
-    rewritten = cleaning.with_iso_dates(rows, ["dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-dd-MM"])
-    expected = ["2023-01-02", "2023-04-03", "2023-05-06", "31/02/2023", None]
-    assert in_row_order(rewritten, "order_date") == expected
+    patterns = ["dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-dd-MM"]
+    expected = [date(2023, 1, 2), date(2023, 4, 3), date(2023, 5, 6), None, None]
+    assert in_row_order(cleaning.validate(rows, patterns), "order_date") == expected
+    assert in_row_order(cleaning.clean(rows), "order_date") == expected[:1]
+
+
+def test_a_time_of_day_is_read_exactly_and_in_no_time_zone(spark):
+    written = {
+        "2023-09-24 03:00:00": "2023-09-24 03:00:00",
+        "01/01/0001": "0001-01-01 00:00:00",
+        "1582-10-10 00:00:01": "1582-10-10 00:00:01",
+        "9999-12-31 23:59:59": "9999-12-31 23:59:59",
+        **dict.fromkeys(["01/01/0000", "3/4/2023", " 03/04/2023", "03/04/2023\n", "03/04/23"]),
+        **dict.fromkeys(["2023-01-05 24:00:00", "2023-01-05 10:00", "2023-01-05 10:00:00.5"]),
+    }
+    rows = raw(spark, *({"order_date": text} for text in written))
+    moment = parse_moment("order_date", ["dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss"]).cast("string")
+    assert in_row_order(rows.withColumn("moment", moment), "moment") == list(written.values())
 
 
 def test_quarantined_rows_stay_as_they_came(spark):

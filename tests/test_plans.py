@@ -7,10 +7,7 @@ import pytest
 from ordermill import queries
 from ordermill.operators.joins import KeySet
 from ordermill.sources import datasets
-
-
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().treeString(True, False, 1000, False, False)
+from tests.builders import physical_plan
 
 
 def plan_of(spark, data_dir, name):
@@ -83,3 +80,9 @@ def test_a_small_batch_is_checked_without_shuffling_the_table(spark, sample_dir)
     assert "hashpartitioning" not in plan
     assert "GreaterThanOrEqual(row_no,10), LessThanOrEqual(row_no,19)" in plan
     assert "ReadSchema: struct<row_no:bigint>" in plan
+
+
+def test_slicers_reach_the_scan_and_whole_rows_are_never_deduplicated(spark, sample_dir):
+    plan = plan_of(spark, sample_dir, "slice_orders")
+    assert "Window" not in plan
+    assert re.search(r"PushedFilters: .*StringContains", plan)

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -15,6 +16,9 @@ from ordermill.jobs.extract import extract
 from ordermill.jobs.refresh import StepFailedError, inventory, refresh
 from ordermill.jobs.transform import MalformedDatesError, store_processed, transform
 from ordermill.plans import marts, quality, relationships
+from ordermill.sources import quoted_breaks
+from ordermill.sources.order_files import FileLayout, landing
+from ordermill.sources.text_files import read_lines
 from ordermill.sources.warehouse import MissingTableError, Table, Warehouse
 from tests.builders import (
     HEADER,
@@ -22,6 +26,7 @@ from tests.builders import (
     csv_line,
     frame,
     in_row_order,
+    physical_plan,
     raw,
     settings,
     values,
@@ -29,6 +34,7 @@ from tests.builders import (
 )
 
 ALL_TABLES = [table for written in tables.BY_STEP.values() for table in written]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
 
 
 def exported(folder):
@@ -156,6 +162,7 @@ def test_a_malformed_date_on_a_kept_order_leaves_the_table_as_it_was(spark, ware
         transform(harmful, warehouse)
     assert values(warehouse.read(tables.PROCESSED_ORDERS), "row_no") == [1]
     assert transform(harmful, warehouse, drop_bad_dates=True)["rows_kept"] == 2
+    assert values(warehouse.read(tables.BLOCKING_ORDERS)) == values(harmful.where("row_no = 3"))
 
 
 def test_a_half_written_table_is_refused(spark, warehouse):
@@ -182,9 +189,7 @@ def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path
     write_csv(folder / "a.csv", *map(csv_line, range(5)), ending="\r\n")
     (folder / "c.csv.gz").write_bytes(gzip.compress(f"\ufeff{HEADER}\n{csv_line(300)}".encode()))
     (folder / "headless.csv").write_text(csv_line(999))
-    with settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
-    ):
+    with settings(spark, SMALL_SPLITS):
         extract(str(folder), warehouse, datetime(2024, 5, 1))
 
     landed = warehouse.read(tables.RAW_ORDERS)
@@ -206,17 +211,88 @@ def test_columns_can_be_found_by_name(spark, tmp_path, warehouse):
             [order, {**order, "price": "ask"}, {**order, "order_id": 3, "rating": "NA"}]
         )
 
-    command = ["extract", warehouse.root, "--input", f"{tmp_path}/in", "--by-header"]
+    command = ["extract", warehouse.root, "--input", f"{tmp_path}/in", "--by-header", "--multi-line"]
     assert cli.main(command, spark) == 0
     landed = in_row_order(
         warehouse.read(tables.RAW_ORDERS), "order_id", "product_category", "rating"
     )
     assert landed == [(1, order["product_category"], 4.0), (3, order["product_category"], None)]
-    assert values(warehouse.read(tables.REJECTED_LINES), "line_no", "column_name") == [(3, "price")]
+    assert values(warehouse.read(tables.REJECTED_LINES), "line_no", "column_name") == [(4, "price")]
     assert warehouse.read(tables.ODD_HEADERS).isEmpty()
 
     (tmp_path / "in" / "a.csv").write_text("order_id,price\n1,2\n")
-    assert cli.main(command, spark) == 1
+    assert cli.main(command, spark) == 0
+    assert values(warehouse.read(tables.RAW_ORDERS), "price", "rating") == [(2.0, None)]
+    assert values(warehouse.read(tables.ODD_HEADERS)) == ["a.csv"]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_each_file_has_its_own_layout_and_records_span_lines_and_splits(
+    spark, tmp_path, warehouse, ending
+):
+    rng = random.Random(0)
+    pieces = ["a", "b", '"', ",", "\n", "\n", "\r\n", "\r", "\n" * 300]
+    labels = ["x" + "".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(240)]
+    written = [
+        {"order_id": no, "product_category": a, "customer_region": b, "price": no + 0.5}
+        for no, (a, b) in enumerate(zip(labels[::2], labels[1::2], strict=True))
+    ]
+    (tmp_path / "in").mkdir()
+    for no in range(3):
+        with (tmp_path / "in" / f"{no}.csv").open("w", newline="") as file:
+            names = rng.sample(list(schema.ORDER), len(schema.ORDER))
+            writer = csv.DictWriter(file, names, lineterminator=ending, quoting=no)
+            writer.writeheader()
+            writer.writerows(written[no * 40 : no * 40 + 40])
+    with settings(spark, SMALL_SPLITS):
+        layout = FileLayout(by_header=True, multi_line=True)
+        assert extract(f"{tmp_path}/in", warehouse, layout=layout)["rejected_lines"] == 0
+    landed = in_row_order(warehouse.read(tables.RAW_ORDERS), *written[0])
+    assert landed == [tuple(order.values()) for order in written]
+
+
+def test_a_quote_that_never_closes_does_not_swallow_a_long_file(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(quoted_breaks, "MAX_RECORD_LINES", 5)
+    write_csv(tmp_path / "in" / "a.csv", '1,"2023', *map(csv_line, range(9)))
+    counts = extract(f"{tmp_path}/in", warehouse, layout=FileLayout(multi_line=True))
+    assert (counts["raw_orders"], counts["rejected_lines"]) == (9, 1)
+
+
+def test_further_columns_reach_the_processed_table_on_request(spark, tmp_path, warehouse):
+    write_csv(tmp_path / "in" / "a.csv", csv_line(1), f"{csv_line(9)},one too many")
+    (tmp_path / "in" / "b.csv").write_text(f"gift note,{HEADER},Year\n hi,{csv_line(2)},NA\n")
+    command = ["refresh", warehouse.root, "--input", f"{tmp_path}/in", "--keep-extra-columns"]
+    assert cli.main(command, spark) == 0
+
+    processed = warehouse.read_as_stored(tables.PROCESSED_ORDERS)
+    found = in_row_order(processed, "order_id", "year", "gift_note", "extra_Year")
+    assert found == [(1, 2023, None, None), (2, 2023, " hi", None)]
+    notes = [row["gift_note"] for row in exported(warehouse.export_path(tables.PROCESSED_ORDERS))]
+    assert sorted(notes) == ["", " hi"]
+    assert warehouse.read_as_stored(tables.STAGING).columns == list(schema.STAGING)
+    assert values(warehouse.read(tables.REJECTED_LINES), "reason") == ["too_many_fields"]
+    assert values(inventory(warehouse, [tables.PROCESSED_ORDERS]), "csv_rows") == [2]
+
+
+def test_files_land_whatever_their_names_but_markers_do_not(tmp_path, warehouse):
+    folder = tmp_path / "in"
+    names = [".b.csv", "Z.csv", "_a=b.csv", "sub/_deep É[1]%", "_late.csv", "a.csv"]
+    for no, name in enumerate(names):
+        write_csv(folder / name, csv_line(no))
+    for name in ("_SUCCESS", ".upload.csv.tmp", "_temporary/_part.csv"):
+        write_csv(folder / name, csv_line(99))
+    (folder / "_zipped.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(7)}".encode()))
+    extract(str(folder), warehouse)
+    expected = [*((Path(name).name, no) for no, name in enumerate(names)), ("_zipped.csv.gz", 7)]
+    landed = in_row_order(warehouse.read(tables.RAW_ORDERS), "source_file", "order_id")
+    assert landed == sorted(expected)
+
+
+def test_orders_go_from_the_files_to_the_table_without_a_stop(spark, inbox):
+    with landing(read_lines(spark, inbox)) as landed:
+        plan = physical_plan(landed.orders)
+    assert plan.count("FileScan text") == plan.count("regexp_extract_all") == 1
+    assert "partitioning(" not in plan
 
 
 def test_processed_report(refreshed):

@@ -54,9 +54,9 @@ def test_a_batch_takes_effect_once_and_is_there_after_reopening(spark, tmp_path)
     assert sorted(values(table().read())) == [(1, "first"), (2, "second")]
     table().replace("c", table().read().where("id = 2"))
     assert values(table().read()) == [(2, "second")]
-    assert table().batches == ["a", "b", "c"]
+    assert list(table().batches()) == ["c", "b", "a"]
     unused = [Path(path).name.partition("-")[0] for path in table().unused_paths()]
-    assert unused == ["write=0", "write=1", "000000000000.json", "000000000001.json"]
+    assert unused == ["0", "1"]
 
 
 def test_a_second_writer_is_refused_and_leaves_no_rows(spark, tmp_path):
@@ -68,7 +68,7 @@ def test_a_second_writer_is_refused_and_leaves_no_rows(spark, tmp_path):
 
 
 def test_an_insert_only_table_never_forgets_a_key(spark, tmp_path):
-    table = InsertOnlyTable(spark, str(tmp_path), COLUMNS, "id")
+    table = InsertOnlyTable(spark, str(tmp_path), COLUMNS, ["id"])
     table.insert("a", frame(spark, COLUMNS, [(1, "a"), (None, "a")]))
     assert values(table.insert("b", frame(spark, COLUMNS, []))) == []
     for _ in range(2):
@@ -78,17 +78,17 @@ def test_an_insert_only_table_never_forgets_a_key(spark, tmp_path):
 
 
 def test_merging_small_batches_keeps_every_row_and_every_batch(spark, tmp_path):
-    table = InsertOnlyTable(spark, str(tmp_path), {"id": "bigint"}, "id", max_pending=2)
+    table = InsertOnlyTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], max_parts=3)
     for no in range(6):
         assert values(table.insert(str(no), spark.range(no + 1))) == [no]
-    assert len(table.storage.parts) == 4
+    assert len(table.parts) <= 3
     assert sorted(values(table.read())) == list(range(6))
-    assert [values(table.read(batch)) for batch in table.batches] == [[no] for no in range(6)]
+    assert all(values(table.read(batch)) == [int(batch)] for batch in table.batches())
 
 
 @pytest.mark.usefixtures("at_any_scale")
 def test_an_upsert_table_behaves_like_a_dict_through_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["id"], max_pending=2)
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["id"], max_parts=2)
     batches = [
         [(1, "a", 1), (2, "a", 1), (None, "a", 1)],
         [(1, "a", -1), (1, "b", 1), (3, "b", 1)],
@@ -103,9 +103,48 @@ def test_an_upsert_table_behaves_like_a_dict_through_compactions(spark, tmp_path
                 expected[key] = text
             else:
                 del expected[key]
-        assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert table.batches == ["0", "1", "2", "3"]
-    assert len(table.storage.parts) == 2
+        assert sorted(values(table.current()), key=str) == sorted(expected.items(), key=str)
+    assert list(table.batches()) == ["3", "2", "1", "0"]
+    assert len(table.parts) == 2
     assert sorted(values(table.lookup(spark.range(2, 5)))) == [(2, "d")]
-    table.compact()
-    assert table.storage.read().count() == len(expected)
+    assert table.read().where("sign < 0").isEmpty()
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_batch_opens_only_the_files_of_its_key_ranges(spark, tmp_path):
+    table = InsertOnlyTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.insert("history", spark.range(8000).selectExpr("nullif(id, 0) AS id"))
+    assert len(table.read().inputFiles()) == 8
+
+    def probe(*ids):
+        found = table.matching(frame(spark, {"id": "bigint"}, zip(ids)))
+        return len(found.inputFiles()), set(values(found))
+
+    assert probe(1500, 9000, 9001) == (1, {1500})
+    assert probe(None, 7999) == (2, {None, 7999})
+    assert probe(-1, 9000) == (0, set())
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_compaction_leaves_a_large_history_alone_and_keeps_deletions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["id"], max_parts=3)
+    table.apply("history", spark.range(5000).selectExpr("id", "md5(string(id)) text", "1 sign"))
+    history = set(table.read().inputFiles())
+    for no in range(4):
+        table.apply(str(no), frame(spark, {**COLUMNS, "sign": "int"}, [(no * 1000, "old", -1)]))
+    assert len(table.parts) == 3
+    assert history < set(table.read().inputFiles())
+    assert table.current().count() == 4996
+
+
+def test_commits_and_live_parts_stay_small_over_many_batches(spark, tmp_path):
+    most_parts = 0
+    for no in range(30):
+        table = BatchTable(spark, str(tmp_path), {"id": "bigint"}, max_parts=4)
+        table.append(f"batch {no:02d}", spark.range(no, no + 1, numPartitions=1))
+        most_parts = max(most_parts, len(table.parts))
+    sizes = [file.stat().st_size for file in sorted((tmp_path / "commits").glob("*.json"))]
+    assert most_parts == 4
+    assert max(sizes) < 1.1 * max(sizes[:4])
+    assert table.has("batch 00") and not table.has("batch 30")
+    assert sorted(values(table.read())) == list(range(30))

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill import cli, schema
+from ordermill.incremental.orders import OUT_OF_ORDER, FeedRules
 from ordermill.sources.drop_folders import stream_feed
-from ordermill.sources.order_files import stream_lines
 from ordermill.streaming.landing import FeedLander, FileExtractor
 from ordermill.streaming.orders import OrderCleaner, OrderLabeller, publish_baseline
 from ordermill.streaming.quality import QualityMonitor
@@ -51,16 +51,16 @@ def test_each_csv_file_lands_once_whatever_its_name_or_age(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", f"{tmp_path}/streams/extract"
     write_csv(inbox / "orders[1].csv", csv_line(1), csv_line(1), "junk")
     write_csv(inbox / "z.csv", csv_line(2))
-    run_with_a_stop_after_every_commit(
-        lambda: FileExtractor(spark, folder).catch_up(stream_lines(spark, str(inbox)))
-    )
+    write_csv(inbox / ".b.csv", csv_line(4))
+    run_with_a_stop_after_every_commit(lambda: FileExtractor(spark, folder).watch(str(inbox)))
+    write_csv(inbox / "_late.csv", csv_line(5))
     write_csv(inbox / "held up.csv", csv_line(3))
     os.utime(inbox / "held up.csv", (0, 0))
     for _ in range(2):
         assert cli.main(["stream", str(tmp_path), "extract", "--input", str(inbox)], spark) == 0
 
     job = FileExtractor(spark, folder)
-    assert in_row_order(job.raw_orders.read(), "order_id") == [1, 1, 2, 3]
+    assert in_row_order(job.raw_orders.read(), "order_id") == [1, 1, 2, 4, 3, 5]
     assert values(job.rejected_lines.read(), "file_name", "line_no") == [("orders[1].csv", 4)]
     assert ("orders[1].csv", 2, 1, 1, 20.0) in values(job.result())
 
@@ -90,6 +90,13 @@ def test_the_files_of_one_delivery_may_be_written_in_any_order(spark, tmp_path):
     job.catch_up(stream_feed(spark, f"{tmp_path}/inbox"))
     assert values(job.result(), "row_no") == [1]
 
+    file_by_file = stream_feed(spark, f"{tmp_path}/inbox", max_bytes=1)
+    with pytest.raises(Exception, match=f"row 1 {OUT_OF_ORDER}"):
+        OrderCleaner(spark, f"{tmp_path}/cut").catch_up(file_by_file)
+    lenient = OrderCleaner(spark, f"{tmp_path}/cut", FeedRules(arrival_order=True))
+    lenient.catch_up(file_by_file)
+    assert values(lenient.quarantine.read(), "row_no", "reason") == [(1, "duplicate")]
+
 
 def test_each_row_ends_in_the_orders_or_in_the_quarantine(run_on):
     early = raw_rows({}, {"order_date": "pending"}, {"order_id": 1}, {"order_id": None})
@@ -160,3 +167,13 @@ def test_orders_are_labelled_against_the_published_baseline(
     job = run_on(OrderLabeller, rows[:1], rows, baseline=warehouse)
     actual = in_row_order(job.result(), "price_segment", "is_top_revenue", "usual_price")
     assert actual == labels
+
+
+def test_a_running_labeller_goes_over_to_a_new_baseline(spark, warehouse, tmp_path):
+    publish_baseline(orders(spark, {"price": 1.0}), warehouse)
+    job = OrderLabeller(spark, f"{tmp_path}/job", warehouse)
+    job.process("before", raw(spark, {}))
+    publish_baseline(orders(spark, {"price": 50.0}), warehouse)
+    job.process("after", raw(spark, {}, first_row_no=2))
+    labels = in_row_order(job.result(), "price_segment", "usual_price")
+    assert labels == [("Very High", 1.0), ("Very Low", 50.0)]
