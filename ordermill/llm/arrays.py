@@ -17,7 +17,7 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of numbers from 0 to 2^31 in ascending order, and how often each occurs."""
+    """The distinct pairs of numbers from 0 to 2^31, ascending, and how often each occurs."""
     packed = np.sort(left.astype(np.int64) << 32 | right)
     heads = np.flatnonzero(run_heads(packed))
     distinct = packed[heads]

@@ -1,4 +1,4 @@
-"""Learned 64-bit codes of vectors, and the multi-index that one task builds over a shard of them."""
+"""Learned 64-bit codes of vectors, and the multi-index that a task builds over a shard."""
 
 from dataclasses import dataclass
 
@@ -71,7 +71,7 @@ class MultiIndex:
         self._tables = [_Table(codes, low, high - low) for low, high in zip(cuts, cuts[1:])]
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The ascending positions of the codes that differ from this one in at most so many bits."""
+        """The ascending positions of the codes that are at most so many bits from this one."""
         reach, wider = divmod(radius, len(self._tables))
         probed = np.zeros(len(self._codes), bool)
         for number, table in enumerate(self._tables):

@@ -74,7 +74,8 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     shares = np.arange(1, bins) * len(values) / bins
     below = np.unique(np.searchsorted(np.cumsum(counts), shares))
     below = below[below < len(distinct) - 1]
-    return np.append((distinct[below] + distinct[below + 1]) / 2, np.full(bins - len(below), np.inf))
+    midpoints = (distinct[below] + distinct[below + 1]) / 2
+    return np.append(midpoints, np.full(bins - len(below), np.inf))
 
 
 def _best_splits(

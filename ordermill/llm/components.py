@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the sets of each ``a`` and ``b``. ``roots`` gives the lowest member of each one's set."""
+    """Join the sets of each ``a`` and ``b``. ``roots`` names each set by its lowest member."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

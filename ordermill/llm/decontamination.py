@@ -103,7 +103,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
 
 
 def _windows(items: list[Row], window_words: int) -> SimpleNamespace:
-    """The phrases to look for: ``starts`` and ``lengths`` in the items' words, and their ``items``."""
+    """The phrases to look for, by their ``starts`` and ``lengths`` in the items' words."""
     words = Words(pa.array([item.text for item in items], pa.large_binary()), AT_PUNCTUATION)
     starts, lengths, owners = words.windows(window_words)
     codes, vocabulary = words.encoded()
@@ -167,7 +167,8 @@ def _search_shard(texts: pa.Array, windows: SimpleNamespace) -> dict[str, pa.Arr
         return offsets - np.searchsorted(continuations, offsets)
 
     def per_text(values: pa.Array, value_owners: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.searchsorted(value_owners, range(len(texts) + 1)), values)
+        bounds = np.searchsorted(value_owners, range(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, values)
 
     def span_lists(first: np.ndarray, last: np.ndarray, origins: np.ndarray) -> pa.Array:
         edges = [(edge - origins[owners]).astype(np.int32) for edge in (first, last)]

@@ -1,4 +1,4 @@
-"""An FM-index of one shard's words (Ferragina and Manzini, 2000), searched many phrases at a time."""
+"""An FM-index (Ferragina and Manzini, 2000) of one shard's words, for many phrases at a time."""
 
 import numpy as np
 
@@ -73,7 +73,8 @@ class FmIndex:
         walking, steps = np.arange(len(rows)), 0
         while len(rows):
             arrived = self._is_sampled.at(rows)
-            positions[walking[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            sampled = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[walking[arrived]] = sampled + steps
             walking, rows, steps = walking[~arrived], rows[~arrived], steps + 1
             for level in self._levels:
                 rows = level.descend(rows, level.at(rows))

@@ -56,7 +56,8 @@ def nearest_neighbours(
 
     encoder = radius = None
     if vector_count:
-        _, sample = _matrix(bounded_sample(vectors, "vec_id", settings.sample_rows).toArrow(), width)
+        drawn = bounded_sample(vectors, "vec_id", settings.sample_rows)
+        _, sample = _matrix(drawn.toArrow(), width)
         encoder = Encoder.fit(sample, max_norm)
         radius = _radius_for_recall(encoder, sample, k, settings.recall)
 
@@ -126,8 +127,8 @@ def _search(
     """The best ``k`` of one shard for each query. The radius widens where it holds too few."""
     found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.empty(0)]}
     if len(ids) and len(query_ids):
-        index = MultiIndex(encoder.encode(vectors))
-        for own, query, code in zip(query_ids, queries, encoder.encode_queries(queries), strict=True):
+        index, codes = MultiIndex(encoder.encode(vectors)), encoder.encode_queries(queries)
+        for own, query, code in zip(query_ids, queries, codes, strict=True):
             for reach in range(radius, BITS + 1):
                 candidates = index.within(code, reach)
                 candidates = candidates[ids[candidates] != own]

@@ -152,8 +152,11 @@ def _mentions(text: Column, policy: Policy) -> Column:
     def in_context(mention: Column, context: Column) -> Column:
         return mention.withField("offset", context_start(mention)).withField("context", context)
 
+    def blank(mention: Column) -> Column:
+        return F.repeat(F.lit(" "), mention["end"] - mention["start"])
+
     def with_contexts(found: Column) -> Column:
-        blanked = spans.rewritten(text, found, lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
+        blanked = spans.rewritten(text, found, blank)
         ends = F.transform(found, lambda mention: mention["end"] + policy.reach + 1)
         contexts = spans.excerpts(blanked, F.transform(found, context_start), ends)
         return F.when(F.size(found) > 0, F.zip_with(found, contexts, in_context))
@@ -185,7 +188,7 @@ def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy)
 
 
 def _neighbours(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each ``form``, as it is and broader, of each term wholly within a mention's reach."""
+    """A row for each ``form``, plain and broader, of each term within a mention's reach."""
     words = mentions.withColumn("word", F.explode(spans.matches(F.col("context"), _TERM)))
     start, end = (F.col("offset") + F.col(f"word.{edge}") for edge in ("start", "end"))
     term = F.lower("word.value")

@@ -60,7 +60,8 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     distinct_lines = total(count_pairs(lines.owners(), lines.encoded()[0])[0])
     closed = np.isin(lines.data[lines.ends - 1], list(b'.?"'))
 
-    return {f"{name}_share": ratio(n, sizes) for name, n in zip(classes, by_class.T, strict=True)} | {
+    shares = {f"{name}_share": ratio(by_class[:, no], sizes) for no, name in enumerate(classes)}
+    return shares | {
         "words": words.counts,
         "mean_word_length": ratio(total(owners, lengths), words.counts),
         "short_word_share": ratio(total(owners, lengths <= _SHORT_WORD), words.counts),

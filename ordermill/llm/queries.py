@@ -114,8 +114,8 @@ def _fold(folds: int) -> Column:
 
 
 def _score_report(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _span_report(found: DataFrame, column: str, base_kinds: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.rows import annotate, named, stored
+from ordermill.llm.rows import annotate, stored
 from ordermill.llm.warc import canonical_url, header_value
 from ordermill.operators.ordering import with_running_totals
 
@@ -100,8 +100,8 @@ def _outcome() -> Column:
             F.col(record),
         ]
 
-    pairs = zip(validators("", "refers_to"), validators("original.", "original.record_id"), strict=True)
-    all_agree = F.least(*(ours == theirs for ours, theirs in pairs))
+    claimed, actual = validators("", "refers_to"), validators("original.", "original.record_id")
+    all_agree = F.least(*(ours == theirs for ours, theirs in zip(claimed, actual, strict=True)))
     return (
         F.when(F.col("original").isNull(), "no_original")
         .when(all_agree.isNull(), "unverified")

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import attach, fits_broadcast, size_in_bytes
 from ordermill.runtime.scratch import new_folder
 
-#: Nested values take up to about this many times the length of their JSON text in memory.
-_BYTES_PER_JSON_CHARACTER = 2
-
 _HASH_RANGE = 2**62
 
 
@@ -60,7 +57,7 @@ def annotate(
     given = {f"_given_{place}": name for place, name in enumerate(rows.columns)}
     spread = F.lit(0) if spread_by is None else F.xxhash64(spread_by)
     keyed = rows.select("*", *on.values(), spread).toDF(*given, *on, "_spread")
-    size = _size(results) if size is None else size
+    size = size_in_bytes(results) if size is None else size
 
     if spread_by is not None or fits_broadcast(rows.sparkSession, size):
         joined = attach(keyed, results, list(on), "_spread", size)
@@ -92,12 +89,3 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
     return texts.groupBy(F.xxhash64("text").alias("text_hash")).agg(
         F.first("text").alias("text"), F.avg("label").alias("label")
     )
-
-
-def _size(rows: DataFrame) -> int:
-    def flat(name: str, kind: str) -> Column:
-        if kind.startswith(("array", "map", "struct")):
-            return F.repeat(F.to_json(name), _BYTES_PER_JSON_CHARACTER)
-        return F.col(name).cast("string") if kind == "binary" else F.col(name)
-
-    return size_in_bytes(rows.select([flat(name, kind).alias(name) for name, kind in rows.dtypes]))

@@ -95,7 +95,7 @@ class BlobLedger:
         self._spark, self._path, self._rules = spark, path, list(dict.fromkeys(rules))
 
     def entries(self) -> DataFrame:
-        """One row per scan of a ``blob``: the ``rule_versions`` applied, and what they ``found``."""
+        """A row per scan of a ``blob``: the ``rule_versions`` applied, and what they ``found``."""
         if not exists(self._spark, self._path):
             nothing = F.lit(None).cast(f"array<struct<{_ENTRY}>>")
             return self._spark.range(0).select(F.inline(nothing))

@@ -144,7 +144,8 @@ def _ballots(texts: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) ->
 
     text_hash = F.xxhash64("text").alias("text_hash")
     cast = texts.select(text_hash, per_text(vote, "long", F.col("text")).alias("votes")).distinct()
-    return stored(cast.join(F.broadcast(labelled.select("text_hash", "label")), "text_hash", "left"))
+    known = F.broadcast(labelled.select("text_hash", "label"))
+    return stored(cast.join(known, "text_hash", "left"))
 
 
 def _fit_to_ballots(ballots: DataFrame, voters: Sequence[Voter]) -> LabelModel:

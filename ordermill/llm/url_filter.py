@@ -89,7 +89,7 @@ def gram_log_ratios(grams: DataFrame, order: int) -> DataFrame:
     """
     length = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("length")
     suffixes = grams.select("*", length).withColumn("suffix", F.right("gram", "length"))
-    counted = suffixes.groupBy("suffix").agg(*(F.sum(name).alias(name) for name in VERDICTS))
+    counted = _counts_by(suffixes, "suffix")
     context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
 
     def level(verdict: str) -> Column:
@@ -108,6 +108,10 @@ def gram_log_ratios(grams: DataFrame, order: int) -> DataFrame:
     return suffixes.drop(*VERDICTS).join(levels, "suffix").groupBy("gram").agg(ratio)
 
 
+def _counts_by(rows: DataFrame, key: Column | str) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in VERDICTS))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -138,19 +142,21 @@ def _is_held_out() -> Column:
 def _with_log_ratios(urls: DataFrame, order: int) -> DataFrame:
     """Add to each spelling the mean ``log_ratio`` of its symbols, its end included."""
     padded = F.concat(F.lit(_START * order), "spelling", F.lit(_END))
-    gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))"), 1)).alias("gram")
+    overlapping = F.lit(f"(?=(.{{{order + 1}}}))")
+    gram = F.explode(F.regexp_extract_all(padded, overlapping)).alias("gram")
     # A digest stands for the spelling, which would otherwise be copied once per symbol.
     keyed = urls.withColumn("digest", F.unhex(F.md5("spelling")))
 
     weights = {name: F.when(_is_held_out(), 0).otherwise(F.col(name)) for name in VERDICTS}
     training = urls.select("spelling", *named(weights)).select(gram, *VERDICTS)
-    grams = stored(training.groupBy("gram").agg(*(F.sum(name).alias(name) for name in VERDICTS)))
+    grams = stored(_counts_by(training, "gram"))
     model = stored(gram_log_ratios(grams, order))
 
-    symbols = annotate(keyed.select("digest", gram), model, {"gram": F.col("gram")}, F.col("digest"))
+    symbols = keyed.select("digest", gram)
+    rated = annotate(symbols, model, {"gram": F.col("gram")}, F.col("digest"))
     # Whole billionths add up alike in any order.
     mean = F.sum(F.rint(F.col("log_ratio") * 1e9).cast("long")) / 1e9 / F.count("*")
-    return keyed.join(symbols.groupBy("digest").agg(mean.alias("log_ratio")), "digest").drop("digest")
+    return keyed.join(rated.groupBy("digest").agg(mean.alias("log_ratio")), "digest").drop("digest")
 
 
 def _calibrated(scored: DataFrame) -> Column:
@@ -159,7 +165,7 @@ def _calibrated(scored: DataFrame) -> Column:
     Log ratios are bounded, so rounding them leaves a bounded number of bins to collect.
     """
     held_out_bin = F.when(_is_held_out(), F.round("log_ratio", 2)).alias("ratio")
-    bins = scored.groupBy(held_out_bin).agg(*(F.sum(name).alias(name) for name in VERDICTS)).collect()
+    bins = _counts_by(scored, held_out_bin).collect()
     if not all(any(row[verdict] for row in bins) for verdict in VERDICTS):
         return F.lit(0.0)
     slope, shift = _platt_scaling(sorted(row for row in bins if row.ratio is not None))
@@ -175,8 +181,11 @@ def _platt_scaling(bins: list[Row]) -> tuple[float, float]:
             predicted = 0.5 + 0.5 * math.tanh((slope * ratio + shift) / 2)
             error = (allowed + blocked) * predicted - blocked
             weight = (allowed + blocked) * predicted * (1 - predicted)
-            by_slope, by_shift = by_slope + error * ratio, by_shift + error
-            squares, mixed, plain = squares + weight * ratio**2, mixed + weight * ratio, plain + weight
+            by_slope += error * ratio
+            by_shift += error
+            squares += weight * ratio**2
+            mixed += weight * ratio
+            plain += weight
         determinant = squares * plain - mixed**2
         slope_step = (plain * by_slope - mixed * by_shift) / determinant
         shift_step = (squares * by_shift - mixed * by_slope) / determinant

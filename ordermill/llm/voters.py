@@ -53,7 +53,7 @@ STANDARD_VOTERS = (
     _lexicon("disgust", _DISGUST),
     _lexicon("profanity", "fuck* shit* bitch* asshole* bastard*"),
     _lexicon("piled_abuse", f"{_NAME_CALLING} {_BELITTLING} {_DISGUST}", min_terms=2),
-    Voter("direct_insult", pattern=r"(?i)\byou(.re| are)? (such )?(an? )?(idiot|moron|loser|stupid)"),
+    Voter("insult", pattern=r"(?i)\byou(.re| are)? (such )?(an? )?(idiot|moron|loser|stupid)"),
     Voter("threat", pattern=r"(?i)\b(kill|hurt|beat|destroy) (you|yourself)\b"),
     Voter("dismissal", pattern=r"(?i)\b(shut up|go to hell|get lost|drop dead)\b"),
     Voter("masked_profanity", pattern=r"(?i)\b(f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),

@@ -8,6 +8,7 @@ from ordermill.llm.rows import named
 _BLANK_LINE = "\r\n\r\n"
 _VERSION_PREFIX = "WARC/1."
 
+_HEADER_LINE = r"\r\n([^\s:]++:[^\r\n]*)"
 _URL = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*))?([^?#]*)(?:\?([^#]*))?"
 
 #: Query parameters that track a visitor and do not select content.
@@ -60,7 +61,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
     def header(line: Column) -> Column:
         parts = F.split(line, ":", 2)
-        return F.struct(F.lower(parts[0]).alias("name"), F.btrim(parts[1], F.lit(" \t")).alias("value"))
+        name, value = F.lower(parts[0]), F.btrim(parts[1], F.lit(" \t"))
+        return F.struct(name.alias("name"), value.alias("value"))
 
     block_end = F.try_add(block_start, field("Content-Length").try_cast("int"))
     is_whole = F.coalesce(F.length("record") >= block_end, F.lit(False))
@@ -74,7 +76,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
         "payload_digest": field("WARC-Payload-Digest"),
         "complete": is_whole & field("WARC-Truncated").isNull(),
         "status": F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
-        "headers": F.transform(F.regexp_extract_all("http", F.lit(r"\r\n([^\s:]++:[^\r\n]*)")), header),
+        "headers": F.transform(F.regexp_extract_all("http", F.lit(_HEADER_LINE)), header),
         "payload": F.substring("record", payload_start + 1, block_end - payload_start),
     }
     return heads.select(named(fields))
@@ -97,4 +99,5 @@ def canonical_url(url: Column) -> Column:
     )
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     joined = F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
-    return F.concat(origin, F.regexp_replace(path, "^$", "/"), F.regexp_replace(joined, r"^\?$", ""))
+    rooted = F.regexp_replace(path, "^$", "/")
+    return F.concat(origin, rooted, F.regexp_replace(joined, r"^\?$", ""))

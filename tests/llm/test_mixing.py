@@ -65,7 +65,8 @@ def test_each_source_comes_within_one_document_of_its_target(spark, rows):
     given = sourced(spark, rows)
     plan = plan_mix(given, in_rotation([5, 2, 1]))
     planned = plan.collect()
-    assert_sound([(r.source, r.size * r.rows, r.copies, r.source_size, r.target) for r in planned], rows)
+    chosen = [(r.source, r.size * r.rows, r.copies, r.source_size, r.target) for r in planned]
+    assert_sound(chosen, rows)
 
     expected = [
         (row.doc_id, row.size, copy + 1)

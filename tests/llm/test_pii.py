@@ -62,7 +62,7 @@ def revealing_terms(texts, policy):
         ]
 
     near = list(map(neighbours, texts))
-    with_term = Counter(term for text in texts for term in set(re.findall(r"[^\W_]+", text.lower())))
+    with_term = Counter(t for text in texts for t in set(re.findall(r"[^\W_]+", text.lower())))
     with_entity = Counter(e for text in texts for e in {entity for entity, *_ in sightings(text)})
     together = Counter(pair for found in near for pair in {(e, term) for e, term, _ in found})
 

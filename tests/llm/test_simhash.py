@@ -55,11 +55,13 @@ def rows():
         words[rng.randrange(len(words))] = "Edited"
         texts.append(" ".join(words))
     texts += [prose(rng, 30)] * 40 + [prose(rng, count) for count in (1, 3, 4, 5, 200_000)]
-    return [*enumerate([*texts, texts[0].upper().replace("Ö", "ö").replace(" ", "\n\t")]), *ODD_ROWS]
+    texts.append(texts[0].upper().replace("Ö", "ö").replace(" ", "\n\t"))
+    return [*enumerate(texts), *ODD_ROWS]
 
 
 def test_every_word_lies_near_one_or_six_codewords():
-    ball = [sum(1 << b for b in bits) for n in range(4) for bits in itertools.combinations(range(23), n)]
+    flips = (bits for count in range(4) for bits in itertools.combinations(range(23), count))
+    ball = [sum(1 << bit for bit in bits) for bits in flips]
     nearby = golay.nearby_codewords(np.array(ball))
     assert not nearby[:, 0].any()
     assert (nearby >= 0).sum(axis=1).tolist() == [6 if w.bit_count() == 3 else 1 for w in ball]
@@ -73,7 +75,7 @@ def test_fingerprints_within_the_distance_share_a_key(distance, segments):
     flips = rng.permuted(np.tile(np.arange(64) < distance, (len(one), 1)), axis=1)
     other = one ^ np.packbits(flips, axis=1).view(np.int64).ravel()
     plans = golay.key_plans(distance, segments)
-    keyed = [set(zip(*map(list, golay.fuzzy_keys(side, plans)), strict=True)) for side in (one, other)]
+    keyed = [set(zip(*golay.fuzzy_keys(side, plans), strict=True)) for side in (one, other)]
     assert len({owner for _, owner in keyed[0] & keyed[1]}) == len(one)
 
 
@@ -102,13 +104,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 @pytest.mark.usefixtures("as_at_scale")
 def test_components_are_those_of_all_pairs(spark, rows):
     found = values(near_duplicates(documents(spark, rows)), "doc_id", "fingerprint", "component_id")
-    assert Counter((i, value % 2**64, first) for i, value, first in found) == Counter(brute_force(rows))
+    unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in found]
+    assert Counter(unsigned) == Counter(brute_force(rows))
 
 
 def test_one_row_of_each_component_stays(spark, rows):
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
-    expected = {row for row, (i, _, first) in zip(rows, brute_force(rows), strict=True) if i == first}
+    components = zip(rows, brute_force(rows), strict=True)
+    expected = {row for row, (doc_id, _, first) in components if doc_id == first}
     assert kept.columns == given.columns
     assert Counter(values(kept, "doc_id", "text")) == Counter(expected)
 

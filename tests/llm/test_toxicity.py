@@ -31,7 +31,8 @@ def test_voters_see_through_case_punctuation_and_endings():
         [voter.name for voter, vote in zip(STANDARD_VOTERS, row, strict=True) if vote]
         for row in Terms(texts).votes(STANDARD_VOTERS)
     ]
-    assert fired == [["name_calling", "belittling", "piled_abuse"], ["dismissal"], ["courtesy"], [], []]
+    assert fired[0] == ["name_calling", "belittling", "piled_abuse"]
+    assert fired[1:] == [["dismissal"], ["courtesy"], [], []]
 
 
 def test_a_stem_recurs_only_if_it_is_frequent_for_the_length_of_its_text():
@@ -98,6 +99,6 @@ def test_an_empty_table_teaches_that_nothing_is_toxic(spark):
 
 def test_held_out_accuracy_on_the_sample_table(spark, largest_sample_dir):
     scored = queries.toxicity_scores(spark, largest_sample_dir)
-    assert all(held == (zlib.crc32(b"%d" % i) % 4 == 2) for i, held in values(scored, "doc_id", "held_out"))
+    assert all(r.held_out == (zlib.crc32(b"%d" % r.doc_id) % 4 == 2) for r in scored.collect())
     caught, spared = accuracy(scored, dict(table(largest_sample_dir, "labels", "doc_id", "toxic")))
     assert caught >= 0.9 and spared >= 0.99

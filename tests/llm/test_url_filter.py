@@ -54,7 +54,7 @@ def log_ratios(urls, verdicts, order=4):
 def test_the_longest_rule_wins_and_odd_urls_are_judged(spark):
     cases = {
         "https://A.Example.COM/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "x://net/fr/://b/": ("net", "/fr/://b/", "net/fr/", "block"),
@@ -83,8 +83,9 @@ def test_unruled_urls_go_the_way_of_those_spelled_like_them(spark):
     known = urls(good, "a.example", 200) + urls(bad, "b.example", 200)
     unknown = urls(good, "c.example", 20) + urls(bad, "c.example", 20)
     rules = [Rule("allow", "a.example", "/"), Rule("block", "b.example", "/")]
-    judged = judge_urls(pages(spark, known + unknown), rules).where("rule IS NULL").orderBy("page_id")
-    verdicts, probabilities = zip(*values(judged, "verdict", "block_probability"), strict=True)
+    judged = judge_urls(pages(spark, known + unknown), rules)
+    unruled = judged.where("rule IS NULL").orderBy("page_id")
+    verdicts, probabilities = zip(*values(unruled, "verdict", "block_probability"), strict=True)
     assert verdicts == ("allow",) * 20 + ("block",) * 20
     assert max(probabilities[:20]) < 0.1 and min(probabilities[20:]) > 0.9
 
