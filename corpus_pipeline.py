@@ -2,14 +2,19 @@
 
 Each stage takes all that the one before it kept, and its result is written as Parquet before the
 next begins. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import datasets, decontamination, mixing, pii, simhash, toxicity
 from ordermill.llm.queries import SCORE_THRESHOLD, SOURCE_WEIGHTS
 from ordermill.llm.rows import stored
+from ordermill.runtime.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("output", help="write the mix to this new Parquet folder")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
