@@ -109,7 +109,8 @@ def _explore(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
-    _show(reports.prepare_dashboard(warehouse, datasets.saved_views(warehouse.spark, options.views)))
+    views = datasets.saved_views(warehouse.spark, options.views)
+    _show(reports.prepare_dashboard(warehouse, views))
 
 
 def _baseline(warehouse: Warehouse, _: Namespace) -> None:
@@ -119,7 +120,8 @@ def _baseline(warehouse: Warehouse, _: Namespace) -> None:
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     job_type = STREAM_JOBS[options.job]
     offered = {"baseline": warehouse, "rules": _feed_rules(options)}
-    wanted = {name: offered[name] for name in offered.keys() & inspect.signature(job_type).parameters}
+    needed = inspect.signature(job_type).parameters
+    wanted = {name: value for name, value in offered.items() if name in needed}
     job = job_type(warehouse.spark, f"{warehouse.root}/streams/{options.job}", **wanted)
     job.watch(options.input, options.every)
     _show({options.job: job.result()})

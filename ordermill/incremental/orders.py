@@ -83,7 +83,8 @@ class FirstOrders:
         return self._table.read(increment).where("is_valid").selectExpr(*self.COLUMNS, "1 AS sign")
 
     def _unclaimed(self, arrived: DataFrame) -> DataFrame:
-        claims = self._table.matching(arrived).selectExpr("struct(order_id, origin, row_no) AS claim")
+        claim = F.struct("order_id", "origin", "row_no").alias("claim")
+        claims = self._table.matching(arrived).select(claim)
         is_new = F.when(F.isnull("claim"), True)
         if not self._rules.arrival_order:
             is_late = F.expr("origin = claim.origin AND row_no < claim.row_no")
@@ -93,12 +94,12 @@ class FirstOrders:
 
 
 class ScreenedOrders(FirstOrders):
-    """First orders with a ``quarantine``, which takes every other row, whole and with the reason."""
+    """First orders with a ``quarantine``, which takes every other row, whole, with the reason."""
 
     def __init__(self, spark: SparkSession, path: str, rules: FeedRules = FeedRules()):
         super().__init__(spark, path, rules)
-        columns = {"origin": "string", **schema.SET_ASIDE}
-        self.quarantine = InsertOnlyTable(spark, f"{path}/quarantine", columns, ["row_no", "origin"])
+        columns, keys = {"origin": "string", **schema.SET_ASIDE}, ["row_no", "origin"]
+        self.quarantine = InsertOnlyTable(spark, f"{path}/quarantine", columns, keys)
 
     def merge(self, increment: str, raw: DataFrame, origin: str = FEED) -> None:
         super().merge(increment, raw, origin)

@@ -143,8 +143,8 @@ def unusual_days(orders: DataFrame, max_gap_days: int = 366) -> DataFrame:
     """
     sold = orders.groupBy("order_date").agg(F.count("*").alias("orders"))
     pause = "datediff(order_date, lag(order_date) OVER (ORDER BY order_date))"
-    periods = sold.selectExpr("*", f"if({pause} <= {max_gap_days}, {pause}, NULL) AS pause")
-    periods = periods.selectExpr("*", "count_if(pause IS NULL) OVER (ORDER BY order_date) AS period")
+    paused = sold.selectExpr("*", f"if({pause} <= {max_gap_days}, {pause}, NULL) AS pause")
+    periods = paused.selectExpr("*", "count_if(pause IS NULL) OVER (ORDER BY order_date) AS period")
     days = periods.selectExpr(
         "*", "orders * 10 >= median(orders) OVER (PARTITION BY period) AS is_working"
     ).withColumn("back", F.expr("explode(sequence(0, nvl(pause, 1) - 1))"))

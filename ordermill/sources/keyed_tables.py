@@ -1,4 +1,4 @@
-"""Stored tables with a key, in which a batch of changes costs only the key ranges that it touches."""
+"""Stored tables with a key, in which a batch costs only the key ranges that it touches."""
 
 import json
 from bisect import bisect_left, bisect_right
@@ -49,7 +49,7 @@ class KeyedTable(BatchTable):
         keys, touched, _ = self._probe(wanted, self.parts)
         return keys.found_in(touched)
 
-    def _probe(self, wanted: DataFrame, parts: Sequence[str]) -> tuple[KeySet, DataFrame, DataFrame]:
+    def _probe(self, wanted: DataFrame, parts: list[str]) -> tuple[KeySet, DataFrame, DataFrame]:
         """The wanted keys, the rows of the files that may hold one, and the parts' other rows."""
         files = [
             _File(f"{folder}/{name}", *extent)
@@ -112,7 +112,8 @@ class UpsertTable(KeyedTable):
         keys: Sequence[str],
         max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path, {**columns, "sign": "int", "change_no": "int"}, keys, max_parts)
+        stored = {**columns, "sign": "int", "change_no": "int"}
+        super().__init__(spark, path, stored, keys, max_parts)
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Store rows with a ``sign``, at most one of each sign per key, unless done before."""

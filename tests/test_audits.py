@@ -49,10 +49,11 @@ def test_the_effects_bridge_one_years_revenue_to_the_next(spark):
 
 def test_launched_and_discontinued_categories_are_part_of_the_bridge(spark):
     sales = [("Tea", 2022, 10.0), ("Tea", 2023, 10.0), ("Old", 2022, 70.0), ("New", 2023, 900.0)]
-    sold = orders(
-        spark,
-        *({"product_category": c, "order_date": f"{y}-06-01", "total_revenue": r} for c, y, r in sales),
-    )
+    rows = [
+        {"product_category": category, "order_date": f"{year}-06-01", "total_revenue": revenue}
+        for category, year, revenue in sales
+    ]
+    sold = orders(spark, *rows)
     assert sorted(values(products.revenue_bridge(sold))) == [
         ("New", 2023, 0, 0, 0, 0, 900, 0, 900),
         ("Old", 2023, 70, 0, 0, 0, 0, -70, 0),
@@ -60,14 +61,15 @@ def test_launched_and_discontinued_categories_are_part_of_the_bridge(spark):
     ]
 
 
-@pytest.mark.parametrize(("months", "left", "kind"), [([7], 0, "gap"), ([7, 8], 0, "gap"), ([7], 2, "dip")])
-def test_every_day_of_a_long_outage_is_flagged_and_stray_dates_open_no_gap(spark, months, left, kind):
+@pytest.mark.parametrize(("months", "left"), [([7], 0), ([7, 8], 0), ([7], 2)])
+def test_every_day_of_a_long_outage_is_flagged_and_stray_dates_open_no_gap(spark, months, left):
     year = [date(2023, 1, 1) + timedelta(days) for days in range(365)]
     strays = {date(1970, 1, 1): 500, date(2022, 9, 1): 1, date(2032, 1, 1): 1}
     counts = {day: left if day.month in months else 200 for day in year} | strays
     sold = frame(spark, {"day": "string", "n": "int"}, [(str(d), n) for d, n in counts.items()])
-    found = audits.unusual_days(sold.selectExpr("explode(array_repeat(date(day), n)) AS order_date"))
+    dated = sold.selectExpr("explode(array_repeat(date(day), n)) AS order_date")
+    found = audits.unusual_days(dated)
     assert sorted(values(found, "order_date", "kind")) == [
         (date(1970, 1, 1), "spike"),
-        *((day, kind) for day in year if day.month in months),
+        *((day, "dip" if left else "gap") for day in year if day.month in months),
     ]

@@ -285,7 +285,8 @@ def test_a_third_year_of_history_informs_the_forecast(spark):
     def tenth_of_december(promoted_in_2021):
         days = pd.date_range("2021-01-01", "2023-11-30").strftime("%Y-%m-%d")
         revenues = dict.fromkeys(days, 10.0) | {"2021-12-10": promoted_in_2021, "0001-12-10": 1.0}
-        sold = orders(spark, *[{"order_date": d, "total_revenue": r} for d, r in revenues.items()] * 9)
+        daily = [{"order_date": day, "total_revenue": r} for day, r in revenues.items()]
+        sold = orders(spark, *daily * 9)
         return values(forecast_month(sold, 2023, 12).where("day(order_date) = 10"), "forecast")[0]
 
     assert tenth_of_december(10.0) == pytest.approx(90)

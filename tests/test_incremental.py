@@ -137,7 +137,7 @@ def test_a_date_in_another_format_gets_the_same_verdict_on_every_path(spark, war
         ["stream", "clean", *inbox],
         *([command, "monday", *inbox] for command in ("merge", "correct", "versions")),
     ):
-        assert cli.main([command, warehouse.root, *more, "--date-pattern", "dd/MM/yyyy"], spark) == 0
+        assert cli.main([command, warehouse.root, *more, "--date-pattern=dd/MM/yyyy"], spark) == 0
 
     live = deliveries.live_folder(warehouse)
     assert warehouse.read(reports.QUARANTINE).isEmpty()
@@ -153,10 +153,11 @@ def test_a_date_in_another_format_gets_the_same_verdict_on_every_path(spark, war
 
 def test_a_withdrawal_restores_what_it_replaced_and_outlasts_a_redelivery(spark, warehouse):
     def on(day, order_id, revenue):
-        return {"extracted_at": datetime(2024, 2, day), "order_id": order_id, "total_revenue": revenue}
+        sent = datetime(2024, 2, day)
+        return {"extracted_at": sent, "order_id": order_id, "total_revenue": float(revenue)}
 
     warehouse.write(tables.RAW_ORDERS, raw(spark, {}, {}))
-    feed = raw(spark, on(12, 1, 1.0), on(13, 1, 2.0), on(14, 2, 3.0), on(15, 3, 4.0), on(16, 4, 5.0))
+    feed = raw(spark, on(12, 1, 1), on(13, 1, 2), on(14, 2, 3), on(15, 3, 4), on(16, 4, 5))
     deliveries.apply_corrections(warehouse, "feed", feed)
     withdraw = ["withdraw", warehouse.root, "recall", "2024-02-13", "2024-02-16"]
     assert run_with_a_stop_after_every_commit(lambda: cli.main(withdraw, spark)) > 0
@@ -171,13 +172,15 @@ def test_a_withdrawal_restores_what_it_replaced_and_outlasts_a_redelivery(spark,
         (4, 5.0, "unchanged"),
     ]
     assert in_row_order(orders.withdrawn_rows(), "row_no") == [2, 3, 4]
-    assert values(LiveProductTotals(spark, f"{live}/product_totals").read(), "total_revenue") == [16]
+    products = LiveProductTotals(spark, f"{live}/product_totals")
+    assert values(products.read(), "total_revenue") == [16]
 
 
 def test_a_withdrawal_equals_a_feed_without_its_rows(spark, awkward_dir):
     period = datetime(2024, 4, 7), datetime(2024, 4, 8, 6)
     statement = sql.statements()["withdraw_bad_deliveries"]
-    statement = statement.replace("2024-02-13", str(period[0])).replace("2024-02-16", str(period[1]))
+    for usual, other in zip(incremental.BAD_PERIOD, period, strict=True):
+        statement = statement.replace(str(usual.date()), str(other))
     found = incremental.withdraw_bad_deliveries(spark, awkward_dir, period).toArrow()
     assert len(found["effect"].unique()) == 4
     assert_same_table(found, connect(awkward_dir).sql(statement).to_arrow_table())

@@ -211,7 +211,7 @@ def test_columns_can_be_found_by_name(spark, tmp_path, warehouse):
             [order, {**order, "price": "ask"}, {**order, "order_id": 3, "rating": "NA"}]
         )
 
-    command = ["extract", warehouse.root, "--input", f"{tmp_path}/in", "--by-header", "--multi-line"]
+    command = ["extract", warehouse.root, f"--input={tmp_path}/in", "--by-header", "--multi-line"]
     assert cli.main(command, spark) == 0
     landed = in_row_order(
         warehouse.read(tables.RAW_ORDERS), "order_id", "product_category", "rating"

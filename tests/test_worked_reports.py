@@ -217,8 +217,8 @@ def test_result_is_as_worked_out(spark, data_dir, name):
 
 
 def test_weeks_stay_whole_at_new_year_and_bulk_orders_keep_a_row(spark):
-    days = ["2021-12-27", "2022-01-01", "2024-12-30"]
-    sold = orders(spark, *({"order_date": d, "quantity_sold": 100 + no} for no, d in enumerate(days)))
+    units = {"2021-12-27": 100, "2022-01-01": 101, "2024-12-30": 102}
+    sold = orders(spark, *({"order_date": day, "quantity_sold": n} for day, n in units.items()))
     weeks = values(marts.weekly_trend(sold), "iso_year", "week", "nb_orders")
     assert weeks == [(2021, 52, 2), (2025, 1, 1)]
     bands = values(marts.volume_segments(sold), "volume_segment", "total_units")
@@ -229,7 +229,8 @@ def test_weeks_stay_whole_at_new_year_and_bulk_orders_keep_a_row(spark):
 def test_an_absurd_amount_gives_the_true_figure_or_a_clear_error(spark, absurd):
     revenues = [10.0, 20.0, absurd]
     sold = orders(spark, *({"total_revenue": r} for r in revenues), {"product_category": "B"})
-    assert values(exploration.describe(sold, ["total_revenue"]), "mean") == [pytest.approx(absurd / 4)]
+    [mean] = values(exploration.describe(sold, ["total_revenue"]), "mean")
+    assert mean == pytest.approx(absurd / 4)
     for report in (
         marts.CATEGORY.build,
         exploration.category_region_matrix,
