@@ -19,16 +19,19 @@ class Sample:
     width: int
 
 
-def cover_positives(sample: Sample, weights: np.ndarray, min_gain: float) -> list[int]:
-    """Few features that between them occur in many positive rows and few negative ones.
+def cover_positives(
+    sample: Sample, seen: np.ndarray, allowed: np.ndarray, min_gain: float
+) -> list[int]:
+    """A few ``allowed`` features that occur in many positive ``seen`` rows and few negative ones.
 
-    Each step takes the feature that newly covers the most positive weight, less three times the
-    negative weight of its rows. Once a group of near copies is covered, the other features that
-    they happen to share gain nothing.
+    Each step takes the feature that newly covers the most positive rows, less three times its
+    negative rows. Once a group of near copies is covered, the other features that they happen to
+    share gain nothing.
     """
-    rows, features = sample.rows, sample.features
-    penalty = 3 * np.bincount(features, (weights * (1 - sample.labels))[rows], sample.width)
-    positive = weights * sample.labels
+    usable = seen[sample.rows] & allowed[sample.features]
+    rows, features = sample.rows[usable], sample.features[usable]
+    penalty = 3 * np.bincount(features, 1 - sample.labels[rows], sample.width)
+    positive = sample.labels.copy()
     chosen = []
     while len(rows):
         gains = np.bincount(features, positive[rows], sample.width) - penalty

@@ -28,8 +28,8 @@ MAX_VOTERS = 22
 #: A term needs more than two toxic texts behind it. Posterior labels count as fractions of one.
 _MIN_SUPPORT = 2.5
 
-#: Each mined lexicon sees this share of the labelled texts.
-_MINING_SHARE = 0.8
+#: Each mined lexicon sees this share of the labelled texts, and of the words.
+_MINING_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -127,13 +127,18 @@ def _valid_text() -> Column:
 def _mine_voters(labelled: DataFrame, settings: ToxicitySettings) -> list[Voter]:
     """Lexicons that each cover the toxic texts of another random part of the labelled ones.
 
-    A term that only happens to fit gets into few of them, and is outvoted.
+    A term that only happens to fit gets into few of them, and is outvoted. Each lexicon must also
+    do without some words, so that those which mostly appear beside a commoner one are found too.
     """
     terms = _typical_terms(labelled, settings.max_terms)
     sample = _collect(labelled, terms, [])
-    draws = np.random.default_rng(settings.seed).random((settings.mined_voters, len(sample.labels)))
-    covers = [cover_positives(sample, 1.0 * seen, _MIN_SUPPORT) for seen in draws < _MINING_SHARE]
-    return [Voter(f"mined_{n}", tuple(terms[t] for t in cover)) for n, cover in enumerate(covers)]
+    _, families = np.unique([term[:4] for term in terms], return_inverse=True)
+    rng, voters = np.random.default_rng(settings.seed), []
+    for number in range(settings.mined_voters):
+        seen, allowed = (rng.random(n) < _MINING_SHARE for n in (len(sample.labels), len(terms)))
+        cover = cover_positives(sample, seen, allowed[families], _MIN_SUPPORT)
+        voters.append(Voter(f"mined_{number}", tuple(terms[place] for place in cover)))
+    return voters
 
 
 def _ballots(texts: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> DataFrame:
