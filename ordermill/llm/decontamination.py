@@ -40,7 +40,8 @@ def find_overlaps(
     There is one row per ``doc_id`` and ``text_hash``, so repeated rows are reported once. It has
     ``n_words``; ``n_hit``, the words inside any occurrence of a window; their merged
     ``removal_spans`` in code points; and the distinct ``item_ids`` as sorted strings. A null text
-    has no words. An item with a null id hits words but is not listed.
+    has no words. An item with a null id hits words but is not listed. Other columns are ignored.
+    No documents give no rows, and an empty benchmark hits nothing.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each of which takes one pass over
     the documents. A document longer than ``shard_bytes`` is a shard by itself. Neither size affects

@@ -58,7 +58,8 @@ def plan_mix(
     Each row has ``doc_id``, ``text_hash``, ``source``, ``size`` in words, ``source_size``,
     ``target`` and ``copies``. Rows that repeat id, text and source are planned as one: ``rows``
     counts them, and each is taken ``copies`` times. Ties in size are lined up by a hash, so the
-    plan depends on the seed but not on the partitioning.
+    plan depends on the seed but not on the partitioning. A null text has the size 0, and a long
+    one is never cut. Other columns are ignored, and no rows give no rows.
     """
     key = _key()
     measured = documents.select(*named(key), word_count(F.col("text")).alias("size"))
@@ -81,7 +82,10 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as often as the plan takes it, with ``copy`` counting from 1."""
+    """Each document as often as the plan takes it, with ``copy`` counting from 1.
+
+    That replaces any column of its name; all others pass through.
+    """
     key = _key()
     taken = stored(plan.where("copies > 0").select(*key, F.col("copies").alias("copy")))
     counted = annotate(documents, taken, key)

@@ -45,7 +45,7 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite
     component. Of rows with one id, the one with the lowest vector counts. A short vector ends in
-    zeros.
+    zeros. Further columns are ignored, and if either table is empty, so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))

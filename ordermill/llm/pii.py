@@ -109,7 +109,9 @@ def with_personal_data(
 
     Spans are ordered by start and then as the detectors are; spans of different kinds may overlap.
     Revealing terms have the kind ``term``. A document that mentions no entity has no spans, and
-    neither has a null or empty text. Repeated rows all count and all get the same spans.
+    neither has a null or empty text. Repeated rows all count and all get the same spans. Texts of
+    any length are searched whole. Other columns pass through, but for one of the new column's name,
+    and no rows give no rows.
     """
     key = document_key()
     mentions = documents.select(*named(key), F.inline(_mentions(whole_text(), policy)))

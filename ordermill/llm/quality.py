@@ -103,7 +103,11 @@ def fit_quality(
 
 
 def with_quality(documents: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``score``, the probability that a text is good. A null text scores as the empty one."""
+    """Add ``score``, the probability that a text is good, in place of any column of that name.
+
+    Every row stays, with its other columns. The score depends on the whole text alone, so repeated
+    texts score alike and a null text as the empty one. No rows give no rows.
+    """
     score = per_text(lambda texts: forest.predict(_feature_rows(texts)), "double", F.col("text"))
     return documents.withColumn("score", score)
 

@@ -43,6 +43,8 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
 
     The first two get the original's ``payload``, and its ``headers`` with the ``updatable`` ones
     replaced by the capture's. The others have nulls there. Repeated records count once.
+    Payloads of any length come whole. Unreadable records and further columns are ignored, and no
+    records give no rows.
 
     However many captures one URL has, no task gets all of them. Only heads go through the
     as-of join, and payloads are joined in at the end.

@@ -105,7 +105,8 @@ class BlobLedger:
         """Bring the ledger up to date, and return the findings of every row of ``versions``.
 
         The result has the ``place`` columns, the text's address as ``blob``, and ``findings``:
-        spans with a ``kind``, ordered by start and then as the rules are.
+        spans with a ``kind``, ordered by start and then as the rules are. Texts of any length are
+        scanned whole, other columns are ignored, and no rows give no rows.
         """
         key = {"blob": F.unhex(F.sha2(whole_text(), 256)), "place_hash": F.xxhash64(*place)}
         addresses = stored(versions.select(F.struct(*place).alias("place"), *named(key)))

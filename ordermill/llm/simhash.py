@@ -47,7 +47,9 @@ def near_duplicates(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked. The component id is the
     smallest id that can be reached over links, a row's own included, or null if all those are null.
-    Texts without words are linked like any others, and so form one component.
+    Texts without words are linked like any others, and so form one component. Texts of any length
+    count whole, a repeated row is reported each time, other columns are ignored, and no rows give
+    no rows.
     """
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = stored(documents.select(*named(document_key()), hashed))
@@ -71,7 +73,10 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each component. Rows equal in id and text stay once."""
+    """The document with the smallest id of each component, with all its columns as they were.
+
+    Rows that are equal in id and text stay once.
+    """
     key = document_key()
     found = near_duplicates(documents, shingle_words, max_distance)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))

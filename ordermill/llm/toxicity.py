@@ -111,12 +111,16 @@ def fit_toxicity(
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic. A null text scores as the empty one."""
+    """Add ``score``, the probability that a text is toxic, in place of any column of that name.
+
+    Every row stays, with its other columns. The score depends on the whole text alone, so repeated
+    texts score alike and a null text as the empty one. No rows give no rows.
+    """
     return documents.withColumn("score", per_text(model.score, "double", _valid_text()))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The documents that score below the threshold."""
+    """The documents that score below the threshold, with all their columns as they were."""
     return documents.where(per_text(model.score, "double", _valid_text()) < threshold)
 
 

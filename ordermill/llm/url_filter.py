@@ -62,7 +62,8 @@ def judge_urls(
     there is nothing to learn from and the probability is 0.
 
     A URL that is null or has no ``://`` has an empty host and path, and is judged like any other.
-    Repeated URLs all count in training, and get one verdict.
+    Repeated URLs all count in training, and get one verdict. URLs of any length count whole. Other
+    columns pass through, but for those of the added names, and no rows give no rows.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
