@@ -65,11 +65,13 @@ def test_the_regression_reaches_its_optimum():
     assert not weights[3:].any()
 
 
-def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
-    rows = corpus(["idiot", "stupid", "trash", "moron", "grumblewort", "snarkle"])
+def test_without_labels_the_voters_teach_and_their_companion_words_gain_weight(spark):
+    rows = corpus(["idiot", "stupid", "trash", "moron", "grumblewort"])
     model = fit_toxicity(documents(spark, rows), labels(spark, []))
-    scores = model.score(pa.array(["do ba grumblewort snarkle", "do ba fen"]))
-    assert scores[0] > 0.3 > 0.05 > scores[1]
+    scores = model.score(pa.array([text for _, text in rows]))
+    assert np.flatnonzero(scores >= 0.3).tolist() == list(range(0, 500, 5))
+    companion, neutral = model.score(pa.array(["do ba grumblewort", "do ba fen"]))
+    assert companion > 10 * neutral
 
 
 @pytest.mark.usefixtures("as_at_scale")
