@@ -106,7 +106,9 @@ class ScreenedOrders(FirstOrders):
         if self.quarantine.has(increment):
             return
         # A first row that is delivered again is no duplicate, so earlier increments count too.
-        claims = self._table.matching(raw.select("order_id").distinct())
+        claims = self._table.read()
+        if self._table.commits > 1:
+            claims = self._table.matching(raw.select("order_id").distinct())
         first = claims.where(F.col("origin") == origin).selectExpr("row_no", "true AS is_first")
         marked = cleaning.without_copies(raw).join(first, "row_no", "left")
         unused = cleaning.set_aside(

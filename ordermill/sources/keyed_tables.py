@@ -47,10 +47,10 @@ class KeyedTable(BatchTable):
         It is read twice, so it should be stored. Only files whose range it touches are opened.
         """
         keys, touched, _ = self._probe(wanted, self.parts)
-        return keys.found_in(touched)
+        return keys.found_in(self._scan(touched))
 
-    def _probe(self, wanted: DataFrame, parts: list[str]) -> tuple[KeySet, DataFrame, DataFrame]:
-        """The wanted keys, the rows of the files that may hold one, and the parts' other rows."""
+    def _probe(self, wanted: DataFrame, parts: list[str]) -> tuple[KeySet, list[str], list[str]]:
+        """The wanted keys, the files that may hold one of them, and the parts' other files."""
         files = [
             _File(f"{folder}/{name}", *extent)
             for folder in map(self._folder, parts)
@@ -65,7 +65,7 @@ class KeyedTable(BatchTable):
                 bisect_left(keys.lowest, file.low) < bisect_right(keys.lowest, file.high)
             )
             (touched if in_range or (file.has_null and keys.has_null) else others).append(file.path)
-        return keys, self._scan(touched), self._scan(others)
+        return keys, touched, others
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(folder)
@@ -91,7 +91,7 @@ class InsertOnlyTable(KeyedTable):
         elif not self.has(batch):
             with staged(rows.selectExpr(*self.columns)) as arrived:
                 keys, touched, _ = self._probe(arrived, self.parts)
-                self.append(batch, keys.absent_from(touched))
+                self.append(batch, keys.absent_from(self._scan(touched)))
         return self.read(batch)
 
 
@@ -134,7 +134,8 @@ class UpsertTable(KeyedTable):
             return self._present(self.read())
         changed = materialize(self._latest(self._scan(list(map(self._folder, later)))))
         keys, touched, untouched = self._probe(changed, base)
-        return self._present(untouched.union(keys.removed_from(touched)).union(changed))
+        unchanged = self._scan(untouched).union(keys.removed_from(self._scan(touched)))
+        return self._present(unchanged.union(changed))
 
     def _condensed(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         latest = self._latest(rows)
