@@ -19,19 +19,23 @@ from ordermill.llm.rows import bounded_sample, stored
 #: So many vectors of the sample serve as trial queries when the radius is chosen.
 _TRIAL_QUERIES = 256
 
+#: A shard of this many vectors is not worth cutting further to keep more tasks busy.
+_SMALL_SHARD = 8192
+
+_VALUE_BYTES = 8
+
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The share of true neighbours to aim for, and the sizes that bound memory.
 
     Codes and radius are fitted on at most ``sample_rows`` vectors. A task holds about
-    ``shard_rows`` vectors and ``block_rows`` queries.
+    ``max_bytes`` of vectors at most, and as much of queries and their results.
     """
 
     recall: float = 0.97
     sample_rows: int = 8192
-    shard_rows: int = 16384
-    block_rows: int = 2048
+    max_bytes: int = 2**26
 
 
 def nearest_neighbours(
@@ -64,8 +68,11 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(encoder, radius, k, *_matrix(shard, width), *_matrix(block, width))
 
-    shards = max(math.ceil(vector_count / settings.shard_rows), 1)
-    blocks = max(math.ceil(query_count / settings.block_rows), 1)
+    # Each block takes a copy of all vectors, so idle tasks are given more shards instead.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = vector_count * width * _VALUE_BYTES // settings.max_bytes + 1
+    shards = max(needed, min(math.ceil(vector_count / _SMALL_SHARD), tasks))
+    blocks = query_count * (width + 3 * k) * _VALUE_BYTES // settings.max_bytes + 1
     indexed = vectors.select("*", _one_of(shards).alias("shard"), _each_of(blocks).alias("block"))
     asking = queries.select("*", _each_of(shards).alias("shard"), _one_of(blocks).alias("block"))
     found = (

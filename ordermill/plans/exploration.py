@@ -155,7 +155,10 @@ def insights(orders: DataFrame) -> DataFrame:
     """One row of key findings: totals, means, and the leading category, region and payment."""
     figures = [totals.MEAN_REVENUE, totals.MEAN_RATING, totals.MEAN_DISCOUNT, totals.PCT_DISCOUNTED]
     dimensions = [*schema.LABELS, "product_id"]
-    cells = totals.by(orders, dimensions, figures)
+    # Labels and products together would leave nearly a group per order, so they are reduced apart.
+    cells = orders.groupingSets([schema.LABELS, ["product_id"]], *dimensions).agg(
+        *totals.aggregates_for(figures)
+    )
     groups = cells.groupingSets([[name] for name in dimensions], *dimensions).agg(
         *totals.sums_for(figures)
     )

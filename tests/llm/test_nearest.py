@@ -70,7 +70,7 @@ def test_recall_across_shards_with_uneven_lengths_and_a_hot_vector(spark):
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     every = vectors(spark, rows)
-    small = SearchSettings(sample_rows=300, shard_rows=250, block_rows=25)
+    small = SearchSettings(sample_rows=300, max_bytes=20_000)
     found = nearest_neighbours(every, every.where("vec_id < 60"), 10, small)
     assert recall(found, rows, range(60), 10) >= 0.93
 
