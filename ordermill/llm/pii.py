@@ -90,15 +90,13 @@ class Policy:
     """What to protect, and how strictly.
 
     A term co-occurs with an entity in each document where it lies within ``reach`` characters of
-    it. It is hidden there if it discloses more than ``max_disclosure`` and the two meet in at least
-    ``min_documents``: a reader needs another document to learn the connection from.
+    it. It is hidden there if it discloses more than ``max_disclosure``, even if they meet only once.
     ``generalise`` gives the broader form of a lower-case term, or null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     reach: int = 100
-    min_documents: int = 2
     generalise: Callable[[Column], Column] = truncated
 
 
@@ -169,9 +167,9 @@ def _mentions(text: Column, policy: Policy) -> Column:
 
 def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The span and ``replacement`` of each term that discloses too much of an entity near it."""
-    entities = _count_documents(mentions, ["entity"], "entity_documents", policy)
-    recurring = annotate(mentions, stored(entities), {"entity": F.col("entity")}, F.col("doc_id"))
-    neighbours = stored(_neighbours(recurring.where("entity_documents IS NOT NULL"), policy))
+    entities = _count_documents(mentions, ["entity"], "entity_documents")
+    counted = annotate(mentions, stored(entities), {"entity": F.col("entity")}, F.col("doc_id"))
+    neighbours = stored(_neighbours(counted, policy))
 
     pair = {name: F.col(name) for name in ("entity", "form")}
     disclosing = stored(_disclosing(documents, neighbours, policy))
@@ -218,7 +216,7 @@ def _disclosing(documents: DataFrame, neighbours: DataFrame, policy: Policy) ->
         .agg(F.count("*").alias("form_documents"))
     )
     pair = ["entity", "entity_documents", "form"]
-    pairs = stored(_count_documents(neighbours, pair, "together", policy))
+    pairs = stored(_count_documents(neighbours, pair, "together"))
     needed = stored(frequencies.join(pairs.select("form").distinct(), "form"))
 
     information = F.log(documents.count() / F.col("entity_documents"))
@@ -231,8 +229,7 @@ def _disclosing(documents: DataFrame, neighbours: DataFrame, policy: Policy) ->
     )
 
 
-def _count_documents(sightings: DataFrame, of: list[str], name: str, policy: Policy) -> DataFrame:
-    """In how many documents each thing was sighted, for those sighted in enough of them."""
+def _count_documents(sightings: DataFrame, of: list[str], name: str) -> DataFrame:
+    """In how many documents each thing was sighted."""
     per_document = sightings.select(*of, *document_key(), "rows").distinct()
-    counted = per_document.groupBy(*of).agg(F.sum("rows").alias(name))
-    return counted.where(F.col(name) >= policy.min_documents)
+    return per_document.groupBy(*of).agg(F.sum("rows").alias(name))

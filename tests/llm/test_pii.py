@@ -69,8 +69,7 @@ def revealing_terms(texts, policy):
     def reveals(entity, term):
         information = math.log(len(texts) / with_entity[entity])
         mutual = information + math.log(together[entity, term] / with_term[term])
-        enough = together[entity, term] >= policy.min_documents
-        return enough and mutual > policy.max_disclosure * information
+        return mutual > policy.max_disclosure * information
 
     return [{span for entity, term, span in found if reveals(entity, term)} for found in near]
 
@@ -93,10 +92,13 @@ def test_long_runs_and_many_mentions_are_processed_whole(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000]
     rows = [*enumerate(f"{run}, x@y.zz" for run in runs), (3, "x@y" + ".z" * 50_000)]
     rows.append((4, "; ".join(f"10.0.{no // 250}.{no % 250}" for no in range(5000))))
-    assert sorted(values(sanitise(documents(spark, rows)), "doc_id", "text")) == [
+    # The runs also occur without an address, so they reveal none.
+    harmless = list(enumerate(runs, 5))
+    assert sorted(values(sanitise(documents(spark, rows + harmless)), "doc_id", "text")) == [
         *enumerate(f"{run}, [EMAIL]" for run in runs),
         (3, "[EMAIL]"),
         (4, "; ".join(["[IP]"] * 5000)),
+        *harmless,
     ]
 
 
@@ -115,8 +117,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, taxonomy, rewritten):
     given = documents(spark, [*private, once, *common, *ODD_ROWS])
     result = sanitise(given, policy)
     assert result.columns == given.columns
+    hidden_once = (3, "[REDACTED] [REDACTED] at [EMAIL]")
     assert Counter(values(result, "doc_id", "text")) == Counter(
-        [(1, rewritten), (2, rewritten), (3, "Zebulon is at [EMAIL]"), *common, *ODD_ROWS]
+        [(1, rewritten), (2, rewritten), hidden_once, *common, *ODD_ROWS]
     )
 
 
