@@ -1,8 +1,8 @@
-"""Masking personal data, and the words around it that would give it away again.
+"""Masking personal data, and the words that would give it away again.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking one
 achieves little if the rare name beside it occurs only there. So the corpus is asked how much each
-neighbouring term tells about the entity, after Sánchez and Batet's C-sanitisation (2016):
+term of an entity's documents tells about it, after Sánchez and Batet's C-sanitisation (2016):
 
     disclosure(entity, term) = PMI(entity, term) / IC(entity)
 
@@ -89,14 +89,14 @@ def from_taxonomy(broader: Mapping[str, str]) -> Callable[[Column], Column]:
 class Policy:
     """What to protect, and how strictly.
 
-    A term co-occurs with an entity in each document where it lies within ``reach`` characters of
-    it. It is hidden there if it discloses more than ``max_disclosure``, even if they meet only once.
+    A term co-occurs with an entity in each document that holds both, however far apart. If it
+    discloses more than ``max_disclosure``, even from a single meeting, it is hidden throughout
+    every document that mentions the entity.
     ``generalise`` gives the broader form of a lower-case term, or null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
-    reach: int = 100
     generalise: Callable[[Column], Column] = truncated
 
 
@@ -112,15 +112,18 @@ def with_personal_data(
     and no rows give no rows.
     """
     key = document_key()
-    mentions = documents.select(*named(key), F.inline(_mentions(whole_text(), policy)))
-    mentions = stored(mentions.groupBy(mentions.columns).agg(F.count("*").alias("rows")))
+    # Unlike a filter, exploding does not search each text a second time.
+    if_any = F.filter(F.array(_mentions(whole_text(), policy)), lambda found: F.size(found) > 0)
+    private = documents.select(*named(key), "text", F.explode(if_any).alias("mentions"))
+    private = stored(private.withColumn("document", F.xxhash64(*key)))
 
+    mentions = private.select(*key, F.inline("mentions"))
     masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    revealing = _revealing_terms(documents, mentions, policy).withColumns(
+    revealing = _revealing_terms(documents, private, policy).withColumns(
         {"rank": F.lit(len(policy.detectors)), "kind": F.lit("term")}
     )
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
-    ordered = F.transform(F.sort_array(F.collect_list("span")), lambda s: s.dropFields("rank"))
+    ordered = F.transform(F.sort_array(F.collect_set("span")), lambda s: s.dropFields("rank"))
     found = masked.select(*key, span).union(revealing.select(*key, span))
     per_document = stored(found.groupBy(*key).agg(ordered.alias(column)))
     return annotate(documents, per_document, key).withColumn(column, F.coalesce(column, F.array()))
@@ -134,7 +137,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _mentions(text: Column, policy: Policy) -> Column:
-    """A text's entities, each with the ``context`` around it, in which all entities are blank."""
+    """The spans of a text's entities."""
 
     def detected(rank: int, detector: Detector) -> Column:
         def mention(match: Column) -> Column:
@@ -145,91 +148,106 @@ def _mentions(text: Column, policy: Policy) -> Column:
         found = spans.matches(text, detector.pattern)
         return F.transform(F.filter(found, lambda m: detector.is_valid(m["value"])), mention)
 
-    # One more character on each side shows whether a word runs on beyond the reach.
-    def context_start(mention: Column) -> Column:
-        return F.greatest(mention["start"] - policy.reach - 1, F.lit(0))
+    return F.concat(*(detected(*ranked) for ranked in enumerate(policy.detectors)))
 
-    def in_context(mention: Column, context: Column) -> Column:
-        return mention.withField("offset", context_start(mention)).withField("context", context)
+
+def _readable_text() -> Column:
+    """The ``text`` with its ``mentions`` blank, as the parts of an entity are no terms."""
 
     def blank(mention: Column) -> Column:
         return F.repeat(F.lit(" "), mention["end"] - mention["start"])
 
-    def with_contexts(found: Column) -> Column:
-        blanked = spans.rewritten(text, found, blank)
-        ends = F.transform(found, lambda mention: mention["end"] + policy.reach + 1)
-        contexts = spans.excerpts(blanked, F.transform(found, context_start), ends)
-        return F.when(F.size(found) > 0, F.zip_with(found, contexts, in_context))
+    return spans.rewritten(F.col("text"), F.col("mentions"), blank)
+
+
+def _forms(text: Column, policy: Policy) -> Column:
+    """A row for each distinct ``form``, plain and broader, of a text's terms."""
+
+    def with_broader(terms: Column) -> Column:
+        broader = F.transform(terms, lambda term: policy.generalise(term))
+        return F.array_union(terms, F.array_compact(broader))
+
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
+    return F.explode(spans.let(F.transform(words, F.lower), with_broader)).alias("form")
 
-    found = F.concat(*(detected(*ranked) for ranked in enumerate(policy.detectors)))
-    return spans.let(found, with_contexts)
 
+def _revealing_terms(documents: DataFrame, private: DataFrame, policy: Policy) -> DataFrame:
+    """The span and ``replacement`` of each term that discloses an entity of its document."""
+    unsafe = stored(_unsafe_forms(documents, private, policy))
 
-def _revealing_terms(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The span and ``replacement`` of each term that discloses too much of an entity near it."""
-    entities = _count_documents(mentions, ["entity"], "entity_documents")
-    counted = annotate(mentions, stored(entities), {"entity": F.col("entity")}, F.col("doc_id"))
-    neighbours = stored(_neighbours(counted, policy))
+    def unsafe_as(name: str) -> DataFrame:
+        return unsafe.withColumnRenamed("form", name)
 
-    pair = {name: F.col(name) for name in ("entity", "form")}
-    disclosing = stored(_disclosing(documents, neighbours, policy))
-    found = annotate(neighbours, disclosing, pair, F.col("doc_id")).where("discloses")
+    words = spans.let(_readable_text(), lambda text: spans.matches(text, _TERM))
+    terms = private.select(*document_key(), "document", F.inline(words))
+    terms = terms.withColumn("term", F.lower("value"))
+    hidden = terms.join(unsafe_as("term"), ["document", "term"])
 
-    # A term near several entities is generalised only if that is safe for all of them.
-    safe = F.when(F.every(F.col("form") == F.col("term")), F.col("broader"))
+    # A term is generalised only if that is safe for all the entities of its document.
+    removed = unsafe_as("broader").withColumn("removed", F.lit(REMOVED))
     return (
-        found.groupBy(*document_key(), "start", "end", "broader")
-        .agg(
-            F.coalesce(safe, F.lit(REMOVED)).alias("replacement"),
-            F.some(F.col("form") == F.col("term")).alias("term_discloses"),
-        )
-        .where("term_discloses")
+        hidden.withColumn("broader", policy.generalise(F.col("term")))
+        .join(removed, ["document", "broader"], "left")
+        .withColumn("replacement", F.coalesce("removed", "broader", F.lit(REMOVED)))
     )
 
 
-def _neighbours(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each ``form``, plain and broader, of each term within a mention's reach."""
-    words = mentions.withColumn("word", F.explode(spans.matches(F.col("context"), _TERM)))
-    start, end = (F.col("offset") + F.col(f"word.{edge}") for edge in ("start", "end"))
-    term = F.lower("word.value")
-    near = (start >= F.col("start") - policy.reach) & (end <= F.col("end") + policy.reach)
-    terms = words.where(near).select(
-        *document_key(),
-        "rows",
-        "entity",
-        "entity_documents",
-        *named({"start": start, "end": end, "term": term, "broader": policy.generalise(term)}),
+def _unsafe_forms(documents: DataFrame, private: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``document`` with each ``form`` in it that breaks the policy for one of its entities."""
+    information = F.log(documents.count() / F.col("entity_documents"))
+
+    def discloses(together: Column) -> Column:
+        mutual_information = information + F.log(together / F.col("form_documents"))
+        return mutual_information > policy.max_disclosure * information
+
+    # Two things meet at most as often as the rarer occurs. If that is harmless, none need counting.
+    sightings = stored(
+        _counted_forms(documents, private, policy)
+        .join(_counted_entities(private), "document")
+        .where(discloses(F.least("entity_documents", "form_documents")))
+    )
+    pair = {name: F.col(name) for name in ("cohort", "form")}
+    disclosing = stored(
+        sightings.groupBy(*pair, "entity_documents", "form_documents")
+        .count()
+        .where(discloses(F.col("count")))
+        .select(*pair, F.lit(True).alias("discloses"))
     )
-    return terms.withColumn("form", F.explode(F.array_compact(F.array("term", "broader"))))
+    found = annotate(sightings, disclosing, pair, F.col("document"))
+    return found.where("discloses").select("document", "form").distinct()
 
 
-def _disclosing(documents: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``form`` that break the policy."""
+def _counted_forms(documents: DataFrame, private: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``form`` of each private row, with the number of all documents where it is readable."""
+    readable = stored(private.select("document", _forms(_readable_text(), policy)))
 
-    def with_broader(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term)))
+    def tally(forms: DataFrame, weight: int, needed: bool = False) -> DataFrame:
+        return forms.select("form", *named({"weight": F.lit(weight), "needed": F.lit(needed)}))
 
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    frequencies = (
-        documents.select(F.explode(spans.let(terms, with_broader)).alias("form"))
+    # Private texts are taken out and put back blanked, which saves detecting entities twice.
+    written = _forms(F.col("text"), policy)
+    frequencies = stored(
+        tally(documents.select(written), 1)
+        .union(tally(private.select(written), -1))
+        .union(tally(readable, 1, needed=True))
         .groupBy("form")
-        .agg(F.count("*").alias("form_documents"))
+        .agg(F.sum("weight").alias("form_documents"), F.some("needed").alias("needed"))
+        .where("needed")
+        .drop("needed")
     )
-    pair = ["entity", "entity_documents", "form"]
-    pairs = stored(_count_documents(neighbours, pair, "together"))
-    needed = stored(frequencies.join(pairs.select("form").distinct(), "form"))
+    return annotate(readable, frequencies, {"form": F.col("form")}, F.col("document"))
 
-    information = F.log(documents.count() / F.col("entity_documents"))
-    entity_given_form = F.col("together") / F.greatest("form_documents", "together")
-    mutual_information = information + F.log(entity_given_form)
-    return (
-        annotate(pairs, needed, {"form": F.col("form")}, F.col("entity"))
-        .where(mutual_information > policy.max_disclosure * information)
-        .select("entity", "form", F.lit(True).alias("discloses"))
-    )
 
+def _counted_entities(private: DataFrame) -> DataFrame:
+    """Each ``cohort`` of each document, with the number of documents that mention it.
 
-def _count_documents(sightings: DataFrame, of: list[str], name: str) -> DataFrame:
-    """In how many documents each thing was sighted."""
-    per_document = sightings.select(*of, *document_key(), "rows").distinct()
-    return per_document.groupBy(*of).agg(F.sum("rows").alias(name))
+    A cohort is all the entities that occur in exactly the same documents. Any term tells as much
+    of one as of another, so a long list of addresses is paired with its terms only once.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    sightings = stored(private.select("document", entity).groupBy("document", "entity").count())
+    entities = sightings.groupBy("entity").agg(
+        F.bit_xor("document").alias("cohort"), F.sum("count").alias("entity_documents")
+    )
+    counted = annotate(sightings, stored(entities), {"entity": F.col("entity")}, F.col("document"))
+    return counted.select("document", "cohort", "entity_documents").distinct()

@@ -50,19 +50,21 @@ def revealing_terms(texts, policy):
             value = text[start:end]
             yield (kind, digits(value) if kind in ("card", "phone") else value.lower()), start, end
 
-    def neighbours(text):
+    def words(text):
         blanked = list(text)
         for _, start, end in sightings(text):
             blanked[start:end] = " " * (end - start)
+        return list(re.finditer(r"[^\W_]+", "".join(blanked)))
+
+    def neighbours(text):
         return [
             (entity, word[0].lower(), word.span())
-            for entity, start, end in sightings(text)
-            for word in re.finditer(r"[^\W_]+", "".join(blanked))
-            if start - policy.reach <= word.start() and word.end() <= end + policy.reach
+            for entity, *_ in sightings(text)
+            for word in words(text)
         ]
 
     near = list(map(neighbours, texts))
-    with_term = Counter(t for text in texts for t in set(re.findall(r"[^\W_]+", text.lower())))
+    with_term = Counter(t for text in texts for t in {word[0].lower() for word in words(text)})
     with_entity = Counter(e for text in texts for e in {entity for entity, *_ in sightings(text)})
     together = Counter(pair for found in near for pair in {(e, term) for e, term, _ in found})
 
@@ -123,6 +125,31 @@ def test_revealing_terms_are_generalised_or_removed(spark, taxonomy, rewritten):
     )
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_terms_are_counted_and_hidden_throughout_their_documents(spark):
+    body = "and so on " * 50
+    letters = [(no, f"Dear Quixby, {body} QUIXBY {body} q@example.com") for no in range(3)]
+    # A name inside a masked address is unreadable, so it does not make the name any more common.
+    signed = [(3, f"Zebulon {body} zebulon@a.example"), (4, "zebulon@b.example")]
+    public = [(5, "Quixby gives no address"), *((no, f"Dear all, {body}") for no in range(10, 30))]
+    result = sanitise(documents(spark, [*letters, letters[0], *signed, *public]))
+    assert sorted(values(result, "doc_id", "text")) == [
+        *((no, f"Dear [REDACTED], {body} [REDACTED] {body} [EMAIL]") for no in (0, 0, 1, 2)),
+        (3, f"[REDACTED] {body} [EMAIL]"),
+        (4, "[EMAIL]"),
+        *public,
+    ]
+
+
+def test_every_name_in_a_long_directory_is_hidden(spark):
+    directory = "; ".join(f"name{no} m{no}@example.com" for no in range(5000))
+    result = sanitise(documents(spark, [(1, directory), (2, "nothing private")]))
+    assert sorted(values(result, "doc_id", "text")) == [
+        (1, "; ".join(["[REDACTED] [EMAIL]"] * 5000)),
+        (2, "nothing private"),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert values(sanitise(documents(spark, []))) == []
 
