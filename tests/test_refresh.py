@@ -16,7 +16,6 @@ from ordermill.jobs.extract import extract
 from ordermill.jobs.refresh import StepFailedError, inventory, refresh
 from ordermill.jobs.transform import MalformedDatesError, store_processed, transform
 from ordermill.plans import marts, quality, relationships
-from ordermill.sources import quoted_breaks
 from ordermill.sources.order_files import FileLayout, landing
 from ordermill.sources.text_files import read_lines
 from ordermill.sources.warehouse import MissingTableError, Table, Warehouse
@@ -251,13 +250,22 @@ def test_each_file_has_its_own_layout_and_records_span_lines_and_splits(
     assert landed == [tuple(order.values()) for order in written]
 
 
-def test_a_quote_that_never_closes_does_not_swallow_a_long_file(tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(quoted_breaks, "MAX_RECORD_LINES", 5)
+def test_a_quote_that_never_closes_does_not_swallow_a_long_file(tmp_path, warehouse):
     write_csv(tmp_path / "in" / "a.csv", '1,"2023', *map(csv_line, range(9)))
     counts = extract(f"{tmp_path}/in", warehouse, layout=FileLayout(multi_line=True))
     assert (counts["raw_orders"], counts["rejected_lines"]) == (9, 1)
 
 
+def test_a_quoted_field_of_very_many_lines_lands_whole(spark, tmp_path, warehouse):
+    # Made up for the test: a label whose lines look like orders.
+    label = "\n".join(map(csv_line, range(10, 12_010)))
+    write_csv(tmp_path / "in" / "a.csv", csv_line(1, product_category=f'"{label}"'), csv_line(2))
+    with settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "100000"}):
+        counts = extract(f"{tmp_path}/in", warehouse, layout=FileLayout(multi_line=True))
+    assert (counts["raw_orders"], counts["rejected_lines"]) == (2, 0)
+    assert in_row_order(warehouse.read(tables.RAW_ORDERS), "product_category")[0] == label
+
+
 def test_further_columns_reach_the_processed_table_on_request(spark, tmp_path, warehouse):
     write_csv(tmp_path / "in" / "a.csv", csv_line(1), f"{csv_line(9)},one too many")
     (tmp_path / "in" / "b.csv").write_text(f"gift note,{HEADER},Year\n hi,{csv_line(2)},NA\n")
