@@ -3,6 +3,7 @@
 The URLs that the rules accept and those that they reject each train a variable-order Markov model
 with Witten-Bell smoothing. Any URL then gets the difference of its two log-likelihoods per symbol,
 which a calibration on held-out URLs turns into the probability that it belongs with the rejected.
+URLs are held out only to fit that calibration; the models that score have counted them all.
 Built-in functions do all the work on URLs.
 """
 
@@ -73,10 +74,10 @@ def judge_urls(
     spelling = {"spelling": _spelling(url)}
     counts = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
     urls = stored(ruled.groupBy(*named(spelling)).agg(*named(counts)))
-    scored = stored(_with_log_ratios(urls, order))
+    scored = stored(_with_log_ratios(urls, _model(urls, order), order))
 
     judged = annotate(ruled, scored.select("spelling", "log_ratio"), spelling, F.col("page_id"))
-    judged = judged.withColumn("block_probability", _calibrated(scored))
+    judged = judged.withColumn("block_probability", _calibrated(urls, order))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -140,36 +141,43 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("spelling").cast("binary")) % _FOLDS == 0
 
 
-def _with_log_ratios(urls: DataFrame, order: int) -> DataFrame:
-    """Add to each spelling the mean ``log_ratio`` of its symbols, its end included."""
+def _grams(order: int) -> Column:
+    """A row for each symbol of a spelling, its end included, with the ``order`` before it."""
     padded = F.concat(F.lit(_START * order), "spelling", F.lit(_END))
     overlapping = F.lit(f"(?=(.{{{order + 1}}}))")
-    gram = F.explode(F.regexp_extract_all(padded, overlapping)).alias("gram")
-    # A digest stands for the spelling, which would otherwise be copied once per symbol.
-    keyed = urls.withColumn("digest", F.unhex(F.md5("spelling")))
+    return F.explode(F.regexp_extract_all(padded, overlapping)).alias("gram")
 
-    weights = {name: F.when(_is_held_out(), 0).otherwise(F.col(name)) for name in VERDICTS}
-    training = urls.select("spelling", *named(weights)).select(gram, *VERDICTS)
-    grams = stored(_counts_by(training, "gram"))
-    model = stored(gram_log_ratios(grams, order))
 
-    symbols = keyed.select("digest", gram)
+def _model(urls: DataFrame, order: int) -> DataFrame:
+    """The ``log_ratio`` of every gram of the spellings, also of those that count 0 times."""
+    grams = stored(_counts_by(urls.select(_grams(order), *VERDICTS), "gram"))
+    return stored(gram_log_ratios(grams, order))
+
+
+def _with_log_ratios(urls: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """Add to each spelling the mean ``log_ratio`` of its symbols, its end included."""
+    # A digest stands for the spelling, which would otherwise be copied once per symbol.
+    keyed = urls.withColumn("digest", F.unhex(F.md5("spelling")))
+    symbols = keyed.select("digest", _grams(order))
     rated = annotate(symbols, model, {"gram": F.col("gram")}, F.col("digest"))
     # Whole billionths add up alike in any order.
     mean = F.sum(F.rint(F.col("log_ratio") * 1e9).cast("long")) / 1e9 / F.count("*")
     return keyed.join(rated.groupBy("digest").agg(mean.alias("log_ratio")), "digest").drop("digest")
 
 
-def _calibrated(scored: DataFrame) -> Column:
+def _calibrated(urls: DataFrame, order: int) -> Column:
     """The probability of rejection, as an expression of ``log_ratio``.
 
+    It is fitted on the held-out spellings, as scored by models that have counted only the others.
     Log ratios are bounded, so rounding them leaves a bounded number of bins to collect.
     """
-    held_out_bin = F.when(_is_held_out(), F.round("log_ratio", 2)).alias("ratio")
-    bins = _counts_by(scored, held_out_bin).collect()
-    if not all(any(row[verdict] for row in bins) for verdict in VERDICTS):
+    if not all(urls.agg(*map(F.sum, VERDICTS)).first()):
         return F.lit(0.0)
-    slope, shift = _platt_scaling(sorted(row for row in bins if row.ratio is not None))
+    weights = {name: F.when(_is_held_out(), 0).otherwise(F.col(name)) for name in VERDICTS}
+    model = _model(urls.withColumns(weights), order)
+    held_out = _with_log_ratios(urls.where(_is_held_out()), model, order)
+    bins = _counts_by(held_out, F.round("log_ratio", 2).alias("ratio")).collect()
+    slope, shift = _platt_scaling(sorted(bins))
     return 1 / (1 + F.exp(-slope * F.col("log_ratio") - shift))
 
 

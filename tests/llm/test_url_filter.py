@@ -32,10 +32,9 @@ def log_ratios(urls, verdicts, order=4):
 
     following = defaultdict(Counter)
     for url, verdict in zip(urls, verdicts, strict=True):
-        if zlib.crc32(spelling(url).encode()) % 5:
-            for contexts, symbol in steps(url):
-                for context in contexts:
-                    following[verdict, context][symbol] += 1
+        for contexts, symbol in steps(url):
+            for context in contexts:
+                following[verdict, context][symbol] += 1
 
     def probability(verdict, contexts, symbol):
         estimate = 1 / 61
@@ -90,6 +89,19 @@ def test_unruled_urls_go_the_way_of_those_spelled_like_them(spark):
     assert max(probabilities[:20]) < 0.1 and min(probabilities[20:]) > 0.9
 
 
+def test_a_template_held_out_for_calibration_still_counts(spark):
+    templates = (f"b.example/jackpot{'x' * length}/" for length in range(50))
+    held_out = next(name for name in templates if zlib.crc32(f"{name}000".encode()) % 5 == 0)
+    blocked = [f"http://{held_out}{no}" for no in range(100, 200)]
+    allowed = [f"http://a.example/{word}" for word in ("library", "science", "garden", "history")]
+    urls = [*blocked, *allowed, blocked[0].replace("b.example", "c.example")]
+    rules = [Rule("allow", "a.example", "/"), Rule("block", "b.example", "/")]
+    judged = judge_urls(pages(spark, urls), rules).orderBy("page_id").collect()
+    expected = log_ratios(urls, ["block"] * 100 + ["allow"] * 4 + [None])
+    assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-8)
+    assert (judged[-1].rule, judged[-1].verdict) == (None, "block")
+
+
 def test_with_nothing_to_learn_from_only_rules_block(spark):
     rules = [Rule("block", "net", "/")]
     judged = judge_urls(pages(spark, ["a://a.net/", "a://a.org/"]), rules).orderBy("page_id")
