@@ -56,6 +56,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, getattr(options, "compress_exports", False))
+
+
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     refresh(
         options.input,
@@ -155,7 +159,7 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable[[Warehouse, Namespace], None], purpose: str):
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("warehouse", help="the folder of the tables and exports")
-        added.set_defaults(run=lambda spark, given: run(Warehouse(spark, given.warehouse), given))
+        added.set_defaults(run=lambda spark, given: run(_warehouse(spark, given), given))
         return added
 
     _add_refresh_commands(command)
@@ -177,6 +181,8 @@ def _add_refresh_commands(command: Callable[..., ArgumentParser]) -> None:
         alone.set_defaults(input=None, by_header=False, keep_extra_columns=False, multi_line=False)
         alone.set_defaults(date_patterns=[], drop_bad_dates=False)
 
+    for exports in (whole, transform, load):
+        exports.add_argument("--compress-exports", action="store_true", help="write .csv.gz files")
     for reads_files in (whole, extract):
         reads_files.add_argument("--input", help="the folder of CSV order files to extract")
         for flag, purpose in (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import distribution
 from ordermill.operators.dedup import count_surplus, keep_first
 from ordermill.operators.joins import KeySet, attach, size_in_bytes
-from ordermill.operators.ordering import top_k, with_running_totals
+from ordermill.operators.ordering import renumbered, top_k, with_running_totals
 from ordermill.operators.reshape import aggregate_to_rows, constant_rows
 from ordermill.operators.sketches import approximate_quantiles, frequent_values
 from ordermill.runtime.threads import run_together
@@ -187,3 +187,12 @@ def test_a_failing_action_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: finished.append(spark.range(6 // n).count()), [0, 2, 3])
     assert sorted(finished) == [2, 3]
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_renumbering_closes_all_gaps_and_keeps_the_order(spark):
+    old = [-(2**63), -4097, -1, 0, 7, *range(8190, 8200), 2**63 - 1]
+    rows = [(part, no, no) for part in (None, "later") for no in old]
+    given = frame(spark, {"part": "string", "old": "bigint", "no": "bigint"}, rows[::-1])
+    found = values(renumbered(given, "no", after=["part"]).orderBy("no"))
+    assert found == [(part, no, position) for position, (part, no, _) in enumerate(rows, 1)]

@@ -413,3 +413,16 @@ def test_query_command(spark, sample_dir, tmp_path):
     status = cli.main(["query", "mart_kpis", sample_dir, "--output", str(tmp_path / "out")], spark)
     assert status == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == list(marts.KPIS.columns)
+
+
+def compressed_lines(warehouse, table):
+    parts = sorted(Path(warehouse.export_path(table)).glob("part-*.csv.gz"))
+    return [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
+
+
+def test_compressed_exports_hold_the_same_lines(spark, inbox, refreshed, warehouse):
+    assert cli.main(["refresh", warehouse.root, "--input", inbox, "--compress-exports"], spark) == 0
+    for table in tables.LOADED:
+        parts = Path(refreshed[0].export_path(table)).glob("part-*.csv")
+        plain = [line for part in parts for line in part.read_bytes().splitlines()]
+        assert plain and sorted(compressed_lines(warehouse, table)) == sorted(plain)
