@@ -426,3 +426,16 @@ def test_compressed_exports_hold_the_same_lines(spark, inbox, refreshed, warehou
         parts = Path(refreshed[0].export_path(table)).glob("part-*.csv")
         plain = [line for part in parts for line in part.read_bytes().splitlines()]
         assert plain and sorted(compressed_lines(warehouse, table)) == sorted(plain)
+
+
+def test_only_doubtful_lines_are_parsed_for_rejects_in_any_layout(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("price,note\n1.5,x\nx,1.5\n1,x,y\n")
+    (tmp_path / "b.csv").write_text("note,price\n1.5,x\nx,1.5\nx,1e3\n")
+    with landing(read_lines(spark, str(tmp_path)), layout=FileLayout(by_header=True)) as landed:
+        assert "CASE WHEN (layout_no" in physical_plan(landed.rejected_lines)
+        assert in_row_order(landed.orders, "price") == [1.5, 1.5, 1000]
+        assert sorted(values(landed.rejected_lines, "file_name", "line_no", "reason")) == [
+            ("a.csv", 3, "bad_number"),
+            ("a.csv", 4, "too_many_fields"),
+            ("b.csv", 2, "bad_number"),
+        ]
