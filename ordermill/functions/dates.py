@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 QUARTER_NAMES = ("Q1", "Q2", "Q3", "Q4")
 
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_SECONDS_OF_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
+_MICROS_OF_YEARS_1_TO_9999 = (-62_135_596_800 * 10**6, 253_402_300_799 * 10**6)
+_SEPARATORS = " -/:.,"
 
 
 def parse_day(column: str, patterns: Sequence[str] = ()) -> Column:
@@ -91,9 +94,15 @@ def utc_timestamp(moment: datetime | None = None) -> Column:
 def _in_pattern(text: Column, pattern: str) -> Column:
     # Read as UTC, no time falls into an hour that the session's zone skips.
     instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
-    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 10**6
-    in_range = F.when(seconds.between(*_SECONDS_OF_YEARS_1_TO_9999), seconds)
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=in_range)
+    # As a plain condition, the range would have the text parsed again for each of its ends.
+    in_range = F.filter(
+        F.array(F.unix_micros(instant)), lambda micros: micros.between(*_MICROS_OF_YEARS_1_TO_9999)
+    )
+    elapsed = F.get(in_range, 0) * F.expr("INTERVAL '0.000001' SECOND")
+    # The parser refuses a text by a costly exception, so it sees none that lacks a separator.
+    separators = [sign for sign in pattern.partition("[")[0] if sign in _SEPARATORS]
+    may_fit = reduce(and_, map(text.contains, dict.fromkeys(separators)), F.lit(True))
+    return F.when(may_fit, F.lit("1970-01-01").cast("timestamp_ntz") + elapsed)
 
 
 def _nth(names: tuple[str, ...], position: Column) -> Column:

@@ -60,12 +60,13 @@ class FirstOrders:
         if self._table.has(increment):
             return
         patterns = self._rules.date_patterns
-        marked = raw.withColumns(
+        rows = raw if self._table.commits else cleaning.in_id_ranges(raw)
+        marked = rows.withColumns(
             {"origin": F.lit(origin), "ordered_at": parse_moment("order_date", patterns)}
         )
         first = cleaning.strip_labels(cleaning.first_rows(marked, date_patterns=patterns))
         if not self._table.commits:
-            self._table.append(increment, first)
+            self._table.append(increment, first, arranged=True)
             return
         with staged(first) as arrived:
             self._table.append(increment, self._unclaimed(arrived))
@@ -114,7 +115,7 @@ class ScreenedOrders(FirstOrders):
         unused = cleaning.set_aside(
             marked, cleaning.not_duplicate("is_first"), self._rules.date_patterns
         )
-        self.quarantine.insert(increment, unused.withColumn("origin", F.lit(origin)))
+        self.quarantine.insert(increment, unused.withColumn("origin", F.lit(origin)), costly=True)
 
     def verdicts(self) -> DataFrame:
         """Each row that was ever merged: ``kept``, with its time and day, or the reason why not."""

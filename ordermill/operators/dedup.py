@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.sketches import is_frequent
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order. Null is one key like any other.
@@ -16,6 +18,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def contenders_in_ranges(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows that ``keep_first`` may choose, in ranges of the key, where it needs no shuffle.
+
+    Rows that are to be stored by key range thus travel once instead of twice. Frequent keys are
+    settled beforehand, so that none of them fills a task. The rows are read several times.
+    """
+    is_hot = is_frequent(rows, key)
+    contenders = rows.where(~is_hot).union(keep_first(rows.where(is_hot), [key], order_by))
+    return contenders.repartitionByRange(key)
+
+
 def count_surplus(rows: DataFrame, key: str) -> DataFrame:
     """One row with ``surplus``: how many rows repeat the key of another. Null is one key."""
     copies = rows.groupBy(key).agg(F.count("*").alias("copies"))

@@ -40,6 +40,13 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     return top.where(F.col("estimate") >= F.col("n") * (0.75 * min_share))
 
 
+def is_frequent(rows: DataFrame, key: str, min_share: float = 0.001) -> Column:
+    """A condition for the keys, null among them, that ``frequent_values`` finds in the rows."""
+    hashed = F.xxhash64(key)
+    found = ", ".join(f"{row.value}L" for row in frequent_values(rows, hashed, min_share).collect())
+    return F.expr(f"xxhash64(`{key}`) IN ({found})") if found else F.lit(False)
+
+
 def approximate_quantiles(
     rows: DataFrame, by: str, columns: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.functions.dates import parse_day
 from ordermill.functions.text import strip
-from ordermill.operators.dedup import keep_first
+from ordermill.operators.dedup import contenders_in_ranges, keep_first
 
 #: Columns that an order cannot do without.
 CRITICAL = ("order_date", "product_category", "price", "total_revenue", "quantity_sold")
@@ -72,6 +72,11 @@ def first_rows(
     return keep_first(validate(raw, date_patterns), ["order_id"], order_by)
 
 
+def in_id_ranges(raw: DataFrame) -> DataFrame:
+    """Raw rows to clean in their place, if the orders are wanted in ranges of their ids."""
+    return contenders_in_ranges(raw, "order_id", ["row_no"])
+
+
 def validate(raw: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
     """Parse ``order_date`` and add ``meets_rules`` and ``is_valid``, which also needs a real date.
 

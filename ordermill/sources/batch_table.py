@@ -57,12 +57,15 @@ class BatchTable:
         parts = self.parts if batch is None else [self._part_of(batch)]
         return self._scan(list(map(self._folder, parts)))
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows, unless a batch of this name has taken effect before."""
+    def append(self, batch: str, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows, unless a batch of this name has taken effect before.
+
+        ``arranged`` says that they are already dealt out to tasks as the table's files need them.
+        """
         if not self.has(batch):
             if len(self.parts) >= self._max_parts:
                 self._merge_small_parts()
-            self._commit(batch, rows, replaced=[])
+            self._commit(batch, rows, replaced=[], arranged=arranged)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Replace all rows, unless a batch of this name has taken effect before."""
@@ -77,6 +80,9 @@ class BatchTable:
         written = filesystem.list_names(self.spark, f"{self._path}/data")
         return [self._folder(part) for part in written if part not in self.parts]
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -102,9 +108,12 @@ class BatchTable:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
         return self.spark.range(0).where("false").selectExpr(*nulls)
 
-    def _commit(self, batch: str | None, rows: DataFrame, replaced: Sequence[str]) -> None:
+    def _commit(
+        self, batch: str | None, rows: DataFrame, replaced: Sequence[str], arranged: bool = False
+    ) -> None:
         part = f"{self.commits}-{uuid.uuid4().hex}"
-        self._write(rows.selectExpr(*self.columns), self._folder(part))
+        rows = rows.selectExpr(*self.columns)
+        self._write(rows if arranged else self._arranged(rows), self._folder(part))
         live = {name: size for name, size in self._last["live"].items() if name not in replaced}
         live[part] = filesystem.size(self.spark, self._folder(part))
 

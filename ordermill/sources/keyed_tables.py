@@ -67,8 +67,11 @@ class KeyedTable(BatchTable):
             (touched if in_range or (file.has_null and keys.has_null) else others).append(file.path)
         return keys, touched, others
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(folder)
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
         key = F.col(self.keys[0])
         files = self._scan([folder]).groupBy("_metadata.file_name")
         ranges = files.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
@@ -81,12 +84,13 @@ class InsertOnlyTable(KeyedTable):
     The table is its own memory of the keys seen. Unlike a stream's watermark, it never forgets.
     """
 
-    def insert(self, batch: str, rows: DataFrame) -> DataFrame:
+    def insert(self, batch: str, rows: DataFrame, costly: bool = False) -> DataFrame:
         """Store those of ``rows``, one per key, whose key is new; return them as stored.
 
         A batch that has taken effect before changes nothing, and returns what it did then.
+        A first batch is computed twice, once to find its key ranges, unless it is ``costly``.
         """
-        if not self.commits:
+        if not self.commits and not costly:
             self.append(batch, rows)
         elif not self.has(batch):
             with staged(rows.selectExpr(*self.columns)) as arrived:

@@ -172,3 +172,16 @@ def test_numbers_are_read_strictly(spark):
         int(x) if x is not None and -(2**63) <= x < 2**63 and x == int(x) else None for x in numbers
     ]
     assert apply(spark, "string", texts, csv_fields.to_bigint(F.col("x"))) == wholes
+
+
+def test_patterns_keep_fractions_optional_parts_and_the_range_of_years(spark):
+    patterns = ["dd/MM/yyyy[ HH:mm]", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyyMMdd"]
+    expected = {
+        "01/01/0001": datetime(1, 1, 1),
+        "31/12/9999 23:59": datetime(9999, 12, 31, 23, 59),
+        "1969-12-31T23:59:59.999999": datetime(1969, 12, 31, 23, 59, 59, 999_999),
+        "20240229": datetime(2024, 2, 29),
+        **dict.fromkeys(["31/12/0000", "30/02/2023", "31.12.2022", ""]),
+    }
+    parsed = apply(spark, "string", expected, dates.parse_moment("x", patterns).cast("string"))
+    assert parsed == [moment and str(moment) for moment in expected.values()]

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import distribution
-from ordermill.operators.dedup import count_surplus, keep_first
+from ordermill.operators.dedup import contenders_in_ranges, count_surplus, keep_first
 from ordermill.operators.joins import KeySet, attach, size_in_bytes
 from ordermill.operators.ordering import renumbered, top_k, with_running_totals
 from ordermill.operators.reshape import aggregate_to_rows, constant_rows
 from ordermill.operators.sketches import approximate_quantiles, frequent_values
 from ordermill.runtime.threads import run_together
-from tests.builders import frame, settings, values
+from tests.builders import frame, physical_plan, settings, values
 
 
 def numbers(spark, found):
@@ -196,3 +196,13 @@ def test_renumbering_closes_all_gaps_and_keeps_the_order(spark):
     given = frame(spark, {"part": "string", "old": "bigint", "no": "bigint"}, rows[::-1])
     found = values(renumbered(given, "no", after=["part"]).orderBy("no"))
     assert found == [(part, no, position) for position, (part, no, _) in enumerate(rows, 1)]
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_first_rows_are_chosen_within_key_ranges_that_no_hot_key_fills(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id DIV 3) AS key", "id")
+    contenders = contenders_in_ranges(rows, "key", ["id"])
+    assert contenders.where("key IS NULL").count() == 1
+    first = keep_first(contenders, ["key"], ["id"])
+    assert physical_plan(first).partition("Exchange ")[2].startswith("rangepartitioning")
+    assert sorted(values(first, "id")) == [0, *range(1, 30_000, 3)]
