@@ -7,6 +7,7 @@ all of them costs one scan. Results are not rounded; that is left to whoever dis
 All functions take clean orders with the period and pricing features.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -50,6 +51,9 @@ DRILL_PATH = ("product_category", "customer_region", "product_id")
 _NODE = {"revenue": totals.REVENUE, "order_count": totals.ORDERS}
 _PLOTTED = ("row_no", "order_id", "discount_percent", "total_revenue")
 
+#: How many pairs of a view and a cell one task may have to total for the drill-down tree.
+_PAIRS_PER_TASK = 3_000_000
+
 Selection = Mapping[str, Sequence | None]
 
 
@@ -203,9 +207,15 @@ def revenue_decomposition(orders: DataFrame) -> DataFrame:
 
 
 def revenue_decomposition_per_view(orders: DataFrame, views: DataFrame) -> DataFrame:
-    """That tree under each saved view. A view without orders has no nodes."""
-    cells = totals.by(orders, [*SLICERS, "product_id"], _NODE.values())
-    seen = _seen_by(views, cells, SLICERS)
+    """That tree under each saved view. A view without orders has no nodes.
+
+    The views multiply the cells, which Spark cannot foresee when it sizes tasks. So the cells are
+    dealt out by that product, and those of one node together, so that only one task holds it.
+    """
+    cells = materialize(totals.by(orders, [*SLICERS, "product_id"], _NODE.values()))
+    needed = math.ceil(cells.count() * views.count() / _PAIRS_PER_TASK)
+    tasks = max(needed, orders.sparkSession.sparkContext.defaultParallelism)
+    seen = _seen_by(views, cells.repartition(tasks, *DRILL_PATH), SLICERS)
     return _tree(totals.roll_up(seen, ["view_id", *DRILL_PATH], _NODE.values()), within=["view_id"])
 
 

@@ -103,3 +103,13 @@ def test_an_order_whose_first_row_is_outside_the_slice_stays_out(spark):
     rows = raw(spark, {"price": 1.0}, {"order_id": 1, **asia}, asia, {"customer_region": "Eurasia"})
     found = dashboard.slice_raw_orders(rows, {"customer_region": ["Asia", "asia"], "year": [2023]})
     assert values(found, "order_id", "customer_region", "price_segment") == [(3, "Asia", "Medium")]
+
+
+def test_more_views_spread_the_tree_over_more_tasks(spark, sales, monkeypatch):
+    monkeypatch.setattr(dashboard, "_PAIRS_PER_TASK", 4)
+    count = 3 * spark.sparkContext.defaultParallelism
+    views = frame(spark, schema.DASHBOARD_VIEW, [{"view_id": no} for no in range(count)])
+    tree = dashboard.revenue_decomposition_per_view(sales, views)
+    assert tree.rdd.getNumPartitions() >= count
+    expected = [(no, depth, 83.0) for no in range(count) for depth in range(4)]
+    assert sorted(values(tree, "view_id", "depth", "revenue")) == expected
