@@ -151,16 +151,19 @@ class CorrectedOrders:
 
     def load_history(self, raw: DataFrame) -> None:
         """Start from the cleaned history. Any usable feed row is newer than it."""
-        if self._table.commits and not self._table.has(HISTORY):
+        if self._table.has(HISTORY):
+            return
+        if self._table.commits:
             raise ValueError("the history must be loaded before the first increment")
-        orders = cleaning.clean(raw, date_patterns=self._patterns).selectExpr(
+        ranged = cleaning.in_id_ranges(raw)
+        orders = cleaning.clean(ranged, date_patterns=self._patterns).selectExpr(
             *schema.CLEAN_ORDER,
             "'kept' AS outcome",
             "CAST(NULL AS timestamp_ntz) AS extracted_at",
             "CAST(NULL AS bigint) AS row_no",
             "1 AS sign",
         )
-        self._table.apply(HISTORY, orders)
+        self._table.apply(HISTORY, orders, arranged=True)
 
     def upsert(self, increment: str, raw: DataFrame) -> None:
         """Apply the usable rows of an increment and set the others aside."""

@@ -76,8 +76,9 @@ class RevocableOrders(CorrectedOrders):
             END AS effect
         """
         changed = materialize(self.changes(withdrawal).groupBy("order_id").agg(F.expr(effect)))
-        orders, keys = self.read().drop("outcome"), KeySet(changed, ["order_id"])
-        unchanged = keys.removed_from(orders).withColumn("effect", F.lit("unchanged"))
+        lots, keys = self._table.current_around(withdrawal), KeySet(changed, ["order_id"])
+        older, orders = (lot.select(*schema.CLEAN_ORDER) for lot in lots)
+        unchanged = older.union(keys.removed_from(orders)).withColumn("effect", F.lit("unchanged"))
         return unchanged.unionByName(changed.join(keys.found_in(orders), "order_id", "left"))
 
     def _save_originals(self) -> None:

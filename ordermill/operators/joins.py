@@ -59,12 +59,30 @@ def attach(
     return _join(dealt.drop("_ways"), copied.drop("_ways"), [*keys, "_salt"], "left").drop("_salt")
 
 
+def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, a whole number, may occur in ``others``, and those whose key does not.
+
+    The other keys are hashed into as many bits as may be broadcast. Only rows that hit a set bit
+    have to be shuffled for an exact join.
+    """
+    words = rows.sparkSession._jconf.autoBroadcastJoinThreshold() // (3 * _SLOT_BYTES)
+    if words < 1:
+        return rows, rows.limit(0)
+    hashed = f"xxhash64(bigint(`{key}`))"
+    word = F.expr(f"pmod({hashed} >> 6, {words})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bits = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.join(F.broadcast(bits), word == F.col("_word"), "left")
+    hits = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return tested.where(hits).drop(*bits.columns), tested.where(~hits).drop(*bits.columns)
+
+
 class KeySet:
     """The keys of a stored batch, for matching against a far larger table.
 
     The first key column must be a number. ``cuts`` part its values into ranges, each from one cut
     up to the next, and ``lowest`` lists the batch's lowest value in each range that it touches. If
-    the batch's keys can be broadcast, the table is not shuffled.
+    the batch's keys can be broadcast, the table is not shuffled, and else only its likely matches.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], cuts: Sequence[int] = ()):
@@ -86,11 +104,17 @@ class KeySet:
         key = F.col(self._keys[0])
         in_range = key.between(min(self.lowest, default=None), self._highest)
         table = table.where(in_range | key.isNull() if self.has_null else in_range)
+        if not self._is_small:
+            table, _ = sift(table, self._batch, self._keys[0])
         return _join(table, self._keys_of(self._batch), self._keys, "left_semi")
 
     def removed_from(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is not in the batch."""
-        return _join(table, self._keys_of(self._batch), self._keys, "left_anti")
+        keys = self._keys_of(self._batch)
+        if self._is_small:
+            return _join(table, keys, self._keys, "left_anti")
+        doubtful, others = sift(table, self._batch, self._keys[0])
+        return others.union(_join(doubtful, keys, self._keys, "left_anti"))
 
     def absent_from(self, table: DataFrame) -> DataFrame:
         """The batch's rows whose key is not in the table, which must hold each key only once."""

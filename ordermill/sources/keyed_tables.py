@@ -46,17 +46,26 @@ class KeyedTable(BatchTable):
 
         It is read twice, so it should be stored. Only files whose range it touches are opened.
         """
-        keys, touched, _ = self._probe(wanted, self.parts)
+        keys, touched, _ = self._probe(wanted, self.parts, trim=True)
         return keys.found_in(self._scan(touched))
 
-    def _probe(self, wanted: DataFrame, parts: list[str]) -> tuple[KeySet, list[str], list[str]]:
-        """The wanted keys, the files that may hold one of them, and the parts' other files."""
+    def _probe(
+        self, wanted: DataFrame, parts: list[str], trim: bool = False
+    ) -> tuple[KeySet, list[str], list[str]]:
+        """The wanted keys, the files that may hold one of them, and the parts' other files.
+
+        ``trim`` leaves out the keys below or above all of the parts', which can match nothing.
+        """
         files = [
             _File(f"{folder}/{name}", *extent)
             for folder in map(self._folder, parts)
             for name, *extent in json.loads(filesystem.read_text(self.spark, f"{folder}/{_RANGES}"))
         ]
         cuts = {file.low for file in files} - {None}
+        if trim and cuts:
+            highest = max(file.high for file in files if file.high is not None)
+            first_key = F.col(self.keys[0])
+            wanted = wanted.where(first_key.between(min(cuts), highest) | first_key.isNull())
         keys = KeySet(wanted, [key for key in self.keys if key in wanted.columns], sorted(cuts))
 
         touched, others = [], []
@@ -119,9 +128,9 @@ class UpsertTable(KeyedTable):
         stored = {**columns, "sign": "int", "change_no": "int"}
         super().__init__(spark, path, stored, keys, max_parts)
 
-    def apply(self, batch: str, changes: DataFrame) -> None:
+    def apply(self, batch: str, changes: DataFrame, arranged: bool = False) -> None:
         """Store rows with a ``sign``, at most one of each sign per key, unless done before."""
-        self.append(batch, changes.withColumn("change_no", F.lit(self.commits)))
+        self.append(batch, changes.withColumn("change_no", F.lit(self.commits)), arranged)
 
     def changes(self, batch: str) -> DataFrame:
         """What a batch changed, with the ``sign`` of each row."""
@@ -133,13 +142,24 @@ class UpsertTable(KeyedTable):
 
     def current(self) -> DataFrame:
         """The current row of every key. Ranges without any change are not joined with anything."""
+        unchanged, changed = self._layers()
+        return unchanged.union(changed)
+
+    def current_around(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two lots: some that a batch cannot have touched, and all others."""
+        if self._part_of(batch) in self.parts[1:]:
+            return self._layers()
+        return self._present(self._scan([])), self.current()
+
+    def _layers(self) -> tuple[DataFrame, DataFrame]:
+        """The current rows of the first part, and those of the later ones."""
         base, later = self.parts[:1], self.parts[1:]
         if not later:
-            return self._present(self.read())
+            return self._present(self.read()), self._present(self._scan([]))
         changed = materialize(self._latest(self._scan(list(map(self._folder, later)))))
-        keys, touched, untouched = self._probe(changed, base)
+        keys, touched, untouched = self._probe(changed, base, trim=True)
         unchanged = self._scan(untouched).union(keys.removed_from(self._scan(touched)))
-        return self._present(unchanged.union(changed))
+        return self._present(unchanged), self._present(changed)
 
     def _condensed(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         latest = self._latest(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import distribution
 from ordermill.operators.dedup import contenders_in_ranges, count_surplus, keep_first
-from ordermill.operators.joins import KeySet, attach, size_in_bytes
+from ordermill.operators.joins import KeySet, attach, sift, size_in_bytes
 from ordermill.operators.ordering import renumbered, top_k, with_running_totals
 from ordermill.operators.reshape import aggregate_to_rows, constant_rows
 from ordermill.operators.sketches import approximate_quantiles, frequent_values
@@ -206,3 +206,16 @@ def test_first_rows_are_chosen_within_key_ranges_that_no_hot_key_fills(spark):
     first = keep_first(contenders, ["key"], ["id"])
     assert physical_plan(first).partition("Exchange ")[2].startswith("rangepartitioning")
     assert sorted(values(first, "id")) == [0, *range(1, 30_000, 3)]
+
+
+def test_keys_too_many_to_broadcast_still_keep_most_rows_out_of_the_join(spark):
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
+    batch = table.where("nvl(id, 0) % 20 = 0")
+    wanted = {None, *range(20, 20_000, 20)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        doubtful, others = map(values, sift(table, batch, "id"))
+        keys = KeySet(batch, ["id"])
+        assert Counter(values(keys.found_in(table))) == Counter(wanted)
+        assert sorted(values(keys.removed_from(table))) == [no for no in range(20_000) if no % 20]
+    assert wanted <= set(doubtful) and len(doubtful) < 2 * len(wanted)
+    assert Counter(doubtful + others) == Counter(values(table))

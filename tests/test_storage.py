@@ -148,3 +148,15 @@ def test_commits_and_live_parts_stay_small_over_many_batches(spark, tmp_path):
     assert max(sizes) < 1.1 * max(sizes[:4])
     assert table.has("batch 00") and not table.has("batch 30")
     assert sorted(values(table.read())) == list(range(30))
+
+
+def test_rows_are_set_apart_from_a_batch_only_while_it_cannot_have_touched_them(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, ["id"], max_parts=2)
+
+    def lots_after(batch, start, end):
+        table.apply(batch, spark.range(start, end).selectExpr("id", "string(id) text", "1 sign"))
+        return [sorted(values(lot, "id")) for lot in table.current_around("b")]
+
+    table.apply("a", spark.range(3).selectExpr("id", "'a' text", "1 sign"))
+    assert lots_after("b", 2, 99) == [[0, 1], list(range(2, 99))]
+    assert lots_after("c", 99, 100) == [[], list(range(100))]
