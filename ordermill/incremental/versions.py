@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill import schema
 from ordermill.functions.dates import utc_timestamp
 from ordermill.incremental.orders import HISTORY, FeedRules
 from ordermill.operators.ordering import with_neighbour
+from ordermill.operators.sketches import is_frequent
 from ordermill.plans import cleaning
 from ordermill.runtime.scratch import staged
 from ordermill.sources.keyed_tables import InsertOnlyTable, UpsertTable
@@ -42,9 +43,11 @@ class OrderVersions:
 
     def load_history(self, raw: DataFrame) -> None:
         """Store the cleaned history as first versions."""
-        if self._versions.commits and not self._versions.has(HISTORY):
+        if self._versions.has(HISTORY):
+            return
+        if self._versions.commits:
             raise ValueError("the history must be loaded before the first increment")
-        first = cleaning.clean(raw, date_patterns=self._patterns).selectExpr(
+        first = cleaning.clean(cleaning.in_id_ranges(raw), date_patterns=self._patterns).selectExpr(
             *schema.CLEAN_ORDER,
             "1 AS version_no",
             "extracted_at AS valid_from",
@@ -52,7 +55,7 @@ class OrderVersions:
             "CAST(NULL AS bigint) AS feed_row_no",
             "1 AS sign",
         )
-        self._versions.apply(HISTORY, first)
+        self._versions.apply(HISTORY, first, arranged=True)
 
     def record(self, increment: str, raw: DataFrame) -> None:
         """Put the usable rows of an increment in their places among the stored versions."""
@@ -63,10 +66,10 @@ class OrderVersions:
         ids = self._reports.insert(increment, reports).select("order_id").distinct()
         with staged(self._versions.lookup(ids)) as before:
             from_history = before.where("feed_row_no IS NULL").select(*self._REPORT)
-            after = _versions(from_history.unionByName(self._reports.matching(ids)))
-            # A further report never makes for fewer versions, so none has to be deleted.
-            changed = after.select(*before.columns).exceptAll(before)
-            self._versions.apply(increment, changed.withColumn("sign", F.lit(1)))
+            with staged(from_history.unionByName(self._reports.matching(ids))) as reported:
+                # A further report never makes for fewer versions, so none has to be deleted.
+                changed = _versions(reported).select(*before.columns).exceptAll(before)
+                self._versions.apply(increment, changed.withColumn("sign", F.lit(1)))
 
     def read(self) -> DataFrame:
         """All versions. An order's last has no ``valid_to``."""
@@ -80,11 +83,26 @@ class OrderVersions:
 
 
 def _versions(reports: DataFrame) -> DataFrame:
-    """The versions in all reports of some orders. One order may have a large share of them."""
+    """The versions in all reports of some orders.
+
+    An order may have a large share of them, and is then worked on in slices. All others need just
+    one shuffle.
+    """
     in_order, order = [F.isnotnull("feed_row_no"), "valid_from", "feed_row_no"], ["order_id"]
     values = F.struct(*schema.ORDER)
-    compared = with_neighbour(reports, in_order, order, values, step=-1)
-    opening = compared.where(~values.eqNullSafe(F.col("neighbour"))).select(*reports.columns)
-    return with_neighbour(opening, in_order, order, F.col("valid_from"), step=1).selectExpr(
+
+    def opening(compared: DataFrame) -> DataFrame:
+        return compared.where(~values.eqNullSafe(F.col("neighbour"))).select(*reports.columns)
+
+    is_hot = is_frequent(reports, "order_id")
+    hot = opening(with_neighbour(reports.where(is_hot), in_order, order, values, step=-1))
+    hot = with_neighbour(hot, in_order, order, F.col("valid_from"), step=1)
+
+    window = Window.partitionBy(*order).orderBy(*in_order)
+    others = opening(reports.where(~is_hot).withColumn("neighbour", F.lag(values).over(window)))
+    others = others.withColumns(
+        {"position": F.row_number().over(window), "neighbour": F.lead("valid_from").over(window)}
+    )
+    return hot.unionByName(others).selectExpr(
         *reports.columns, "int(position) AS version_no", "neighbour AS valid_to"
     )

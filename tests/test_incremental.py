@@ -11,6 +11,7 @@ from ordermill.incremental.orders import HISTORY, CorrectedOrders, FirstOrders,
 from ordermill.incremental.versions import OrderVersions
 from ordermill.incremental.withdrawals import RevocableOrders
 from ordermill.jobs import deliveries, reports, tables
+from ordermill.operators.ordering import with_neighbour
 from ordermill.plans import features, marts
 from ordermill.queries import incremental, sql
 from ordermill.sources import datasets
@@ -201,3 +202,26 @@ def test_a_held_up_report_takes_its_place_among_the_versions(spark, tmp_path):
         (3, 10.0, datetime(2024, 1, 4), None),
     ]
     assert values(versions.as_of(datetime(2024, 1, 3)), "price") == [99.0]
+
+
+def test_only_orders_with_very_many_reports_are_worked_on_in_slices(spark, tmp_path, monkeypatch):
+    prices = [1.0, 1.0, 2.0, 1.0]
+    reports = [{"order_id": -1, "price": price} for price in prices * 50]
+    reports += [{"order_id": -2, "price": price} for price in prices] + [{}] * 10_000
+    versions = OrderVersions(spark, str(tmp_path))
+    sliced = set()
+
+    def watched(rows, *arguments, step):
+        sliced.update(values(rows, "order_id"))
+        return with_neighbour(rows, *arguments, step)
+
+    monkeypatch.setattr("ordermill.incremental.versions.with_neighbour", watched)
+    versions.record("feed", raw(spark, *reports))
+    assert sliced == {-1}
+    stored = versions.read().where("order_id < 0").orderBy("order_id", "version_no")
+    found = values(stored.selectExpr("order_id", "version_no", "price", "valid_to IS NULL"))
+    assert found == [
+        (order, no, 2.0 - no % 2, no == last)
+        for order, last in ((-2, 3), (-1, 101))
+        for no in range(1, last + 1)
+    ]
