@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill import cli, schema
+from ordermill import cli, queries, schema
 from ordermill.jobs import reports, tables
 from ordermill.jobs.extract import extract
 from ordermill.jobs.refresh import StepFailedError, inventory, refresh
@@ -27,9 +27,11 @@ from tests.builders import (
     in_row_order,
     physical_plan,
     raw,
+    raw_rows,
     settings,
     values,
     write_csv,
+    write_data_folder,
 )
 
 ALL_TABLES = [table for written in tables.BY_STEP.values() for table in written]
@@ -439,3 +441,21 @@ def test_only_doubtful_lines_are_parsed_for_rejects_in_any_layout(spark, tmp_pat
             ("a.csv", 4, "too_many_fields"),
             ("b.csv", 2, "bad_number"),
         ]
+
+
+@pytest.fixture
+def scratch_export(spark, tmp_path, warehouse, monkeypatch):
+    """Runs a query on two orders, and gives the ids in the compressed export that it leaves."""
+    monkeypatch.setattr("ordermill.queries.inputs.new_folder", lambda *_: warehouse.root)
+
+    def order_ids(name, table):
+        data_dir = write_data_folder(tmp_path, raw_orders=raw_rows({}, {}))
+        assert queries.catalog()[name](spark, data_dir).collect()
+        records = csv.DictReader(map(bytes.decode, compressed_lines(warehouse, table)))
+        return sorted(record["order_id"] for record in records)
+
+    return order_ids
+
+
+def test_transform_processed_orders_compresses_its_export_of_the_orders(scratch_export):
+    assert scratch_export("transform_processed_orders", tables.PROCESSED_ORDERS) == ["1", "2"]
