@@ -15,7 +15,7 @@ from ordermill.jobs import deliveries, reports, tables
 from ordermill.jobs.refresh import STEPS, StepFailedError, refresh
 from ordermill.plans.quality import KNOWN_REGIONS, PLAUSIBLE_YEARS
 from ordermill.runtime.scratch import materialize
-from ordermill.runtime.session import get_session
+from ordermill.runtime.session import fit_tasks_to, get_session
 from ordermill.sources import datasets
 from ordermill.sources.order_files import FileLayout
 from ordermill.sources.warehouse import MissingTableError, Warehouse
@@ -57,7 +57,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, getattr(options, "compress_exports", False))
+    warehouse = Warehouse(spark, options.warehouse, getattr(options, "compress_exports", False))
+    fit_tasks_to(spark, warehouse.table_path(tables.RAW_ORDERS))
+    return warehouse
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
