@@ -41,3 +41,9 @@ def test_settings_for_still_smaller_tasks_stay(run, coarse):
         coarse.conf.set(name, value)
     run("clean_orders")
     assert {name: coarse.conf.get(name) for name in finer} == finer
+
+
+def test_the_history_of_a_merge_is_stored_by_many_tasks(run):
+    merged = run("merge_new_orders")
+    assert merged.count() == ORDERS
+    assert len(merged.inputFiles()) > 2
