@@ -459,3 +459,7 @@ def scratch_export(spark, tmp_path, warehouse, monkeypatch):
 
 def test_transform_processed_orders_compresses_its_export_of_the_orders(scratch_export):
     assert scratch_export("transform_processed_orders", tables.PROCESSED_ORDERS) == ["1", "2"]
+
+
+def test_load_warehouse_layers_compresses_its_export_of_the_orders(scratch_export):
+    assert scratch_export("load_warehouse_layers", tables.STAGING) == ["1", "2"]
