@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.functions.dates import parse_day
 from ordermill.functions.numeric import as_double, exact_sum
-from ordermill.operators.joins import attach
+from ordermill.operators.joins import attach, fits_broadcast, sift, size_in_bytes
 from ordermill.plans import cleaning, features, totals
 from ordermill.runtime.scratch import materialize
 
@@ -184,10 +184,16 @@ def _with_first_row_no(raw: DataFrame) -> DataFrame:
     """Add the lowest ``row_no`` of the row's order, if that order has more than one row.
 
     A window over ``order_id`` would gather all copies of an order in one task. This way they are
-    reduced before the shuffle, and only repeated orders take part in the join.
+    reduced before the shuffle, and only repeated orders take part in the join. If they are too
+    many to broadcast, only the rows that may belong to one are shuffled.
     """
     orders = raw.groupBy("order_id").agg(
         F.min("row_no").alias("first_row_no"), F.count("*").alias("copies")
     )
     repeated = materialize(orders.where("copies > 1").drop("copies"))
-    return attach(raw, repeated, ["order_id"], spread_by="row_no")
+    size = size_in_bytes(repeated)
+    if fits_broadcast(raw.sparkSession, size):
+        return attach(raw, repeated, ["order_id"], spread_by="row_no", lookup_size=size)
+    doubtful, single = sift(raw, repeated, "order_id")
+    joined = attach(doubtful, repeated, ["order_id"], spread_by="row_no", lookup_size=size)
+    return joined.unionByName(single, allowMissingColumns=True)

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from ordermill import queries
-from ordermill.operators.joins import KeySet
+from ordermill.operators.joins import KeySet, attach
+from ordermill.plans import audits
 from ordermill.sources import datasets
-from tests.builders import physical_plan
+from tests.builders import in_row_order, physical_plan, raw, settings
 
 
 def plan_of(spark, data_dir, name):
@@ -86,3 +87,18 @@ def test_slicers_reach_the_scan_and_whole_rows_are_never_deduplicated(spark, sam
     plan = plan_of(spark, sample_dir, "slice_orders")
     assert "Window" not in plan
     assert re.search(r"PushedFilters: .*StringContains", plan)
+
+
+def test_the_quarantine_does_not_shuffle_orders_that_have_one_row(spark, monkeypatch):
+    joined = []
+
+    def watched(facts, *arguments, **options):
+        joined.append(facts.count())
+        return attach(facts, *arguments, **options)
+
+    monkeypatch.setattr(audits, "attach", watched)
+    rows = raw(spark, *[{}] * 9999, {"price": 0.0}, *({"order_id": no} for no in range(1, 501)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = in_row_order(audits.rejected_rows(rows), "reason", "first_row_no")
+    assert found == [("not_positive", None), *(("duplicate", no) for no in range(1, 501))]
+    assert 1000 <= sum(joined) < 1500
