@@ -47,3 +47,9 @@ def test_the_history_of_a_merge_is_stored_by_many_tasks(run):
     merged = run("merge_new_orders")
     assert merged.count() == ORDERS
     assert len(merged.inputFiles()) > 2
+
+
+def test_the_live_monthly_trend_starts_from_small_tasks(run, coarse):
+    assert [row.nb_orders for row in run("incremental_monthly_trend").collect()] == [ORDERS]
+    assert int(coarse.conf.get(SPLIT_SIZE)) == TASK_BYTES
+    assert int(coarse.conf.get(FIRST_PARTITIONS)) > 4
