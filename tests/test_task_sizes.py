@@ -1,5 +1,7 @@
 """A larger table of orders must make more tasks, not larger ones."""
 
+from collections import Counter
+
 import pytest
 
 from ordermill import queries
@@ -53,3 +55,9 @@ def test_the_live_monthly_trend_starts_from_small_tasks(run, coarse):
     assert [row.nb_orders for row in run("incremental_monthly_trend").collect()] == [ORDERS]
     assert int(coarse.conf.get(SPLIT_SIZE)) == TASK_BYTES
     assert int(coarse.conf.get(FIRST_PARTITIONS)) > 4
+
+
+def test_no_task_cleans_most_of_the_orders(run):
+    tasks = run("clean_orders").selectExpr("spark_partition_id() AS task", "*").collect()
+    sizes = Counter(row.task for row in tasks).values()
+    assert sum(sizes) == ORDERS and max(sizes) < ORDERS / 2
