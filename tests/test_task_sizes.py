@@ -61,3 +61,9 @@ def test_no_task_cleans_most_of_the_orders(run):
     tasks = run("clean_orders").selectExpr("spark_partition_id() AS task", "*").collect()
     sizes = Counter(row.task for row in tasks).values()
     assert sum(sizes) == ORDERS and max(sizes) < ORDERS / 2
+
+
+def test_the_clean_orders_are_exported_by_many_tasks(run):
+    exported = run("csv_export_round_trip")
+    assert exported.count() == ORDERS
+    assert len(exported.inputFiles()) > 2
