@@ -463,3 +463,7 @@ def test_transform_processed_orders_compresses_its_export_of_the_orders(scratch_
 
 def test_load_warehouse_layers_compresses_its_export_of_the_orders(scratch_export):
     assert scratch_export("load_warehouse_layers", tables.STAGING) == ["1", "2"]
+
+
+def test_dashboard_model_import_compresses_its_export_of_the_orders(scratch_export):
+    assert scratch_export("dashboard_model_import", tables.STAGING) == ["1", "2"]
