@@ -31,6 +31,15 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= spark._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_fits(rows: DataFrame, size: int) -> DataFrame:
+    """Mark one side of a join, of ``size`` bytes, to be broadcast if it fits, and else sorted.
+
+    Left to itself, Spark goes by the size of compressed files. It then gives every task a hash
+    table that is many times larger, and that cannot spill.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows.hint("merge")
+
+
 def attach(
     facts: DataFrame,
     lookup: DataFrame,
@@ -98,7 +107,8 @@ class KeySet:
         self.lowest = sorted(row.low for row in found if row.low is not None)
         self.has_null = len(self.lowest) < len(found)
         self._highest = max((row.high for row in found if row.low is not None), default=None)
-        self._is_small = fits_broadcast(batch.sparkSession, sum(row.size for row in found))
+        self._size = sum(row.size for row in found)
+        self._is_small = fits_broadcast(batch.sparkSession, self._size)
 
     def found_in(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is in the batch. The batch's key range goes to the scan."""
@@ -119,12 +129,15 @@ class KeySet:
 
     def absent_from(self, table: DataFrame) -> DataFrame:
         """The batch's rows whose key is not in the table, which must hold each key only once."""
-        known = self.found_in(table) if self._is_small else table
-        return _join(self._batch, self._keys_of(known), self._keys, "left_anti")
+        if self._is_small:
+            known = self._keys_of(self.found_in(table))
+        else:
+            keys = table.select(*self._keys)
+            known = broadcast_if_fits(keys, size_in_bytes(keys))
+        return _join(self._batch, known, self._keys, "left_anti")
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
-        keys = rows.select(*self._keys)
-        return F.broadcast(keys) if self._is_small else keys
+        return broadcast_if_fits(rows.select(*self._keys), self._size)
 
 
 def _count_up_to(value: Column, ascending: Sequence[int]) -> Column:
