@@ -27,6 +27,10 @@ _MAX_CSV_RECORDS = 1_000_000
 #: Higher levels take much longer and save little more.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
+#: Tables take much less room this way than with Snappy, which is Spark's default.
+_TABLE_CODEC = "zstd"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last write did not finish."""
@@ -83,8 +87,13 @@ class Warehouse:
         return filesystem.read_text(self.spark, path)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table by its declared columns of ``rows``, and return it as stored."""
-        _replacing(rows.selectExpr(*_quoted(table))).parquet(self.table_path(table))
+        """Replace a table by its declared columns of ``rows``, and return it as stored.
+
+        It is compressed with Zstandard, unless the session names a codec for Parquet.
+        """
+        codec = self.spark.conf.get(_CODEC_SETTING, _TABLE_CODEC)
+        writer = _replacing(rows.selectExpr(*_quoted(table)))
+        writer.parquet(self.table_path(table), compression=codec)
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
