@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.functions.dates import parse_moment
 from ordermill.operators.dedup import keep_first
+from ordermill.operators.joins import broadcast_if_fits, size_in_bytes
 from ordermill.plans import cleaning
 from ordermill.runtime.scratch import staged
 from ordermill.runtime.threads import run_together
@@ -84,8 +85,10 @@ class FirstOrders:
         return self._table.read(increment).where("is_valid").selectExpr(*self.COLUMNS, "1 AS sign")
 
     def _unclaimed(self, arrived: DataFrame) -> DataFrame:
-        claim = F.struct("order_id", "origin", "row_no").alias("claim")
-        claims = self._table.matching(arrived).select(claim)
+        fields = ("order_id", "origin", "row_no")
+        stored = self._table.matching(arrived).select(F.struct(*fields).alias("claim"))
+        # An id has one claim at most, so the arrived rows bound the size of their claims.
+        claims = broadcast_if_fits(stored, size_in_bytes(arrived.select(*fields)))
         is_new = F.when(F.isnull("claim"), True)
         if not self._rules.arrival_order:
             is_late = F.expr("origin = claim.origin AND row_no < claim.row_no")

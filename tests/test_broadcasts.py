@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from ordermill.incremental.marts import LiveMart
+from ordermill.incremental.orders import HISTORY, FirstOrders
 from ordermill.operators.joins import KeySet
-from tests.builders import physical_plan, settings, values
+from ordermill.plans import marts
+from ordermill.sources.keyed_tables import KeyedTable
+from tests.builders import physical_plan, raw, settings, values
 
 THRESHOLD = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
 
@@ -31,3 +35,24 @@ def test_keys_are_broadcast_only_if_they_were_measured_to_fit(spark, tmp_path):
         ]:
             assert methods(rows, "Left(?:Semi|Anti)") == {method}
             assert sorted(values(rows)) == list(expected)
+
+
+@pytest.mark.parametrize(("repeated", "method"), [(10, "BroadcastHash"), (5000, "SortMerge")])
+def test_the_claims_on_a_delivery_are_broadcast_only_if_few(
+    spark, tmp_path, monkeypatch, repeated, method
+):
+    used, append = [], KeyedTable.append
+
+    def watched(table, batch, rows):
+        used.append(methods(rows, "LeftOuter") & {method})
+        append(table, batch, rows)
+
+    orders = FirstOrders(spark, f"{tmp_path}/orders")
+    orders.merge(HISTORY, raw(spark, *[{}] * repeated), origin=HISTORY)
+    monkeypatch.setattr(KeyedTable, "append", watched)
+    with settings(spark, THRESHOLD):
+        orders.merge("again, and two more", raw(spark, *[{}] * (repeated + 2)))
+    assert used == [{method}]
+    trend = LiveMart(spark, f"{tmp_path}/trend", marts.MONTHLY_TREND)
+    trend.follow(orders)
+    assert values(trend.read(), "nb_orders") == [repeated + 2]
